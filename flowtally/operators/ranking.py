@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.operators.running import with_running_sums
-
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
@@ -36,8 +34,8 @@ def top_per_group(
 def with_stored_position(table: DataFrame, name: str) -> DataFrame:
     """Number from 1 the rows of a Parquet folder that Spark wrote from a sorted DataFrame.
 
-    A row's position is its index in its file plus the rows of all earlier files, which spares
-    sorting the table again in a single task.
+    A row's position is its index in its file plus the rows of all earlier files. Only the files'
+    row counts, one for each task of the sort, meet in a single task.
     """
     file_name = F.col("_metadata.file_name")
     located = table.select(
@@ -46,12 +44,8 @@ def with_stored_position(table: DataFrame, name: str) -> DataFrame:
         file_name.alias("_file"),
         F.col("_metadata.row_index").alias("_index"),
     )
-    files = with_running_sums(
-        located.groupBy("_part", "_file").agg(F.count("*").alias("_rows")),
-        {"_rows_so_far": "_rows"},
-        block=F.floor(F.col("_part") / 1024),
-        order=["_part", "_file"],
-    )
-    offsets = files.select("_file", (F.col("_rows_so_far") - F.col("_rows")).alias("_offset"))
+    files = located.groupBy("_part", "_file").count()
+    in_earlier_files = F.sum("count").over(Window.orderBy("_part", "_file")) - F.col("count")
+    offsets = files.select("_file", in_earlier_files.alias("_offset"))
     position = F.col("_offset") + F.col("_index") + 1
     return located.join(offsets, "_file").select(*table.columns, position.alias(name))

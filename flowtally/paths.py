@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,12 +14,13 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str | SharedPath):
         self.spark = spark
         self._location = str(location).rstrip("/")
+        self._volume = _Volume(spark, self._location)
 
     def __str__(self) -> str:
         return self._location
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self._location}/{name}")
+        return self._on_same_volume(f"{self._location}/{name}")
 
     @property
     def name(self) -> str:
@@ -26,53 +28,46 @@ class SharedPath:
 
     @property
     def parent(self) -> SharedPath:
-        return SharedPath(self.spark, self._location.rpartition("/")[0])
+        folder, slash, _ = self._location.rpartition("/")
+        return self._on_same_volume(folder if slash else ".")
 
     def qualified(self) -> str:
         """The absolute form with its scheme, equal for all spellings of the same path."""
-        file_system, path = self._resolve()
-        return file_system.makeQualified(path).toString()
+        return self._files.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        return self._files.exists(self._path)
 
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength()
+        return self._files.getContentSummary(self._path).getLength()
 
     def glob(self, pattern: str) -> list[SharedPath]:
         """The paths below this folder that match ``pattern``, sorted."""
-        file_system, path = (self / pattern)._resolve()
-        found = [status.getPath().toString() for status in file_system.globStatus(path) or ()]
-        return [SharedPath(self.spark, location) for location in sorted(found)]
+        statuses = self._files.globStatus((self / pattern)._path) or ()
+        found = sorted(status.getPath().toString() for status in statuses)
+        return [self._on_same_volume(location) for location in found]
 
     def make_folder(self) -> SharedPath:
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
+        self._files.mkdirs(self._path)
         return self
 
     def rename(self, target: SharedPath) -> None:
         """Give the file or folder a path that is still free."""
-        file_system, path = self._resolve()
-        destination = target._hadoop_path()
-        if file_system.exists(destination):
+        if target.exists():
             raise FileExistsError(str(target))
-        if not file_system.rename(path, destination):
+        if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
     def set_modified(self, epoch_millis: int) -> None:
-        file_system, path = self._resolve()
-        file_system.setTimes(path, epoch_millis, -1)
+        self._files.setTimes(self._path, epoch_millis, -1)
 
     def remove(self) -> None:
-        file_system, path = self._resolve()
-        file_system.delete(path, True)
+        """Only for what the caller has itself written in this run."""
+        self._files.delete(self._path, True)
 
     def read_text(self) -> str:
-        file_system, path = self._resolve()
-        stream = file_system.open(path)
+        stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -81,8 +76,7 @@ class SharedPath:
     def create_text(self, text: str) -> None:
         """Write a new file that readers see whole or not at all."""
         draft = self.parent / f".draft-{uuid4().hex}"
-        file_system, path = draft._resolve()
-        stream = file_system.create(path, False)
+        stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
@@ -96,9 +90,31 @@ class SharedPath:
         self.create_text(text)
         return text
 
-    def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+    @property
+    def _files(self):
+        return self._volume.file_system
+
+    @cached_property
+    def _path(self):
+        return self._volume.path_class(self._location)
+
+    def _on_same_volume(self, location: str) -> SharedPath:
+        path = SharedPath(self.spark, location)
+        path._volume = self._volume
+        return path
+
+
+class _Volume:
+    """The Hadoop file system of a location, looked up once for all paths derived from it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._location = location
+
+    @cached_property
+    def path_class(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
 
-    def _resolve(self):
-        path = self._hadoop_path()
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def file_system(self):
+        return self.path_class(self._location).getFileSystem(self._spark._jsc.hadoopConfiguration())

@@ -9,7 +9,7 @@ from flowtally.functions.logic import any_of
 from flowtally.functions.numbers import amounts_differ, array_sum
 from flowtally.operators.ranking import latest_per_key
 from flowtally.plans.invoices.records import HOME_DELIVERY, decode_invoices
-from flowtally.sources.tables import read_table
+from flowtally.sources.tables import read_for_parsing, read_table
 from flowtally.sources.topics import LOG_ORDER
 from flowtally.streaming.tables import SnapshotTable
 from flowtally.workspace import new_workspace
@@ -83,8 +83,8 @@ def invoice_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_channel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices that came as files, set against those that came through the topic."""
     return reconcile_channels(
-        read_table(spark, data_dir, "invoice_file_lines"),
-        read_table(spark, data_dir, "invoice_messages"),
+        read_for_parsing(spark, data_dir, "invoice_file_lines"),
+        read_for_parsing(spark, data_dir, "invoice_messages"),
     )
 
 

@@ -11,7 +11,7 @@ from flowtally.operators.inference import field_paths, infer_json_schema, with_i
 from flowtally.paths import SharedPath
 from flowtally.schemas import INVOICE
 from flowtally.sources.files import source_file, stream_files
-from flowtally.sources.tables import read_table
+from flowtally.sources.tables import read_for_parsing
 from flowtally.workspace import new_workspace
 
 
@@ -59,6 +59,6 @@ def compare_with_declared(spark: SparkSession, inferred: StructType) -> DataFram
 
 def invoice_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the landed invoices really have, beside the declared ones."""
-    lines = read_table(spark, data_dir, "invoice_file_lines")
+    lines = read_for_parsing(spark, data_dir, "invoice_file_lines")
     inferred = save_inferred_schema(lines, new_workspace(spark, "inference") / "invoice.json")
     return compare_with_declared(spark, inferred)

@@ -59,12 +59,12 @@ def invoice_topic_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_flatten_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: what the file job wrote per file across a crash, and in which run.
 
-    The first run takes half of the files and is cut off after writing its last batch but before
-    recording it as done. The other files land, and a second run resumes from the checkpoint.
+    The first run takes half of the files in two batches and is cut off after writing the second but
+    before recording it as done. The other files land, and a second run resumes.
     """
     landing = Landing(read_table(spark, data_dir, "invoice_file_lines"))
-    invoices = stream_invoice_files(spark, landing.folder, files_per_batch=None)
     half = (len(landing.names) + 1) // 2
+    invoices = stream_invoice_files(spark, landing.folder, files_per_batch=max(1, (half + 1) // 2))
     run = Replay(spark, "flatten_restart")
 
     def flatten_as(run_no: int) -> None:

@@ -3,11 +3,10 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.operators.logistic import fit_logistic, probability
 from flowtally.plans.invoices.records import HOME_DELIVERY
 from flowtally.plans.loyalty.saved_model import SavedModel
 from flowtally.sources.tables import read_table
@@ -23,12 +22,16 @@ class PropensityModel(SavedModel):
 
     def score(self, cards: DataFrame) -> DataFrame:
         """Add the ``probability`` of being a member, to known and new cards alike."""
-        terms = [weight * feature for weight, feature in zip(self.weights, features())]
-        return cards.withColumn("probability", 1 / (1 + F.exp(-sum(terms, self.intercept))))
+        terms = [weight * feature for weight, feature in zip(self.weights, features().values())]
+        return cards.withColumn("probability", probability(sum(terms, self.intercept)))
 
 
-def features() -> list[Column]:
-    return [F.ln("purchases"), F.col("delivery_share"), F.log1p("mean_items")]
+def features() -> dict[str, Column]:
+    return {
+        "log_purchases": F.ln("purchases"),
+        "delivery_share": F.col("delivery_share"),
+        "log_items": F.log1p("mean_items"),
+    }
 
 
 def card_profiles(invoices: DataFrame) -> DataFrame:
@@ -55,13 +58,11 @@ def learn_propensity(cards: DataFrame) -> PropensityModel:
         return PropensityModel(math.inf if members else -math.inf, [0.0] * len(features()))
 
     # Cards that shop alike become one weighted example, so there are far fewer examples than cards.
-    label = F.col("is_prime").cast("double").alias("label")
-    examples = cards.groupBy(label, F.array(*features()).alias("features")).count()
-    regression = LogisticRegression(
-        weightCol="count", regParam=1 / total, standardization=False, tol=1e-12, maxIter=500
-    )
-    fitted = regression.fit(examples.withColumn("features", array_to_vector("features")))
-    return PropensityModel(fitted.intercept, fitted.coefficients.toArray().tolist())
+    names = list(features())
+    examples = cards.withColumns(features()).groupBy("is_prime", *names).count()
+    fitted = fit_logistic(materialize(examples, "card-examples"), "is_prime", names, "count")
+    intercept, *weights = fitted.tolist()
+    return PropensityModel(intercept, weights)
 
 
 def prime_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

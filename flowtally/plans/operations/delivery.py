@@ -73,7 +73,7 @@ def deliver(
         return send_stream(messages, topics[target], spec, route.mode)
 
     starters = {target: partial(start, target) for target in ROUTES if target in topics}
-    return supervise(starters, restarts=restarts, pause_seconds=pause_seconds, stop=stop)
+    return supervise(spark, starters, restarts=restarts, pause_seconds=pause_seconds, stop=stop)
 
 
 def audit_delivery(topics: Mapping[str, Topic]) -> DataFrame:

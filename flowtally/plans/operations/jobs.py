@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from functools import partial, reduce
 from inspect import signature
 from typing import Any, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +104,10 @@ class JobSettings:
     def spec(self) -> StreamSpec:
         return StreamSpec(self.name or self.job, self.checkpoint, self.trigger)
 
+    @property
+    def writes_folder(self) -> bool:
+        return self.output != CONSOLE and not is_kafka(self.output)
+
 
 class SettingsError(ValueError):
     """The settings cannot be run safely. No job has been started."""
@@ -123,9 +128,9 @@ def run_jobs(
         _check_job(settings)
     _check_nothing_shared(spark, jobs)
     for settings in jobs:
-        _claim_checkpoint(spark, settings.spec)
+        _claim_folders(spark, settings)
     starters = {settings.spec.name: partial(_start, spark, settings) for settings in jobs}
-    supervise(starters, restarts=restarts, stop=stop)
+    supervise(spark, starters, restarts=restarts, stop=stop)
 
 
 def run_named_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,11 +195,10 @@ def _check_job(settings: JobSettings) -> None:
 
 
 def _check_nothing_shared(spark: SparkSession, jobs: Sequence[JobSettings]) -> None:
-    folders = [job.output for job in jobs if job.output != CONSOLE and not is_kafka(job.output)]
     must_differ = {
         "name": [job.spec.name for job in jobs],
         "checkpoint": [SharedPath(spark, job.checkpoint).qualified() for job in jobs],
-        "output": [SharedPath(spark, folder).qualified() for folder in folders],
+        "output": [SharedPath(spark, job.output).qualified() for job in jobs if job.writes_folder],
     }
     for what, values in must_differ.items():
         for value, uses in Counter(values).items():
@@ -202,8 +206,16 @@ def _check_nothing_shared(spark: SparkSession, jobs: Sequence[JobSettings]) -> N
                 raise SettingsError(f"{uses} jobs share the {what} {value}")
 
 
-def _claim_checkpoint(spark: SparkSession, spec: StreamSpec) -> None:
-    """Mark a new checkpoint as this job's, so that no other job resumes from it later."""
-    owner = (SharedPath(spark, spec.checkpoint) / "owner").keep_first(spec.name)
-    if owner != spec.name:
-        raise SettingsError(f"the checkpoint {spec.checkpoint} belongs to {owner}")
+def _claim_folders(spark: SparkSession, settings: JobSettings) -> None:
+    """Tie a new checkpoint to its job and a new output to its checkpoint, for all later runs.
+
+    Under another checkpoint, batch ids would begin again and the output would skip them as known.
+    """
+    checkpoint = SharedPath(spark, settings.checkpoint)
+    owner = (checkpoint / "owner").keep_first(settings.spec.name)
+    if owner != settings.spec.name:
+        raise SettingsError(f"the checkpoint {checkpoint} belongs to {owner}")
+    if settings.writes_folder:
+        identity = (checkpoint / "identity").keep_first(uuid4().hex)
+        if (SharedPath(spark, settings.output) / "_writer").keep_first(identity) != identity:
+            raise SettingsError(f"the output {settings.output} belongs to another checkpoint")

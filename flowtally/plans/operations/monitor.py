@@ -43,5 +43,5 @@ def stream_progress_monitor(spark: SparkSession, data_dir: str, batches: int = 4
 
     log = str(new_workspace(spark, "progress"))
     with record_progress(spark, log):
-        supervise(starters)
+        supervise(spark, starters)
     return with_backlog(read_progress(spark, log), source_rows).drop("run_id")

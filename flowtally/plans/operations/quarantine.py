@@ -30,17 +30,14 @@ def start_trade_screening(messages: DataFrame, output: str, spec: StreamSpec) ->
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined messages of both topics, each with its reason and size."""
+    invoice_messages = stream_table(spark, data_dir, "invoice_messages")
+    trade_messages = stream_table(spark, data_dir, "trade_messages")
     invoices, trades = Replay(spark, "invoice_screening"), Replay(spark, "trade_screening")
-    supervise(
-        {
-            "invoices": invoices.starter(
-                start_invoice_screening, stream_table(spark, data_dir, "invoice_messages")
-            ),
-            "trades": trades.starter(
-                start_trade_screening, stream_table(spark, data_dir, "trade_messages")
-            ),
-        }
-    )
+    starters = {
+        "invoice_screening": invoices.starter(start_invoice_screening, invoice_messages),
+        "trade_screening": trades.starter(start_trade_screening, trade_messages),
+    }
+    supervise(spark, starters)
 
     def quarantined(topic: str, run: Replay) -> DataFrame:
         held = BatchLog(spark, f"{run.output}/quarantine").read()

@@ -18,7 +18,7 @@ from flowtally.plans.prices.records import (
     typed_prices,
 )
 from flowtally.sources.landing import Landing, restore_folder
-from flowtally.sources.tables import read_table
+from flowtally.sources.tables import read_for_parsing, read_table
 from flowtally.streaming.replay import replay
 from flowtally.streaming.sinks import cached, for_each_batch
 from flowtally.streaming.spec import StreamSpec
@@ -115,5 +115,5 @@ def price_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history after the landed files have been merged into it."""
     history = PriceHistory(spark, str(new_workspace(spark, "price-history")))
     history.fill(read_table(spark, data_dir, "daily_prices"))
-    history.merge(read_table(spark, data_dir, "price_file_lines"))
+    history.merge(read_for_parsing(spark, data_dir, "price_file_lines"))
     return history.read()

@@ -8,7 +8,7 @@ from flowtally.functions.numbers import parse_decimal, parse_whole, sum_or_zero
 from flowtally.functions.times import parse_date
 from flowtally.operators.running import with_running_sums
 from flowtally.plans.prices.records import HEADER, PRICES, SUFFIX, TICKER_DAY, archived_cells
-from flowtally.sources.tables import read_table
+from flowtally.sources.tables import read_for_parsing, read_table
 
 # One bit for each kind of text that a filled cell can hold.
 _INT, _BIGINT, _DECIMAL, _DATE, _TEXT = 1, 2, 4, 8, 16
@@ -82,7 +82,7 @@ def price_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price file's column types, to find the files that would change an inferred schema."""
-    return file_column_types(read_table(spark, data_dir, "price_file_lines"))
+    return file_column_types(read_for_parsing(spark, data_dir, "price_file_lines"))
 
 
 def _cell_kind(text: Column) -> Column:

@@ -11,7 +11,7 @@ from flowtally.functions.times import epoch_seconds
 from flowtally.operators.running import with_previous_max
 from flowtally.plans.trades.records import BUY, SELL, TRADE_WINDOW, side_amount, timed_trades
 from flowtally.plans.trades.totals import window_totals
-from flowtally.sources.tables import read_table, stream_table
+from flowtally.sources.tables import read_for_parsing, stream_table
 from flowtally.sources.topics import MESSAGE_ID
 from flowtally.streaming.replay import replay
 from flowtally.streaming.sinks import append_files
@@ -144,4 +144,4 @@ def trade_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trades each candidate lateness limit would lose, to choose a limit by."""
-    return lateness_profile(timed_trades(read_table(spark, data_dir, "trade_messages")))
+    return lateness_profile(timed_trades(read_for_parsing(spark, data_dir, "trade_messages")))

@@ -8,7 +8,7 @@ from flowtally.operators.ranking import top_per_group
 from flowtally.operators.windows import totals_by_window
 from flowtally.plans.trades.records import BUY, SELL, TRADE_WINDOW, decode_trades, timed_trades
 from flowtally.plans.trades.totals import window_totals
-from flowtally.sources.tables import read_table, stream_table
+from flowtally.sources.tables import read_for_parsing, stream_table
 from flowtally.streaming.replay import replay
 from flowtally.streaming.sinks import upsert_changes
 from flowtally.streaming.spec import StreamSpec
@@ -83,12 +83,12 @@ def start_size_quantiles(
 
 def top_brokers_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three brokers with the highest turnover in each 15-minute window."""
-    return top_brokers(timed_trades(read_table(spark, data_dir, "trade_messages")))
+    return top_brokers(timed_trades(read_for_parsing(spark, data_dir, "trade_messages")))
 
 
 def trade_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 15-minute window with its usual number of trades, and whether it is a burst."""
-    trades = timed_trades(read_table(spark, data_dir, "trade_messages"))
+    trades = timed_trades(read_for_parsing(spark, data_dir, "trade_messages"))
     return volume_anomalies(window_totals(trades))
 
 

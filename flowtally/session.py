@@ -38,6 +38,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Makes Spark look up a list of files in one task per core rather than one per file."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark))}
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle that Spark cannot resize at run time, such as streaming state.
 

@@ -10,21 +10,28 @@ from flowtally.sources.files import stream_files
 # Spark gives a scan task at least 4 MiB of a file, which for compressed text is seconds of parsing.
 _SMALLEST_SCAN_BYTES = 4 * 1024 * 1024
 _WORTH_A_TASK_BYTES = 256 * 1024
-_RAW_TEXT_COLUMNS = {"msg_value", "line_text"}
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def is_archive(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    location = table_path(data_dir, name)
-    return _share_parsing(spark.read.schema(ARCHIVED_TABLES[name]).parquet(location), location)
+    return spark.read.schema(ARCHIVED_TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw text, divided so that even a small one is parsed on all cores."""
+    return _on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    location = table_path(data_dir, name)
-    return _share_parsing(stream_parquet(spark, location, ARCHIVED_TABLES[name]), location)
+    """A table as a stream of one batch. An archive is in no order, so it cannot be cut in time."""
+    return stream_parquet(spark, table_path(data_dir, name), ARCHIVED_TABLES[name])
 
 
 def stream_parquet(
@@ -33,19 +40,17 @@ def stream_parquet(
     schema: StructType | str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A Parquet file, or all files below a folder, as a stream."""
+    """An archived table, or all Parquet files that appear below a folder, as a stream."""
     # A stream refuses the path of a single file, but accepts a pattern that matches only it.
     parent, slash, name = location.rstrip("/").rpartition("/")
-    pattern = f"{parent}{slash}{{{name}}}"
-    return stream_files(spark, pattern, "parquet", schema, files_per_batch, recursiveFileLookup=True)
+    path = f"{parent}{slash}{{{name}}}" if is_archive(location) else location
+    rows = stream_files(spark, path, "parquet", schema, files_per_batch, recursiveFileLookup=True)
+    return _on_all_cores(rows, location) if is_archive(location) else rows
 
 
-def _share_parsing(rows: DataFrame, location: str) -> DataFrame:
-    """Deal a table of unparsed text out to all cores if its scan alone would leave some idle."""
-    if _RAW_TEXT_COLUMNS.isdisjoint(rows.columns):
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def _on_all_cores(rows: DataFrame, location: str) -> DataFrame:
+    """Shuffle an archive only if it is so small that its scan would leave most cores idle."""
     size = SharedPath(rows.sparkSession, location).size()
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
     scan_tasks = size // _SMALLEST_SCAN_BYTES + 1
     return rows.repartition(tasks) if tasks >= 2 * scan_tasks else rows

@@ -5,7 +5,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.sources.files import stream_files
-from flowtally.sources.tables import stream_parquet
+from flowtally.sources.tables import is_archive, stream_parquet
 
 
 def stream_lines(
@@ -18,7 +18,7 @@ def stream_lines(
     if location.startswith("socket://"):
         address = urlsplit(location)
         lines = spark.readStream.load(format="socket", host=address.hostname, port=address.port)
-    elif location.endswith(".parquet"):
+    elif is_archive(location):
         lines = stream_parquet(spark, location, "line_text string", files_per_batch)
     else:
         lines = stream_files(spark, location, "text", "value string", files_per_batch)

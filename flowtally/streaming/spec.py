@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowtally.paths import SharedPath
-from flowtally.session import scoped_settings, shuffle_width
+from flowtally.session import listing_settings, scoped_settings, shuffle_width
 
 EVERY_MINUTE = "1 minute"
 WITHOUT_PAUSE = "0 seconds"
@@ -51,7 +51,8 @@ class StreamSpec:
 
     def _default_settings(self, spark: SparkSession) -> dict[str, str]:
         """Settings for this stream alone, where the session has made no choice of its own."""
-        settings = {"spark.sql.shuffle.partitions": str(shuffle_width(spark)), **_LARGE_STATE}
+        settings = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+        settings |= listing_settings(spark) | _LARGE_STATE
         if SharedPath(spark, self.checkpoint).qualified().startswith("file:"):
             settings |= _MOUNTED_CHECKPOINT
         return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

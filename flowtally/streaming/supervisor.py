@@ -6,7 +6,8 @@ import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import StreamingQueryException
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,7 @@ class StreamsFailed(RuntimeError):
 
 
 def supervise(
+    spark: SparkSession,
     starters: Mapping[str, Callable[[], StreamingQuery]],
     *,
     restarts: int = 0,
@@ -37,9 +39,10 @@ def supervise(
     ``StreamsFailed`` at the end. Setting ``stop`` ends all streams after their current batch.
     """
     stop = stop or threading.Event()
+    keep_running = inheritable_thread_target(spark)(_keep_running)
     with ThreadPoolExecutor(max_workers=max(1, len(starters))) as pool:
         runs = {
-            name: pool.submit(_keep_running, name, start, restarts, pause_seconds, stop)
+            name: pool.submit(keep_running, name, start, restarts, pause_seconds, stop)
             for name, start in starters.items()
         }
         try:
@@ -75,7 +78,7 @@ def _keep_running(
             while not query.awaitTermination(_POLL_SECONDS):
                 if stop.is_set():
                     stop_between_batches(query)
-        except StreamingQueryException:
+        except Exception:
             log.exception("%s failed", name)
             pause = min(pause_seconds * 2**failures, _LONGEST_PAUSE_SECONDS)
             if failures == restarts or stop.wait(pause):
