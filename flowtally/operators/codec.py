@@ -15,14 +15,17 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# JSON values that mean just what they show: printable ASCII without escapes, and short integers.
+_PLAIN_VALUES = {"string": r'"[ !#-\[\]-~]*+"', "int": r"(?:0|-?[1-9]\d{0,8})"}
+
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column in such a way that later filters reuse it.
 
     The optimizer pushes a filter below a projection by copying the projected expression into it.
-    It cannot push one below a generator, so the value is generated from a one-element array.
+    It cannot push one below a generator, so the value is passed through a one-element array.
     """
-    return rows.select("*", F.explode_outer(F.array(value)).alias(name))
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 
 
 def decode_json(rows: DataFrame, value: str, schema: StructType) -> DataFrame:
@@ -37,18 +40,20 @@ def decode_json(rows: DataFrame, value: str, schema: StructType) -> DataFrame:
     over its syntax, since the parser may have skipped a syntax error along with a field.
     """
     text = F.col(value).cast("string")
-    envelope = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"body":['), text, F.lit('],"end":true}')))
+    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"end":true}'))
     envelope_schema = record(body=ArrayType(schema), end=BooleanType(), fault=StringType())
-    parsed = evaluate_once(rows, "_envelope", F.from_json(envelope, envelope_schema, _STRICT_JSON))
-
-    body, faulty = F.col("_envelope.body"), F.col("_envelope.fault").isNotNull()
-    syntax_only = F.from_json(envelope, record(end=BooleanType()), _STRICT_JSON)
-    reached_end = F.when(faulty, syntax_only["end"]).otherwise(F.col("_envelope.end"))
-    content = F.when(reached_end & (F.array_size(body) == 1), F.get(body, 0))
+    needs_parser = F.isnull("_plain") & F.is_valid_utf8(text)
+    envelope = F.when(needs_parser, F.from_json(wrapped, envelope_schema, _STRICT_JSON))
+    parsed = rows.withColumn("_plain", _cut_plain(text, schema)).withColumn("_envelope", envelope)
+
+    body, fault = F.col("_envelope.body"), F.col("_envelope.fault")
+    syntax_only = F.from_json(fault, record(end=BooleanType()), _STRICT_JSON)
+    reached_end = F.when(fault.isNull(), F.col("_envelope.end")).otherwise(syntax_only["end"])
+    content = F.coalesce("_plain", F.when(reached_end & (F.array_size(body) == 1), F.get(body, 0)))
     return evaluate_once(parsed, "_record", content.cast(snake_cased(schema))).select(
         *rows.columns,
         F.col("_record").isNull().alias("malformed"),
-        (F.col("_record").isNotNull() & faulty).alias("mistyped"),
+        (F.col("_record").isNotNull() & fault.isNotNull()).alias("mistyped"),
         "_record.*",
     )
 
@@ -71,3 +76,23 @@ def decode_avro(rows: DataFrame, value: str, schema: StructType) -> DataFrame:
     """Add the fields of the Avro record in column ``value``, named in snake case."""
     content = from_avro(rows.sparkSession, F.col(value), schema).cast(snake_cased(schema))
     return evaluate_once(rows, "_record", content).select(*rows.columns, "_record.*")
+
+
+def _cut_plain(text: Column, schema: StructType) -> Column:
+    """A flat record with all its fields in order and only ``_PLAIN_VALUES``; otherwise null.
+
+    For a short record, setting up the parser costs more than cutting the values out of the text.
+    """
+    patterns = {field.name: _PLAIN_VALUES.get(field.dataType.simpleString()) for field in schema}
+    if not patterns or None in patterns.values():
+        return F.lit(None).cast(schema)
+
+    def cut(name: str) -> Column:
+        rest = F.substring_index(text, f'"{name}":', -1)
+        if schema[name].dataType == StringType():
+            return F.substring_index(F.substring_index(rest, '"', 2), '"', -1)
+        return F.substring_index(F.substring_index(rest, ",", 1), "}", 1).try_cast("int")
+
+    members = ", ?".join(rf'"\Q{name}\E": ?{pattern}' for name, pattern in patterns.items())
+    values = F.struct(*[cut(name).alias(name) for name in patterns])
+    return F.when(text.rlike(rf"^\{{{members}\}}\z"), values)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+_MOST_PUSHED_DATES = 1000
+
 
 def rows_matching(
     rows: DataFrame, wanted: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
@@ -13,10 +15,19 @@ def rows_matching(
 
     If the distinct wanted rows measure at most ``broadcast_bytes`` they are broadcast, so a small
     batch is looked up in a large table without shuffling the table. Otherwise both are shuffled.
+    Wanted dates also become a filter that reaches the scan, which then skips the other days.
     """
-    key = F.struct(*wanted.columns)
-    keys = wanted.distinct().select(key.alias("_wanted"))
-    size = keys.agg(F.sum(F.octet_length(F.to_json("_wanted")))).first()[0] or 0
-    if size <= broadcast_bytes:
-        keys = F.broadcast(keys)
+    key, dates = F.struct(*wanted.columns), date_columns(wanted)
+    distinct = wanted.distinct()
+    size = F.sum(F.octet_length(F.to_json(key)))
+    measured, *wanted_days = distinct.agg(size, *map(F.collect_set, dates)).first()
+    for name, days in zip(dates, wanted_days):
+        if len(days) <= _MOST_PUSHED_DATES:
+            rows = rows.where(F.col(name).isin(days) | F.isnull(name))
+    strategy = "broadcast" if (measured or 0) <= broadcast_bytes else "merge"
+    keys = distinct.select(key.alias("_wanted")).hint(strategy)
     return rows.join(keys, key == F.col("_wanted"), "left_semi")
+
+
+def date_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "date"]

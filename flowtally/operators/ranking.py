@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def latest_per_key(
@@ -14,10 +15,15 @@ def latest_per_key(
     It is an aggregation, so it works on streams and shrinks a hot key before the shuffle.
     ``count_as`` names an extra column with the number of rows that the key had.
     """
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    picks = [F.max_by(name, position).alias(name) for name in rows.columns if name not in keys]
+    values = [name for name in rows.columns if name not in keys]
     counts = [F.count("*").alias(count_as)] if count_as else []
-    return rows.groupBy(*keys).agg(*picks, *counts)
+    if len(order) == 1 and all(isinstance(rows.schema[v].dataType, NumericType) for v in values):
+        # Spark aggregates plain numbers in a hash table, and anything else only after a sort.
+        picks = [F.max_by(name, order[0]).alias(name) for name in values]
+        return rows.groupBy(*keys).agg(*picks, *counts)
+    last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
+    picked = rows.groupBy(*keys).agg(last, *counts)
+    return picked.select(*["_last.*" if name == "_last" else name for name in picked.columns])
 
 
 def top_per_group(

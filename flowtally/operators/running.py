@@ -1,21 +1,27 @@
 """Running and whole-group aggregates for groups that may be too large for one task.
 
 A window function sends a whole group to one task. These operators cut each group into blocks,
-reduce every block to one row, run the window over those few rows, and join the outcome back to
+reduce every block to one row, run the window over those few rows, and hand the outcome back to
 the blocks. They read their input twice, so a costly input should be materialized first.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.functions.numbers import add_skipping_null
+
+def with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a ``block`` number that cuts the rows evenly, however they crowd on one key or moment.
+
+    The cuts come from a sample, so the result must be materialized before it is used.
+    """
+    return rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
 
 
 def with_running_sums(
     rows: DataFrame,
-    sums: Mapping[str, Column | str],
+    sums: Mapping[str, Column],
     *,
     block: Column,
     order: Sequence[str],
@@ -26,29 +32,19 @@ def with_running_sums(
     ``block`` must never decrease along ``order``, like the hour of a time. Sums skip nulls, and a
     sum of only nulls is null.
     """
-    totals = {f"_before_{name}": value for name, value in sums.items()}
-    so_far = _in_block(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = [
-        add_skipping_null(F.col(f"_before_{name}"), F.sum(value).over(so_far)).alias(name)
-        for name, value in sums.items()
-    ]
-    return _with_earlier_blocks(rows, keys, block, F.sum, totals).select(*rows.columns, *running)
+    return _accumulate(rows, sums, F.sum, Window.currentRow, keys, block, order)
 
 
 def with_previous_max(
     rows: DataFrame,
-    value: str,
-    name: str,
+    maximums: Mapping[str, Column],
     *,
     block: Column,
     order: Sequence[str],
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the greatest ``value`` among the key's rows before this one, null for the first."""
-    before = _in_block(order).rowsBetween(Window.unboundedPreceding, -1)
-    greatest = F.greatest("_before", F.max(value).over(before))
-    carried = _with_earlier_blocks(rows, keys, block, F.max, {"_before": value})
-    return carried.select(*rows.columns, greatest.alias(name))
+    """Add each of ``maximums`` over the key's rows before this one, null for the first."""
+    return _accumulate(rows, maximums, F.max, Window.currentRow - 1, keys, block, order)
 
 
 def with_group_totals(
@@ -66,35 +62,41 @@ def with_group_totals(
     """
     measures = [(name, F.sum, value) for name, value in (sums or {}).items()]
     measures += [(name, F.min, value) for name, value in (minimums or {}).items()]
-    blocked = _with_block(rows, keys, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    # Within a struct, a null key equals itself in a join.
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(salts)).alias("_salt")
+    blocked = rows.withColumn("_block", F.struct(*keys, salt))
     partial = blocked.groupBy("_block").agg(
         *[combine(value).alias(name) for name, combine, value in measures]
     )
-    totals = partial.select(
-        "_block", *[combine(name).over(_blocks_of(keys)).alias(name) for name, combine, _ in measures]
-    )
-    return blocked.join(totals, "_block").drop("_block")
+    group = Window.partitionBy(*[F.col("_block")[key] for key in keys])
+    totals = partial.withColumns({name: combine(name).over(group) for name, combine, _ in measures})
+    return blocked.join(totals.hint("merge"), "_block").drop("_block")
 
 
-def _with_earlier_blocks(rows, keys, block, combine, values) -> DataFrame:
-    """Add each of ``values`` combined over all earlier blocks of the row's key."""
-    blocked = _with_block(rows, keys, block)
-    partial = blocked.groupBy("_block").agg(
-        *[combine(value).alias(name) for name, value in values.items()]
+def _accumulate(
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    combine: Callable[[str], Column],
+    frame_end: int,
+    keys: Sequence[str],
+    block: Column,
+    order: Sequence[str],
+) -> DataFrame:
+    """Each block gets an opening row that holds the outcome of the key's earlier blocks."""
+    blocked = rows.withColumns({**values, "_block": block})
+    partial = blocked.groupBy(*keys, "_block").agg(*[combine(name).alias(name) for name in values])
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    openings = partial.withColumns(
+        {"_opening": F.lit(True), **{name: combine(name).over(earlier) for name in values}}
+    )
+    so_far = (
+        Window.partitionBy(*keys, "_block")
+        .orderBy(F.isnull("_opening"), *order)
+        .rowsBetween(Window.unboundedPreceding, frame_end)
+    )
+    return (
+        blocked.unionByName(openings, allowMissingColumns=True)
+        .withColumns({name: combine(name).over(so_far) for name in values})
+        .where(F.isnull("_opening"))
+        .drop("_block", "_opening")
     )
-    earlier = _blocks_of(keys).orderBy("_block._number").rowsBetween(Window.unboundedPreceding, -1)
-    carried = partial.select("_block", *[combine(name).over(earlier).alias(name) for name in values])
-    return blocked.join(carried, "_block")
-
-
-def _with_block(rows: DataFrame, keys: Sequence[str], number: Column) -> DataFrame:
-    """Keys and block number go into one struct, where a null key equals itself in a join."""
-    return rows.withColumn("_block", F.struct(*keys, number.alias("_number")))
-
-
-def _blocks_of(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*[F.col("_block")[key] for key in keys])
-
-
-def _in_block(order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy("_block").orderBy(*order)

@@ -35,6 +35,11 @@ class SharedPath:
         """The absolute form with its scheme, equal for all spellings of the same path."""
         return self._files.makeQualified(self._path).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path for the operating system, None if only Hadoop can reach the file system."""
+        scheme, _, path = self.qualified().partition(":")
+        return path if scheme == "file" else None
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

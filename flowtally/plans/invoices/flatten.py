@@ -15,11 +15,12 @@ from flowtally.plans.invoices.records import (
     read_item_files,
     with_wire_names,
 )
-from flowtally.sources.landing import Landing, restore_folder
+from flowtally.sources.landing import file_names, land_files, restore_folder
 from flowtally.sources.tables import read_table, stream_table
 from flowtally.streaming.replay import Replay, replay
 from flowtally.streaming.sinks import append_files
 from flowtally.streaming.spec import StreamSpec
+from flowtally.workspace import new_workspace
 
 
 def start_flatten(
@@ -59,22 +60,24 @@ def invoice_topic_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_flatten_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: what the file job wrote per file across a crash, and in which run.
 
-    The first run takes half of the files in two batches and is cut off after writing the second but
-    before recording it as done. The other files land, and a second run resumes.
+    The first run takes half of the files in several batches and is cut off after writing the last
+    but before recording it as done. The other files land, and a second run resumes.
     """
-    landing = Landing(read_table(spark, data_dir, "invoice_file_lines"))
-    half = (len(landing.names) + 1) // 2
-    invoices = stream_invoice_files(spark, landing.folder, files_per_batch=max(1, (half + 1) // 2))
+    lines = read_table(spark, data_dir, "invoice_file_lines")
+    half = (file_names(lines).count() + 1) // 2
+    middle = file_names(lines).orderBy("file_name").limit(half).agg(F.max("file_name")).first()[0]
+    folder = new_workspace(spark, "landing").make_folder()
+    invoices = stream_invoice_files(spark, str(folder), files_per_batch=max(1, (half + 1) // 2))
     run = Replay(spark, "flatten_restart")
 
     def flatten_as(run_no: int) -> None:
         stamped = invoices.withColumn("run_no", F.lit(run_no))
         run.run(start_flatten, stamped, keep=["file_name", "run_no"])
 
-    landing.land(landing.names[:half])
+    land_files(lines.where(F.col("file_name") <= middle), folder)
     flatten_as(1)
     run.forget_last_commit()
-    landing.land(landing.names[half:])
+    land_files(lines.where(F.col("file_name") > middle), folder)
     flatten_as(2)
 
     items = read_item_files(spark, run.output, file_name=StringType(), run_no=IntegerType())

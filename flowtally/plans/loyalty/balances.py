@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.operators.ranking import latest_per_key
-from flowtally.operators.running import with_running_sums
+from flowtally.operators.running import with_even_blocks, with_running_sums
 from flowtally.plans.invoices.records import decode_invoices
 from flowtally.plans.loyalty.notifications import EARNING_COLUMNS, loyalty_points
 from flowtally.sources.tables import read_table, stream_table
@@ -14,11 +14,11 @@ from flowtally.streaming.replay import replay
 from flowtally.streaming.sinks import cached, for_each_batch
 from flowtally.streaming.spec import StreamSpec
 from flowtally.streaming.tables import KeyedTable
+from flowtally.workspace import materialize
 
 CARD = "customer_card_no"
 
 _MEASURES = ("invoice_count", "unscored_invoices", "balance")
-_STATEMENT_BLOCK_MILLIS = 10 * 60 * 1000
 
 
 class LoyaltyLedger:
@@ -54,16 +54,20 @@ def start_loyalty_balances(messages: DataFrame, output: str, spec: StreamSpec) -
 
 
 def statements(invoices: DataFrame) -> DataFrame:
-    """Each card's distinct invoices in order of time, with their points and the balance so far."""
+    """Each card's distinct invoices in order of time, with their points and the balance so far.
+
+    A house card with a large share of all invoices is summed by as many tasks as its share needs.
+    """
     order = ["created_time", "invoice_number", "total_amount"]
     entries = invoices.select(CARD, *order).dropna().distinct()
+    scored = entries.withColumn("loyalty_points", loyalty_points(F.col("total_amount")))
     return with_running_sums(
-        entries.withColumn("loyalty_points", loyalty_points(F.col("total_amount"))),
+        materialize(with_even_blocks(scored, [CARD], order), "statement-entries"),
         {"balance": F.coalesce("loyalty_points", F.lit(0))},
         keys=[CARD],
-        block=F.floor(F.col("created_time") / _STATEMENT_BLOCK_MILLIS),
+        block=F.col("block"),
         order=order,
-    )
+    ).drop("block")
 
 
 def loyalty_balances(spark: SparkSession, data_dir: str) -> DataFrame:

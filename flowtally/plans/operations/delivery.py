@@ -52,6 +52,7 @@ ROUTES = {
 
 
 def deliver(
+    spark: SparkSession,
     topics: Mapping[str, Topic],
     checkpoints: str,
     *,
@@ -112,7 +113,7 @@ def live_topic_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
         "trades": FolderTopic(spark, table_path(data_dir, "trade_messages")),
         **{target: FolderTopic(spark, str(folder / target)) for target in ROUTES},
     }
-    deliver(topics, str(folder / "checkpoints"), trigger=UNTIL_DRAINED, restarts=2)
+    deliver(spark, topics, str(folder / "checkpoints"), trigger=UNTIL_DRAINED, restarts=2)
     return audit_delivery(topics)
 
 

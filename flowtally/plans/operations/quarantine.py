@@ -1,6 +1,7 @@
-"""Splitting the topics into usable messages and a quarantine that keeps the others with a reason."""
+"""Splitting the topics into usable messages and a quarantine for the others, with a reason."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from flowtally.plans.trades.records import TRADE_COLUMNS, decode_trades
 from flowtally.sources.tables import stream_table
 from flowtally.sources.topics import LOG_ORDER, MESSAGE_ID
 from flowtally.streaming.replay import Replay
-from flowtally.streaming.sinks import cached, for_each_batch
+from flowtally.streaming.sinks import for_each_batch
 from flowtally.streaming.spec import StreamSpec
 from flowtally.streaming.supervisor import supervise
 from flowtally.streaming.tables import BatchLog
@@ -60,16 +61,14 @@ def _fault() -> Column:
 def _start_screening(
     decoded: DataFrame, columns: Sequence[str], fault: Column, output: str, spec: StreamSpec
 ) -> StreamingQuery:
-    good = BatchLog(decoded.sparkSession, f"{output}/good")
-    quarantine = BatchLog(decoded.sparkSession, f"{output}/quarantine")
     is_bad = F.col("reason").isNotNull()
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            good.append(batch.where(~is_bad).select(*LOG_ORDER, *columns), batch_id)
-            quarantine.append(batch.where(is_bad).drop(*columns), batch_id)
-
     original_if_bad = [F.when(is_bad, F.col(name)).alias(name) for name in ("msg_key", "msg_value")]
-    screened = decoded.withColumn("reason", fault)
-    needed = screened.select(*LOG_ORDER, *original_if_bad, "reason", *columns)
-    return for_each_batch(needed, spec, write_batch)
+    judged = decoded.withColumn("reason", fault)
+    screened = judged.select(*LOG_ORDER, *original_if_bad, "reason", *columns)
+
+    good = BatchLog(decoded.sparkSession, f"{output}/good")
+    good.declare(screened.select(*LOG_ORDER, *columns).schema)
+    quarantine = BatchLog(decoded.sparkSession, f"{output}/quarantine")
+    quarantine.declare(screened.drop(*columns).schema)
+    write_batch = partial(good.append_diverting, diverted=is_bad, other=quarantine)
+    return for_each_batch(screened, spec, write_batch)

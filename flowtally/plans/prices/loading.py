@@ -17,7 +17,7 @@ from flowtally.plans.prices.records import (
     stream_price_files,
     typed_prices,
 )
-from flowtally.sources.landing import Landing, restore_folder
+from flowtally.sources.landing import file_names, land_whole_files, restore_folder
 from flowtally.sources.tables import read_for_parsing, read_table
 from flowtally.streaming.replay import replay
 from flowtally.streaming.sinks import cached, for_each_batch
@@ -98,11 +98,11 @@ def price_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which batch took each price file when the backlog is worked off in four batches."""
-    landing = Landing(read_table(spark, data_dir, "price_file_lines"), lines_per_piece=None)
-    landing.land(landing.names)
-    backlog = sum(name.endswith(SUFFIX) for name in landing.names)
+    lines, folder = read_table(spark, data_dir, "price_file_lines"), new_workspace(spark, "backlog")
+    land_whole_files(lines, folder)
+    backlog = file_names(lines).where(F.col("file_name").endswith(SUFFIX)).count()
     files_per_batch = max(1, math.ceil(backlog / CATCHUP_BATCHES))
-    output = replay(start_price_intake, stream_price_files(spark, landing.folder, files_per_batch))
+    output = replay(start_price_intake, stream_price_files(spark, str(folder), files_per_batch))
     return (
         BatchLog(spark, output)
         .read()

@@ -103,8 +103,7 @@ def lateness_profile(trades: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS
     )
     trailing = with_previous_max(
         materialize(plausible, "trade-times"),
-        "second",
-        "latest_second",
+        {"latest_second": F.col("second")},
         keys=["msg_partition"],
         block=F.floor(F.col("msg_offset") / _OFFSETS_PER_BLOCK),
         order=["msg_offset"],

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.functions.times import epoch_seconds, week_start
+from flowtally.functions.times import week_start
 from flowtally.operators.codec import encode_json
-from flowtally.operators.running import with_running_sums
+from flowtally.operators.running import with_even_blocks, with_running_sums
 from flowtally.plans.trades.records import BUY, SELL, timed_trades
 from flowtally.plans.trades.totals import window_totals
 from flowtally.sources.tables import stream_table
@@ -15,6 +15,7 @@ from flowtally.streaming.replay import replay
 from flowtally.streaming.sinks import cached, for_each_batch, replace_snapshots
 from flowtally.streaming.spec import StreamSpec
 from flowtally.streaming.tables import KeyedTable, SnapshotTable
+from flowtally.workspace import materialized
 
 POSITION_LIMIT = 10_000
 BROKER_WINDOW = ("broker_code", "window_start")
@@ -27,7 +28,7 @@ def running_net(windows: DataFrame) -> DataFrame:
     """Add ``running_buy``, ``running_sell`` and ``net`` to the market's window totals."""
     running = with_running_sums(
         windows,
-        {"running_buy": "buy", "running_sell": "sell"},
+        {"running_buy": F.col("buy"), "running_sell": F.col("sell")},
         block=week_start(F.col("window_start")),
         order=["window_start"],
     )
@@ -82,14 +83,11 @@ def position_moves(trades: DataFrame) -> DataFrame:
 def limit_breaches(moves: DataFrame, limit: int) -> DataFrame:
     """The moves, taken in log order, that carry a day's net from within ``limit`` to beyond it.
 
-    A move without a place in the log is an opening position: it comes first and raises no alert.
+    The moves need a ``block`` from ``with_even_blocks``. One without a place in the log is an
+    opening position: it comes first and raises no alert.
     """
     positions = with_running_sums(
-        moves,
-        {"after": "net"},
-        keys=BROKER_DAY,
-        block=F.floor(epoch_seconds(F.col("msg_time")) / 60),
-        order=LOG_ORDER,
+        moves, {"after": F.col("net")}, keys=BROKER_DAY, block=F.col("block"), order=LOG_ORDER
     )
     crosses = (F.abs(F.col("after") - F.col("net")) <= limit) & (F.abs("after") > limit)
     return positions.where(crosses & F.col("msg_time").isNotNull()).select(
@@ -117,10 +115,12 @@ def start_position_alerts(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            moves = positions.with_stored(batch, batch_id)
-            breaches = limit_breaches(moves, limit)
-            alerts.send(encode_json(breaches, "broker_code", breaches.columns), batch_id)
-            positions.upsert(moves.groupBy(*BROKER_DAY).agg(F.sum("net").alias("net")), batch_id)
+            blocks = with_even_blocks(positions.with_stored(batch, batch_id), BROKER_DAY, LOG_ORDER)
+            with materialized(blocks, "position-moves") as moves:
+                breaches = limit_breaches(moves, limit)
+                alerts.send(encode_json(breaches, "broker_code", breaches.columns), batch_id)
+                closing = moves.groupBy(*BROKER_DAY).agg(F.sum("net").alias("net"))
+                positions.upsert(closing, batch_id)
 
     return for_each_batch(position_moves(timed_trades(messages)), spec, write_batch)
 

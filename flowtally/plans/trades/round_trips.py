@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.functions.times import epoch_seconds
+from flowtally.functions.times import date_of_epoch_millis, epoch_seconds
 from flowtally.plans.trades.records import BUY, SELL, timed_trades
 from flowtally.sources.tables import stream_table
 from flowtally.sources.topics import MESSAGE_ID
@@ -29,7 +29,7 @@ def trade_legs(trades: DataFrame, within_seconds: int) -> DataFrame:
     width = _REACHES_PER_STRETCH * max(within_seconds, 1)
     stretches = F.sequence(F.floor((second - reach) / width), F.floor(second / width))
     usable = F.col("trade_type").isin(BUY, SELL) & (F.col("amount") > 0)
-    return trades.where(usable & F.col("broker_code").isNotNull()).select(
+    legs = trades.where(usable & F.col("broker_code").isNotNull()).select(
         *MESSAGE_ID,
         "broker_code",
         "amount",
@@ -37,6 +37,7 @@ def trade_legs(trades: DataFrame, within_seconds: int) -> DataFrame:
         (F.col("trade_type") == SELL).alias("is_sale"),
         F.explode(stretches).alias("stretch"),
     )
+    return legs.withColumn("stretch_date", date_of_epoch_millis(F.col("stretch") * width * 1000))
 
 
 def match_legs(legs: DataFrame, within_seconds: int) -> DataFrame:
@@ -70,16 +71,17 @@ def start_round_trips(
     """Keep the matched purchases in the keyed table ``<output>/matches``.
 
     All legs are kept in ``<output>/legs``, so a trade finds its partners however late it comes. A
-    batch matches again only the stretches in which it has a trade.
+    batch reads back only the days, and matches again only the stretches, in which it has a trade.
     """
     spark = messages.sparkSession
-    legs = KeyedTable(spark, f"{output}/legs", [*_CELL, *MESSAGE_ID])
+    dated_cell = ["stretch_date", *_CELL]
+    legs = KeyedTable(spark, f"{output}/legs", [*dated_cell, *MESSAGE_ID])
     matches = KeyedTable(spark, f"{output}/matches", MESSAGE_ID)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             legs.upsert(batch, batch_id)
-            touched = legs.with_stored(batch, batch_id, on=_CELL)
+            touched = legs.with_stored(batch, batch_id, on=dated_cell)
             matches.upsert(match_legs(touched, within_seconds), batch_id)
 
     return for_each_batch(trade_legs(timed_trades(messages), within_seconds), spec, write_batch)

@@ -1,10 +1,13 @@
 """Running word counts. Words are what lies between blanks; case and punctuation matter."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from flowtally.operators.flatten import split_words
+from flowtally.operators.ranking import top_per_group
+from flowtally.schemas import record
 from flowtally.sources.tables import read_table, stream_table
 from flowtally.sources.text import stream_lines
 from flowtally.streaming.replay import PeriodFeed, Replay, replay
@@ -39,20 +42,22 @@ def start_word_table(
 def start_leaderboard(
     lines: DataFrame, output: str, spec: StreamSpec, *, size: int = 100
 ) -> StreamingQuery:
-    """After each batch, add a ranked snapshot of the ``size`` most frequent words so far."""
+    """After each batch, add a ranked snapshot of the ``size`` most frequent words so far.
+
+    Counts only grow, so the leaders are among the previous leaders and the words of the batch.
+    The rest of the vocabulary is never read.
+    """
     snapshots = BatchLog(lines.sparkSession, output)
+    snapshots.declare(record(word_rank=IntegerType(), word=StringType(), word_count=LongType()))
     order = [F.desc("word_count"), F.asc("word")]
 
-    def leaders(counts: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.orderBy(*order)).alias("word_rank")
-        return counts.orderBy(*order).limit(size).select(rank, "word", "word_count")
-
-    def write_batch(counts: DataFrame, batch_id: int) -> None:
-        snapshots.append(leaders(counts), batch_id)
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        previous = snapshots.read(snapshots.batch_ids(before=batch_id)[-1:])
+        contenders = changed.orderBy(*order).limit(size).union(previous.select(*changed.columns))
+        counts = contenders.coalesce(1).groupBy("word").agg(F.max("word_count").alias("word_count"))
+        snapshots.append(top_per_group(counts, [], order, size, "word_rank"), batch_id)
 
-    running_counts = count_words(lines)
-    snapshots.declare(leaders(running_counts).schema)
-    return for_each_batch(running_counts, spec, write_batch, "complete")
+    return for_each_batch(count_words(lines), spec, write_batch, "update")
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

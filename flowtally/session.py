@@ -11,7 +11,12 @@ _SETTINGS_LOCK = threading.RLock()
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC with the web page off. Master and resources come from spark-submit."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every expression slows the building of plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
@@ -38,9 +43,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Makes Spark look up a list of files in one task per core rather than one per file."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark))}
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Unless the session has chosen, look up lists of files in a task per core, not per file.
+
+    The setting stays, because a file stream reads it from this session for every batch.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, str(shuffle_width(spark)))
 
 
 def shuffle_width(spark: SparkSession) -> int:

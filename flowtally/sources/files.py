@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A file may land in pieces, each named ``piece-<number>~<percent-encoded name of the file>``.
-PIECE_NAME = "piece-{number:05d}~{name}"
+from flowtally.session import limit_listing_tasks
+
+# A file may land in pieces, each named ``piece-<number>~<URL-encoded name of the file>``.
+_PIECE_NAME = "piece-%09d~%s"
 _PIECE_PREFIX = r"^piece-\d+~"
 
+# Spark hides or misreads other names, so such a file lands as a single piece.
+_PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]*\z"
+
 # By default a stream ignores files a week older than the newest, and cuts a batch short when its
 # cached listing runs out.
 _TAKE_EVERY_FILE = {"maxFileAge": "36500d", "maxCachedFiles": "0"}
@@ -25,6 +30,7 @@ def stream_files(
 
     Without a ``schema`` it is inferred from the files that are there now.
     """
+    limit_listing_tasks(spark)
     if schema is None:
         schema = spark.read.load(folder, file_format, inferSchema=True, **options).schema
     if files_per_batch is not None:
@@ -32,8 +38,15 @@ def stream_files(
     return spark.readStream.load(folder, file_format, schema, **_TAKE_EVERY_FILE, **options)
 
 
+def landed_name(file_name: Column, piece: Column) -> Column:
+    """The name under which a piece of a file lands. Piece 0 is the whole file."""
+    encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
+    is_plain = (piece == 0) & file_name.rlike(_PLAIN_NAME)
+    return F.when(is_plain, file_name).otherwise(F.format_string(_PIECE_NAME, piece, encoded))
+
+
 def source_file() -> Column:
-    """The name, without folder, of the file that a row was read from."""
+    """The name, without folder, of the file that a row was read from, whole or in pieces."""
     # Spark gives the name as part of a URI, where a plus sign is not an encoded blank.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     whole_name = F.try_url_decode(F.regexp_replace(name, _PIECE_PREFIX, ""))

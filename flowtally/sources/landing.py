@@ -1,93 +1,129 @@
 """Restoring a landing folder from its archive, which holds the files line by line."""
 
-import re
+import os
 import time
-from collections import defaultdict
-from collections.abc import Iterable
-from urllib.parse import quote, unquote
-
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import unquote
+from uuid import uuid4
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.paths import SharedPath
 from flowtally.session import shuffle_width
-from flowtally.sources.files import PIECE_NAME
+from flowtally.sources.files import landed_name
 from flowtally.sources.tables import read_table
 from flowtally.workspace import new_workspace
 
-LINES_PER_PIECE = 250_000
-
-# Spark hides or misreads other names, so such files land as pieces, whose names are encoded.
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
-
-
-class Landing:
-    """Archived files, written out by Spark and waiting to be moved into ``folder``.
-
-    One task writes one file. A file of more than ``lines_per_piece`` lines is cut into pieces for
-    several tasks, which ``source_file`` reports under the file's name; None keeps all files whole.
-    """
-
-    def __init__(self, lines: DataFrame, lines_per_piece: int | None = LINES_PER_PIECE):
-        spark = lines.sparkSession
-        workspace = new_workspace(spark, "landing")
-        waiting = workspace / "waiting"
-        (
-            _with_piece(lines, lines_per_piece)
-            .repartition(shuffle_width(spark), "file_name", "piece")
-            .select(F.concat_ws("~", "piece", "file_name").alias("file"), "line_id", "line_text")
-            .sortWithinPartitions("file", "line_id")
-            .drop("line_id")
-            .write.partitionBy("file")
-            .option("maxRecordsPerFile", 0)
-            .text(str(waiting))
-        )
-        self._pieces: dict[str, dict[int, SharedPath]] = defaultdict(dict)
-        for path in waiting.glob("file=*/part-*"):
-            number, _, name = unquote(path.parent.name.removeprefix("file=")).partition("~")
-            self._pieces[name][int(number)] = path
-        self._folder = (workspace / "landed").make_folder()
-        self._clock = int(time.time() * 1000)
-
-    @property
-    def folder(self) -> str:
-        return str(self._folder)
-
-    @property
-    def names(self) -> list[str]:
-        return sorted(self._pieces)
-
-    def land(self, names: Iterable[str]) -> None:
-        """Move files into the folder, each one marked as newer than the one before."""
-        for name in names:
-            pieces = self._pieces[name]
-            as_is = len(pieces) == 1 and _PLAIN_NAME.fullmatch(name)
-            for number, path in sorted(pieces.items()):
-                piece_name = PIECE_NAME.format(number=number, name=quote(name, safe=""))
-                self._clock += 1
-                path.set_modified(self._clock)
-                path.rename(self._folder / (name if as_is else piece_name))
+LINES_PER_PIECE = 100_000
+
+_MANY_FILES = 100
+_PARALLEL_RENAMES = 16
 
 
 def restore_folder(spark: SparkSession, data_dir: str, table: str) -> str:
     """Land all files of an archived landing folder and return where they are."""
-    landing = Landing(read_table(spark, data_dir, table))
-    landing.land(landing.names)
-    return landing.folder
-
-
-def _with_piece(lines: DataFrame, lines_per_piece: int | None) -> DataFrame:
-    """Number the pieces of long files by cutting the range of their line ids evenly."""
-    if lines_per_piece is None:
-        return lines.withColumn("piece", F.lit(0))
-    long_files = (
-        lines.groupBy("file_name")
-        .agg(
-            F.min("line_id").alias("first_id"),
-            F.max("line_id").alias("last_id"),
-            F.ceil(F.count("*") / lines_per_piece).alias("pieces"),
-        )
-        .where(F.col("pieces") > 1)
+    folder = new_workspace(spark, "landing")
+    land_files(read_table(spark, data_dir, table), folder)
+    return str(folder)
+
+
+def land_files(lines: DataFrame, folder: SharedPath, lines_per_piece: int = LINES_PER_PIECE) -> None:
+    """Add archived files to a folder. A long file lands in pieces, each written by its own task."""
+    sizes = lines.groupBy("file_name").agg(
+        F.min("line_id").alias("first_id"),
+        F.max("line_id").alias("last_id"),
+        F.ceil(F.count("*") / lines_per_piece).alias("pieces"),
     )
-    piece = F.least(F.width_bucket("line_id", "first_id", "last_id", "pieces"), "pieces")
-    return lines.join(long_files, "file_name", "left").withColumn("piece", F.coalesce(piece, F.lit(0)))
+    files, pieces = sizes.agg(F.count("*"), F.sum("pieces")).first()
+    if not files or pieces == files:
+        _write(lines.withColumn("piece", F.lit(0)), folder, files)
+        return
+    number = F.least(F.width_bucket("line_id", "first_id", "last_id", "pieces"), "pieces")
+    cut = lines.join(sizes.where(F.col("pieces") > 1), "file_name", "left")
+    _write(cut.withColumn("piece", F.coalesce(number, F.lit(0))), folder, pieces)
+
+
+def land_whole_files(lines: DataFrame, folder: SharedPath) -> None:
+    """Add archived files to a folder uncut, for jobs to which the number of files matters."""
+    _write(lines.withColumn("piece", F.lit(0)), folder, file_names(lines).count())
+
+
+def file_names(lines: DataFrame) -> DataFrame:
+    return lines.select("file_name").distinct()
+
+
+def _write(lines: DataFrame, folder: SharedPath, pieces: int) -> None:
+    """Write the pieces and date them so that a stream takes them in the order of their names."""
+    folder.make_folder()
+    tasks = max(1, min(pieces, shuffle_width(lines.sparkSession)))
+    divided = lines.repartitionByRange(tasks, "file_name", "piece")
+    # On a mounted file system, Spark's writer starts several processes for every file.
+    if pieces > _MANY_FILES and folder.mounted_path():
+        _write_from_tasks(divided, folder.mounted_path(), tasks, pieces)
+    else:
+        _write_and_rename(divided, folder)
+
+
+def _write_and_rename(lines: DataFrame, folder: SharedPath) -> None:
+    waiting = new_workspace(lines.sparkSession, "waiting")
+    name = landed_name(F.col("file_name"), F.col("piece"))
+    (
+        lines.select(F.concat_ws("/", name, "file_name").alias("file"), "line_id", "line_text")
+        .sortWithinPartitions("file", "line_id")
+        .drop("line_id")
+        .write.partitionBy("file")
+        .option("maxRecordsPerFile", 0)
+        .text(str(waiting))
+    )
+    parts = {}
+    for part in waiting.glob("file=*/part-*"):
+        name, _, file_name = unquote(part.parent.name.removeprefix("file=")).partition("/")
+        parts[file_name, name] = part
+    first_moment = _now_millis() - len(parts)
+
+    def move(rank: int, key: tuple[str, str]) -> None:
+        parts[key].set_modified(first_moment + rank)
+        parts[key].rename(folder / key[1])
+
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        list(pool.map(move, range(len(parts)), sorted(parts)))
+
+
+def _write_from_tasks(lines: DataFrame, directory: str, tasks: int, pieces: int) -> None:
+    """A task that runs again replaces each of its files by an equal one, in one step."""
+    first_moment = _now_millis() - tasks * pieces
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, str], pa.Array]]:
+        for batch in batches:
+            runs, start = pc.run_end_encode(batch["name"]), 0
+            for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                yield (batch["task"][0].as_py(), name), batch["line"][start:end]
+                start = end
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rank, ((task, name), content) in enumerate(groupby(chunks(batches), itemgetter(0))):
+            draft = os.path.join(directory, f".draft-{uuid4().hex}")
+            with open(draft, "wb") as file:
+                for _, chunk in content:
+                    file.writelines(chunk.to_numpy(zero_copy_only=False))
+            moment = (first_moment + task * pieces + rank) * 10**6
+            os.utime(draft, ns=(moment, moment))
+            os.replace(draft, os.path.join(directory, name))
+        return iter(())
+
+    in_order = lines.sortWithinPartitions("file_name", "piece", "line_id").select(
+        F.spark_partition_id().alias("task"),
+        landed_name(F.col("file_name"), F.col("piece")).alias("name"),
+        F.concat("line_text", F.lit("\n")).cast("binary").alias("line"),
+    )
+    in_order.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
+def _now_millis() -> int:
+    return time.time_ns() // 10**6

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowtally.paths import SharedPath
-from flowtally.session import listing_settings, scoped_settings, shuffle_width
+from flowtally.session import scoped_settings, shuffle_width
 
 EVERY_MINUTE = "1 minute"
 WITHOUT_PAUSE = "0 seconds"
@@ -20,11 +20,16 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a mounted file system the default manager starts several processes for every rename.
+# Rows bound for a few partitions are written side by side instead of being sorted first.
+_FEW_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
+# On a mounted file system the default manager starts several processes for every rename, and
+# Hadoop already keeps a checksum beside every file.
 _MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -52,7 +57,7 @@ class StreamSpec:
     def _default_settings(self, spark: SparkSession) -> dict[str, str]:
         """Settings for this stream alone, where the session has made no choice of its own."""
         settings = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-        settings |= listing_settings(spark) | _LARGE_STATE
-        if SharedPath(spark, self.checkpoint).qualified().startswith("file:"):
+        settings |= _LARGE_STATE | _FEW_PARTITIONS
+        if SharedPath(spark, self.checkpoint).mounted_path():
             settings |= _MOUNTED_CHECKPOINT
         return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

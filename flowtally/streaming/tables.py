@@ -10,11 +10,11 @@ import json
 from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowtally.operators.joins import rows_matching
+from flowtally.operators.joins import date_columns, rows_matching
 from flowtally.paths import SharedPath
 
 
@@ -48,20 +48,37 @@ class BatchLog:
     def next_batch_id(self) -> int:
         return max(self.batch_ids(), default=-1) + 1
 
-    def append(self, rows: DataFrame, batch_id: int, notes: Mapping[str, str] | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch_id: int, notes: Mapping[str, str] | None = None
+    ) -> None:
         """Publish a batch unless it is there. ``notes`` are small text files published with it."""
         if self.folder(batch_id).exists():
             # A stateful stream saves its state only while the batch's rows are being consumed.
             rows.write.format("noop").mode("append").save()
             return
         self.declare(rows.schema)
-        draft = self._root / f"_draft-{uuid4().hex}"
+        draft = self._new_draft()
         rows.write.save(str(draft), self._format, partitionBy=self._partition_by)
         for name, text in (notes or {}).items():
             (draft / name).create_text(text)
         draft.rename(self.folder(batch_id))
         self._written_here.add(batch_id)
 
+    def append_diverting(
+        self, rows: DataFrame, batch_id: int, diverted: Column, other: "BatchLog"
+    ) -> None:
+        """Publish the ``diverted`` rows of a batch in ``other`` and the rest here, in one pass.
+
+        Both logs must have been declared, each with those of the columns that it is to show.
+        """
+        draft = self._new_draft()
+        routed = rows.withColumn("diverted", diverted.eqNullSafe(True))
+        routed.write.save(str(draft), self._format, partitionBy="diverted")
+        for log, part in ((self, draft / "diverted=false"), (other, draft / "diverted=true")):
+            if not log.folder(batch_id).exists():
+                part.make_folder().rename(log.folder(batch_id))
+        draft.remove()
+
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all, each with its ``batch_id``."""
         declared = StructType.fromJson(json.loads((self._root / "_schema.json").read_text()))
@@ -76,6 +93,9 @@ class BatchLog:
             self.folder(batch_id).remove()
             self._written_here.remove(batch_id)
 
+    def _new_draft(self) -> SharedPath:
+        return self._root / f"_draft-{uuid4().hex}"
+
 
 class SnapshotTable:
     """A table that is replaced as a whole. The previous version stays for readers still on it."""
@@ -145,7 +165,9 @@ class KeyedTable:
             self._changes.append(rows.withColumnRenamed(delete_flag, "_deleted"), batch_id)
         base_id, change_ids = self._segments()
         if len(change_ids) >= self._compact_every:
-            self._base.replace(self.read(), change_ids[-1])
+            # In order of their dates, the rows of other days can be skipped by a lookup.
+            order = [*date_columns(rows.select(*self._keys)), *self._keys]
+            self._base.replace(self.read().sortWithinPartitions(*order), change_ids[-1])
             if base_id is not None and not self._keep_changes:
                 self._changes.expire(before=base_id + 1)
 

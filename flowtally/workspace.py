@@ -1,6 +1,8 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -34,10 +36,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, spares later steps from computing the rows again and tells the planner
     their true size.
     """
-    spark = rows.sparkSession
-    location = str(new_workspace(spark, purpose))
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _write_and_read(rows, new_workspace(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a block, so that a stream leaves nothing behind."""
+    folder = new_workspace(rows.sparkSession, purpose)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _write_and_read(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
 @cache
