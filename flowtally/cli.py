@@ -1,4 +1,4 @@
-"""Run flowtally's streaming jobs and reports."""
+"""Run flowtally's streaming jobs, batch tasks and reports."""
 
 import argparse
 import inspect
@@ -12,8 +12,12 @@ from contextlib import contextmanager, nullcontext
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from flowtally.plans.catalog import reports
-from flowtally.plans.operations.jobs import JOBS, JobSettings, SettingsError, run_jobs
+from flowtally.plans.operations.jobs import JobSettings, SettingsError, run_jobs
+from flowtally.plans.operations.registry import JOBS
+from flowtally.plans.operations.tasks import TASKS
 from flowtally.session import build_session
 from flowtally.streaming.progress import record_progress
 from flowtally.streaming.spec import EVERY_MINUTE, UNTIL_DRAINED
@@ -37,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flowtally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    listing = commands.add_parser("list", help="show the jobs and reports")
+    listing = commands.add_parser("list", help="show the jobs, tasks and reports")
     listing.set_defaults(command=_list)
 
     supervision = argparse.ArgumentParser(add_help=False)
@@ -58,10 +62,24 @@ def _parser() -> argparse.ArgumentParser:
     run_all.add_argument("settings", type=Path, help="a JSON file with a list of job settings")
     run_all.set_defaults(command=_run_all)
 
-    report = commands.add_parser("report", help="compute a report over archived tables")
+    task = commands.add_parser("task", help="run a batch task that keeps a table")
+    task.add_argument("name", choices=TASKS, metavar="name")
+    task.add_argument("--source", required=True)
+    task.add_argument("--output", required=True)
+    task.add_argument("--option", type=_option, action="append", default=[], metavar="NAME=VALUE")
+    task.set_defaults(command=_task)
+
+    export = argparse.ArgumentParser(add_help=False)
+    export.add_argument("--save", help="new Parquet folder; by default the first rows are shown")
+
+    show = commands.add_parser("show", parents=[export], help="read what a job has written")
+    show.add_argument("job", choices=JOBS, metavar="job")
+    show.add_argument("output")
+    show.set_defaults(command=_show)
+
+    report = commands.add_parser("report", parents=[export], help="report on archived tables")
     report.add_argument("name", choices=reports(), metavar="name")
     report.add_argument("data_dir")
-    report.add_argument("--output", help="new Parquet folder; by default the first rows are shown")
     report.set_defaults(command=_report)
     return parser
 
@@ -77,7 +95,7 @@ def _option(text: str) -> tuple[str, Any]:
 
 def _list(_: argparse.Namespace) -> None:
     starters = {name: job.start for name, job in JOBS.items()}
-    for title, functions in (("Jobs", starters), ("Reports", reports())):
+    for title, functions in (("Jobs", starters), ("Tasks", TASKS), ("Reports", reports())):
         print(title)
         for name, function in functions.items():
             print(f"  {name:<32}{inspect.getdoc(function).splitlines()[0]}")
@@ -111,12 +129,30 @@ def _supervise(jobs: list[JobSettings], arguments: argparse.Namespace) -> None:
         run_jobs(spark, jobs, restarts=arguments.restarts, stop=stop)
 
 
+def _task(arguments: argparse.Namespace) -> None:
+    task, options = TASKS[arguments.name], dict(arguments.option)
+    try:
+        inspect.signature(task).bind(None, arguments.source, arguments.output, **options)
+    except TypeError as error:
+        raise SettingsError(f"{arguments.name}: {error}") from None
+    task(build_session(arguments.name), arguments.source, arguments.output, **options)
+
+
+def _show(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.job)
+    _export(JOBS[arguments.job].result(spark, arguments.output), arguments.save)
+
+
 def _report(arguments: argparse.Namespace) -> None:
-    result = reports()[arguments.name](build_session(arguments.name), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    spark = build_session(arguments.name)
+    _export(reports()[arguments.name](spark, arguments.data_dir), arguments.save)
+
+
+def _export(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
     else:
-        result.show()
+        rows.show()
 
 
 @contextmanager

@@ -27,13 +27,18 @@ def date_of_epoch_millis(millis: Column) -> Column:
     return from_epoch_millis(millis).cast("date")
 
 
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Whole seconds. ``timestamp_diff`` would go wrong in the hour that summer time skips."""
+    return (later - earlier).cast("bigint")
+
+
 def epoch_seconds(time: Column) -> Column:
-    return F.timestamp_diff("SECOND", _epoch(), time)
+    return seconds_between(_epoch(), time)
 
 
 def to_instant(time: Column) -> Column:
     """The same moment as a zoned timestamp, the only type that watermarks accept."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), time))
+    return F.timestamp_seconds((time - _epoch()).cast("decimal(19, 6)"))
 
 
 def from_instant(instant: Column) -> Column:

@@ -1,6 +1,7 @@
 """Turning message values into columns, and rows into key/value messages."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# The last field of the envelope around a record. No sender can know its name.
+_END = f"end_{uuid4().hex[:12]}"
+
 # JSON values that mean just what they show: printable ASCII without escapes, and short integers.
 _PLAIN_VALUES = {"string": r'"[ !#-\[\]-~]*+"', "int": r"(?:0|-?[1-9]\d{0,8})"}
 
@@ -40,16 +44,21 @@ def decode_json(rows: DataFrame, value: str, schema: StructType) -> DataFrame:
     over its syntax, since the parser may have skipped a syntax error along with a field.
     """
     text = F.col(value).cast("string")
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"end":true}'))
-    envelope_schema = record(body=ArrayType(schema), end=BooleanType(), fault=StringType())
+    wrapped = F.concat(F.lit('{"body":['), text, F.lit(f'],"{_END}":true}}'))
+    ending = {_END: BooleanType()}
+    envelope_schema = record(body=ArrayType(schema), fault=StringType(), **ending)
     needs_parser = F.isnull("_plain") & F.is_valid_utf8(text)
     envelope = F.when(needs_parser, F.from_json(wrapped, envelope_schema, _STRICT_JSON))
-    parsed = rows.withColumn("_plain", _cut_plain(text, schema)).withColumn("_envelope", envelope)
+    parsed = _with_plain_record(rows, text, schema).withColumn("_envelope", envelope)
 
     body, fault = F.col("_envelope.body"), F.col("_envelope.fault")
-    syntax_only = F.from_json(fault, record(end=BooleanType()), _STRICT_JSON)
-    reached_end = F.when(fault.isNull(), F.col("_envelope.end")).otherwise(syntax_only["end"])
-    content = F.coalesce("_plain", F.when(reached_end & (F.array_size(body) == 1), F.get(body, 0)))
+    only_value = F.when(F.array_size(body) == 1, F.get(body, 0))
+    syntax_only = F.from_json(fault, record(**ending), _STRICT_JSON)
+    content = (
+        F.when(F.col("_plain").isNotNull(), F.col("_plain"))
+        .when(fault.isNull() & F.col("_envelope")[_END], only_value)
+        .when(syntax_only[_END], _with_lists_restored(only_value, text, schema))
+    )
     return evaluate_once(parsed, "_record", content.cast(snake_cased(schema))).select(
         *rows.columns,
         F.col("_record").isNull().alias("malformed"),
@@ -78,21 +87,41 @@ def decode_avro(rows: DataFrame, value: str, schema: StructType) -> DataFrame:
     return evaluate_once(rows, "_record", content).select(*rows.columns, "_record.*")
 
 
-def _cut_plain(text: Column, schema: StructType) -> Column:
-    """A flat record with all its fields in order and only ``_PLAIN_VALUES``; otherwise null.
+def _with_lists_restored(parsed: Column, text: Column, schema: StructType) -> Column:
+    """Spark drops a whole list of objects if one element is no object; null only that element."""
+
+    def elements(name: str, kind: StructType) -> Column:
+        texts = F.from_json(text, record(**{name: ArrayType(StringType())}), _STRICT_JSON)[name]
+        return F.transform(
+            texts, lambda one: F.when(one.startswith("{"), F.from_json(one, kind, _STRICT_JSON))
+        )
+
+    restored = parsed
+    for field in schema:
+        kind = getattr(field.dataType, "elementType", None)
+        if isinstance(kind, StructType):
+            whole = F.coalesce(parsed[field.name], elements(field.name, kind))
+            restored = restored.withField(field.name, whole)
+    return restored
 
-    For a short record, setting up the parser costs more than cutting the values out of the text.
+
+def _with_plain_record(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """Add ``_plain``: a flat record with all fields in order and only ``_PLAIN_VALUES``, or null.
+
+    For a short record, setting up the parser costs more than cutting the text at its quotes.
     """
     patterns = {field.name: _PLAIN_VALUES.get(field.dataType.simpleString()) for field in schema}
     if not patterns or None in patterns.values():
-        return F.lit(None).cast(schema)
-
-    def cut(name: str) -> Column:
-        rest = F.substring_index(text, f'"{name}":', -1)
-        if schema[name].dataType == StringType():
-            return F.substring_index(F.substring_index(rest, '"', 2), '"', -1)
-        return F.substring_index(F.substring_index(rest, ",", 1), "}", 1).try_cast("int")
+        return rows.withColumn("_plain", F.lit(None).cast(schema))
 
     members = ", ?".join(rf'"\Q{name}\E": ?{pattern}' for name, pattern in patterns.items())
-    values = F.struct(*[cut(name).alias(name) for name in patterns])
-    return F.when(text.rlike(rf"^\{{{members}\}}\z"), values)
+    cut = rows.withColumn("_pieces", F.when(text.rlike(rf"^\{{{members}\}}\z"), F.split(text, '"')))
+    pieces, values, quotes = F.col("_pieces"), [], 0
+    for field in schema:
+        if field.dataType == StringType():
+            quotes += 4
+            values.append(pieces[quotes - 1].alias(field.name))
+        else:
+            quotes += 2
+            values.append(F.btrim(pieces[quotes], F.lit(": ,}")).cast("int").alias(field.name))
+    return cut.withColumn("_plain", F.when(pieces.isNotNull(), F.struct(*values)))

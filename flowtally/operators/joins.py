@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-_MOST_PUSHED_DATES = 1000
+_MOST_PUSHED_DATES = 366
 
 
 def rows_matching(
@@ -20,10 +20,12 @@ def rows_matching(
     key, dates = F.struct(*wanted.columns), date_columns(wanted)
     distinct = wanted.distinct()
     size = F.sum(F.octet_length(F.to_json(key)))
-    measured, *wanted_days = distinct.agg(size, *map(F.collect_set, dates)).first()
+    day_sets = [F.collect_set(F.unix_date(name)) for name in dates]
+    measured, *wanted_days = distinct.agg(size, *day_sets).first()
     for name, days in zip(dates, wanted_days):
         if len(days) <= _MOST_PUSHED_DATES:
-            rows = rows.where(F.col(name).isin(days) | F.isnull(name))
+            is_wanted = F.col(name).isin([F.date_from_unix_date(F.lit(day)) for day in days])
+            rows = rows.where(is_wanted | F.isnull(name))
     strategy = "broadcast" if (measured or 0) <= broadcast_bytes else "merge"
     keys = distinct.select(key.alias("_wanted")).hint(strategy)
     return rows.join(keys, key == F.col("_wanted"), "left_semi")

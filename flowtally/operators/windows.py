@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.functions.times import from_instant, to_instant
+from flowtally.functions.times import from_instant, seconds_between, to_instant
 
 
 def totals_by_window(
@@ -43,7 +43,7 @@ def with_session_start(
     """
     in_order = Window.partitionBy(*keys).orderBy(first, last)
     reach = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_session = reach.isNull() | (F.timestamp_diff("SECOND", reach, first) > gap_seconds)
+    opens_session = reach.isNull() | (seconds_between(reach, F.col(first)) > gap_seconds)
     openings = spans.withColumn("session_start", F.when(opens_session, F.col(first)))
     return openings.withColumn("session_start", F.max("session_start").over(in_order))
 

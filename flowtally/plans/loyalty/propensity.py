@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.operators.logistic import fit_logistic, probability
+from flowtally.paths import SharedPath
 from flowtally.plans.invoices.records import HOME_DELIVERY
 from flowtally.plans.loyalty.saved_model import SavedModel
 from flowtally.sources.tables import read_table
@@ -65,9 +66,15 @@ def learn_propensity(cards: DataFrame) -> PropensityModel:
     return PropensityModel(intercept, weights)
 
 
+def score_cards(invoices: DataFrame, model_file: SharedPath) -> DataFrame:
+    """Score every card by the saved model, which is learned first if the file is not there."""
+    cards = materialize(card_profiles(invoices), "card-profiles")
+    if not model_file.exists():
+        learn_propensity(cards).save(model_file)
+    return PropensityModel.load(model_file).score(cards)
+
+
 def prime_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every card's profile and its chance of being PRIME, as scored by the saved model."""
-    cards = materialize(card_profiles(read_table(spark, data_dir, "invoices")), "card-profiles")
-    saved = new_workspace(spark, "propensity") / "model.json"
-    learn_propensity(cards).save(saved)
-    return PropensityModel.load(saved).score(cards)
+    """Every card's profile and its chance of being PRIME."""
+    model_file = new_workspace(spark, "propensity") / "model.json"
+    return score_cards(read_table(spark, data_dir, "invoices"), model_file)

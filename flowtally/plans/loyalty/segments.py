@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.times import date_of_epoch_millis
+from flowtally.paths import SharedPath
 from flowtally.plans.loyalty.saved_model import SavedModel
 from flowtally.sources.tables import read_table
 from flowtally.workspace import materialize, new_workspace
@@ -79,9 +80,15 @@ def learn_segments(cards: DataFrame, segments: int = 5, seed: int = 1) -> Segmen
     return replace(one_segment, centres=centres)
 
 
+def segment_cards(invoices: DataFrame, model_file: SharedPath) -> DataFrame:
+    """Assign every card by the saved model, which is learned first if the file is not there."""
+    cards = card_habits(invoices)
+    if not model_file.exists():
+        learn_segments(cards).save(model_file)
+    return SegmentModel.load(model_file).assign(cards)
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every card's habits and its segment, one of five, as assigned by the saved model."""
-    cards = card_habits(read_table(spark, data_dir, "invoices"))
-    saved = new_workspace(spark, "segments") / "model.json"
-    learn_segments(cards).save(saved)
-    return SegmentModel.load(saved).assign(cards)
+    """Every card's habits and its segment, one of five."""
+    model_file = new_workspace(spark, "segments") / "model.json"
+    return segment_cards(read_table(spark, data_dir, "invoices"), model_file)

@@ -9,12 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.operators.codec import encode_json
 from flowtally.plans.invoices.messages import avro_item_messages
 from flowtally.plans.invoices.records import decode_invoices
 from flowtally.plans.loyalty.notifications import EARNING_COLUMNS, notification_messages
-from flowtally.plans.trades.records import timed_trades
-from flowtally.plans.trades.totals import window_totals
+from flowtally.plans.trades.totals import total_messages
 from flowtally.sources.tables import table_path
 from flowtally.sources.topics import FolderTopic, Topic, send_stream
 from flowtally.streaming.spec import UNTIL_DRAINED, WITHOUT_PAUSE, StreamSpec
@@ -38,16 +36,11 @@ def _avro_items(messages: DataFrame) -> DataFrame:
     return avro_item_messages(decode_invoices(messages))
 
 
-def _window_totals(messages: DataFrame) -> DataFrame:
-    totals = window_totals(timed_trades(messages))
-    return encode_json(totals, "window_start", totals.columns)
-
-
 # The routes, by the name of the topic that they deliver to.
 ROUTES = {
     "notifications": Route("invoices", _notifications),
     "invoice_items": Route("invoices", _avro_items),
-    "trade_totals": Route("trades", _window_totals, "update"),
+    "trade_totals": Route("trades", total_messages, "update"),
 }
 
 

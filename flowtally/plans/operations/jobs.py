@@ -2,11 +2,11 @@
 
 import threading
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from inspect import signature
-from typing import Any, NamedTuple
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,75 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.paths import SharedPath
-from flowtally.plans.invoices import backfill, current, flatten, intake, item_prices, revenue
-from flowtally.plans.invoices.files import stream_invoice_files
-from flowtally.plans.invoices.messages import start_avro_item_totals, start_avro_items
-from flowtally.plans.invoices.records import read_item_files
-from flowtally.plans.loyalty import activity, balances, notifications
-from flowtally.plans.operations import quarantine
-from flowtally.plans.prices import loading, spread
-from flowtally.plans.prices.records import stream_price_files
-from flowtally.plans.trades import lateness, market, positions, round_trips, sessions, totals
-from flowtally.plans.trades.records import start_trade_table
-from flowtally.plans.words import counts, trends
-from flowtally.schemas import TEXT_LINE
+from flowtally.plans.operations.registry import FOLDER, JOBS, KAFKA
 from flowtally.sources.landing import restore_folder
-from flowtally.sources.tables import stream_parquet, table_path
-from flowtally.sources.text import stream_lines
-from flowtally.sources.topics import FolderTopic, is_kafka, open_topic, stream_topic
+from flowtally.sources.tables import table_path
+from flowtally.sources.topics import is_kafka
 from flowtally.streaming.sinks import CONSOLE
 from flowtally.streaming.spec import EVERY_MINUTE, UNTIL_DRAINED, StreamSpec
 from flowtally.streaming.supervisor import supervise
-from flowtally.streaming.tables import KeyedTable, SnapshotTable
 from flowtally.workspace import materialize, new_workspace
 
 
-class Job(NamedTuple):
-    """``read(spark, source, ...)`` opens what ``start(input, output, spec, ...)`` works on."""
-
-    read: Callable[..., Any]
-    start: Callable[..., StreamingQuery]
-
-
-JOBS = {
-    "invoice_files_flatten": Job(stream_invoice_files, flatten.start_flatten),
-    "invoice_topic_flatten": Job(stream_topic, flatten.start_topic_flatten),
-    "invoice_items_avro": Job(stream_topic, start_avro_items),
-    "avro_item_totals": Job(stream_topic, start_avro_item_totals),
-    "invoice_decode": Job(stream_topic, intake.start_invoice_table),
-    "invoice_stream_dedup": Job(stream_topic, intake.start_dedup),
-    "invoice_fanout": Job(stream_topic, intake.start_fanout),
-    "invoice_latest_upsert": Job(stream_topic, current.start_current_invoices),
-    "invoice_backfill": Job(open_topic, backfill.start_backfill),
-    "invoice_screening": Job(stream_topic, quarantine.start_invoice_screening),
-    "store_window_revenue": Job(stream_topic, revenue.start_window_revenue),
-    "item_price_spread": Job(stream_topic, item_prices.start_item_spread),
-    "loyalty_notifications": Job(stream_topic, notifications.start_notifications),
-    "loyalty_balances": Job(stream_topic, balances.start_loyalty_balances),
-    "active_card_sketches": Job(stream_topic, activity.start_card_sketches),
-    "trade_decode": Job(stream_topic, start_trade_table),
-    "trade_screening": Job(stream_topic, quarantine.start_trade_screening),
-    "trade_window_totals": Job(stream_topic, totals.start_window_totals),
-    "trade_window_rollup": Job(stream_topic, totals.start_window_rollup),
-    "trade_closed_windows": Job(stream_topic, lateness.start_closed_windows),
-    "trade_running_net": Job(stream_topic, positions.start_running_net),
-    "trade_round_trips": Job(stream_topic, round_trips.start_round_trips),
-    "approx_trade_quantiles": Job(stream_topic, market.start_size_quantiles),
-    "broker_running_net": Job(stream_topic, positions.start_broker_positions),
-    "broker_position_alerts": Job(stream_topic, positions.start_position_alerts),
-    "broker_sessions": Job(stream_topic, sessions.start_broker_sessions),
-    "yearly_price_spread": Job(stream_price_files, spread.start_yearly_spread),
-    "price_intake": Job(stream_price_files, loading.start_price_intake),
-    "stream_word_count": Job(stream_lines, counts.start_word_count),
-    "word_count_table": Job(stream_lines, counts.start_word_table),
-    "word_count_leaderboard": Job(stream_lines, counts.start_leaderboard),
-    "approx_frequent_words": Job(stream_lines, trends.start_frequent_words),
-    "daily_word_counts": Job(
-        partial(stream_parquet, schema=TEXT_LINE), trends.start_daily_word_counts
-    ),
-}
-
-
 @dataclass(frozen=True)
 class JobSettings:
     """One job of ``JOBS`` with where it reads, writes and keeps its checkpoint.
@@ -105,8 +46,10 @@ class JobSettings:
         return StreamSpec(self.name or self.job, self.checkpoint, self.trigger)
 
     @property
-    def writes_folder(self) -> bool:
-        return self.output != CONSOLE and not is_kafka(self.output)
+    def output_kind(self) -> str:
+        if self.output == CONSOLE:
+            return CONSOLE
+        return KAFKA if is_kafka(self.output) else FOLDER
 
 
 class SettingsError(ValueError):
@@ -136,42 +79,29 @@ def run_jobs(
 def run_named_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the seven core jobs twice, and count what each has written after either run."""
     folder = new_workspace(spark, "named-jobs")
-    jobs: list[JobSettings] = []
-    readers: dict[str, Callable[[], DataFrame]] = {}
 
-    def add(job: str, source: str, read: Callable[[str], DataFrame], **source_options) -> None:
+    def settings(job: str, source: str, **source_options) -> JobSettings:
         output, checkpoint = str(folder / job / "output"), str(folder / job / "checkpoint")
-        jobs.append(JobSettings(job, source, output, checkpoint, UNTIL_DRAINED, source_options))
-        readers[job] = partial(read, output)
-
-    def run_and_count(name: str) -> DataFrame:
-        run_jobs(spark, jobs)
-        sizes = [
-            read().agg(F.lit(job).alias("job_name"), F.count("*").alias(name))
-            for job, read in readers.items()
-        ]
-        return reduce(DataFrame.union, sizes)
+        return JobSettings(job, source, output, checkpoint, UNTIL_DRAINED, source_options)
 
     invoice_files = restore_folder(spark, data_dir, "invoice_file_lines")
     price_files = restore_folder(spark, data_dir, "price_file_lines")
-    invoices, trades, lines = (
-        table_path(data_dir, name) for name in ("invoice_messages", "trade_messages", "text_lines")
-    )
-    items = partial(read_item_files, spark)
+    invoice_topic = table_path(data_dir, "invoice_messages")
+    jobs = [
+        settings("invoice_files_flatten", invoice_files, files_per_batch=None),
+        settings("invoice_topic_flatten", invoice_topic),
+        settings("loyalty_notifications", invoice_topic),
+        settings("invoice_items_avro", invoice_topic),
+        settings("trade_window_totals", table_path(data_dir, "trade_messages")),
+        settings("yearly_price_spread", price_files, files_per_batch=None),
+        settings("stream_word_count", table_path(data_dir, "text_lines")),
+    ]
 
-    def messages(output: str) -> DataFrame:
-        return FolderTopic(spark, output).read()
-
-    def snapshot(output: str) -> DataFrame:
-        return SnapshotTable(spark, output).read()
-
-    add("invoice_files_flatten", invoice_files, items, files_per_batch=None)
-    add("invoice_topic_flatten", invoices, items)
-    add("loyalty_notifications", invoices, messages)
-    add("invoice_items_avro", invoices, messages)
-    add("trade_window_totals", trades, lambda out: KeyedTable(spark, out, ["window_start"]).read())
-    add("yearly_price_spread", price_files, snapshot, files_per_batch=None)
-    add("stream_word_count", lines, snapshot)
+    def run_and_count(name: str) -> DataFrame:
+        run_jobs(spark, jobs)
+        results = {job.job: JOBS[job.job].result(spark, job.output) for job in jobs}
+        sizes = [rows.agg(F.lit(job), F.count("*")) for job, rows in results.items()]
+        return reduce(DataFrame.union, sizes).toDF("job_name", name)
 
     first = materialize(run_and_count("result_rows"), "job-sizes")
     return first.join(run_and_count("rows_after_rerun"), "job_name")
@@ -187,6 +117,8 @@ def _check_job(settings: JobSettings) -> None:
     if settings.job not in JOBS:
         raise SettingsError(f"unknown job {settings.job!r}; choose from {', '.join(sorted(JOBS))}")
     job = JOBS[settings.job]
+    if settings.output_kind not in job.outputs:
+        raise SettingsError(f"{settings.job} writes only to: {', '.join(job.outputs)}")
     try:
         signature(job.read).bind(None, settings.source, **settings.source_options)
         signature(job.start).bind(None, settings.output, settings.spec, **settings.options)
@@ -195,10 +127,11 @@ def _check_job(settings: JobSettings) -> None:
 
 
 def _check_nothing_shared(spark: SparkSession, jobs: Sequence[JobSettings]) -> None:
+    folders = [job.output for job in jobs if job.output_kind == FOLDER]
     must_differ = {
         "name": [job.spec.name for job in jobs],
         "checkpoint": [SharedPath(spark, job.checkpoint).qualified() for job in jobs],
-        "output": [SharedPath(spark, job.output).qualified() for job in jobs if job.writes_folder],
+        "output": [SharedPath(spark, folder).qualified() for folder in folders],
     }
     for what, values in must_differ.items():
         for value, uses in Counter(values).items():
@@ -215,7 +148,7 @@ def _claim_folders(spark: SparkSession, settings: JobSettings) -> None:
     owner = (checkpoint / "owner").keep_first(settings.spec.name)
     if owner != settings.spec.name:
         raise SettingsError(f"the checkpoint {checkpoint} belongs to {owner}")
-    if settings.writes_folder:
+    if settings.output_kind == FOLDER:
         identity = (checkpoint / "identity").keep_first(uuid4().hex)
         if (SharedPath(spark, settings.output) / "_writer").keep_first(identity) != identity:
             raise SettingsError(f"the output {settings.output} belongs to another checkpoint")

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.functions.times import hour_start, week_start
+from flowtally.operators.codec import encode_json
 from flowtally.operators.windows import totals_by_window
 from flowtally.plans.trades.records import TRADE_WINDOW, side_totals, timed_trades
 from flowtally.sources.tables import read_table, stream_table
+from flowtally.sources.topics import Topic, send_stream
 from flowtally.streaming.replay import PeriodFeed, Replay, replay
 from flowtally.streaming.sinks import cached, for_each_batch, upsert_changes
 from flowtally.streaming.spec import StreamSpec
@@ -55,6 +57,19 @@ def start_window_totals(
     return upsert_changes(totals, output, spec, [*keys, "window_start"], keep_changes)
 
 
+def total_messages(messages: DataFrame) -> DataFrame:
+    """The market's window totals as JSON messages, keyed by window for a compacted topic."""
+    totals = window_totals(timed_trades(messages))
+    return encode_json(totals, "window_start", totals.columns)
+
+
+def start_total_messages(
+    messages: DataFrame, output: str | Topic, spec: StreamSpec
+) -> StreamingQuery:
+    """Send the totals of the windows that each batch touched to a topic."""
+    return send_stream(total_messages(messages), output, spec, "update")
+
+
 def roll_up(windows: DataFrame) -> DataFrame:
     """Brokers' window totals summed to hours, days and weeks.
 
@@ -129,8 +144,7 @@ def trade_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Replay(spark, "window_upsert")
     messages = read_table(spark, data_dir, "trade_messages").select("msg_time", "msg_value")
     feed = PeriodFeed(messages, week_start(F.col("msg_time")), run.folder / "topic")
-    for _ in feed.releases():
-        run.run(start_window_totals, feed.stream, keep_changes=True)
+    feed.run_per_period(run, start_window_totals, keep_changes=True)
 
     last_batch = F.max("batch_id").over(Window.partitionBy("window_start"))
     changes = KeyedTable(spark, run.output, ["window_start"]).changes()

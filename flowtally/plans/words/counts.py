@@ -79,7 +79,6 @@ def word_count_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Replay(spark, "leaderboard")
     lines = read_table(spark, data_dir, "text_lines")
     feed = PeriodFeed(lines, F.col("received_at").cast("date"), run.folder / "lines")
-    for _ in feed.releases():
-        run.run(start_leaderboard, feed.stream)
+    feed.run_per_period(run, start_leaderboard)
     batch_date = feed.period_of(F.col("batch_id")).alias("batch_date")
     return BatchLog(spark, run.output).read().select(batch_date, "word_rank", "word", "word_count")

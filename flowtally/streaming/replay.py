@@ -1,7 +1,7 @@
 """Running streaming jobs over archived data, for backfills, reports and drills."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -56,7 +56,7 @@ def replay(job: Callable[..., StreamingQuery], rows: DataFrame, **options) -> st
 class PeriodFeed:
     """Releases a table to a stream one period at a time, oldest first.
 
-    A stream without a watermark that is drained after every release takes each period as one batch.
+    A job without a watermark takes each period as exactly one batch.
     """
 
     def __init__(self, rows: DataFrame, period_start: Column, folder: SharedPath):
@@ -66,15 +66,17 @@ class PeriodFeed:
             date.fromisoformat(path.name.partition("=")[2]): path for path in held.glob("period=*")
         }
         self._released = (folder / "released").make_folder()
-        self.stream = stream_files(
+        self._stream = stream_files(
             rows.sparkSession, str(self._released), "parquet", rows.schema, recursiveFileLookup=True
         )
 
-    def releases(self) -> Iterator[date]:
-        """Make the next period visible to the stream, all at once, and yield its first day."""
+    def run_per_period(self, run: Replay, job: Callable[..., StreamingQuery], **options) -> None:
+        """Release each period all at once and start the job anew for it, from its checkpoint."""
         for first_day, path in self._periods.items():
             path.rename(self._released / first_day.isoformat())
-            yield first_day
+            run.run(job, self._stream, **options)
+        if not self._periods:
+            run.run(job, self._stream, **options)
 
     def period_of(self, batch_id: Column) -> Column:
         """The first day of the period that a batch took."""

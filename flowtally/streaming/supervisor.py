@@ -5,6 +5,7 @@ import threading
 import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -34,9 +35,10 @@ def supervise(
 ) -> dict[str, int]:
     """Start the named streams, wait until all have ended and return how often each was restarted.
 
-    A stream that fails is started again from its checkpoint up to ``restarts`` times, after a
-    pause that doubles each time. One that stays down leaves the others running and is raised in
-    ``StreamsFailed`` at the end. Setting ``stop`` ends all streams after their current batch.
+    A stream that fails is started again from its checkpoint, after a pause that doubles each time,
+    until it has used up ``restarts`` without getting through a batch. One that stays down leaves
+    the others running and is raised in ``StreamsFailed`` at the end. Setting ``stop`` ends all
+    streams after their current batch.
     """
     stop = stop or threading.Event()
     keep_running = inheritable_thread_target(spark)(_keep_running)
@@ -70,9 +72,10 @@ def _keep_running(
     pause_seconds: float,
     stop: threading.Event,
 ) -> int:
-    failures = 0
-    while True:
+    failures_in_a_row = 0
+    for restarted in count():
         log.info("starting %s", name)
+        query = None
         try:
             query = start()
             while not query.awaitTermination(_POLL_SECONDS):
@@ -80,13 +83,15 @@ def _keep_running(
                     stop_between_batches(query)
         except Exception:
             log.exception("%s failed", name)
-            pause = min(pause_seconds * 2**failures, _LONGEST_PAUSE_SECONDS)
-            if failures == restarts or stop.wait(pause):
+            if query and any(batch.numInputRows for batch in query.recentProgress):
+                failures_in_a_row = 0
+            pause = min(pause_seconds * 2**failures_in_a_row, _LONGEST_PAUSE_SECONDS)
+            if failures_in_a_row == restarts or stop.wait(pause):
                 raise
-            failures += 1
+            failures_in_a_row += 1
         else:
             log.info("%s ended", name)
-            return failures
+            return restarted
 
 
 def _last_report(query: StreamingQuery) -> str | None:

@@ -17,6 +17,23 @@ from pyspark.sql.types import StructType
 from flowtally.operators.joins import date_columns, rows_matching
 from flowtally.paths import SharedPath
 
+# The small files by which a folder tells what kind of table it is.
+_LOG_FILE = "_log.json"
+_SNAPSHOT_FILE = "_snapshot"
+_KEYS_FILE = "_keys.json"
+
+
+def read_output(spark: SparkSession, location: str) -> DataFrame:
+    """The current rows of a table of any of the three kinds, or of a plain Parquet folder."""
+    root = SharedPath(spark, location)
+    if (root / _KEYS_FILE).exists():
+        return KeyedTable(spark, root, json.loads((root / _KEYS_FILE).read_text())).read()
+    if (root / _SNAPSHOT_FILE).exists():
+        return SnapshotTable(spark, root).read()
+    if (root / _LOG_FILE).exists():
+        return BatchLog(spark, root).read()
+    return spark.read.parquet(location)
+
 
 class BatchLog:
     """An append-only table with one folder per batch. Any Spark reader can read it."""
@@ -36,7 +53,8 @@ class BatchLog:
 
     def declare(self, schema: StructType) -> None:
         """Fix the columns, which makes the table readable before its first batch."""
-        (self._root / "_schema.json").keep_first(schema.json())
+        layout = {"format": self._format, "schema": schema.jsonValue()}
+        (self._root / _LOG_FILE).keep_first(json.dumps(layout))
 
     def folder(self, batch_id: int) -> SharedPath:
         return self._root / f"batch_id={batch_id}"
@@ -81,11 +99,11 @@ class BatchLog:
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all, each with its ``batch_id``."""
-        declared = StructType.fromJson(json.loads((self._root / "_schema.json").read_text()))
-        schema = declared.add("batch_id", "long")
+        layout = json.loads((self._root / _LOG_FILE).read_text())
+        schema = StructType.fromJson(layout["schema"]).add("batch_id", "long")
         folders = [self._root] if batch_ids is None else map(self.folder, batch_ids)
         reader = self._spark.read.schema(schema).option("basePath", str(self._root))
-        return reader.load([str(folder) for folder in folders], self._format).select(*schema.names)
+        return reader.load([*map(str, folders)], layout["format"]).select(*schema.names)
 
     def expire(self, before: int) -> None:
         """Remove the batches before ``before`` that this very object wrote, and no others."""
@@ -101,9 +119,11 @@ class SnapshotTable:
     """A table that is replaced as a whole. The previous version stays for readers still on it."""
 
     def __init__(self, spark: SparkSession, location: str | SharedPath):
+        self._root = SharedPath(spark, location)
         self._versions = BatchLog(spark, location)
 
     def declare(self, schema: StructType) -> None:
+        (self._root / _SNAPSHOT_FILE).keep_first("")
         self._versions.declare(schema)
 
     def version(self, before: int | None = None) -> int | None:
@@ -113,6 +133,7 @@ class SnapshotTable:
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         if batch_id is None:
             batch_id = self._versions.next_batch_id()
+        self.declare(rows.schema)
         self._versions.append(rows, batch_id)
         previous = self.version(before=batch_id)
         if previous is not None:
@@ -140,14 +161,17 @@ class KeyedTable:
         compact_every: int = 16,
         keep_changes: bool = False,
     ):
-        root = SharedPath(spark, location)
-        self._changes = BatchLog(spark, root / "changes")
-        self._base = SnapshotTable(spark, root / "base")
+        self._root = SharedPath(spark, location)
+        self._changes = BatchLog(spark, self._root / "changes")
+        self._base = SnapshotTable(spark, self._root / "base")
         self._keys = list(keys)
         self._compact_every = compact_every
         self._keep_changes = keep_changes
 
     def declare(self, schema: StructType) -> None:
+        keys = json.loads((self._root / _KEYS_FILE).keep_first(json.dumps(self._keys)))
+        if keys != self._keys:
+            raise ValueError(f"{self._root} is keyed by {keys}, not by {self._keys}")
         self._changes.declare(StructType(list(schema)).add("_deleted", "boolean"))
 
     def is_new(self, before: int | None = None) -> bool:
@@ -159,6 +183,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int, delete_flag: str | None = None) -> None:
         """Replace the keys in ``rows``. Where column ``delete_flag`` is true, a key is cleared."""
+        self.declare(StructType([field for field in rows.schema if field.name != delete_flag]))
         if delete_flag is None:
             self._changes.append(rows.withColumn("_deleted", F.lit(False)), batch_id)
         else:
