@@ -10,13 +10,16 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowtally.session import shuffle_width
+
 
 def with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add a ``block`` number that cuts the rows evenly, however they crowd on one key or moment.
 
     The cuts come from a sample, so the result must be materialized before it is used.
     """
-    return rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order)
+    return ranges.withColumn("block", F.spark_partition_id())
 
 
 def with_running_sums(

@@ -50,6 +50,7 @@ def deliver(
     checkpoints: str,
     *,
     trigger: str = WITHOUT_PAUSE,
+    batch_limit: int | None = None,
     restarts: int = 10,
     pause_seconds: float = 5.0,
     stop: threading.Event | None = None,
@@ -63,7 +64,7 @@ def deliver(
     def start(target: str) -> StreamingQuery:
         route = ROUTES[target]
         spec = StreamSpec(f"deliver_{target}", f"{checkpoints}/{target}", trigger)
-        messages = route.encode(topics[route.source].stream())
+        messages = route.encode(topics[route.source].stream(batch_limit=batch_limit))
         return send_stream(messages, topics[target], spec, route.mode)
 
     starters = {target: partial(start, target) for target in ROUTES if target in topics}

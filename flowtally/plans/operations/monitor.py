@@ -1,5 +1,7 @@
 """Watching the jobs work off a backlog, batch by batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,16 +9,19 @@ from flowtally.plans.invoices.flatten import start_topic_flatten
 from flowtally.plans.trades.totals import start_window_totals
 from flowtally.plans.words.counts import start_word_table
 from flowtally.sources.tables import read_table
+from flowtally.sources.topics import LOG_ORDER
 from flowtally.streaming.progress import read_progress, record_progress
 from flowtally.streaming.replay import Replay, stream_in_order
 from flowtally.streaming.supervisor import supervise
 from flowtally.workspace import new_workspace
 
-# The watched streams: archived table, order of arrival, job and its options.
+_start_bounded_totals = partial(start_window_totals, watermark="1 hour")
+
+# The watched streams: archived table, order of arrival and job.
 _STREAMS = {
-    "trade_window_totals": ("trade_messages", "msg_time", start_window_totals, {"watermark": "1 hour"}),
-    "invoice_topic_flatten": ("invoice_messages", "msg_time", start_topic_flatten, {}),
-    "word_count_table": ("text_lines", "received_at", start_word_table, {}),
+    "trade_window_totals": ("trade_messages", LOG_ORDER, _start_bounded_totals),
+    "invoice_topic_flatten": ("invoice_messages", LOG_ORDER, start_topic_flatten),
+    "word_count_table": ("text_lines", ("received_at", "line_id"), start_word_table),
 }
 
 
@@ -35,13 +40,15 @@ def stream_progress_monitor(spark: SparkSession, data_dir: str, batches: int = 4
     are being lost rather than how many.
     """
     starters, source_rows = {}, {}
-    for name, (table, arrival, job, options) in _STREAMS.items():
+    for name, (table, arrival, job) in _STREAMS.items():
         run, rows = Replay(spark, name), read_table(spark, data_dir, table)
         backlog = stream_in_order(rows, arrival, batches, run.folder / "backlog")
-        starters[name] = run.starter(job, backlog, **options)
-        source_rows[run.spec.name] = rows.count()
+        starters[name] = run.starter(job, backlog)
+        source_rows[name] = rows.count()
 
     log = str(new_workspace(spark, "progress"))
     with record_progress(spark, log):
         supervise(spark, starters)
-    return with_backlog(read_progress(spark, log), source_rows).drop("run_id")
+    job_name = F.substring_index("stream_name", "-", 1)
+    progress = read_progress(spark, log).withColumn("stream_name", job_name).drop("run_id")
+    return with_backlog(progress.where(F.col("stream_name").isin(*_STREAMS)), source_rows)

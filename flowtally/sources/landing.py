@@ -18,9 +18,9 @@ from flowtally.paths import SharedPath
 from flowtally.session import shuffle_width
 from flowtally.sources.files import landed_name
 from flowtally.sources.tables import read_table
-from flowtally.workspace import new_workspace
+from flowtally.workspace import materialize, new_workspace
 
-LINES_PER_PIECE = 100_000
+LONG_FILE_LINES = 50_000
 
 _MANY_FILES = 100
 _PARALLEL_RENAMES = 16
@@ -33,41 +33,41 @@ def restore_folder(spark: SparkSession, data_dir: str, table: str) -> str:
     return str(folder)
 
 
-def land_files(lines: DataFrame, folder: SharedPath, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Add archived files to a folder. A long file lands in pieces, each written by its own task."""
-    sizes = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("first_id"),
-        F.max("line_id").alias("last_id"),
-        F.ceil(F.count("*") / lines_per_piece).alias("pieces"),
-    )
-    files, pieces = sizes.agg(F.count("*"), F.sum("pieces")).first()
-    if not files or pieces == files:
-        _write(lines.withColumn("piece", F.lit(0)), folder, files)
-        return
-    number = F.least(F.width_bucket("line_id", "first_id", "last_id", "pieces"), "pieces")
-    cut = lines.join(sizes.where(F.col("pieces") > 1), "file_name", "left")
-    _write(cut.withColumn("piece", F.coalesce(number, F.lit(0))), folder, pieces)
+def land_files(lines: DataFrame, folder: SharedPath, long_lines: int = LONG_FILE_LINES) -> None:
+    """Add archived files to a folder.
+
+    A file of more than ``long_lines`` lines lands in pieces, so that all tasks write equally much.
+    """
+    sizes = lines.groupBy("file_name").agg((F.count("*") > long_lines).alias("is_long"))
+    files, long_files = sizes.agg(F.count("*"), F.count_if("is_long")).first()
+    if long_files:
+        # Once its size is known the short list is broadcast, so no long file meets in one task.
+        listed = materialize(sizes.where("is_long"), "long-files")
+        _write(lines.join(listed, "file_name", "left"), folder, files)
+    else:
+        _write(lines.withColumn("is_long", F.lit(False)), folder, files)
 
 
 def land_whole_files(lines: DataFrame, folder: SharedPath) -> None:
     """Add archived files to a folder uncut, for jobs to which the number of files matters."""
-    _write(lines.withColumn("piece", F.lit(0)), folder, file_names(lines).count())
+    _write(lines.withColumn("is_long", F.lit(False)), folder, file_names(lines).count())
 
 
 def file_names(lines: DataFrame) -> DataFrame:
     return lines.select("file_name").distinct()
 
 
-def _write(lines: DataFrame, folder: SharedPath, pieces: int) -> None:
-    """Write the pieces and date them so that a stream takes them in the order of their names."""
+def _write(lines: DataFrame, folder: SharedPath, files: int) -> None:
+    """Write the files and date them so that a stream takes them in the order of their names."""
     folder.make_folder()
-    tasks = max(1, min(pieces, shuffle_width(lines.sparkSession)))
-    divided = lines.repartitionByRange(tasks, "file_name", "piece")
+    tasks, is_long = shuffle_width(lines.sparkSession), F.col("is_long")
+    divided = lines.repartitionByRange(tasks, "file_name", F.when(is_long, F.col("line_id")))
+    pieces = divided.withColumn("piece", F.when(is_long, F.spark_partition_id() + 1).otherwise(0))
     # On a mounted file system, Spark's writer starts several processes for every file.
-    if pieces > _MANY_FILES and folder.mounted_path():
-        _write_from_tasks(divided, folder.mounted_path(), tasks, pieces)
+    if files > _MANY_FILES and folder.mounted_path():
+        _write_from_tasks(pieces, folder.mounted_path(), tasks, files)
     else:
-        _write_and_rename(divided, folder)
+        _write_and_rename(pieces, folder)
 
 
 def _write_and_rename(lines: DataFrame, folder: SharedPath) -> None:
@@ -95,9 +95,9 @@ def _write_and_rename(lines: DataFrame, folder: SharedPath) -> None:
         list(pool.map(move, range(len(parts)), sorted(parts)))
 
 
-def _write_from_tasks(lines: DataFrame, directory: str, tasks: int, pieces: int) -> None:
+def _write_from_tasks(lines: DataFrame, directory: str, tasks: int, files: int) -> None:
     """A task that runs again replaces each of its files by an equal one, in one step."""
-    first_moment = _now_millis() - tasks * pieces
+    first_moment = _now_millis() - tasks * files
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, str], pa.Array]]:
         for batch in batches:
@@ -112,7 +112,7 @@ def _write_from_tasks(lines: DataFrame, directory: str, tasks: int, pieces: int)
             with open(draft, "wb") as file:
                 for _, chunk in content:
                     file.writelines(chunk.to_numpy(zero_copy_only=False))
-            moment = (first_moment + task * pieces + rank) * 10**6
+            moment = (first_moment + task * files + rank) * 10**6
             os.utime(draft, ns=(moment, moment))
             os.replace(draft, os.path.join(directory, name))
         return iter(())

@@ -1,7 +1,7 @@
 """Running streaming jobs over archived data, for backfills, reports and drills."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -17,7 +17,10 @@ from flowtally.workspace import new_workspace
 
 
 class Replay:
-    """A fresh output and checkpoint in the shared folder, for one job that runs until drained."""
+    """A fresh output and checkpoint in the shared folder, for one job that runs until drained.
+
+    The stream is called ``<name>-<random suffix>``, so replays of one job can run side by side.
+    """
 
     def __init__(self, spark: SparkSession, name: str):
         self.folder = new_workspace(spark, name)
@@ -84,11 +87,13 @@ class PeriodFeed:
         return F.get(first_days, batch_id.cast("int"))
 
 
-def stream_in_order(rows: DataFrame, order: str, batches: int, folder: SharedPath) -> DataFrame:
+def stream_in_order(
+    rows: DataFrame, order: Sequence[str], batches: int, folder: SharedPath
+) -> DataFrame:
     """A table as a backlog that a stream works off in about ``batches`` batches, by ``order``."""
     spark = rows.sparkSession
     files_per_batch = shuffle_width(spark)
-    rows.repartitionByRange(batches * files_per_batch, order).write.parquet(str(folder))
+    rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(str(folder))
     files = sorted(folder.glob("part-*"), key=lambda path: int(path.name.split("-")[1]))
     for modified, path in enumerate(files, start=int(time.time() * 1000)):
         path.set_modified(modified)
