@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from flowtally.functions.times import from_instant, seconds_between, to_instant
 
@@ -26,12 +27,20 @@ def totals_by_window(
     """
     if watermark:
         rows = rows.withColumn(time, to_instant(F.col(time))).withWatermark(time, watermark)
-    grouped = rows.groupBy(*keys, F.window(time, width, step)).agg(*totals)
-    start, end = F.col("window.start"), F.col("window.end")
-    if watermark:
-        start, end = from_instant(start), from_instant(end)
-    measures = grouped.columns[len(keys) + 1 :]
-    return grouped.select(*keys, start.alias("window_start"), end.alias("window_end"), *measures)
+    return with_window_bounds(rows.groupBy(*keys, F.window(time, width, step)).agg(*totals))
+
+
+def with_window_bounds(rows: DataFrame) -> DataFrame:
+    """Replace Spark's ``window`` struct by ``window_start`` and ``window_end``, without a zone."""
+    is_zoned = rows.schema["window"].dataType["start"].dataType == TimestampType()
+
+    def bound(side: str) -> Column:
+        time = F.col("window")[side]
+        return (from_instant(time) if is_zoned else time).alias(f"window_{side}")
+
+    columns = rows.columns
+    place = columns.index("window")
+    return rows.select(*columns[:place], bound("start"), bound("end"), *columns[place + 1 :])
 
 
 def with_session_start(

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.plans.invoices import backfill, current, flatten, intake, item_prices, revenue
+from flowtally.plans.invoices.drift import start_field_usage
 from flowtally.plans.invoices.files import stream_invoice_files
 from flowtally.plans.invoices.messages import start_avro_item_totals, start_avro_items
+from flowtally.plans.invoices.price_alerts import start_price_alerts
 from flowtally.plans.invoices.records import read_item_files
 from flowtally.plans.loyalty import activity, balances, notifications
-from flowtally.plans.operations import quarantine
+from flowtally.plans.operations import quarantine, redrive
 from flowtally.plans.prices import loading, spread
 from flowtally.plans.prices.records import stream_price_files
 from flowtally.plans.trades import lateness, market, positions, round_trips, sessions, totals
@@ -62,13 +64,16 @@ JOBS = {
     "invoice_latest_upsert": Job(current.start_current_invoices, result=_table("invoices")),
     "invoice_backfill": Job(backfill.start_backfill, read=open_topic, result=_table("items")),
     "invoice_screening": Job(quarantine.start_invoice_screening, result=_table("quarantine")),
+    "invoice_field_drift": Job(start_field_usage, _PRINTABLE),
     "store_window_revenue": Job(revenue.start_window_revenue, _PRINTABLE),
     "item_price_spread": Job(item_prices.start_item_spread),
+    "item_price_alerts": Job(start_price_alerts, result=_table("alerts")),
     "loyalty_notifications": Job(notifications.start_notifications, _SENDABLE),
     "loyalty_balances": Job(balances.start_loyalty_balances, result=_table("balances")),
     "active_card_sketches": Job(activity.start_card_sketches),
     "trade_decode": Job(start_trade_table, _PRINTABLE),
     "trade_screening": Job(quarantine.start_trade_screening, result=_table("quarantine")),
+    "trade_redrive": Job(redrive.start_redrive, _SENDABLE),
     "trade_window_totals": Job(totals.start_window_totals, _PRINTABLE),
     "trade_total_messages": Job(totals.start_total_messages, _SENDABLE),
     "trade_window_rollup": Job(totals.start_window_rollup, result=_table("periods")),

@@ -12,6 +12,7 @@ from flowtally.plans.invoices.messages import publish_invoices
 from flowtally.plans.loyalty.propensity import score_cards
 from flowtally.plans.loyalty.recommendations import recommend
 from flowtally.plans.loyalty.segments import segment_cards
+from flowtally.plans.operations.restore import restore_window_totals
 from flowtally.plans.prices.loading import PriceHistory, load_price_files
 from flowtally.sources.topics import open_topic
 from flowtally.streaming.tables import SnapshotTable
@@ -63,6 +64,7 @@ TASKS = {
     "invoice_publish": publish,
     "price_csv_load": load_price_files,
     "price_history_merge": merge_prices,
+    "window_totals_restore": restore_window_totals,
     "customer_segments": segment,
     "prime_propensity": score,
     "item_recommendations": suggest_items,

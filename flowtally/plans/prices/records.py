@@ -36,19 +36,22 @@ _FILES = {"pathGlobFilter": f"*{SUFFIX}", **_DIALECT}
 _PARSERS = {"date": parse_date, "double": parse_decimal, "bigint": parse_whole}
 
 
-def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The data lines of a folder's price files, typed, each with its ``file_name``."""
-    cells = spark.read.load(folder, "csv", _CELLS, **_FILES)
-    return typed_prices(_without_headers(cells), source_file().alias("file_name"))
+def read_price_files(spark: SparkSession, folder: str, infer: bool = False) -> DataFrame:
+    """The data lines of a folder's price files, typed, each with its ``file_name``.
+
+    With ``infer``, the order and types of the columns come from the files.
+    """
+    if infer:
+        cells = spark.read.load(folder, "csv", header=True, inferSchema=True, **_FILES)
+    else:
+        cells = _without_headers(spark.read.load(folder, "csv", _CELLS, **_FILES))
+    return typed_prices(cells, source_file().alias("file_name"))
 
 
 def stream_price_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = 3, infer: bool = False
 ) -> DataFrame:
-    """Like ``read_price_files``, as a stream.
-
-    With ``infer``, the order and types of the columns come from the files that are there now.
-    """
+    """Like ``read_price_files``, as a stream. It can ``infer`` only from the files there now."""
     if infer:
         cells = stream_files(spark, folder, "csv", None, files_per_batch, header=True, **_FILES)
     else:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowtally.functions.numbers import sum_or_zero
 from flowtally.functions.times import epoch_seconds
 from flowtally.operators.running import with_previous_max
+from flowtally.operators.windows import with_window_bounds
 from flowtally.plans.trades.records import BUY, SELL, TRADE_WINDOW, side_amount, timed_trades
 from flowtally.plans.trades.totals import window_totals
 from flowtally.sources.tables import read_for_parsing, stream_table
@@ -53,21 +54,16 @@ def start_closed_windows(
     judged = with_verdict(timed_trades(messages), delay_minutes)
     accepted = F.col("verdict") == ACCEPTED
     closed = window_totals(judged.where(accepted), watermark=f"{delay_minutes} minutes")
-    rejected = (
-        judged.where(~accepted)
-        .withColumn("window", F.window("trade_time", TRADE_WINDOW))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            side_amount(BUY).alias("buy"),
-            side_amount(SELL).alias("sell"),
-            F.lit(1).alias("trades"),
-            *MESSAGE_ID,
-            "verdict",
-        )
+    rejected = judged.where(~accepted).select(
+        F.window("trade_time", TRADE_WINDOW),
+        side_amount(BUY).alias("buy"),
+        side_amount(SELL).alias("sell"),
+        F.lit(1).alias("trades"),
+        *MESSAGE_ID,
+        "verdict",
     )
     ledger = closed.withColumn("verdict", F.lit(ACCEPTED)).unionByName(
-        rejected, allowMissingColumns=True
+        with_window_bounds(rejected), allowMissingColumns=True
     )
     return append_files(ledger, output, spec, "parquet", partition_by=["verdict"])
 

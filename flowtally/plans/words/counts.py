@@ -52,7 +52,7 @@ def start_leaderboard(
     order = [F.desc("word_count"), F.asc("word")]
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        previous = snapshots.read(snapshots.batch_ids(before=batch_id)[-1:])
+        previous = snapshots.read([batch_id - 1] if batch_id else [])
         contenders = changed.orderBy(*order).limit(size).union(previous.select(*changed.columns))
         counts = contenders.coalesce(1).groupBy("word").agg(F.max("word_count").alias("word_count"))
         snapshots.append(top_per_group(counts, [], order, size, "word_rank"), batch_id)

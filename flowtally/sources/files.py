@@ -13,6 +13,9 @@ _PIECE_PREFIX = r"^piece-\d+~"
 # Spark hides or misreads other names, so such a file lands as a single piece.
 _PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]*\z"
 
+# Endings by which Spark takes a file for compressed or unfinished. Archived lines are neither.
+_MISLEADING_ENDING = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_)\z"
+
 # By default a stream ignores files a week older than the newest, and cuts a batch short when its
 # cached listing runs out.
 _TAKE_EVERY_FILE = {"maxFileAge": "36500d", "maxCachedFiles": "0"}
@@ -40,8 +43,9 @@ def stream_files(
 
 def landed_name(file_name: Column, piece: Column) -> Column:
     """The name under which a piece of a file lands. Piece 0 is the whole file."""
-    encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
-    is_plain = (piece == 0) & file_name.rlike(_PLAIN_NAME)
+    escaped = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
+    encoded = F.regexp_replace(escaped, _MISLEADING_ENDING, "%2E$1")
+    is_plain = (piece == 0) & encoded.rlike(_PLAIN_NAME)
     return F.when(is_plain, file_name).otherwise(F.format_string(_PIECE_NAME, piece, encoded))
 
 

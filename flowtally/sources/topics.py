@@ -92,6 +92,10 @@ class FolderTopic:
     spark: SparkSession
     location: str
 
+    def create(self) -> None:
+        """Let consumers start before the first message is there."""
+        BatchLog(self.spark, self.location).declare(MESSAGE)
+
     def resolve(self, start: Start) -> Start:
         """Turn a time into each partition's first offset at or after it, or else its end."""
         if start == EARLIEST or isinstance(start, Mapping):
@@ -166,6 +170,8 @@ def send_stream(
     if output == CONSOLE:
         return to_console(messages, spec, mode)
     topic = open_topic(messages.sparkSession, output) if isinstance(output, str) else output
+    if isinstance(topic, FolderTopic):
+        topic.create()
     return for_each_batch(messages, spec, topic.send, mode)
 
 

@@ -13,6 +13,7 @@ from flowtally.paths import SharedPath
 from flowtally.session import shuffle_width
 from flowtally.sources.files import stream_files
 from flowtally.streaming.spec import UNTIL_DRAINED, StreamSpec
+from flowtally.streaming.state import last_committed_batch
 from flowtally.workspace import new_workspace
 
 
@@ -42,11 +43,9 @@ class Replay:
 
     def forget_last_commit(self) -> None:
         """Leave this replay's own checkpoint as a crash just after the last write would."""
-        commits = (self.folder / "checkpoint" / "commits").glob("[0-9]*")
-        done = [int(path.name) for path in commits if path.name.isdigit()]
-        for path in commits:
-            if path.name.partition(".")[0] == str(max(done)):
-                path.remove()
+        batch_id = last_committed_batch(self.folder.spark, self.spec.checkpoint)
+        if batch_id is not None:
+            (self.folder / "checkpoint" / "commits" / str(batch_id)).remove()
 
 
 def replay(job: Callable[..., StreamingQuery], rows: DataFrame, **options) -> str:

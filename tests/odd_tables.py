@@ -18,7 +18,7 @@ from tests.plain_python import decode
 BROKEN_TEXTS = ["", " \t", "hello", "[]", "[{}]", "null", "7", "{}", "{} {}", '{"a":', "{'a': 1}"]
 WORDS = ["the"] * 8 + ["The", "", "", "a\tb", "é", "é", "～", "\U0001f600", "x" * 3000]
 PRICE_FILES = ["A_2023.csv", "a b+c%20.csv", "_B.csv", ".hidden.csv", "Ü=[1]{*}:.csv", "C.csv.tmp"]
-INVOICE_FILES = ["0001.json", "0002.json", "0003 late.json", "_0004.json", "ä.json"]
+INVOICE_FILES = ["0001.json", "0002.json.gz", "0003 late.json", "_0004.json", "ä.json"]
 
 
 def write_odd_tables(folder: Path, seed: int = 7) -> str:

@@ -9,7 +9,7 @@ from flowtally.paths import SharedPath
 from flowtally.plans.operations.registry import JOBS
 from flowtally.schemas import MESSAGE, TEXT_LINE
 from flowtally.sources.landing import land_files
-from flowtally.sources.tables import read_table, stream_parquet
+from flowtally.sources.tables import read_table, stream_parquet, table_path
 from flowtally.sources.topics import LOG_ORDER, FolderTopic
 from flowtally.streaming.replay import Replay
 from flowtally.streaming.tables import read_output
@@ -42,12 +42,13 @@ SEVERAL_TABLES = {
 def test_job_on_a_log_recovers_from_a_crash(spark, odd_dir, tmp_path, name):
     schema, rows = input_of(name, odd_dir)
     log = Log(spark, tmp_path / "log", schema)
+    options = {"history": table_path(odd_dir, "invoices")} if name.startswith("item_") else {}
 
     def run(replay: Replay) -> None:
         if name == "invoice_backfill":
             replay.run(JOBS[name].start, FolderTopic(spark, log.location))
         else:
-            replay.run(JOBS[name].start, stream_parquet(spark, log.location, schema))
+            replay.run(JOBS[name].start, stream_parquet(spark, log.location, schema), **options)
 
     broken, third = Replay(spark, name), len(rows) // 3
     for part in (rows[:third], rows[third : 2 * third]):

@@ -16,7 +16,7 @@ from flowtally.plans.invoices.files import (
 )
 from flowtally.plans.invoices.flatten import start_flatten
 from flowtally.plans.prices.loading import start_price_intake
-from flowtally.plans.prices.records import stream_price_files
+from flowtally.plans.prices.records import read_price_files, stream_price_files
 from flowtally.schemas import FILE_LINE, MESSAGE
 from flowtally.sources.files import source_file
 from flowtally.sources.landing import land_files, land_whole_files
@@ -155,3 +155,5 @@ def test_price_stream_infers_the_order_of_columns_and_takes_three_files_a_batch(
     table = read_output(spark, replay(start_price_intake, prices)).drop("file_name")
     row = date(2023, 1, 2), 1.0, 2.5, 0.5, 2.0, 2.0, 10, "ABC"
     assert_same_rows(table, [(*row, 0)] * 3 + [(*row, 1)])
+    loaded = read_price_files(spark, f"{tmp_path}/*.csv", infer=True)
+    assert_same_rows(loaded.drop("file_name"), [row] * 4)

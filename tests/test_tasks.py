@@ -4,6 +4,7 @@ from collections import defaultdict
 from datetime import date, timedelta
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowtally.plans.invoices.compaction import CompactedItems, invoice_items_compaction
@@ -11,12 +12,13 @@ from flowtally.plans.invoices.flatten import start_topic_flatten
 from flowtally.plans.invoices.records import read_item_files
 from flowtally.plans.operations.tasks import TASKS
 from flowtally.plans.prices.loading import PriceHistory
+from flowtally.plans.trades.totals import start_window_totals
 from flowtally.schemas import INVOICE
 from flowtally.sources.landing import restore_folder
 from flowtally.sources.tables import read_table, table_path
 from flowtally.streaming.replay import Replay
 from flowtally.streaming.tables import read_output
-from tests.builders import invoice, item, stored_rows
+from tests.builders import at, invoice, item, stored_rows, trade
 from tests.comparison import assert_same_rows
 from tests.plain_python import decode, flat_items
 
@@ -99,3 +101,20 @@ def test_saved_models_treat_later_cards_like_the_first(spark, odd_dir, tmp_path)
         TASKS[name](spark, f"{tmp_path}/one_card", f"{tmp_path}/{name}")
         alone = read_output(spark, f"{tmp_path}/{name}/cards")
         assert_same_rows(alone, [row for row in among_all if row.customer_card_no == card])
+
+
+@pytest.mark.parametrize("watermark", [None, "1 day"])
+def test_job_resumes_on_a_table_restored_from_its_state(spark, log, tmp_path, watermark):
+    run, options = Replay(spark, "totals"), {"keys": ["broker_code"], "watermark": watermark}
+    log.send(trade("10:00"), trade("10:20", broker=None))
+    log.send(trade("10:01", "SELL"))
+    run.run(start_window_totals, log.stream(), **options)
+    with pytest.raises(FileExistsError):
+        TASKS["window_totals_restore"](spark, run.spec.checkpoint, run.output)
+
+    run.output = str(tmp_path / "restored")
+    TASKS["window_totals_restore"](spark, run.spec.checkpoint, run.output)
+    log.send(trade("10:02"))
+    run.run(start_window_totals, log.stream(), **options)
+    totals = read_output(spark, run.output).drop("window_end")
+    assert_same_rows(totals, [("ABC", at("10:00"), 200, 100, 3), (None, at("10:15"), 100, 0, 1)])
