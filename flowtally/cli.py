@@ -8,12 +8,13 @@ import signal
 import sys
 import threading
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from flowtally.paths import SharedPath
 from flowtally.plans.catalog import reports
 from flowtally.plans.operations.jobs import JobSettings, SettingsError, run_jobs
 from flowtally.plans.operations.registry import JOBS
@@ -21,7 +22,7 @@ from flowtally.plans.operations.tasks import TASKS
 from flowtally.session import build_session
 from flowtally.streaming.progress import record_progress
 from flowtally.streaming.spec import EVERY_MINUTE, UNTIL_DRAINED
-from flowtally.streaming.supervisor import StreamsFailed
+from flowtally.streaming.supervisor import StreamsFailed, stop_when_present
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -47,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     supervision = argparse.ArgumentParser(add_help=False)
     supervision.add_argument("--restarts", type=int, default=0, help="restarts of a failed job")
     supervision.add_argument("--progress", help="folder in which to record every batch")
+    supervision.add_argument("--stop-file", help="stop between batches once this file exists")
 
     run = commands.add_parser("run", parents=[supervision], help="run one streaming job")
     run.add_argument("job")
@@ -124,8 +126,12 @@ def _run_all(arguments: argparse.Namespace) -> None:
 
 def _supervise(jobs: list[JobSettings], arguments: argparse.Namespace) -> None:
     spark = build_session("flowtally")
-    recording = record_progress(spark, arguments.progress) if arguments.progress else nullcontext()
-    with recording, _stop_on_signal() as stop:
+    with ExitStack() as stack:
+        stop = stack.enter_context(_stop_on_signal())
+        if arguments.stop_file:
+            stack.enter_context(stop_when_present(SharedPath(spark, arguments.stop_file), stop))
+        if arguments.progress:
+            stack.enter_context(record_progress(spark, arguments.progress))
         run_jobs(spark, jobs, restarts=arguments.restarts, stop=stop)
 
 

@@ -13,7 +13,8 @@ def parse_whole(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A decimal number as a double, otherwise null. Unlike a cast, it refuses ``NaN`` or ``1d``."""
-    return F.when(text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"), text.try_cast("double"))
+    is_decimal = text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z")
+    return F.when(is_decimal, text.try_cast("double"))
 
 
 def sum_or_zero(value: Column | str) -> Column:

@@ -14,7 +14,9 @@ def probability(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
-def fit_logistic(examples: DataFrame, label: str, features: Sequence[str], weight: str) -> np.ndarray:
+def fit_logistic(
+    examples: DataFrame, label: str, features: Sequence[str], weight: str
+) -> np.ndarray:
     """The intercept and coefficients that minimise log loss plus half the squared coefficients.
 
     Both labels must occur. Newton's method needs one aggregation per step and about six steps,

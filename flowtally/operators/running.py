@@ -14,26 +14,26 @@ from flowtally.session import shuffle_width
 
 
 def with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a ``block`` number that cuts the rows evenly, however they crowd on one key or moment.
+    """Add a ``_block`` number that cuts the rows evenly, however they crowd on one key or moment.
 
     The cuts come from a sample, so the result must be materialized before it is used.
     """
     ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order)
-    return ranges.withColumn("block", F.spark_partition_id())
+    return ranges.withColumn("_block", F.spark_partition_id())
 
 
 def with_running_sums(
     rows: DataFrame,
     sums: Mapping[str, Column],
     *,
-    block: Column,
     order: Sequence[str],
     keys: Sequence[str] = (),
+    block: Column | None = None,
 ) -> DataFrame:
     """Add each of ``sums`` over the key's rows up to and including this one in ``order``.
 
-    ``block`` must never decrease along ``order``, like the hour of a time. Sums skip nulls, and a
-    sum of only nulls is null.
+    Either the rows come from ``with_even_blocks``, or ``block`` is a value that never decreases
+    along ``order``, like the week of a time. Sums skip nulls, and a sum of only nulls is null.
     """
     return _accumulate(rows, sums, F.sum, Window.currentRow, keys, block, order)
 
@@ -42,9 +42,9 @@ def with_previous_max(
     rows: DataFrame,
     maximums: Mapping[str, Column],
     *,
-    block: Column,
     order: Sequence[str],
     keys: Sequence[str] = (),
+    block: Column | None = None,
 ) -> DataFrame:
     """Add each of ``maximums`` over the key's rows before this one, null for the first."""
     return _accumulate(rows, maximums, F.max, Window.currentRow - 1, keys, block, order)
@@ -82,11 +82,11 @@ def _accumulate(
     combine: Callable[[str], Column],
     frame_end: int,
     keys: Sequence[str],
-    block: Column,
+    block: Column | None,
     order: Sequence[str],
 ) -> DataFrame:
     """Each block gets an opening row that holds the outcome of the key's earlier blocks."""
-    blocked = rows.withColumns({**values, "_block": block})
+    blocked = rows.withColumns({**values, "_block": F.col("_block") if block is None else block})
     partial = blocked.groupBy(*keys, "_block").agg(*[combine(name).alias(name) for name in values])
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     openings = partial.withColumns(
@@ -97,9 +97,12 @@ def _accumulate(
         .orderBy(F.isnull("_opening"), *order)
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
+    opened = blocked.unionByName(openings, allowMissingColumns=True)
+    if block is None:
+        # Each even block fills a task, and hashing would give some tasks several.
+        opened = opened.repartitionById(shuffle_width(rows.sparkSession), "_block")
     return (
-        blocked.unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: combine(name).over(so_far) for name in values})
+        opened.withColumns({name: combine(name).over(so_far) for name in values})
         .where(F.isnull("_opening"))
         .drop("_block", "_opening")
     )

@@ -19,7 +19,7 @@ _ALERT = """
 
 
 def usual_prices(invoices: DataFrame) -> DataFrame:
-    """The price above 0 at which each item was sold most often; of equally common ones the least."""
+    """The price above 0 at which each item was sold most often, ties to the lower one."""
     sales = item_fields(invoices, ["item_code", "item_price"]).dropna().where("item_price > 0")
     most_common = F.min_by("item_price", F.struct(-F.col("count"), "item_price"))
     prices = sales.groupBy("item_code", "item_price").count()

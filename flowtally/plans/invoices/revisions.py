@@ -21,13 +21,8 @@ def revisions(messages: DataFrame) -> DataFrame:
     versions = invoices.select("invoice_number", *LOG_ORDER, "total_amount")
     with cached(versions.dropna(subset="invoice_number")) as parsed:
         blocks = materialize(with_even_blocks(parsed, ["invoice_number"], LOG_ORDER), "versions")
-    paired = with_previous_max(
-        blocks,
-        {"previous": F.struct(*LOG_ORDER, "total_amount")},
-        keys=["invoice_number"],
-        block=F.col("block"),
-        order=LOG_ORDER,
-    )
+    version = {"previous": F.struct(*LOG_ORDER, "total_amount")}
+    paired = with_previous_max(blocks, version, keys=["invoice_number"], order=LOG_ORDER)
     previous = F.col("previous")
     is_revision = previous.isNotNull() & ~previous["total_amount"].eqNullSafe(F.col("total_amount"))
     return paired.where(is_revision).select(

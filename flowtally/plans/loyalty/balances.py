@@ -61,13 +61,9 @@ def statements(invoices: DataFrame) -> DataFrame:
     order = ["created_time", "invoice_number", "total_amount"]
     entries = invoices.select(CARD, *order).dropna().distinct()
     scored = entries.withColumn("loyalty_points", loyalty_points(F.col("total_amount")))
-    return with_running_sums(
-        materialize(with_even_blocks(scored, [CARD], order), "statement-entries"),
-        {"balance": F.coalesce("loyalty_points", F.lit(0))},
-        keys=[CARD],
-        block=F.col("block"),
-        order=order,
-    ).drop("block")
+    blocks = materialize(with_even_blocks(scored, [CARD], order), "statement-entries")
+    points = F.coalesce("loyalty_points", F.lit(0))
+    return with_running_sums(blocks, {"balance": points}, keys=[CARD], order=order)
 
 
 def loyalty_balances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ class TasteModel:
 
 
 def card_purchases(invoices: DataFrame, cutoff: date) -> DataFrame:
-    """Per card that bought before ``cutoff``: those ``items``, their ``slots``, and ``later`` items."""
+    """Per card that bought before ``cutoff``: its ``items``, their ``slots``, its ``later`` items."""
     is_early = F.col("created_time") < F.unix_date(F.lit(cutoff)).cast("bigint") * 86_400_000
     bought = item_fields(invoices, ["item_code"], keep=[CARD, is_early.alias("is_early")]).dropna()
     cards = bought.groupBy(CARD).agg(
@@ -128,8 +128,8 @@ def count_hits(cards: DataFrame, **methods: DataFrame) -> DataFrame:
 def recommend(invoices: DataFrame, output: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """Learn from the purchases before ``cutoff`` and judge the outcome by the later ones.
 
-    Writes and returns the tables ``<output>/suggestions`` and ``<output>/hits``. The latter sets the
-    model beside simply suggesting the most-bought items.
+    Writes and returns the tables ``<output>/suggestions`` and ``<output>/hits``. The latter sets
+    the model beside simply suggesting the most-bought items.
     """
     spark = invoices.sparkSession
     cards = materialize(card_purchases(invoices, cutoff), "card-purchases")

@@ -5,7 +5,7 @@ All of these start from ``current_prices``, which leaves one row per ticker and
 
 from collections.abc import Mapping
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,14 +51,15 @@ def trend_averages(closes: DataFrame, spans: Mapping[str, int] = TREND_SPANS) ->
     An average depends on its own previous value, which no window function can express.
     """
 
-    def smooth(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("price_date")
+    def smooth(days: pa.Table) -> pa.Table:
+        days = days.sort_by("price_date")
+        prices = days["adj_close"].to_pandas()
         for name, span in spans.items():
-            days[name] = days["adj_close"].ewm(span=span, adjust=False).mean()
+            days = days.append_column(name, pa.array(prices.ewm(span=span, adjust=False).mean()))
         return days
 
     schema = closes.withColumns(dict.fromkeys(spans, F.col("adj_close"))).schema
-    return closes.groupBy("ticker").applyInPandas(smooth, schema)
+    return closes.groupBy("ticker").applyInArrow(smooth, schema)
 
 
 def yearly_risk(closes: DataFrame) -> DataFrame:

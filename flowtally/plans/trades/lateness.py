@@ -23,7 +23,7 @@ CANDIDATE_DELAYS = (0, 1, 5, 15, 60, 240, 1440)
 ACCEPTED = "accepted"
 
 _WINDOW_SECONDS = 15 * 60
-_OFFSETS_PER_BLOCK = 2**18
+_OFFSETS_PER_BLOCK = 2**14
 _LEDGER_SCHEMA = (
     "window_start timestamp_ntz, window_end timestamp_ntz, buy long, sell long, trades long, "
     "msg_partition long, msg_offset long, verdict string"

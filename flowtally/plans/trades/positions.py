@@ -83,12 +83,10 @@ def position_moves(trades: DataFrame) -> DataFrame:
 def limit_breaches(moves: DataFrame, limit: int) -> DataFrame:
     """The moves, taken in log order, that carry a day's net from within ``limit`` to beyond it.
 
-    The moves need a ``block`` from ``with_even_blocks``. One without a place in the log is an
-    opening position: it comes first and raises no alert.
+    The moves must come from ``with_even_blocks``. One without a place in the log is an opening
+    position: it comes first and raises no alert.
     """
-    positions = with_running_sums(
-        moves, {"after": F.col("net")}, keys=BROKER_DAY, block=F.col("block"), order=LOG_ORDER
-    )
+    positions = with_running_sums(moves, {"after": F.col("net")}, keys=BROKER_DAY, order=LOG_ORDER)
     crosses = (F.abs(F.col("after") - F.col("net")) <= limit) & (F.abs("after") > limit)
     return positions.where(crosses & F.col("msg_time").isNotNull()).select(
         *MESSAGE_ID, *BROKER_DAY, F.col("after").alias("net")

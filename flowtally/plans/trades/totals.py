@@ -10,7 +10,7 @@ from flowtally.functions.times import hour_start, week_start
 from flowtally.operators.codec import encode_json
 from flowtally.operators.windows import totals_by_window
 from flowtally.plans.trades.records import TRADE_WINDOW, side_totals, timed_trades
-from flowtally.sources.tables import read_table, stream_table
+from flowtally.sources.tables import read_for_parsing, stream_table
 from flowtally.sources.topics import Topic, send_stream
 from flowtally.streaming.replay import PeriodFeed, Replay, replay
 from flowtally.streaming.sinks import cached, for_each_batch, upsert_changes
@@ -142,7 +142,7 @@ def trade_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows how late trades revise windows that an earlier week had already reported.
     """
     run = Replay(spark, "window_upsert")
-    messages = read_table(spark, data_dir, "trade_messages").select("msg_time", "msg_value")
+    messages = read_for_parsing(spark, data_dir, "trade_messages").select("msg_time", "msg_value")
     feed = PeriodFeed(messages, week_start(F.col("msg_time")), run.folder / "topic")
     feed.run_per_period(run, start_window_totals, keep_changes=True)
 

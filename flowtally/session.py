@@ -31,7 +31,7 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
             yield
         finally:
-            for key, value in previous.items():
+            for key, value in reversed(previous.items()):
                 if value is None:
                     spark.conf.unset(key)
                 else:

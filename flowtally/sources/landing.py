@@ -20,7 +20,7 @@ from flowtally.sources.files import landed_name
 from flowtally.sources.tables import read_table
 from flowtally.workspace import materialize, new_workspace
 
-LONG_FILE_LINES = 50_000
+LONG_FILE_LINES = 10_000
 
 _MANY_FILES = 100
 _PARALLEL_RENAMES = 16

@@ -102,8 +102,8 @@ class FolderTopic:
             return start
         time = F.lit(_utc(start).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
         first = F.min(F.when(F.col("msg_time") >= time, F.col("msg_offset")))
-        offsets = self.read().groupBy("msg_partition").agg(F.coalesce(first, F.max("msg_offset") + 1))
-        return dict(offsets.collect())
+        offset = F.coalesce(first, F.max("msg_offset") + 1)
+        return dict(self.read().groupBy("msg_partition").agg(offset).collect())
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE).parquet(self.location, recursiveFileLookup=True)

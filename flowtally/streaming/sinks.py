@@ -43,7 +43,11 @@ def for_each_batch(
 
 
 def upsert_changes(
-    totals: DataFrame, output: str, spec: StreamSpec, keys: Sequence[str], keep_changes: bool = False
+    totals: DataFrame,
+    output: str,
+    spec: StreamSpec,
+    keys: Sequence[str],
+    keep_changes: bool = False,
 ) -> StreamingQuery:
     """Upsert the rows of an aggregation that each batch touched into a ``KeyedTable``."""
     if output == CONSOLE:

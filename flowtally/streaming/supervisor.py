@@ -3,17 +3,21 @@
 import logging
 import threading
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flowtally.paths import SharedPath
+
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
+_MARKER_POLL_SECONDS = 2
 _LONGEST_PAUSE_SECONDS = 300
 
 
@@ -57,6 +61,23 @@ def supervise(
     return {name: run.result() for name, run in runs.items()}
 
 
+@contextmanager
+def stop_when_present(marker: SharedPath, stop: threading.Event) -> Iterator[None]:
+    """Set ``stop`` once a file appears. On a cluster, a signal would end Spark before the batch."""
+    left = threading.Event()
+
+    def watch() -> None:
+        while not left.wait(_MARKER_POLL_SECONDS):
+            if marker.exists():
+                stop.set()
+
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    finally:
+        left.set()
+
+
 def stop_between_batches(query: StreamingQuery) -> None:
     """Let the batch under way be committed, then stop."""
     reported = _last_report(query)

@@ -45,7 +45,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [(index, value) for index, value in enumerate(row) if isinstance(value, float)]
+        return exact, [(at, value) for at, value in enumerate(row) if isinstance(value, float)]
 
     return sorted(map(tuple, rows), key=exact_values_first)
 

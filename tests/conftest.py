@@ -10,7 +10,12 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with summer time, on which no result may depend."""
+    """A session in a zone with summer time, on which no result may depend.
+
+    A failed task gets a second attempt, and ``viewfs://remote/shared`` is a folder that only
+    Hadoop can reach.
+    """
+    remote = tmp_path_factory.mktemp("remote")
     session = build_session(
         "flowtally-tests",
         {
@@ -20,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.hadoop.fs.viewfs.mounttable.remote.link./shared": remote.as_uri(),
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -198,6 +198,11 @@ class TestCommandLine:
         progress = read_progress(spark, f"{tmp_path}/progress")
         assert progress.agg(F.sum("input_rows"), F.sum("late_rows_dropped")).first() == (3, 1)
 
+    def test_an_endless_job_ends_when_its_stop_file_appears(self, log, tmp_path):
+        (tmp_path / "stop").touch()
+        run = f"run trade_decode --source {log.location} --output {tmp_path}/typed"
+        assert main(f"{run} --checkpoint {tmp_path}/c --stop-file {tmp_path}/stop".split()) == 0
+
     def test_exit_codes(self, log, tmp_path):
         log.send(trade("10:00"))
         job = {"job": "trade_decode", "source": log.location, "output": "console"}

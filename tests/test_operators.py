@@ -99,13 +99,12 @@ def test_even_blocks_split_a_key_whose_rows_share_one_moment(spark):
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
     rows = spark.range(40_000).select(key.alias("key"), F.lit(0).alias("moment"), "id")
     blocks = materialize(with_even_blocks(rows, ["key"], ["moment", "id"]), "blocks")
-    assert blocks.groupBy("block").count().agg(F.max("count")).first()[0] < 10_000
+    assert blocks.groupBy("_block").count().agg(F.max("count")).first()[0] < 10_000
 
-    order = ["moment", "id"]
-    numbered = with_running_sums(
-        blocks, {"number": F.lit(1)}, keys=["key"], block=F.col("block"), order=order
-    )
-    assert numbered.where("number != if(key = -1, id / 2 + 1, 1)").isEmpty()
+    numbered = with_running_sums(blocks, {"number": F.lit(1)}, keys=["key"], order=["moment", "id"])
+    rows = numbered.withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.number == (row.id // 2 + 1 if row.key == -1 else 1) for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < 10_000
 
 
 def test_group_totals_reach_every_row(spark):
