@@ -7,8 +7,9 @@ import logging
 import signal
 import sys
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from datetime import date
 from pathlib import Path
 from typing import Any
 
@@ -25,6 +26,18 @@ from flowtally.streaming.spec import EVERY_MINUTE, UNTIL_DRAINED
 from flowtally.streaming.supervisor import StreamsFailed, stop_when_present
 
 
+def _option(text: str) -> tuple[str, Any]:
+    """``NAME=VALUE``, where the value is JSON or else plain text."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
+_NAMED_VALUES = {"type": _option, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Returns 0 on success, 1 if a job failed and 2 if the settings were refused."""
     arguments = _parser().parse_args(argv)
@@ -50,51 +63,43 @@ def _parser() -> argparse.ArgumentParser:
     supervision.add_argument("--progress", help="folder in which to record every batch")
     supervision.add_argument("--stop-file", help="stop between batches once this file exists")
 
-    run = commands.add_parser("run", parents=[supervision], help="run one streaming job")
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--option", **_NAMED_VALUES)
+
+    export = argparse.ArgumentParser(add_help=False)
+    export.add_argument("--save", help="new Parquet folder; by default the first rows are shown")
+
+    run = commands.add_parser("run", parents=[supervision, options], help="run one streaming job")
     run.add_argument("job")
     run.add_argument("--source", required=True, help="a path, kafka://... or socket://...")
+    run.add_argument("--source-option", **_NAMED_VALUES)
     run.add_argument("--output", required=True, help="a path, kafka://... or console")
     run.add_argument("--checkpoint", required=True)
     run.add_argument("--trigger", default=EVERY_MINUTE, help=f"an interval or {UNTIL_DRAINED}")
-    for flag in ("--source-option", "--option"):
-        run.add_argument(flag, type=_option, action="append", default=[], metavar="NAME=VALUE")
     run.set_defaults(command=_run)
 
     run_all = commands.add_parser("run-all", parents=[supervision], help="run several jobs")
     run_all.add_argument("settings", type=Path, help="a JSON file with a list of job settings")
     run_all.set_defaults(command=_run_all)
 
-    task = commands.add_parser("task", help="run a batch task that keeps a table")
+    task = commands.add_parser("task", parents=[options], help="run a batch task")
     task.add_argument("name", choices=TASKS, metavar="name")
     task.add_argument("--source", required=True)
     task.add_argument("--output", required=True)
-    task.add_argument("--option", type=_option, action="append", default=[], metavar="NAME=VALUE")
     task.set_defaults(command=_task)
 
-    export = argparse.ArgumentParser(add_help=False)
-    export.add_argument("--save", help="new Parquet folder; by default the first rows are shown")
-
     show = commands.add_parser("show", parents=[export], help="read what a job has written")
     show.add_argument("job", choices=JOBS, metavar="job")
     show.add_argument("output")
     show.set_defaults(command=_show)
 
-    report = commands.add_parser("report", parents=[export], help="report on archived tables")
+    report = commands.add_parser("report", parents=[options, export], help="report on archives")
     report.add_argument("name", choices=reports(), metavar="name")
     report.add_argument("data_dir")
     report.set_defaults(command=_report)
     return parser
 
 
-def _option(text: str) -> tuple[str, Any]:
-    """``NAME=VALUE``, where the value is JSON or else plain text."""
-    name, _, value = text.partition("=")
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
-
-
 def _list(_: argparse.Namespace) -> None:
     starters = {name: job.start for name, job in JOBS.items()}
     for title, functions in (("Jobs", starters), ("Tasks", TASKS), ("Reports", reports())):
@@ -136,12 +141,7 @@ def _supervise(jobs: list[JobSettings], arguments: argparse.Namespace) -> None:
 
 
 def _task(arguments: argparse.Namespace) -> None:
-    task, options = TASKS[arguments.name], dict(arguments.option)
-    try:
-        inspect.signature(task).bind(None, arguments.source, arguments.output, **options)
-    except TypeError as error:
-        raise SettingsError(f"{arguments.name}: {error}") from None
-    task(build_session(arguments.name), arguments.source, arguments.output, **options)
+    _call(TASKS[arguments.name], [arguments.source, arguments.output], dict(arguments.option))
 
 
 def _show(arguments: argparse.Namespace) -> None:
@@ -150,8 +150,20 @@ def _show(arguments: argparse.Namespace) -> None:
 
 
 def _report(arguments: argparse.Namespace) -> None:
-    spark = build_session(arguments.name)
-    _export(reports()[arguments.name](spark, arguments.data_dir), arguments.save)
+    result = _call(reports()[arguments.name], [arguments.data_dir], dict(arguments.option))
+    _export(result, arguments.save)
+
+
+def _call(function: Callable, paths: list[str], options: dict[str, Any]) -> Any:
+    """Check the options, reading dates from ISO 8601, and only then start Spark and call."""
+    signature = inspect.signature(function)
+    try:
+        signature.bind(None, *paths, **options)
+        dates = [name for name in options if signature.parameters[name].annotation is date]
+        options |= {name: date.fromisoformat(options[name]) for name in dates}
+    except (TypeError, ValueError) as error:
+        raise SettingsError(f"{function.__name__}: {error}") from None
+    return function(build_session(function.__name__), *paths, **options)
 
 
 def _export(rows: DataFrame, folder: str | None) -> None:

@@ -15,7 +15,7 @@ from flowtally.streaming.tables import BatchLog
 from flowtally.workspace import new_workspace
 
 _SOURCES = "_sources.txt"
-_ITEM_FILE = re.compile(r"log_date=(?P<log_date>[^/]+)/[^/]+$")
+_ITEM_FILE = re.compile(r"(log_date=(?P<log_date>[^/]+)/)?[^/]+$")
 
 
 class CompactedItems:
@@ -30,14 +30,10 @@ class CompactedItems:
         self._spark = spark
         self._table = BatchLog(spark, location, partition_by=["sale_date"])
 
-    def compact(self, item_folder: str, logged_before: date | None = None) -> None:
-        """Take the committed files of a folder that is divided by log date, up to a given day."""
+    def compact(self, item_folder: str, logged_before: date = date.max) -> None:
+        """Take a flatten job's committed files; of one divided by log date, those up to a day."""
         committed = map(_ITEM_FILE.search, read_item_files(self._spark, item_folder).inputFiles())
-        due = {
-            file[0]
-            for file in committed
-            if logged_before is None or date.fromisoformat(file["log_date"]) < logged_before
-        }
+        due = {file[0] for file in committed if (file["log_date"] or "") < str(logged_before)}
         files = sorted(due - self._taken_files())
         items = read_item_files(self._spark, [f"{item_folder}/{file}" for file in files])
         dated = items.withColumn("sale_date", date_of_epoch_millis(F.col("created_time")))

@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, StructType
 from flowtally.operators.codec import decode_json
 from flowtally.operators.flatten import flatten
 from flowtally.schemas import ADDRESS, INVOICE, LINE_ITEM, record, snake_case
-from flowtally.session import limit_listing_tasks
+from flowtally.session import few_listing_tasks
 
 HOME_DELIVERY = "HOME-DELIVERY"
 INVOICE_COLUMNS = tuple(map(snake_case, INVOICE.names))
@@ -65,8 +65,8 @@ def with_wire_names(items: DataFrame) -> DataFrame:
 def read_item_files(spark: SparkSession, location: str | list[str], **extra: DataType) -> DataFrame:
     """Read JSON files of line items back, along with any ``extra`` fields written with them."""
     schema = StructType([*FLAT_ITEM, *record(**extra)])
-    limit_listing_tasks(spark)
-    items = spark.read.load(location, "json", schema)
+    with few_listing_tasks(spark):
+        items = spark.read.load(location, "json", schema)
     return items.select(*[F.col(name).alias(snake_case(name)) for name in schema.names])
 
 

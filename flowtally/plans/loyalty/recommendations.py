@@ -55,7 +55,7 @@ class TasteModel:
 
 
 def card_purchases(invoices: DataFrame, cutoff: date) -> DataFrame:
-    """Per card that bought before ``cutoff``: its ``items``, their ``slots``, its ``later`` items."""
+    """Each card's ``items`` before ``cutoff``, if any, their ``slots`` and its ``later`` items."""
     is_early = F.col("created_time") < F.unix_date(F.lit(cutoff)).cast("bigint") * 86_400_000
     bought = item_fields(invoices, ["item_code"], keep=[CARD, is_early.alias("is_early")]).dropna()
     cards = bought.groupBy(CARD).agg(

@@ -19,11 +19,10 @@ from flowtally.streaming.tables import SnapshotTable
 
 
 def compact_items(
-    spark: SparkSession, source: str, output: str, logged_before: str | None = None
+    spark: SparkSession, source: str, output: str, logged_before: date = date.max
 ) -> None:
-    """Compact what the topic's flatten job wrote with ``by_log_date``, on request up to a day."""
-    last_cut = date.fromisoformat(logged_before) if logged_before else None
-    CompactedItems(spark, output).compact(source, last_cut)
+    """Compact the JSON files that a flatten job has written since the last time."""
+    CompactedItems(spark, output).compact(source, logged_before)
 
 
 def validate(spark: SparkSession, source: str, output: str) -> None:
@@ -53,9 +52,9 @@ def score(spark: SparkSession, source: str, output: str) -> None:
     _apply_model(spark, source, output, score_cards)
 
 
-def suggest_items(spark: SparkSession, source: str, output: str, cutoff: str) -> None:
+def suggest_items(spark: SparkSession, source: str, output: str, cutoff: date) -> None:
     """Suggest items to each card from its purchases before the day ``cutoff``."""
-    recommend(spark.read.parquet(source), output, date.fromisoformat(cutoff))
+    recommend(spark.read.parquet(source), output, cutoff)
 
 
 TASKS = {

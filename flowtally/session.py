@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,14 +43,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def limit_listing_tasks(spark: SparkSession) -> None:
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
     """Unless the session has chosen, look up lists of files in a task per core, not per file.
 
-    The setting stays, because a file stream reads it from this session for every batch.
+    A file stream reads the setting from this session for every batch, so the block must last as
+    long as the stream. Other threads go on meanwhile.
     """
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, str(shuffle_width(spark)))
+    with ExitStack() as cleanup:
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, str(shuffle_width(spark)))
+            cleanup.callback(spark.conf.unset, key)
+        yield
 
 
 def shuffle_width(spark: SparkSession) -> int:

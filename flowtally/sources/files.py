@@ -4,8 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowtally.session import limit_listing_tasks
-
 # A file may land in pieces, each named ``piece-<number>~<URL-encoded name of the file>``.
 _PIECE_NAME = "piece-%09d~%s"
 _PIECE_PREFIX = r"^piece-\d+~"
@@ -33,7 +31,6 @@ def stream_files(
 
     Without a ``schema`` it is inferred from the files that are there now.
     """
-    limit_listing_tasks(spark)
     if schema is None:
         schema = spark.read.load(folder, file_format, inferSchema=True, **options).schema
     if files_per_batch is not None:

@@ -25,6 +25,7 @@ from flowtally.streaming.sinks import CONSOLE, for_each_batch, to_console
 from flowtally.streaming.spec import StreamSpec
 from flowtally.streaming.tables import BatchLog
 
+CONNECTOR = "kafka"
 EARLIEST = "earliest"
 MESSAGE_ID = ("msg_partition", "msg_offset")
 LOG_ORDER = ("msg_time", *MESSAGE_ID)
@@ -72,17 +73,17 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         options = self.read_options(EARLIEST, batch_limit=None)
-        return from_kafka_records(self.spark.read.format("kafka").options(**options).load())
+        return from_kafka_records(self.spark.read.load(format=CONNECTOR, **options))
 
     def stream(self, start: Start = EARLIEST, batch_limit: int | None = None) -> DataFrame:
         """The messages from ``start`` on, at most ``batch_limit`` messages to a batch."""
         options = self.read_options(start, batch_limit)
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        return from_kafka_records(self.spark.readStream.load(format=CONNECTOR, **options))
 
     def send(self, messages: DataFrame, batch_id: int | None = None) -> None:
         """Send a batch. Kafka cannot recognise one that it has had, so ``batch_id`` is unused."""
-        writer = messages.select("key", "value").write.format("kafka")
-        writer.options(**self.write_options()).save()
+        writer = messages.select("key", "value").write.format(CONNECTOR)
+        writer.options(**self.write_options()).mode("append").save()
 
 
 @dataclass(frozen=True)

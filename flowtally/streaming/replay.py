@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.paths import SharedPath
-from flowtally.session import shuffle_width
+from flowtally.session import few_listing_tasks, shuffle_width
 from flowtally.sources.files import stream_files
 from flowtally.streaming.spec import UNTIL_DRAINED, StreamSpec
 from flowtally.streaming.state import last_committed_batch
@@ -34,11 +34,12 @@ class Replay:
 
     def run(self, job: Callable[..., StreamingQuery], source, **options) -> StreamingQuery:
         """Run the job to its end. Running again resumes from the checkpoint."""
-        query = job(source, self.output, self.spec, **options)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with few_listing_tasks(self.folder.spark):
+            query = job(source, self.output, self.spec, **options)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
         return query
 
     def forget_last_commit(self) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.paths import SharedPath
+from flowtally.session import few_listing_tasks
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def supervise(
     """
     stop = stop or threading.Event()
     keep_running = inheritable_thread_target(spark)(_keep_running)
-    with ThreadPoolExecutor(max_workers=max(1, len(starters))) as pool:
+    with few_listing_tasks(spark), ThreadPoolExecutor(max_workers=max(1, len(starters))) as pool:
         runs = {
             name: pool.submit(keep_running, name, start, restarts, pause_seconds, stop)
             for name, start in starters.items()

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from flowtally.operators.joins import date_columns, rows_matching
 from flowtally.paths import SharedPath
 
+COMPACT_EVERY = 16
+
 # The small files by which a folder tells what kind of table it is.
 _LOG_FILE = "_log.json"
 _SNAPSHOT_FILE = "_snapshot"
@@ -148,7 +150,7 @@ class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it holds.
 
     A batch writes only its own rows, and a reader picks each key's latest batch. Every
-    ``compact_every`` batches the outcome is written as a new base, which bounds the work of
+    ``COMPACT_EVERY`` batches the outcome is written as a new base, which bounds the work of
     reading. Batches that two bases have superseded are removed unless ``keep_changes`` is set.
     """
 
@@ -158,14 +160,12 @@ class KeyedTable:
         location: str | SharedPath,
         keys: Sequence[str],
         *,
-        compact_every: int = 16,
         keep_changes: bool = False,
     ):
         self._root = SharedPath(spark, location)
         self._changes = BatchLog(spark, self._root / "changes")
         self._base = SnapshotTable(spark, self._root / "base")
         self._keys = list(keys)
-        self._compact_every = compact_every
         self._keep_changes = keep_changes
 
     def declare(self, schema: StructType) -> None:
@@ -189,7 +189,7 @@ class KeyedTable:
         else:
             self._changes.append(rows.withColumnRenamed(delete_flag, "_deleted"), batch_id)
         base_id, change_ids = self._segments()
-        if len(change_ids) >= self._compact_every:
+        if len(change_ids) >= COMPACT_EVERY:
             # In order of their dates, the rows of other days can be skipped by a lookup.
             order = [*date_columns(rows.select(*self._keys)), *self._keys]
             self._base.replace(self.read().sortWithinPartitions(*order), change_ids[-1])

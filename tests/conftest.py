@@ -20,7 +20,9 @@ def spark(tmp_path_factory):
         "flowtally-tests",
         {
             "spark.master": "local[*,2]",
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "4g",
+            # Short runs never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -20,7 +20,7 @@ def dying_halfway(messages: DataFrame) -> DataFrame:
     """The same messages, but the first attempt of a task fails after it has passed some on."""
 
     @F.udf("boolean")
-    def survives(offset: int) -> bool:
+    def survives(offset):
         if offset > 20_000_000 and TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("executor lost")
         return True

@@ -213,8 +213,10 @@ class TestCommandLine:
             assert main(["run-all", str(settings)]) == code
 
     def test_report(self, odd_dir, capsys):
-        assert main(["report", "yearly_price_spread_batch", odd_dir]) == 0
-        assert "percent_change" in capsys.readouterr().out
+        report = f"report store_traffic_forecast {odd_dir} --option weeks=4 --option first_day="
+        assert main(f"{report}yesterday".split()) == 2
+        assert main(f"{report}2024-01-01".split()) == 0
+        assert "2024-01-29" in capsys.readouterr().out
 
     def test_task(self, spark, odd_dir, tmp_path):
         task = f"task invoice_publish --source {odd_dir}/invoices.parquet --output {tmp_path}/topic"

@@ -79,6 +79,25 @@ def test_job_on_files_recovers_from_a_crash(spark, odd_dir, tmp_path, name):
     assert_same_tables(spark, name, broken, unbroken)
 
 
+@pytest.mark.parametrize("name", ["loyalty_balances", "broker_sessions", "trade_round_trips"])
+def test_job_recovers_from_a_crash_right_after_its_tables_were_compacted(
+    spark, odd_dir, log, monkeypatch, name
+):
+    monkeypatch.setattr("flowtally.streaming.tables.COMPACT_EVERY", 2)
+    _, rows = input_of(name, odd_dir)
+    broken, unbroken = Replay(spark, name), Replay(spark, name)
+    for part in range(4):
+        log.add(rows[part::5])
+    broken.run(JOBS[name].start, log.stream())
+    broken.forget_last_commit()
+    log.add(rows[4::5])
+    broken.run(JOBS[name].start, log.stream())
+    assert list(Path(broken.output).rglob("base/batch_id=3"))
+
+    unbroken.run(JOBS[name].start, stream_parquet(spark, log.location, MESSAGE))
+    assert_same_tables(spark, name, broken, unbroken)
+
+
 def input_of(name: str, data_dir: str) -> tuple:
     if "word" in name:
         return TEXT_LINE, stored_rows(data_dir, "text_lines")

@@ -23,8 +23,10 @@ def test_report_equals_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", sorted(reports()))
-def test_report_copes_with_empty_tables(spark, empty_dir, name):
+def test_report_copes_with_empty_tables_and_leaves_the_session_as_it_was(spark, empty_dir, name):
+    settings = spark.conf.getAll
     assert len(reports()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+    assert spark.conf.getAll == settings and not spark.streams.active
 
 
 def test_every_report_says_what_it_returns():

@@ -60,7 +60,8 @@ def test_snapshot_removes_only_old_versions_of_its_own_run(spark, tmp_path):
     assert_same_rows(read_output(spark, str(tmp_path)), [("a", 3)])
 
 
-def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
+def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flowtally.streaming.tables.COMPACT_EVERY", 2)
     batches = [
         {"a": [1, 1], None: [2]},
         {"a": [3], "b": [4]},
@@ -69,7 +70,7 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
         {"a": [], None: [6]},
         {"a": [7]},
     ]
-    table, model = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2), {}
+    table, model = KeyedTable(spark, str(tmp_path), ["key"]), {}
 
     def rows_of(content: dict) -> list[tuple]:
         return [(key, value) for key, values in content.items() for value in values]

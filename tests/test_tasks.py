@@ -41,17 +41,18 @@ def test_compacted_dates_hold_every_line_item(spark, data_dir):
     assert result.where(~F.col("file_count").between(1, 2)).isEmpty()
 
 
-def test_compaction_takes_only_new_committed_files(spark, log, tmp_path):
+@pytest.mark.parametrize("subfolder", ["", "log_date=2024-03-04"])
+def test_compaction_takes_only_new_committed_files(spark, log, tmp_path, subfolder):
     times = [0, DAY_MILLIS, None, 1_700_000_000_000_000, -(10**14)]
     log.send(*[invoice("1", item("A"), CreatedTime=millis) for millis in times])
     flatten, output = Replay(spark, "flatten"), tmp_path / "compacted"
-    flatten.run(start_topic_flatten, log.stream(), by_log_date=True)
+    flatten.run(start_topic_flatten, log.stream(), by_log_date=bool(subfolder))
     TASKS["invoice_items_compaction"](spark, flatten.output, str(output))
     first_files = set(output.rglob("*.parquet"))
 
     log.send(invoice("late", item("B"), CreatedTime=0))
-    flatten.run(start_topic_flatten, log.stream(), by_log_date=True)
-    Path(flatten.output, "log_date=2024-03-04", "part-uncommitted.json").write_text("{}")
+    flatten.run(start_topic_flatten, log.stream(), by_log_date=bool(subfolder))
+    Path(flatten.output, subfolder, "part-uncommitted.json").write_text("{}")
     for _ in range(2):
         TASKS["invoice_items_compaction"](spark, flatten.output, str(output))
 
