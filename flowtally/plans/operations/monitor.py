@@ -44,11 +44,11 @@ def stream_progress_monitor(spark: SparkSession, data_dir: str, batches: int = 4
         run, rows = Replay(spark, name), read_table(spark, data_dir, table)
         backlog = stream_in_order(rows, arrival, batches, run.folder / "backlog")
         starters[name] = run.starter(job, backlog)
-        source_rows[name] = rows.count()
+        source_rows[run.spec.name] = rows.count()
 
     log = str(new_workspace(spark, "progress"))
     with record_progress(spark, log):
         supervise(spark, starters)
+    watched = read_progress(spark, log).where(F.col("stream_name").isin(*source_rows))
     job_name = F.substring_index("stream_name", "-", 1)
-    progress = read_progress(spark, log).withColumn("stream_name", job_name).drop("run_id")
-    return with_backlog(progress.where(F.col("stream_name").isin(*_STREAMS)), source_rows)
+    return with_backlog(watched, source_rows).withColumn("stream_name", job_name).drop("run_id")

@@ -38,6 +38,15 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                     spark.conf.set(key, value)
 
 
+@contextmanager
+def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like ``scoped_settings``, but only where the session has made no choice of its own."""
+    with _SETTINGS_LOCK:
+        unchosen = {key: defaults[key] for key in defaults if spark.conf.get(key, None) is None}
+        with scoped_settings(spark, unchosen):
+            yield
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

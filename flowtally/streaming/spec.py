@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowtally.paths import SharedPath
-from flowtally.session import scoped_settings, shuffle_width
+from flowtally.session import scoped_defaults, shuffle_width
 
 EVERY_MINUTE = "1 minute"
 WITHOUT_PAUSE = "0 seconds"
@@ -51,13 +51,13 @@ class StreamSpec:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=self.trigger)
-        with scoped_settings(spark, self._default_settings(spark)):
+        with scoped_defaults(spark, self._default_settings(spark)):
             return writer.start()
 
     def _default_settings(self, spark: SparkSession) -> dict[str, str]:
-        """Settings for this stream alone, where the session has made no choice of its own."""
+        """A stream copies the session's settings when it starts, so these are its alone."""
         settings = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
         settings |= _LARGE_STATE | _FEW_PARTITIONS
         if SharedPath(spark, self.checkpoint).mounted_path():
             settings |= _MOUNTED_CHECKPOINT
-        return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+        return settings

@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,6 +9,27 @@ from flowtally.session import build_session
 from tests.builders import Log
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    """Run the selected cases of a test marked ``side_by_side`` in threads, and report each alone.
+
+    Small Spark jobs mostly wait. Such a test may use only fixtures that last the whole session.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    test = pyfuncitem.function
+    if _OUTCOME not in pyfuncitem.stash:
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **shared | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,9 +43,7 @@ def spark(tmp_path_factory):
         "flowtally-tests",
         {
             "spark.master": "local[*,2]",
-            "spark.driver.memory": "4g",
-            # Short runs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -32,7 +53,9 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    return session
+    settings = session.conf.getAll
+    yield session
+    assert session.conf.getAll == settings and not session.streams.active
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,7 @@ import logging
 import threading
 from collections import Counter
 from dataclasses import dataclass, field, replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -109,6 +110,23 @@ def test_stopping_lets_the_batch_under_way_finish(spark, log, tmp_path):
     assert spark.streams.active == []
 
 
+def test_streams_that_start_together_all_get_the_default_settings(spark, log, tmp_path):
+    log.send(trade("10:00"))
+    before, stores = spark.conf.getAll, []
+
+    def note_store(batch, batch_id):
+        stores.append(batch.sparkSession.conf.get("spark.sql.streaming.stateStore.providerClass"))
+
+    def start(number: int):
+        threading.Event().wait(number / 50)
+        spec = StreamSpec(f"stream{number}", f"{tmp_path}/{number}", UNTIL_DRAINED)
+        return for_each_batch(log.stream(), spec, note_store)
+
+    supervise(spark, {str(number): partial(start, number) for number in range(8)})
+    assert [store.rpartition(".")[2] for store in stores] == ["RocksDBStateStoreProvider"] * 8
+    assert spark.conf.getAll == before
+
+
 def test_no_message_is_lost_when_the_brokers_fail(spark, log, tmp_path):
     log.send(invoice("1", item("A"), item("B"), TotalAmount=20), trade("10:00"))
     log.send(invoice("2", item("C")), trade("10:01"))

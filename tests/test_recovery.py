@@ -38,10 +38,11 @@ SEVERAL_TABLES = {
 }
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - FILE_JOBS.keys() - PER_BATCH_JOBS))
-def test_job_on_a_log_recovers_from_a_crash(spark, odd_dir, tmp_path, name):
+def test_job_on_a_log_recovers_from_a_crash(spark, odd_dir, tmp_path_factory, name):
     schema, rows = input_of(name, odd_dir)
-    log = Log(spark, tmp_path / "log", schema)
+    log = Log(spark, tmp_path_factory.mktemp(name) / "log", schema)
     options = {"history": table_path(odd_dir, "invoices")} if name.startswith("item_") else {}
 
     def run(replay: Replay) -> None:
