@@ -21,7 +21,7 @@ from flowtally.plans.operations.jobs import JobSettings, SettingsError, run_jobs
 from flowtally.plans.operations.registry import JOBS
 from flowtally.plans.operations.tasks import TASKS
 from flowtally.session import build_session
-from flowtally.streaming.progress import record_progress
+from flowtally.streaming.progress import ProgressLog
 from flowtally.streaming.spec import EVERY_MINUTE, UNTIL_DRAINED
 from flowtally.streaming.supervisor import StreamsFailed, stop_when_present
 
@@ -93,6 +93,10 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("output")
     show.set_defaults(command=_show)
 
+    progress = commands.add_parser("progress", parents=[export], help="read a progress log")
+    progress.add_argument("folder")
+    progress.set_defaults(command=_progress)
+
     report = commands.add_parser("report", parents=[options, export], help="report on archives")
     report.add_argument("name", choices=reports(), metavar="name")
     report.add_argument("data_dir")
@@ -105,7 +109,8 @@ def _list(_: argparse.Namespace) -> None:
     for title, functions in (("Jobs", starters), ("Tasks", TASKS), ("Reports", reports())):
         print(title)
         for name, function in functions.items():
-            print(f"  {name:<32}{inspect.getdoc(function).splitlines()[0]}")
+            summary = inspect.getdoc(function).splitlines()[0].replace("``", "")
+            print(f"  {name:<32}{summary}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -131,13 +136,12 @@ def _run_all(arguments: argparse.Namespace) -> None:
 
 def _supervise(jobs: list[JobSettings], arguments: argparse.Namespace) -> None:
     spark = build_session("flowtally")
+    progress = ProgressLog(spark, arguments.progress) if arguments.progress else None
     with ExitStack() as stack:
         stop = stack.enter_context(_stop_on_signal())
         if arguments.stop_file:
             stack.enter_context(stop_when_present(SharedPath(spark, arguments.stop_file), stop))
-        if arguments.progress:
-            stack.enter_context(record_progress(spark, arguments.progress))
-        run_jobs(spark, jobs, restarts=arguments.restarts, stop=stop)
+        run_jobs(spark, jobs, restarts=arguments.restarts, stop=stop, progress=progress)
 
 
 def _task(arguments: argparse.Namespace) -> None:
@@ -149,6 +153,11 @@ def _show(arguments: argparse.Namespace) -> None:
     _export(JOBS[arguments.job].result(spark, arguments.output), arguments.save)
 
 
+def _progress(arguments: argparse.Namespace) -> None:
+    batches = ProgressLog(build_session("progress"), arguments.folder).read()
+    _export(batches.orderBy("started_at", ascending=False), arguments.save)
+
+
 def _report(arguments: argparse.Namespace) -> None:
     result = _call(reports()[arguments.name], [arguments.data_dir], dict(arguments.option))
     _export(result, arguments.save)

@@ -61,7 +61,7 @@ def start_backfill(
     start: Start = EARLIEST,
     batch_limit: int | None = None,
 ) -> StreamingQuery:
-    """Fill a ``Backfill`` from ``start`` on.
+    """Write the line items of the invoice topic again, from a time or from given offsets on.
 
     The first run keeps its start in the checkpoint. Later runs go on from where it stopped,
     whatever ``start`` they are given.

@@ -48,7 +48,7 @@ class CurrentInvoices:
 
 
 def start_current_invoices(messages: DataFrame, output: str, spec: StreamSpec) -> StreamingQuery:
-    """Keep ``CurrentInvoices``. The last message in log order wins, whichever batch brings it."""
+    """Keep each invoice's last version in log order and its items, whichever batch brings it."""
     numbered = decode_invoices(messages).where(F.col("invoice_number").isNotNull())
     latest = latest_per_key(
         numbered.select(*LOG_ORDER, *INVOICE_COLUMNS), ["invoice_number"], LOG_ORDER, "deliveries"

@@ -90,7 +90,7 @@ class Fanout:
 
 
 def start_fanout(messages: DataFrame, output: str, spec: StreamSpec) -> StreamingQuery:
-    """Feed all outputs of a ``Fanout`` from one reading and one parsing of the topic."""
+    """Write line items, notifications and a quarantine from one reading of the invoice topic."""
     bytes_if_bad = F.when(F.col("malformed"), F.col("msg_value")).alias("msg_value")
     invoices = decode_invoices(messages).select(
         *MESSAGE_ID, log_date(), bytes_if_bad, "malformed", *INVOICE_COLUMNS

@@ -33,7 +33,7 @@ def item_spread(prices: DataFrame) -> DataFrame:
 def start_item_spread(
     messages: DataFrame, output: str, spec: StreamSpec, *, history: str | None = None
 ) -> StreamingQuery:
-    """Keep the spread in a table keyed by item and year, widening it with every batch.
+    """Keep the lowest and highest sale price in a table keyed by item and year.
 
     ``history`` is a Parquet table of earlier invoices. It is read only to start a new table.
     """

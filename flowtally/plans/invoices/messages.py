@@ -1,5 +1,7 @@
 """Invoices and line items as outgoing messages, and a consumer of the Avro ones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,13 +71,14 @@ def invoice_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON messages published for the stored invoices, with a few values read back."""
     topic = FolderTopic(spark, str(new_workspace(spark, "published") / "invoices"))
     publish_invoices(read_table(spark, data_dir, "invoices"), topic)
-    sent = decode_invoices(topic.read(), ["total_amount", "delivery_address", "invoice_line_items"])
     payload = F.col("msg_value").cast("string")
+    sent = topic.read().withColumn("content", F.parse_json(payload))
+    read = partial(F.variant_get, "content")
     return sent.select(
         F.col("msg_key").cast("string").alias("invoice_key"),
         payload.alias("payload"),
-        F.array_size(F.json_object_keys(payload)).alias("field_count"),
-        "total_amount",
-        "delivery_address.address_line",
-        F.array_size("invoice_line_items").alias("item_count"),
+        F.size(read("$", "map<string, variant>")).alias("field_count"),
+        read("$.TotalAmount", "double").alias("total_amount"),
+        read("$.DeliveryAddress.AddressLine", "string").alias("address_line"),
+        F.array_size(read("$.InvoiceLineItems", "array<variant>")).alias("item_count"),
     )

@@ -40,7 +40,7 @@ def window_revenue(invoices: DataFrame, width: str = "15 minutes") -> DataFrame:
 def start_window_revenue(
     messages: DataFrame, output: str, spec: StreamSpec, *, width: str = "15 minutes"
 ) -> StreamingQuery:
-    """Keep the takings in a table keyed by store and window."""
+    """Keep the takings by means of payment in a table keyed by store and window."""
     needed = ["store_id", "created_time", "payment_method", "total_amount"]
     takings = window_revenue(decode_invoices(messages, needed), width)
     return upsert_changes(takings, output, spec, STORE_WINDOW)

@@ -8,7 +8,7 @@ weekday factor that moves from the chain's towards the store's own as the store'
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtally.functions.numbers import sum_or_zero
@@ -22,6 +22,9 @@ SHARE_HALF_LIFE_DAYS = 84
 # With this many invoices, a store's own weekday pattern weighs as much as the chain's.
 OWN_PATTERN_INVOICES = 2000
 
+# Up to this many of a store's days may be freaks, such as a bulk upload under one date.
+FREAK_DAYS = 3
+
 
 def daily_traffic(invoices: DataFrame) -> DataFrame:
     """The number of distinct ``invoices`` per store and ``sale_date``, for days that have any."""
@@ -37,7 +40,7 @@ def forecast_traffic(
     """Learn from the ``weeks`` that begin on ``first_day`` and forecast the days after them."""
     days = 7 * weeks
     numbered = traffic.withColumn("day", F.date_diff("sale_date", F.lit(first_day)))
-    history = numbered.where(F.col("day").between(0, days - 1))
+    history = _with_freak_days_damped(numbered.where(F.col("day").between(0, days - 1)))
     chain = np.zeros(days)
     for day, total in history.groupBy("day").agg(F.sum("invoices")).collect():
         chain[day] = total
@@ -78,6 +81,14 @@ def store_traffic_forecast(
     )
 
 
+def _with_freak_days_damped(history: DataFrame) -> DataFrame:
+    """Let no day teach more than about twice the store's busiest ordinary day would."""
+    busiest_first = Window.partitionBy("store_id").orderBy(F.desc("invoices"))
+    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordinary = F.coalesce(F.nth_value("invoices", FREAK_DAYS + 1).over(all_days), F.lit(0))
+    return history.withColumn("invoices", F.least("invoices", 2 * (ordinary + 1)))
+
+
 def _store_profiles(history: DataFrame, chain: np.ndarray) -> DataFrame:
     """Each store's ``share`` of the chain's daily totals, and its week's ``pattern`` by weekday."""
 

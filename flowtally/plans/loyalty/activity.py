@@ -28,7 +28,7 @@ def card_sketches(invoices: DataFrame) -> DataFrame:
 
 
 def start_card_sketches(messages: DataFrame, output: str, spec: StreamSpec) -> StreamingQuery:
-    """Keep the sketches in a table keyed by store and week."""
+    """Keep sketches of the distinct cards in a table keyed by store and week."""
     invoices = decode_invoices(messages, ["store_id", "created_time", "customer_card_no"])
     return upsert_changes(card_sketches(invoices), output, spec, STORE_WEEK)
 

@@ -46,7 +46,7 @@ class LoyaltyLedger:
 
 
 def start_loyalty_balances(messages: DataFrame, output: str, spec: StreamSpec) -> StreamingQuery:
-    """Keep a ``LoyaltyLedger``, in which the last message of each invoice number counts."""
+    """Keep every card's points balance. The last message of each invoice number counts."""
     invoices = decode_invoices(messages, EARNING_COLUMNS).where(F.col("invoice_number").isNotNull())
     points = loyalty_points(F.col("total_amount")).alias("points")
     earnings = invoices.select("invoice_number", CARD, points, *LOG_ORDER)

@@ -18,6 +18,7 @@ from flowtally.plans.operations.registry import FOLDER, JOBS, KAFKA
 from flowtally.sources.landing import restore_folder
 from flowtally.sources.tables import table_path
 from flowtally.sources.topics import is_kafka
+from flowtally.streaming.progress import ProgressLog
 from flowtally.streaming.sinks import CONSOLE
 from flowtally.streaming.spec import EVERY_MINUTE, UNTIL_DRAINED, StreamSpec
 from flowtally.streaming.supervisor import supervise
@@ -62,6 +63,7 @@ def run_jobs(
     *,
     restarts: int = 0,
     stop: threading.Event | None = None,
+    progress: ProgressLog | None = None,
 ) -> None:
     """Check all settings, run the jobs side by side and wait until they end or ``stop`` is set.
 
@@ -73,7 +75,7 @@ def run_jobs(
     for settings in jobs:
         _claim_folders(spark, settings)
     starters = {settings.spec.name: partial(_start, spark, settings) for settings in jobs}
-    supervise(spark, starters, restarts=restarts, stop=stop)
+    supervise(spark, starters, restarts=restarts, stop=stop, progress=progress)
 
 
 def run_named_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

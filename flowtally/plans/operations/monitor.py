@@ -10,7 +10,7 @@ from flowtally.plans.trades.totals import start_window_totals
 from flowtally.plans.words.counts import start_word_table
 from flowtally.sources.tables import read_table
 from flowtally.sources.topics import LOG_ORDER
-from flowtally.streaming.progress import read_progress, record_progress
+from flowtally.streaming.progress import ProgressLog
 from flowtally.streaming.replay import Replay, stream_in_order
 from flowtally.streaming.supervisor import supervise
 from flowtally.workspace import new_workspace
@@ -46,9 +46,7 @@ def stream_progress_monitor(spark: SparkSession, data_dir: str, batches: int = 4
         starters[name] = run.starter(job, backlog)
         source_rows[run.spec.name] = rows.count()
 
-    log = str(new_workspace(spark, "progress"))
-    with record_progress(spark, log):
-        supervise(spark, starters)
-    watched = read_progress(spark, log).where(F.col("stream_name").isin(*source_rows))
+    log = ProgressLog(spark, str(new_workspace(spark, "progress")))
+    supervise(spark, starters, progress=log)
     job_name = F.substring_index("stream_name", "-", 1)
-    return with_backlog(watched, source_rows).withColumn("stream_name", job_name).drop("run_id")
+    return with_backlog(log.read(), source_rows).withColumn("stream_name", job_name).drop("run_id")

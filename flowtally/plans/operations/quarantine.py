@@ -1,7 +1,6 @@
 """Splitting the topics into usable messages and a quarantine for the others, with a reason."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ def start_invoice_screening(messages: DataFrame, output: str, spec: StreamSpec)
 
 
 def start_trade_screening(messages: DataFrame, output: str, spec: StreamSpec) -> StreamingQuery:
-    """Like ``start_invoice_screening``, for trades, which must also state a valid time."""
+    """Append sound, timed trades to ``<output>/good`` and the rest to ``<output>/quarantine``."""
     fault = _fault().when(F.isnull("trade_time"), "bad_time")
     return _start_screening(decode_trades(messages), TRADE_COLUMNS, fault, output, spec)
 
@@ -70,5 +69,10 @@ def _start_screening(
     good.declare(screened.select(*LOG_ORDER, *columns).schema)
     quarantine = BatchLog(decoded.sparkSession, f"{output}/quarantine")
     quarantine.declare(screened.drop(*columns).schema)
-    write_batch = partial(good.append_diverting, diverted=is_bad, other=quarantine)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The session is this stream's own. With both files open, the rows need not be sorted.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", 4)
+        good.append_diverting(batch, batch_id, is_bad, quarantine)
+
     return for_each_batch(screened, spec, write_batch)

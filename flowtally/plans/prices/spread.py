@@ -19,15 +19,21 @@ ONE_CENT = 0.01
 
 
 def yearly_spread(prices: DataFrame) -> DataFrame:
-    """The spread per ticker and year, sorted by both, descending. For tables and streams alike."""
+    """The spread per ticker and year, for tables and streams alike."""
     keys = ["ticker", F.year("price_date").alias("price_year")]
-    spread = price_spread(prices, keys, "low_price", "high_price")
+    return price_spread(prices, keys, "low_price", "high_price")
+
+
+def sorted_descending(spread: DataFrame) -> DataFrame:
     return spread.orderBy(F.desc("ticker"), F.desc("price_year"))
 
 
 def start_yearly_spread(prices: DataFrame, output: str, spec: StreamSpec) -> StreamingQuery:
-    """Write out the whole sorted yearly spread after each batch."""
-    return replace_snapshots(yearly_spread(prices), output, spec)
+    """Write out every ticker's yearly spread after each batch, sorted by ticker and year.
+
+    Sorting within the stream would run the stateful step twice, once just to sample it.
+    """
+    return replace_snapshots(yearly_spread(prices), output, spec, finish=sorted_descending)
 
 
 def spread_leaders(prices: DataFrame, size: int = 10) -> DataFrame:
@@ -82,7 +88,7 @@ def yearly_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_price_spread_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly spread over every row of the price history, restated ones included."""
-    return yearly_spread(read_table(spark, data_dir, "daily_prices"))
+    return sorted_descending(yearly_spread(read_table(spark, data_dir, "daily_prices")))
 
 
 def yearly_spread_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

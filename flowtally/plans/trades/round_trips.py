@@ -68,7 +68,7 @@ def match_legs(legs: DataFrame, within_seconds: int) -> DataFrame:
 def start_round_trips(
     messages: DataFrame, output: str, spec: StreamSpec, *, within_seconds: int = 60
 ) -> StreamingQuery:
-    """Keep the matched purchases in the keyed table ``<output>/matches``.
+    """Keep the purchases that were soon sold again in the keyed table ``<output>/matches``.
 
     All legs are kept in ``<output>/legs``, so a trade finds its partners however late it comes. A
     batch reads back only the days, and matches again only the stretches, in which it has a trade.

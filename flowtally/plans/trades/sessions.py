@@ -51,7 +51,7 @@ def join_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
 def start_broker_sessions(
     messages: DataFrame, output: str, spec: StreamSpec, *, gap_seconds: int = 15 * 60
 ) -> StreamingQuery:
-    """Keep sessions in a keyed table. A pause longer than ``gap_seconds`` starts a new one.
+    """Keep brokers' spells of trading in a keyed table. A pause over ``gap_seconds`` ends one.
 
     No trade is too late: one that bridges a pause replaces the two sessions around it with one.
     """

@@ -44,7 +44,7 @@ def start_window_totals(
     watermark: str | None = None,
     keep_changes: bool = False,
 ) -> StreamingQuery:
-    """Upsert the windows that each batch touched into a table keyed by ``keys`` and window.
+    """Keep buy and sell totals per window, and per ``keys``, upserting what each batch touched.
 
     By default every trade counts, however late, and state is kept for good. A ``watermark`` bounds
     the state. Trades dated after their arrival are then left out, because a single one of them

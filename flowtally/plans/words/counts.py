@@ -28,14 +28,14 @@ def count_words(lines: DataFrame, count_empty: bool = False) -> DataFrame:
 def start_word_count(
     lines: DataFrame, output: str, spec: StreamSpec, *, count_empty: bool = True
 ) -> StreamingQuery:
-    """Write out all counts after each batch."""
+    """Write out the running count of every word after each batch."""
     return replace_snapshots(count_words(lines, count_empty), output, spec)
 
 
 def start_word_table(
     lines: DataFrame, output: str, spec: StreamSpec, *, count_empty: bool = False
 ) -> StreamingQuery:
-    """Keep the counts in a table keyed by word, for vocabularies too large to write each time."""
+    """Keep word counts in a keyed table, for vocabularies too large to write out each time."""
     return upsert_changes(count_words(lines, count_empty), output, spec, ["word"])
 
 

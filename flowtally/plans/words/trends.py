@@ -28,7 +28,7 @@ def daily_word_counts(lines: DataFrame) -> DataFrame:
 
 
 def start_daily_word_counts(lines: DataFrame, output: str, spec: StreamSpec) -> StreamingQuery:
-    """Keep the counts in a table keyed by day and word."""
+    """Keep word counts in a table keyed by day and word."""
     return upsert_changes(daily_word_counts(lines), output, spec, DAY_WORD)
 
 

@@ -1,20 +1,15 @@
 """A durable log of what every batch of a stream did."""
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.functions.numbers import array_sum
 from flowtally.functions.times import from_instant
 from flowtally.paths import SharedPath
 
-_LAST_REPORT_TIMEOUT_SECONDS = 60
-
 # The parts of Spark's progress report that the log is read for.
 _REPORT = """
     name string, runId string, batchId long, timestamp timestamp, batchDuration long,
@@ -25,42 +20,52 @@ _REPORT = """
 """
 
 
-@contextmanager
-def record_progress(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Keep the progress reports of all streams that start and end within the block."""
-    recorder = _Recorder(SharedPath(spark, folder).make_folder())
-    spark.streams.addListener(recorder)
-    try:
-        yield
-    finally:
-        recorder.await_last_reports()
-        spark.streams.removeListener(recorder)
-
-
-def read_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per recorded batch.
+class ProgressLog:
+    """Spark's progress reports, kept as JSON files in a folder.
 
-    ``backlog_rows`` is what the source held beyond the batch. Kafka tells this; files do not.
+    The reports are fetched from each stream. A listener would get them only some time after the
+    stream has ended, and PySpark's listeners miss the start of a stream that has job tags.
     """
 
-    def state_total(field: str) -> Column:
-        return F.coalesce(array_sum(F.col("stateOperators")[field], "bigint"), F.lit(0))
-
-    reports = spark.read.schema(_REPORT).json(folder)
-    return reports.select(
-        F.col("name").alias("stream_name"),
-        F.col("runId").alias("run_id"),
-        F.col("batchId").alias("batch_id"),
-        from_instant(F.col("timestamp")).alias("started_at"),
-        F.col("batchDuration").alias("duration_ms"),
-        F.col("numInputRows").alias("input_rows"),
-        F.col("inputRowsPerSecond").alias("input_rows_per_second"),
-        F.col("processedRowsPerSecond").alias("processed_rows_per_second"),
-        array_sum(F.transform("sources", _offsets_behind), "bigint").alias("backlog_rows"),
-        state_total("numRowsTotal").alias("state_rows"),
-        state_total("memoryUsedBytes").alias("state_bytes"),
-        state_total("numRowsDroppedByWatermark").alias("late_rows_dropped"),
-    )
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = SharedPath(spark, folder)
+        self._recorded_until: dict[str, str] = {}
+
+    def catch_up(self, query: StreamingQuery) -> None:
+        """Record the batches finished since the last call. A stream remembers its last hundred."""
+        since, latest = self._recorded_until.get(query.runId, ""), query.lastProgress
+        if latest is None or latest.timestamp == since:
+            return
+        new = [report for report in query.recentProgress if report.timestamp > since]
+        batches = [report.json for report in new if "addBatch" in report.durationMs]
+        if batches:
+            (self._folder / f"{uuid4().hex}.json").create_text("\n".join(batches))
+        self._recorded_until[query.runId] = max((report.timestamp for report in new), default=since)
+
+    def read(self) -> DataFrame:
+        """One row per recorded batch.
+
+        ``backlog_rows`` is what the source held beyond the batch. Kafka tells this; files do not.
+        """
+        reports = self._folder.spark.read.schema(_REPORT).json(str(self._folder.make_folder()))
+        return reports.select(
+            F.col("name").alias("stream_name"),
+            F.col("runId").alias("run_id"),
+            F.col("batchId").alias("batch_id"),
+            from_instant(F.col("timestamp")).alias("started_at"),
+            F.col("batchDuration").alias("duration_ms"),
+            F.col("numInputRows").alias("input_rows"),
+            F.col("inputRowsPerSecond").alias("input_rows_per_second"),
+            F.col("processedRowsPerSecond").alias("processed_rows_per_second"),
+            array_sum(F.transform("sources", _offsets_behind), "bigint").alias("backlog_rows"),
+            _state_total("numRowsTotal").alias("state_rows"),
+            _state_total("memoryUsedBytes").alias("state_bytes"),
+            _state_total("numRowsDroppedByWatermark").alias("late_rows_dropped"),
+        )
+
+
+def _state_total(field: str) -> Column:
+    return F.coalesce(array_sum(F.col("stateOperators")[field], "bigint"), F.lit(0))
 
 
 def _offsets_behind(source: Column) -> Column:
@@ -69,28 +74,3 @@ def _offsets_behind(source: Column) -> Column:
         return array_sum(F.flatten(F.transform(topics, lambda t: F.map_values(t))), "bigint")
 
     return total(source["latestOffset"]) - total(source["endOffset"])
-
-
-class _Recorder(StreamingQueryListener):
-    def __init__(self, folder: SharedPath):
-        self._folder = folder
-        self._running = set()
-        self._changed = threading.Condition()
-
-    def onQueryStarted(self, event) -> None:
-        with self._changed:
-            self._running.add(event.runId)
-
-    def onQueryProgress(self, event) -> None:
-        if event.progress.runId in self._running:
-            (self._folder / f"{uuid4().hex}.json").create_text(event.progress.json)
-
-    def onQueryTerminated(self, event) -> None:
-        with self._changed:
-            self._running.discard(event.runId)
-            self._changed.notify_all()
-
-    def await_last_reports(self) -> None:
-        """Reports arrive in the background, and a stream's end is announced after its last one."""
-        with self._changed:
-            self._changed.wait_for(lambda: not self._running, _LAST_REPORT_TIMEOUT_SECONDS)

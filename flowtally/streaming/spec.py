@@ -20,9 +20,6 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Rows bound for a few partitions are written side by side instead of being sorted first.
-_FEW_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
-
 # On a mounted file system the default manager starts several processes for every rename, and
 # Hadoop already keeps a checksum beside every file.
 _MOUNTED_CHECKPOINT = {
@@ -55,9 +52,11 @@ class StreamSpec:
             return writer.start()
 
     def _default_settings(self, spark: SparkSession) -> dict[str, str]:
-        """A stream copies the session's settings when it starts, so these are its alone."""
-        settings = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-        settings |= _LARGE_STATE | _FEW_PARTITIONS
+        """What the stream copies from the session as it starts.
+
+        Other threads see these settings meanwhile, so none may affect a write that is under way.
+        """
+        settings = {"spark.sql.shuffle.partitions": str(shuffle_width(spark)), **_LARGE_STATE}
         if SharedPath(spark, self.checkpoint).mounted_path():
             settings |= _MOUNTED_CHECKPOINT
         return settings

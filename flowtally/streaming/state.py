@@ -21,7 +21,7 @@ def read_window_state(
     """The state of ``totals_by_window`` after a batch, in the columns of its result.
 
     State does not keep the names of the ``totals``. Each must be a sum, count, minimum or maximum,
-    whose state is its value.
+    whose state is its value. Spark's state reader cannot open a path that has blanks in it.
     """
     state = spark.read.load(checkpoint, format="statestore", batchId=batch_id)
     kinds = [field.dataType for field in state.schema["value"].dataType]

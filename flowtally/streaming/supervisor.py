@@ -14,10 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.paths import SharedPath
 from flowtally.session import few_listing_tasks
+from flowtally.streaming.progress import ProgressLog
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
+_POLLS_PER_PROGRESS_CHECK = 25
 _MARKER_POLL_SECONDS = 2
 _LONGEST_PAUSE_SECONDS = 300
 
@@ -37,19 +39,20 @@ def supervise(
     restarts: int = 0,
     pause_seconds: float = 5.0,
     stop: threading.Event | None = None,
+    progress: ProgressLog | None = None,
 ) -> dict[str, int]:
     """Start the named streams, wait until all have ended and return how often each was restarted.
 
     A stream that fails is started again from its checkpoint, after a pause that doubles each time,
     until it has used up ``restarts`` without getting through a batch. One that stays down leaves
     the others running and is raised in ``StreamsFailed`` at the end. Setting ``stop`` ends all
-    streams after their current batch.
+    streams after their current batch. Their batches are recorded in ``progress``.
     """
     stop = stop or threading.Event()
     keep_running = inheritable_thread_target(spark)(_keep_running)
     with few_listing_tasks(spark), ThreadPoolExecutor(max_workers=max(1, len(starters))) as pool:
         runs = {
-            name: pool.submit(keep_running, name, start, restarts, pause_seconds, stop)
+            name: pool.submit(keep_running, name, start, restarts, pause_seconds, stop, progress)
             for name, start in starters.items()
         }
         try:
@@ -93,6 +96,7 @@ def _keep_running(
     restarts: int,
     pause_seconds: float,
     stop: threading.Event,
+    progress: ProgressLog | None,
 ) -> int:
     failures_in_a_row = 0
     for restarted in count():
@@ -100,9 +104,7 @@ def _keep_running(
         query = None
         try:
             query = start()
-            while not query.awaitTermination(_POLL_SECONDS):
-                if stop.is_set():
-                    stop_between_batches(query)
+            _await_end(query, stop, progress)
         except Exception:
             log.exception("%s failed", name)
             if query and any(batch.numInputRows for batch in query.recentProgress):
@@ -116,6 +118,20 @@ def _keep_running(
             return restarted
 
 
+def _await_end(query: StreamingQuery, stop: threading.Event, progress: ProgressLog | None) -> None:
+    polls = count(1)
+    try:
+        while not query.awaitTermination(_POLL_SECONDS):
+            if stop.is_set():
+                stop_between_batches(query)
+            elif progress and next(polls) % _POLLS_PER_PROGRESS_CHECK == 0:
+                progress.catch_up(query)
+    finally:
+        query.stop()
+        if progress:
+            progress.catch_up(query)
+
+
 def _last_report(query: StreamingQuery) -> str | None:
     progress = query.lastProgress
     return progress["timestamp"] if progress else None

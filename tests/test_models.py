@@ -174,3 +174,13 @@ def test_forecast_does_not_see_the_days_it_forecasts(spark, odd_dir):
     traffic = daily_traffic(read_table(spark, odd_dir, "invoices"))
     past = traffic.where(F.col("sale_date") < FIRST_DAY + timedelta(weeks=24))
     assert_same_rows(*[forecast_traffic(days, FIRST_DAY, 24, 14) for days in (traffic, past)])
+
+
+def test_one_freak_day_does_not_upset_the_forecast(spark):
+    days = [FIRST_DAY + timedelta(day) for day in range(168)]
+    steady = {(store, day): 100 for store in "AB" for day in days}
+    counts = steady | {("A", days[150]): 10**6, ("once", days[160]): 10**6}
+    rows = [(*key, count) for key, count in counts.items()]
+    traffic = frame(spark, "store_id string, sale_date date, invoices long", rows)
+    for store, _, forecast in forecast_traffic(traffic, FIRST_DAY, 24, 14).collect():
+        assert forecast == pytest.approx(0 if store == "once" else 100, abs=6)

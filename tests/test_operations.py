@@ -17,7 +17,7 @@ from flowtally.plans.operations.delivery import ROUTES, audit_delivery, deliver,
 from flowtally.plans.operations.jobs import JobSettings, SettingsError, run_jobs, run_named_jobs
 from flowtally.plans.operations.monitor import stream_progress_monitor
 from flowtally.sources.topics import FolderTopic
-from flowtally.streaming.progress import read_progress
+from flowtally.streaming.progress import ProgressLog
 from flowtally.streaming.sinks import for_each_batch
 from flowtally.streaming.spec import UNTIL_DRAINED, WITHOUT_PAUSE, StreamSpec
 from flowtally.streaming.supervisor import StreamsFailed, supervise
@@ -168,7 +168,9 @@ def test_archived_topics_are_delivered_in_full(spark, odd_dir):
     assert_same_rows(live_topic_delivery(spark, odd_dir), expected)
 
 
-def test_monitor_accounts_for_every_row(spark, odd_dir):
+def test_monitor_accounts_for_every_row_of_tagged_jobs(spark, odd_dir, request):
+    spark.sparkContext.addJobTag("watched")
+    request.addfinalizer(spark.sparkContext.clearJobTags)
     tables = {
         "trade_window_totals": "trade_messages",
         "invoice_topic_flatten": "invoice_messages",
@@ -190,7 +192,7 @@ def test_monitor_accounts_for_every_row(spark, odd_dir):
 def test_backlog_of_a_kafka_source_comes_from_its_offsets(spark, tmp_path):
     source = {"endOffset": {"t": {"0": 5, "1": 10}}, "latestOffset": {"t": {"0": 25, "1": 11}}}
     (tmp_path / "report.json").write_text(json.dumps({"name": "n", "sources": [source]}))
-    assert read_progress(spark, str(tmp_path)).first().backlog_rows == 21
+    assert ProgressLog(spark, str(tmp_path)).read().first().backlog_rows == 21
 
 
 class TestCommandLine:
@@ -213,7 +215,8 @@ class TestCommandLine:
 
         saved = spark.read.parquet(f"{tmp_path}/x").select("amount", "window_start")
         assert_same_rows(saved, [(100, at("12:00")), (100, at("13:00"))])
-        progress = read_progress(spark, f"{tmp_path}/progress")
+        assert main(f"progress {tmp_path}/progress --save {tmp_path}/batches".split()) == 0
+        progress = spark.read.parquet(f"{tmp_path}/batches")
         assert progress.agg(F.sum("input_rows"), F.sum("late_rows_dropped")).first() == (3, 1)
 
     def test_an_endless_job_ends_when_its_stop_file_appears(self, log, tmp_path):

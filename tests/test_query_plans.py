@@ -7,8 +7,11 @@ import pytest
 from flowtally.plans.catalog import reports
 from flowtally.plans.invoices.records import decode_invoices, line_items
 from flowtally.plans.trades.records import timed_trades
+from flowtally.plans.trades.round_trips import match_legs
 from flowtally.plans.trades.totals import window_totals
+from flowtally.session import scoped_settings
 from flowtally.sources.tables import read_table
+from flowtally.workspace import materialize
 from tests.builders import plan_of
 
 FULL_PARSE = "from_json(StructField(body"
@@ -57,3 +60,24 @@ def test_repeated_rows_are_merged_before_the_first_shuffle(spark, odd_dir, capsy
 def test_statements_need_no_join_and_no_single_partition(spark, odd_dir, capsys):
     plan = plan_of(reports()["loyalty_statement"](spark, odd_dir), capsys)
     assert "Join" not in plan and "SinglePartition" not in plan
+
+
+def test_a_flood_of_equal_purchases_is_matched_by_many_tasks(spark):
+    legs = spark.range(200_000).selectExpr(
+        "0 AS msg_partition",
+        "id AS msg_offset",
+        "'HOT' AS broker_code",
+        "100 AS amount",
+        "TIMESTAMP_NTZ '2024-03-04 10:00:00' AS trade_time",
+        "id % 2 = 0 AS is_sale",
+        "0 AS stretch",
+    )
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with scoped_settings(spark, as_if_large):
+        matches = materialize(match_legs(materialize(legs, "legs"), 60), "matches")
+    assert len(matches.inputFiles()) > 1
+    assert matches.groupBy("sells").count().collect() == [(100_000, 100_000)]
