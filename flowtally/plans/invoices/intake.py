@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.functions.numbers import sum_or_zero
+from flowtally.functions.times import to_instant
 from flowtally.plans.invoices.records import (
     INVOICE_COLUMNS,
     decode_invoices,
@@ -29,28 +30,35 @@ def start_invoice_table(messages: DataFrame, output: str, spec: StreamSpec) -> S
     return append_files(typed, output, spec, "parquet")
 
 
-def without_resent(messages: DataFrame) -> DataFrame:
-    """One of each well-formed message value, however far apart its copies are.
+def without_resent(messages: DataFrame, within: str | None = None) -> DataFrame:
+    """One of each well-formed message value, by default however far apart its copies are.
 
-    A stream remembers only each value's SHA-256. It cannot drop copies ahead of a shuffle, so they
-    are first thinned out in many salted groups, and a flood of one message never meets in one task.
+    A stream remembers only each value's SHA-256. Given ``within``, it forgets it after that much
+    log time; no partition may then lag further behind the others, or its messages are dropped.
+
+    A stream cannot drop copies ahead of a shuffle, so they are first thinned out in many salted
+    groups, and a flood of one message never meets in one task.
     """
     well_formed = decode_invoices(messages, columns=()).where(~F.col("malformed"))
-    return (
-        well_formed.select(*messages.columns)
-        .withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
-        .withColumn("salt", F.pmod(F.xxhash64(*MESSAGE_ID), F.lit(_COPY_SALTS)))
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-        .select(*messages.columns)
-    )
-
-
-def start_dedup(messages: DataFrame, output: str, spec: StreamSpec) -> StreamingQuery:
+    marks = {
+        "digest": F.unhex(F.sha2("msg_value", 256)),
+        "salt": F.pmod(F.xxhash64(*MESSAGE_ID), F.lit(_COPY_SALTS)),
+    }
+    rows = well_formed.select(*messages.columns).withColumns(marks)
+    if within:
+        rows = rows.withColumn("logged", to_instant(rows.msg_time)).withWatermark("logged", within)
+    for keys in (["digest", "salt"], ["digest"]):
+        rows = rows.dropDuplicatesWithinWatermark(keys) if within else rows.dropDuplicates(keys)
+    return rows.select(*messages.columns)
+
+
+def start_dedup(
+    messages: DataFrame, output: str, spec: StreamSpec, *, within: str | None = None
+) -> StreamingQuery:
     """Pass each invoice message on once, unchanged, to a folder that later jobs read as a topic."""
     passed = BatchLog(messages.sparkSession, output)
     passed.declare(messages.schema)
-    return for_each_batch(without_resent(messages), spec, passed.append)
+    return for_each_batch(without_resent(messages, within), spec, passed.append)
 
 
 class Fanout:

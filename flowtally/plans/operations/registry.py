@@ -83,7 +83,7 @@ JOBS = {
     "trade_running_net": Job(positions.start_running_net, _PRINTABLE),
     "trade_round_trips": Job(round_trips.start_round_trips, result=_table("matches")),
     "approx_trade_quantiles": Job(market.start_size_quantiles, _PRINTABLE),
-    "broker_running_net": Job(positions.start_broker_positions),
+    "broker_running_net": Job(positions.start_broker_positions, result=_table("windows")),
     "broker_position_alerts": Job(positions.start_position_alerts, result=_table("positions")),
     "broker_sessions": Job(sessions.start_broker_sessions),
     "yearly_price_spread": Job(spread.start_yearly_spread, _PRINTABLE, stream_price_files),

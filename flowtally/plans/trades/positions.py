@@ -18,9 +18,9 @@ from flowtally.streaming.tables import KeyedTable, SnapshotTable
 from flowtally.workspace import materialized
 
 POSITION_LIMIT = 10_000
-BROKER_WINDOW = ("broker_code", "window_start")
 BROKER_DAY = ("broker_code", "trade_date")
 
+_SIDES = ("buy", "sell")
 _ALERT = "msg_partition long, msg_offset long, broker_code string, trade_date date, net long"
 
 
@@ -41,28 +41,57 @@ def start_running_net(messages: DataFrame, output: str, spec: StreamSpec) -> Str
     return replace_snapshots(windows, output, spec, finish=running_net)
 
 
-def start_broker_positions(messages: DataFrame, output: str, spec: StreamSpec) -> StreamingQuery:
-    """Keep every broker's running totals in a table keyed by broker and window.
+class BrokerPositions:
+    """Running totals per broker and window in ``<output>/windows``, indexed by ``<output>/days``.
 
-    A batch rewrites a broker's rows from the earliest window it touched. Trades are summed to
-    windows first, so even the busiest broker brings at most 96 rows a day to its task.
+    A batch reads a broker's windows back only from its last trading day before the first change,
+    and rewrites them from that change on. Trades are summed to windows first, so even the busiest
+    broker brings at most 96 rows a day to its task.
     """
-    positions = KeyedTable(messages.sparkSession, output, BROKER_WINDOW)
-    so_far = Window.partitionBy("broker_code").orderBy("window_start")
-    running = {
-        "running_buy": F.sum("buy").over(so_far),
-        "running_sell": F.sum("sell").over(so_far),
-        "changed": F.bool_or(~F.col("stored")).over(so_far),
-    }
-
-    def write_batch(touched: DataFrame, batch_id: int) -> None:
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.windows = KeyedTable(spark, f"{output}/windows", [*BROKER_DAY, "window_start"])
+        self._days = KeyedTable(spark, f"{output}/days", BROKER_DAY)
+
+    def write_batch(self, touched: DataFrame, batch_id: int) -> None:
         with cached(touched):
-            windows = positions.overlaid(touched, batch_id, on=["broker_code"])
-            revised = windows.withColumns(running).where("changed").drop("changed", "stored")
-            positions.upsert(_with_net(revised), batch_id)
+            touched_days = touched.select(*BROKER_DAY).distinct()
+            self._days.upsert(touched_days, batch_id)
+            all_days = self._days.with_stored(touched_days, batch_id, touched.select("broker_code"))
+            wanted = self._days_to_read(all_days)
+            own_totals = {f"running_{side}": F.col(side) for side in _SIDES}
+            recent = self.windows.overlaid(touched.withColumns(own_totals), batch_id, wanted)
+            self.windows.upsert(self._revised(recent), batch_id)
+
+    @staticmethod
+    def _days_to_read(days: DataFrame) -> DataFrame:
+        broker, day = Window.partitionBy("broker_code"), F.col("trade_date")
+        return (
+            days.withColumn("first_change", F.min(F.when(~F.col("stored"), day)).over(broker))
+            .withColumn("lead_in", F.max(F.when(day < F.col("first_change"), day)).over(broker))
+            .where(day >= F.coalesce("lead_in", "first_change"))
+            .select(*BROKER_DAY)
+        )
 
-    totals = window_totals(timed_trades(messages), ["broker_code"])
-    return for_each_batch(totals.select(*BROKER_WINDOW, "buy", "sell"), spec, write_batch, "update")
+    @staticmethod
+    def _revised(recent: DataFrame) -> DataFrame:
+        """A broker's first row enters with its running totals, which stand for all before it."""
+        so_far = Window.partitionBy("broker_code").orderBy("window_start")
+        running = {"changed": F.bool_or(~F.col("stored")).over(so_far)}
+        for side in _SIDES:
+            step = F.when(F.col("is_first"), F.col(f"running_{side}")).otherwise(F.col(side))
+            running[f"running_{side}"] = F.sum(step).over(so_far)
+        marked = recent.withColumn("is_first", F.row_number().over(so_far) == 1)
+        revised = marked.withColumns(running).where("changed")
+        return _with_net(revised.drop("changed", "stored", "is_first"))
+
+
+def start_broker_positions(messages: DataFrame, output: str, spec: StreamSpec) -> StreamingQuery:
+    """Keep every broker's running totals per window. A late trade corrects all later windows."""
+    totals = window_totals(timed_trades(messages), ["broker_code"]).drop("window_end", "trades")
+    dated = totals.withColumn("trade_date", F.col("window_start").cast("date"))
+    positions = BrokerPositions(messages.sparkSession, output)
+    return for_each_batch(dated, spec, positions.write_batch, "update")
 
 
 def position_moves(trades: DataFrame) -> DataFrame:
@@ -137,7 +166,7 @@ def trade_running_net(spark: SparkSession, data_dir: str) -> DataFrame:
 def broker_running_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broker's running buy, sell and net totals across 15-minute windows."""
     output = replay(start_broker_positions, stream_table(spark, data_dir, "trade_messages"))
-    return KeyedTable(spark, output, BROKER_WINDOW).read().drop("buy", "sell")
+    return BrokerPositions(spark, output).windows.read().drop("trade_date", *_SIDES)
 
 
 def broker_position_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

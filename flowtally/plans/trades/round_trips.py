@@ -81,7 +81,7 @@ def start_round_trips(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             legs.upsert(batch, batch_id)
-            touched = legs.with_stored(batch, batch_id, on=dated_cell)
+            touched = legs.with_stored(batch, batch_id, matching=batch.select(*dated_cell))
             matches.upsert(match_legs(touched, within_seconds), batch_id)
 
     return for_each_batch(trade_legs(timed_trades(messages), within_seconds), spec, write_batch)

@@ -59,7 +59,7 @@ def start_broker_sessions(
 
     def write_batch(trades: DataFrame, batch_id: int) -> None:
         with cached(session_pieces(trades, gap_seconds)) as pieces:
-            known = sessions.with_stored(pieces, batch_id, on=["broker_code"])
+            known = sessions.with_stored(pieces, batch_id, matching=pieces.select("broker_code"))
             sessions.upsert(join_pieces(known, gap_seconds), batch_id, delete_flag="absorbed")
 
     trades = timed_trades(messages).where(F.col("broker_code").isNotNull())

@@ -107,7 +107,7 @@ def start_window_rollup(messages: DataFrame, output: str, spec: StreamSpec) -> S
     def write_batch(touched: DataFrame, batch_id: int) -> None:
         with cached(touched):
             windows.upsert(touched, batch_id)
-            whole_weeks = windows.overlaid(touched, batch_id, on=["broker_code", "week"])
+            whole_weeks = windows.overlaid(touched, batch_id, touched.select("broker_code", "week"))
             periods.upsert(roll_up(whole_weeks).where("changed").drop("changed"), batch_id)
 
     totals = window_totals(timed_trades(messages), ["broker_code"]).drop("window_end")

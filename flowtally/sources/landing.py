@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_plus
 from uuid import uuid4
 
 import pyarrow as pa
@@ -74,25 +74,27 @@ def _write_and_rename(lines: DataFrame, folder: SharedPath) -> None:
     waiting = new_workspace(lines.sparkSession, "waiting")
     name = landed_name(F.col("file_name"), F.col("piece"))
     (
-        lines.select(F.concat_ws("/", name, "file_name").alias("file"), "line_id", "line_text")
+        lines.select(name.alias("file"), "line_id", "line_text")
         .sortWithinPartitions("file", "line_id")
         .drop("line_id")
         .write.partitionBy("file")
         .option("maxRecordsPerFile", 0)
         .text(str(waiting))
     )
-    parts = {}
-    for part in waiting.glob("file=*/part-*"):
-        name, _, file_name = unquote(part.parent.name.removeprefix("file=")).partition("/")
-        parts[file_name, name] = part
+    written = waiting.glob("file=*/part-*")
+    parts = {unquote(part.parent.name.removeprefix("file=")): part for part in written}
     first_moment = _now_millis() - len(parts)
 
-    def move(rank: int, key: tuple[str, str]) -> None:
-        parts[key].set_modified(first_moment + rank)
-        parts[key].rename(folder / key[1])
+    def file_and_piece(landed: str) -> tuple[str, str]:
+        piece, _, encoded = landed.rpartition("~")
+        return unquote_plus(encoded), piece
+
+    def move(rank: int, landed: str) -> None:
+        parts[landed].set_modified(first_moment + rank)
+        parts[landed].rename(folder / landed)
 
     with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(move, range(len(parts)), sorted(parts)))
+        list(pool.map(move, range(len(parts)), sorted(parts, key=file_and_piece)))
 
 
 def _write_from_tasks(lines: DataFrame, directory: str, tasks: int, files: int) -> None:

@@ -218,9 +218,9 @@ class KeyedTable:
         return rows.where(~F.col("_deleted")).drop("_age", "_deleted", "batch_id")
 
     def with_stored(
-        self, rows: DataFrame, batch_id: int, on: Sequence[str] | None = None
+        self, rows: DataFrame, batch_id: int, matching: DataFrame | None = None
     ) -> DataFrame:
-        """A batch's ``rows`` plus the stored rows with the same ``on`` columns (default: keys).
+        """A batch's ``rows`` plus the stored rows of their keys, or else those of ``matching``.
 
         The flag ``stored`` tells them apart. The table is seen as it was before this batch, so a
         batch that is handed over again computes the same thing again.
@@ -228,12 +228,12 @@ class KeyedTable:
         fresh = rows.withColumn("stored", F.lit(False))
         if self.is_new(before=batch_id):
             return fresh
-        stored = self.read(before=batch_id, matching=rows.select(*(on or self._keys)))
+        stored = self.read(batch_id, rows.select(*self._keys) if matching is None else matching)
         return fresh.unionByName(stored.withColumn("stored", F.lit(True)), allowMissingColumns=True)
 
-    def overlaid(self, rows: DataFrame, batch_id: int, on: Sequence[str]) -> DataFrame:
+    def overlaid(self, rows: DataFrame, batch_id: int, matching: DataFrame) -> DataFrame:
         """Like ``with_stored``, but without the stored rows that ``rows`` are about to replace."""
-        both = self.with_stored(rows, batch_id, on)
+        both = self.with_stored(rows, batch_id, matching)
         if self.is_new(before=batch_id):
             return both
         fresh_first = Window.partitionBy(*self._keys).orderBy("stored")

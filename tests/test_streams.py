@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from flowtally.plans.invoices.backfill import Backfill, start_backfill
 from flowtally.plans.invoices.current import CurrentInvoices, start_current_invoices
-from flowtally.plans.invoices.intake import Fanout, start_fanout
+from flowtally.plans.invoices.intake import Fanout, start_dedup, start_fanout
 from flowtally.plans.invoices.item_prices import start_item_spread
 from flowtally.plans.loyalty.balances import start_loyalty_balances
 from flowtally.plans.trades.lateness import (
@@ -16,7 +16,13 @@ from flowtally.plans.trades.lateness import (
     read_closed_windows,
     start_closed_windows,
 )
-from flowtally.plans.trades.positions import decode_alerts, start_position_alerts, start_running_net
+from flowtally.plans.trades.positions import (
+    BrokerPositions,
+    decode_alerts,
+    start_broker_positions,
+    start_position_alerts,
+    start_running_net,
+)
 from flowtally.plans.trades.sessions import start_broker_sessions
 from flowtally.plans.trades.totals import start_total_messages, start_window_totals
 from flowtally.plans.words.counts import start_leaderboard
@@ -53,6 +59,17 @@ def test_a_late_trade_corrects_the_running_net_of_all_later_windows(spark, log):
     assert [row.net for row in table.orderBy("window_start").collect()] == [800, 1200, 2100, 1500]
 
 
+def test_a_late_trade_rewrites_only_its_brokers_later_windows(spark, log):
+    def on_day(day: int, amount: int, broker: str = "ABC") -> dict:
+        return trade("10:00", "BUY", amount, broker) | {"CreatedTime": f"2024-03-0{day} 10:00:00"}
+
+    log.send(on_day(1, 1), on_day(2, 10), on_day(6, 100), on_day(7, 5, "other"))
+    log.send(on_day(4, 1000))
+    positions = BrokerPositions(spark, replay(start_broker_positions, log.stream()))
+    rewritten = positions.windows.changes([1]).select("broker_code", "trade_date", "net")
+    assert_same_rows(rewritten, [("ABC", date(2024, 3, 4), 1011), ("ABC", date(2024, 3, 6), 1111)])
+
+
 def test_running_net_can_be_printed(spark, log, capsys):
     log.send(trade("10:05", amount=4321))
     start_running_net(log.stream(), CONSOLE, Replay(spark, "printed").spec).awaitTermination()
@@ -106,6 +123,18 @@ def test_a_reissue_replaces_all_line_items_unless_it_is_older(spark, log):
     assert_same_rows(tables.summary().select("invoice_number", "deliveries"), [("1", 3), ("2", 2)])
 
 
+@pytest.mark.parametrize("within, offsets", [(None, [0, 2]), ("1 hour", [0, 2, 3])])
+def test_copies_are_remembered_for_good_or_for_a_while(spark, log, within, offsets):
+    run = Replay(spark, "dedup")
+    log.send(invoice("1"), logged="10:00")
+    log.send(invoice("1"), logged="10:59")
+    log.send(invoice("2"), logged="13:00")
+    run.run(start_dedup, log.stream(), within=within)
+    log.send(invoice("1"), logged="13:01")
+    run.run(start_dedup, log.stream(), within=within)
+    assert_same_rows(read_output(spark, run.output).select("msg_offset"), zip(offsets))
+
+
 def test_fanout_completes_its_outputs_after_a_stop_between_two(spark, log, monkeypatch):
     log.send(invoice("1", item("A"), item("B"), TotalAmount=50), "not an invoice")
     run, append, written = Replay(spark, "fanout"), BatchLog.append, []
