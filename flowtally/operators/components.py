@@ -7,63 +7,68 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.workspace import materialize
+from flowtally.operators.joins import BROADCAST_BYTES, lookup
+from flowtally.workspace import materialize, scratch_tables
 
+_ENDS = ("source", "target")
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, edges_per_task: int = 250_000, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Give every ``node`` of the edges ``(source, target)`` a ``component``: one of its members.
 
-    Each pass joins up the edges that happen to share an Arrow batch, maps every node to the best
-    label it got anywhere, and rewrites the edges between those labels. Labels are ranked by a new
-    hash each time, so the graph is expected to shrink by a constant factor whatever its shape, and
-    even long chains take only logarithmically many passes. No node's edges are ever gathered.
+    Each pass deals the edges out evenly, joins up those that share a task, maps every node to the
+    best label it got anywhere, and rewrites the edges between those labels. Labels are ranked by a
+    new hash each time, so the graph is expected to shrink by a constant factor whatever its shape,
+    and even long chains take only logarithmically many passes. No node's edges are ever gathered,
+    and the joins on hubs and on the labels of giant components are salted.
     """
-    contractions = []
-    while True:
-        labels = materialize(_contract(edges, seed=len(contractions)), "component-labels")
-        contractions.append(labels)
-        edges = materialize(_edges_between_labels(edges, labels), "component-edges")
-        if edges.isEmpty():
-            break
 
-    components = contractions.pop()
-    for labels in reversed(contractions):
-        coarser = components.toDF("component", "merged")
-        components = labels.join(coarser, "component", "left").select(
-            "node", F.coalesce("merged", "component").alias("component")
-        )
-    return components
+    def relabel(rows: DataFrame, name: str, labels: DataFrame, spread_by: str) -> DataFrame:
+        table = labels.toDF(name, "label")
+        found = lookup(rows, table, name, spread_by=spread_by, broadcast_bytes=broadcast_bytes)
+        return found.withColumn(name, F.coalesce("label", name)).select(rows.columns)
+
+    with scratch_tables(edges.sparkSession, "contractions") as store:
+        edges, contractions = store(edges.select(*_ENDS)), []
+        while remaining := edges.count():
+            dealt = edges.repartition(-(-remaining // edges_per_task))
+            labels = store(_contract(dealt, seed=len(contractions)))
+            contractions.append(labels)
+            moved = edges.withColumn("edge", F.xxhash64(*_ENDS))
+            for end in _ENDS:
+                moved = relabel(moved, end, labels, spread_by="edge")
+            ordered = moved.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
+            edges = store(ordered.where("source != target").distinct())
+
+        components = contractions.pop() if contractions else edges.toDF("node", "component")
+        for labels in reversed(contractions):
+            components = store(relabel(labels, "component", components, spread_by="node"))
+        return materialize(components, "components")
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    def label_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ends = np.concatenate([batch["source"], batch["target"]])
-            ranks = np.concatenate([batch["source_rank"], batch["target_rank"]])
-            nodes = pd.Index(ends[np.argsort(ranks)]).unique()
-            left, right = nodes.get_indexer(ends).reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (left != right).any():
-                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-                while (root != root[root]).any():
-                    root = root[root]
-                left, right = root[left], root[right]
-            yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    def label_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (batches := list(batches)):
+            return
+        task = pd.concat(batches)
+        ends = np.concatenate([task["source"], task["target"]])
+        ranks = np.concatenate([task["source_rank"], task["target_rank"]])
+        nodes = pd.Index(ends[np.argsort(ranks)]).unique()
+        left, right = nodes.get_indexer(ends).reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (left != right).any():
+            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+            while (root != root[root]).any():
+                root = root[root]
+            left, right = root[left], root[right]
+        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
     def rank(name: str):
         return F.xxhash64(name, F.lit(seed))
 
     node_type = edges.schema["source"].dataType.simpleString()
     ranked = edges.withColumns({"source_rank": rank("source"), "target_rank": rank("target")})
-    local = ranked.mapInPandas(label_within_batches, f"node {node_type}, component {node_type}")
+    local = ranked.mapInPandas(label_within_task, f"node {node_type}, component {node_type}")
     return local.groupBy("node").agg(F.min_by("component", rank("component")).alias("component"))
-
-
-def _edges_between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    return (
-        edges.join(labels.toDF("source", "one"), "source")
-        .join(labels.toDF("target", "other"), "target")
-        .where(F.col("one") != F.col("other"))
-        .select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
-        .distinct()
-    )

@@ -3,9 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 _MOST_PUSHED_DATES = 366
+_SALTS = 4096
+
+
+def sized(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure one side of a join, and mark it to be broadcast if small and shuffled otherwise."""
+    return rows.hint("broadcast" if _json_bytes(rows) <= broadcast_bytes else "merge")
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *,
+    spread_by: str,
+    how: str = "left",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Join ``rows``, among which one key may dominate, with a ``table`` of one row per key.
+
+    A table that measures at most ``broadcast_bytes`` is broadcast. Otherwise the rows are salted by
+    the hash of column ``spread_by``, and a table row is copied only to the salts that ask for it.
+    Both sides may be read twice, so costly ones should be materialized first.
+    """
+    if _json_bytes(table) <= broadcast_bytes:
+        return rows.join(F.broadcast(table), key, how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(table.hint("merge"), key)
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def rows_matching(
@@ -33,3 +61,7 @@ def rows_matching(
 
 def date_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "date"]
+
+
+def _json_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

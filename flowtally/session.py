@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,18 +53,23 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+def lasting_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Like ``scoped_defaults`` for a block that runs whole jobs: other threads go on meanwhile."""
+    with ExitStack() as cleanup:
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            cleanup.callback(spark.conf.unset, key)
+        yield
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Unless the session has chosen, look up lists of files in a task per core, not per file.
 
     A file stream reads the setting from this session for every batch, so the block must last as
-    long as the stream. Other threads go on meanwhile.
+    long as the stream.
     """
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with ExitStack() as cleanup:
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, str(shuffle_width(spark)))
-            cleanup.callback(spark.conf.unset, key)
-        yield
+    return lasting_default(spark, key, str(shuffle_width(spark)))
 
 
 def shuffle_width(spark: SparkSession) -> int:

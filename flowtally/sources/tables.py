@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of raw text, divided so that even a small one is parsed on all cores."""
-    return _on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,10 +45,10 @@ def stream_parquet(
     parent, slash, name = location.rstrip("/").rpartition("/")
     path = f"{parent}{slash}{{{name}}}" if is_archive(location) else location
     rows = stream_files(spark, path, "parquet", schema, files_per_batch, recursiveFileLookup=True)
-    return _on_all_cores(rows, location) if is_archive(location) else rows
+    return on_all_cores(rows, location) if is_archive(location) else rows
 
 
-def _on_all_cores(rows: DataFrame, location: str) -> DataFrame:
+def on_all_cores(rows: DataFrame, location: str) -> DataFrame:
     """Shuffle an archive only if it is so small that its scan would leave most cores idle."""
     size = SharedPath(rows.sparkSession, location).size()
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)

@@ -1,7 +1,7 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flowtally.paths import SharedPath
 from flowtally.session import is_local
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> SharedPath:
     """The folder named by ``spark.checkpoint.dir``.
@@ -42,15 +44,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for the length of a block, so that a stream leaves nothing behind."""
-    folder = new_workspace(rows.sparkSession, purpose)
+    with scratch_tables(rows.sparkSession, purpose) as store:
+        yield store(rows)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function that materializes the steps of a job. They are all removed when the block ends."""
+    folder = new_workspace(spark, purpose)
     try:
-        yield _write_and_read(rows, folder)
+        yield lambda rows: _write_and_read(rows, folder / uuid4().hex[:12])
     finally:
         folder.remove()
 
 
 def _write_and_read(rows: DataFrame, folder: SharedPath) -> DataFrame:
-    rows.write.parquet(str(folder))
+    rows.write.parquet(str(folder), compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
