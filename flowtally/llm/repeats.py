@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ _KNOWN_REPEAT = 0
 _TEXT_PER_ANCHOR_SHARD = 8 * 1024 * 1024
 _HASHED_AT_ONCE = 64 * 1024
 _SPANS = "array<struct<start: int, end: int>>"
+_WINDOWS_PER_PIECE = 1024
 
 
 class _Segments(NamedTuple):
@@ -126,7 +128,7 @@ def _cut_out(suspects: DataFrame, min_length: int) -> DataFrame:
             listed_rows = arrays.row_numbers(listed.offsets.to_numpy())
             wanted = listed_rows << 32 | listed.flatten().to_numpy()
             chosen = np.isin(segments.rows << 32 | segments.ordinals, wanted)
-            rows, _, starts, sizes, anchors = (column[chosen] for column in segments)
+            rows, _, starts, sizes, anchors = _in_pieces(segments, chosen, min_length)
             pieces = data[arrays.ranges(offsets[rows] + starts, sizes)]
             yield pa.record_batch(
                 {
@@ -140,6 +142,15 @@ def _cut_out(suspects: DataFrame, min_length: int) -> DataFrame:
     return suspects.mapInArrow(cut, "doc_id long, start int, anchor long, piece binary")
 
 
+def _in_pieces(segments: _Segments, chosen: np.ndarray, min_length: int) -> _Segments:
+    """The chosen segments, cut so that a long periodic stretch can be shared among shards."""
+    counts = chosen * (1 + (segments.sizes - min_length) // _WINDOWS_PER_PIECE)
+    pieces = _Segments(*(np.repeat(column, counts) for column in segments))
+    skipped = arrays.ranges(0, counts) * _WINDOWS_PER_PIECE
+    sizes = np.minimum(pieces.sizes - skipped, _WINDOWS_PER_PIECE + min_length - 1)
+    return pieces._replace(starts=pieces.starts + skipped, sizes=sizes)
+
+
 def _repeated_windows(
     segments: DataFrame, min_length: int, shard_bytes: int, store: Store
 ) -> DataFrame:
@@ -148,7 +159,8 @@ def _repeated_windows(
     shards = 1 + (segments.agg(total).first()[0] or 0) // shard_bytes
     parts = segments.groupBy("anchor").agg(F.ceil(total / shard_bytes).alias("parts"))
     routed = lookup(segments, store(parts.where("parts > 1")), "anchor", spread_by="doc_id")
-    shard = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "parts")), F.lit(shards))
+    part = F.pmod(F.xxhash64("doc_id", "start"), "parts")
+    shard = F.pmod(F.xxhash64("anchor", part), F.lit(shards))
     dealt = routed.select(
         shard.alias("shard"), "doc_id", "start", "piece", F.isnotnull("parts").alias("is_spread")
     )
@@ -188,9 +200,8 @@ def _judge(shard: pa.Table, min_length: int) -> pa.Table:
     firsts = np.concatenate([repeats[runs], still_open])
     lasts = np.concatenate([repeats[np.append(runs, len(repeats))[1:] - 1], still_open])
     sizes = np.repeat([0, min_length], [len(runs), len(still_open)])
-    windows = arrays.binary_array(
-        data[arrays.ranges(places[firsts], sizes)], arrays.offsets_of(sizes)
-    )
+    open_bytes = sliding_window_view(data, min_length)[places[still_open]].ravel()
+    windows = arrays.binary_array(open_bytes, arrays.offsets_of(sizes))
     return pa.table(
         {
             "doc_id": ids[firsts],
