@@ -25,6 +25,8 @@ ABUSE_WORDS = tuple("ads adult bets casino escort pills poker porn spam viagra w
 _SUFFIXES = {"top": 1, "site": 2}
 # A suffix's share of unwanted URLs starts from this many imagined wanted ones.
 _SUFFIX_PRIOR = 20
+# A URL sees only the statistics of hosts in other folds, or the trees would read its own label.
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -82,16 +84,19 @@ def seed_labels(
     """
     abusive = F.col("host").rlike(f"(?<![a-z])(?:{'|'.join(abuse_words)})(?![a-z])")
     ruled = apply_rules(pages.select("url"), rules)
-    return ruled.where(abusive | (F.col("verdict") == ALLOW)).select("url", abusive.alias("unwanted"))
+    labelled = ruled.where(abusive | (F.col("verdict") == ALLOW))
+    return labelled.select("url", abusive.alias("unwanted"))
 
 
 def fit_url_model(labelled: DataFrame, settings: Boosting = Boosting()) -> UrlModel:
     """Learn from all rows with a ``url`` and a boolean ``unwanted``; others are ignored."""
     examples = apply_rules(labelled.select("url", "unwanted").dropna(), rules=())
     own_suffixes = F.array_distinct(F.array(*map(_suffix, _SUFFIXES.values())))
+    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(_FOLDS - 1)), _fold())
     statistics = (
-        examples.select("unwanted", F.explode(own_suffixes).alias("suffix"))
-        .groupBy("suffix")
+        examples.withColumn("suffix", F.explode(own_suffixes))
+        .withColumn("fold", F.explode(other_folds))
+        .groupBy(F.concat_ws("/", "suffix", "fold").alias("key"))
         .agg(
             F.count("*").alias("urls"),
             (100 * F.count_if("unwanted") / (F.count("*") + _SUFFIX_PRIOR)).alias("percent"),
@@ -150,7 +155,8 @@ def _with_bins(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
     joined = urls.withColumn("row", F.xxhash64(*urls.columns))
     for name, labels in _SUFFIXES.items():
         table = suffixes.toDF(name, f"{name}_urls", f"{name}_percent")
-        joined = lookup(joined.withColumn(name, _suffix(labels)), table, name, spread_by="row")
+        keyed = joined.withColumn(name, F.concat_ws("/", _suffix(labels), _fold()))
+        joined = lookup(keyed, table, name, spread_by="row")
         features += [F.coalesce(statistic, F.lit(0)) for statistic in table.columns[1:]]
     return joined.select(*urls.columns, binned(features))
 
@@ -159,6 +165,10 @@ def _suffix(labels: int) -> Column:
     return F.substring_index("host", ".", -labels)
 
 
+def _fold() -> Column:
+    return F.pmod(F.hash("host"), F.lit(_FOLDS))
+
+
 def _entropy(text: Column) -> Column:
     def add(total: Column, character: Column) -> Column:
         share = 1 - F.length(F.replace(text, character)) / F.length(text)
