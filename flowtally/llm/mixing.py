@@ -9,6 +9,7 @@ The minimum is found by projected gradient descent. The rates never leave the cl
 aggregation of the expected tokens by group, and moves every rate by a formula in those totals.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -40,13 +41,15 @@ class Targets:
 
     Weights are relative. A group without one gets no tokens, and a weight for a group without
     tokens is ignored. Sources are left free if ``sources`` is None. ``tokens`` is the size of the
-    mixture, by default that of the corpus. The descent ends when no step moves a group by more than
-    ``tolerance`` times its size, or after ``max_steps``.
+    mixture, by default that of the corpus. ``max_rate`` keeps a tiny group from being repeated
+    endlessly. The descent ends when every group is within the share ``tolerance`` of its target or
+    has stopped moving, or after ``max_steps``.
     """
 
     domains: Weights
     sources: Weights | None = None
     tokens: float | None = None
+    max_rate: float = math.inf
     tolerance: float = 1e-3
     max_steps: int = 200
 
@@ -127,16 +130,19 @@ def _descend(
     """Measured in tokens, the curvature is at most the number of facets, which fixes the step."""
     has_sources = len(sizes) > domains
     step_size, scale, expected = 2 / (2 + has_sources), np.maximum(sizes, 1), sizes
+    ceiling = F.lit(float(targets.max_rate))
     for step in range(1, targets.max_steps + 1):
         pushes = (step_size * (wanted - expected) / scale).tolist()
         by_domain = F.zip_with("posterior", F.lit(pushes[:domains]), lambda p, push: p * push)
         by_source = F.lit(pushes[domains:] or [0.0])[F.col("number")]
         moved = F.aggregate(by_domain, F.col("rate") + by_source, lambda rate, push: rate + push)
-        rows = rows.withColumn("rate", F.greatest(moved, F.lit(0.0)))
+        rows = rows.withColumn("rate", F.least(F.greatest(moved, F.lit(0.0)), ceiling))
         if step % _STEPS_PER_TABLE == 0:
             rows = store(rows)
         previous, expected = expected, _expected_tokens(rows, domains, len(sizes))
-        if (np.abs(expected - previous) <= targets.tolerance * scale).all():
+        is_met = np.abs(expected - wanted) <= targets.tolerance * wanted
+        is_stuck = np.abs(expected - previous) <= targets.tolerance * scale / 100
+        if (is_met | is_stuck).all():
             break
     return rows, expected
 

@@ -21,7 +21,7 @@ from flowtally.llm.urls import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls,
 from flowtally.operators.joins import sized
 
 # All sources weigh the same, and rare languages are raised to the square root of their share.
-MIXING_TARGETS = Targets(domains=tempered(0.5), sources=tempered(0.0))
+MIXING_TARGETS = Targets(domains=tempered(0.5), sources=tempered(0.0), max_rate=8)
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
     UrlRule(ALLOW, "example.net", "/en/"),
