@@ -70,7 +70,7 @@ def binned(features: Sequence[Column]) -> Column:
 
 
 def fit_forest(examples: DataFrame, label: str, settings: Boosting = Boosting()) -> Forest:
-    """Learn the boolean ``label`` from ``bins`` on all rows. Without rows the probability is 0.5."""
+    """Learn the boolean ``label`` from ``bins`` on all rows. Without any, the odds are even."""
     counts = examples.groupBy("bins").agg(
         F.count(label).alias("size"), F.count_if(label).alias("positives")
     )
@@ -109,7 +109,9 @@ def _grow(slopes: DataFrame, settings: Boosting) -> Tree:
     return tree
 
 
-def _histograms(slopes: DataFrame, tree: Tree, nodes: list[int]) -> dict[int, dict[int, _Histogram]]:
+def _histograms(
+    slopes: DataFrame, tree: Tree, nodes: list[int]
+) -> dict[int, dict[int, _Histogram]]:
     placed = slopes.withColumn("node", F.expr(tree.node_sql())).where(F.col("node").isin(nodes))
     cells = (
         placed.select("*", F.posexplode("bins").alias("feature", "bin"))

@@ -151,7 +151,8 @@ class ItemIndex:
         for magnitude in np.unique(magnitudes).tolist():
             alike = candidates[magnitudes == magnitude]
             step = max(1, _CELLS_AT_ONCE >> magnitude)
-            verified += [self._verify(tape, alike[i : i + step]) for i in range(0, len(alike), step)]
+            for first in range(0, len(alike), step):
+                verified.append(self._verify(tape, alike[first : first + step]))
         return np.concatenate(verified)
 
     def _enough_probes(self, chosen: np.ndarray, random: np.random.Generator) -> Iterator[Probe]:

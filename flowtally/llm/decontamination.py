@@ -43,8 +43,9 @@ def benchmark_matches(
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), arrays.valid_text())
     with job_steps(spark, "benchmark-blocks") as store:
-        found = []
-        for items in _blocks(benchmark, block_chars):
+        found, distinct = [], benchmark.select("item_id", arrays.valid_text()).distinct()
+        for items in _blocks(store(distinct), block_chars):
+            items.sort(key=lambda item: item.text)
             ids = pa.array([item.item_id for item in items], pa.int64())
             index = ItemIndex([item.text for item in items], search)
             block = share(spark, (ids, index))
@@ -63,8 +64,7 @@ def drop_contaminated(
     return docs.join(quoting, docs["doc_id"].eqNullSafe(quoting["doc_id"]), "left_anti")
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    items = benchmark.select("item_id", arrays.valid_text()).distinct().orderBy("item_id", "text")
+def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
     block, size = [], 0
     for item in items.toLocalIterator():
         block.append(item)

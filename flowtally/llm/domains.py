@@ -63,7 +63,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     )
     best, temperature = F.array_max("evidence"), F.sqrt(F.greatest("n_tokens", F.lit(1)))
     odds = F.transform("evidence", lambda own: F.exp((own - best) / temperature))
-    posterior = let(odds, lambda all_odds: F.transform(all_odds, lambda own: own / _total(all_odds)))
+    posterior = let(_total(odds), lambda total: F.transform(odds, lambda own: own / total))
     return scored.select("doc_id", "source", "n_tokens", posterior.alias("posterior"))
 
 

@@ -13,8 +13,8 @@ their paths, so a huge host is no hot spot.
 """
 
 import os.path
-import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +94,7 @@ def _outlines(pages: DataFrame) -> DataFrame:
         has_paragraphs = any(line.tag == "p" and line.kind >= floor for line in lines)
         counted = [line.kind >= floor and (line.tag == "p" or not has_paragraphs) for line in lines]
         return {
-            "keys": [len(text) << 32 | zlib.crc32(f"{tag} {text}".encode()) for text, tag, _ in lines],
+            "keys": [_key(line) for line in lines],
             "weights": [len(line.text) * counts for line, counts in zip(lines, counted)],
         }
 
@@ -108,13 +108,19 @@ def _outlines(pages: DataFrame) -> DataFrame:
     return outlined.select("page", "host", "path", "outline.*").where(F.size("keys") > 0)
 
 
+def _key(line: Line) -> int:
+    digest = blake2b(f"{line.tag} {line.text}".encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
 def _shared_lines(outlines: DataFrame, store: Store) -> DataFrame:
     """Pages are numbered within their host and dealt into groups that overlap at their edges."""
 
     def difference(group: pa.Table) -> pa.Table:
         group = group.sort_by("place")
         pages = group.select(["path", "keys", "weights", "is_guest"]).to_pylist()
-        shared = {i: _shared_with_partner(pages, i) for i, p in enumerate(pages) if not p["is_guest"]}
+        at_home = [row for row, page in enumerate(pages) if not page["is_guest"]]
+        shared = {row: _shared_with_partner(pages, row) for row in at_home}
         rows = pa.array([row for row, lines in shared.items() if lines], pa.int64())
         numbers = pa.array([lines for lines in shared.values() if lines], pa.list_(pa.int32()))
         return pa.table({"page": group["page"].take(rows), "shared": numbers})

@@ -111,12 +111,12 @@ def _opened(tag: str, attributes: str, stack: list[_Element]) -> _Element:
     kind = parent.kind
     if tag in _HEADINGS and parent.tag == "header" and stack[-2].kind >= IN_ARTICLE:
         kind = PROSE
+    elif tag == "main" or values.get("role") == "main":
+        kind = IN_ARTICLE
     elif kind == FURNITURE or tag in _FURNITURE_TAGS or values and _is_furniture(tag, values):
         kind = FURNITURE
     elif tag == "article" or values.get("itemprop") == "articleBody":
         kind = PROSE
-    elif tag == "main" or values.get("role") == "main":
-        kind = IN_ARTICLE
     elif kind == PROSE and tag in _BLOCK_TAGS and (tag == "div" or "class" in values):
         kind = IN_ARTICLE
     block = tag if tag in _BLOCK_TAGS else parent.block
@@ -127,7 +127,7 @@ def _is_furniture(tag: str, values: dict[str, str]) -> bool:
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return True
     # The id of a heading is made of its words, and the classes of a body describe the whole page.
-    keys = () if tag in ("html", "body", "main") else ("class", "role", "id")
+    keys = () if tag in ("html", "body") else ("class", "role", "id")
     names = " ".join(values.get(key, "") for key in keys if key != "id" or tag not in _HEADINGS)
     for name in names.split():
         words = {part.lower() for part in _NAME_PART.findall(name)}

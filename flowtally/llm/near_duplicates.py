@@ -68,7 +68,8 @@ def duplicate_classes(docs: DataFrame, settings: Similarity = Similarity()) -> D
             classes = store(_least_members(links.union(more)))
 
         members = copies.select("doc_id", "original")
-        found = lookup(members, classes.toDF("original", "class_id"), "original", spread_by="doc_id")
+        by_original = classes.toDF("original", "class_id")
+        found = lookup(members, by_original, "original", spread_by="doc_id")
         class_id = F.min(F.coalesce("class_id", "original")).alias("class_id")
         return materialize(found.groupBy("doc_id").agg(class_id), "duplicate-classes")
 

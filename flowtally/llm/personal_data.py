@@ -52,7 +52,11 @@ def _digits(match: Column) -> Column:
 
 
 def _is_card(match: Column) -> Column:
-    return let(_digits(match), lambda digits: F.length(digits).between(13, 19) & passes_luhn(digits))
+    return F.length(_digits(match)).between(13, 19) & passes_luhn(_digits(match))
+
+
+def _is_address(match: Column) -> Column:
+    return F.forall(F.split(match, r"\."), lambda part: part.cast("double") <= 255)
 
 
 def _is_iban(match: Column) -> Column:
@@ -87,7 +91,7 @@ DETECTORS = (
         r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
         score=0.6,
         context=("ip", "address", "host", "server", "client"),
-        confirm=lambda match: match.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.|$)){4}$"),
+        confirm=_is_address,
         always=True,
     ),
     Detector(

@@ -41,7 +41,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str | Path) -> "Vocabulary":
-        """Read a SentencePiece ``.model``, a WordPiece ``.json`` or a list with a piece per line."""
+        """Read a SentencePiece ``.model``, a WordPiece ``.json`` or a file of a piece per line."""
         path = Path(path)
         if path.suffix == ".model":
             return cls._of_sentencepiece(path)
