@@ -1,6 +1,7 @@
 import inspect
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -33,12 +34,22 @@ def pytest_pyfunc_call(pyfuncitem) -> bool | None:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """The session of all tests, which must leave it as they found it."""
+    session = _only_session(tmp_path_factory.getbasetemp())
+    settings = session.conf.getAll
+    yield session
+    assert session.conf.getAll == settings and not session.streams.active
+
+
+@cache
+def _only_session(folder: Path):
     """A session in a zone with summer time, on which no result may depend.
 
     A failed task gets a second attempt, and ``viewfs://remote/shared`` is a folder that only
     Hadoop can reach.
     """
-    remote = tmp_path_factory.mktemp("remote")
+    remote = folder / "remote"
+    remote.mkdir()
     session = build_session(
         "flowtally-tests",
         {
@@ -46,21 +57,21 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.hadoop.fs.viewfs.mounttable.remote.link./shared": remote.as_uri(),
             "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    settings = session.conf.getAll
-    yield session
-    assert session.conf.getAll == settings and not session.streams.active
+    return session
 
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables in the sizes sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
