@@ -5,23 +5,22 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from flowtally.functions.avro import from_avro, to_avro
+from flowtally.functions.json_text import json_elements, without_repeated_names
 from flowtally.schemas import record, snake_cased
 
+# The fields of the envelope around a record. No sender can know their names.
+_BODY, _END, _FAULT = (f"{name}_{uuid4().hex[:12]}" for name in ("body", "end", "fault"))
+_FLAGS = ("malformed", "mistyped")
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
+    "columnNameOfCorruptRecord": _FAULT,
 }
 
-# The last field of the envelope around a record. No sender can know its name.
-_END = f"end_{uuid4().hex[:12]}"
-
-# JSON values that mean just what they show: printable ASCII without escapes, and short integers.
-_PLAIN_VALUES = {"string": r'"[ !#-\[\]-~]*+"', "int": r"(?:0|-?[1-9]\d{0,8})"}
-
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column in such a way that later filters reuse it.
@@ -38,32 +37,25 @@ def decode_json(rows: DataFrame, value: str, schema: StructType) -> DataFrame:
     ``malformed``: the value is null or not exactly one JSON object in UTF-8; all fields are null.
     ``mistyped``: a field holds something that does not fit its type; only that field is null.
 
-    Spark's parser ignores text after the first value and reports both faults alike. Wrapping the
-    text in an envelope tells them apart, because the envelope's last field is reached only if the
-    text ends where its object does. A sound record is parsed once; a faulty one gets a second pass
-    over its syntax, since the parser may have skipped a syntax error along with a field.
+    Spark's parser ignores text after the first value and reports both faults alike. So the text is
+    parsed as the first element of a list that ends in a mark, which comes second only if the text
+    ends where its object does. A sound record is parsed once. A faulty one is checked for syntax,
+    since the parser may have skipped an error along with a field, and is then parsed again with
+    only the last value of any repeated name.
     """
-    text = F.col(value).cast("string")
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit(f'],"{_END}":true}}'))
-    ending = {_END: BooleanType()}
-    envelope_schema = record(body=ArrayType(schema), fault=StringType(), **ending)
-    needs_parser = F.isnull("_plain") & F.is_valid_utf8(text)
-    envelope = F.when(needs_parser, F.from_json(wrapped, envelope_schema, _STRICT_JSON))
-    parsed = _with_plain_record(rows, text, schema).withColumn("_envelope", envelope)
-
-    body, fault = F.col("_envelope.body"), F.col("_envelope.fault")
-    only_value = F.when(F.array_size(body) == 1, F.get(body, 0))
-    syntax_only = F.from_json(fault, record(**ending), _STRICT_JSON)
-    content = (
-        F.when(F.col("_plain").isNotNull(), F.col("_plain"))
-        .when(fault.isNull() & F.col("_envelope")[_END], only_value)
-        .when(syntax_only[_END], _with_lists_restored(only_value, text, schema))
+    text, fault = F.col(value).cast("string"), F.col("_envelope")[_FAULT]
+    wrapped = F.concat(F.lit(f'{{"{_BODY}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    named = snake_cased(schema, taken=[*rows.columns, *_FLAGS])
+    first = F.get(F.col("_envelope")[_BODY], 0).cast(_with_text(named, _FAULT))
+    content = F.when(fault.isNull(), F.when(_ends_in_mark(F.col("_envelope")), first)).when(
+        _ends_in_mark(_envelope(fault, record())), _second_reading(text, schema, named)
     )
-    return evaluate_once(parsed, "_record", content.cast(snake_cased(schema))).select(
+    parsed = rows.withColumn("_envelope", F.when(F.is_valid_utf8(text), _envelope(wrapped, schema)))
+    return evaluate_once(parsed, "_record", content).select(
         *rows.columns,
         F.col("_record").isNull().alias("malformed"),
-        (F.col("_record").isNotNull() & fault.isNotNull()).alias("mistyped"),
-        "_record.*",
+        F.col("_record")[_FAULT].isNotNull().alias("mistyped"),
+        *[f"_record.{name}" for name in named.names],
     )
 
 
@@ -87,41 +79,38 @@ def decode_avro(rows: DataFrame, value: str, schema: StructType) -> DataFrame:
     return evaluate_once(rows, "_record", content).select(*rows.columns, "_record.*")
 
 
-def _with_lists_restored(parsed: Column, text: Column, schema: StructType) -> Column:
+def _envelope(wrapped: Column, schema: StructType) -> Column:
+    fields = {_BODY: ArrayType(_with_text(schema, _END)), _FAULT: StringType()}
+    return F.from_json(wrapped, record(**fields), _STRICT_JSON)
+
+
+def _ends_in_mark(envelope: Column) -> Column:
+    return F.get(envelope[_BODY], 1)[_END].isNotNull()
+
+
+def _second_reading(text: Column, schema: StructType, named: StructType) -> Column:
     """Spark drops a whole list of objects if one element is no object; null only that element."""
 
-    def elements(name: str, kind: StructType) -> Column:
-        texts = F.from_json(text, record(**{name: ArrayType(StringType())}), _STRICT_JSON)[name]
+    def elements(json: Column, name: str, kind: StructType) -> Column:
+        texts = F.from_json(json, record(**{name: StringType()}))[name]
+        is_list = F.from_json(json, record(**{name: ArrayType(StringType())}))[name].isNotNull()
         return F.transform(
-            texts, lambda one: F.when(one.startswith("{"), F.from_json(one, kind, _STRICT_JSON))
+            json_elements(F.when(is_list, texts)),
+            lambda one: F.when(one.startswith("{"), F.from_json(one, kind, _STRICT_JSON)),
         )
 
-    restored = parsed
-    for field in schema:
-        kind = getattr(field.dataType, "elementType", None)
-        if isinstance(kind, StructType):
-            whole = F.coalesce(parsed[field.name], elements(field.name, kind))
-            restored = restored.withField(field.name, whole)
-    return restored
+    def read(json: Column) -> Column:
+        whole = F.from_json(json, _with_text(schema, _FAULT), _STRICT_JSON)
+        whole = whole.cast(_with_text(named, _FAULT))
+        for field, column in zip(schema, named):
+            kind = getattr(field.dataType, "elementType", None)
+            if isinstance(kind, StructType):
+                restored = elements(json, field.name, kind).cast(column.dataType)
+                whole = whole.withField(f"`{column.name}`", restored)
+        return whole
 
+    return F.transform(F.array(without_repeated_names(text, schema)), read)[0]
 
-def _with_plain_record(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
-    """Add ``_plain``: a flat record with all fields in order and only ``_PLAIN_VALUES``, or null.
 
-    For a short record, setting up the parser costs more than cutting the text at its quotes.
-    """
-    patterns = {field.name: _PLAIN_VALUES.get(field.dataType.simpleString()) for field in schema}
-    if not patterns or None in patterns.values():
-        return rows.withColumn("_plain", F.lit(None).cast(schema))
-
-    members = ", ?".join(rf'"\Q{name}\E": ?{pattern}' for name, pattern in patterns.items())
-    cut = rows.withColumn("_pieces", F.when(text.rlike(rf"^\{{{members}\}}\z"), F.split(text, '"')))
-    pieces, values, quotes = F.col("_pieces"), [], 0
-    for field in schema:
-        if field.dataType == StringType():
-            quotes += 4
-            values.append(pieces[quotes - 1].alias(field.name))
-        else:
-            quotes += 2
-            values.append(F.btrim(pieces[quotes], F.lit(": ,}")).cast("int").alias(field.name))
-    return cut.withColumn("_plain", F.when(pieces.isNotNull(), F.struct(*values)))
+def _with_text(schema: StructType, name: str) -> StructType:
+    return StructType(list(schema)).add(name, StringType())

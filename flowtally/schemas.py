@@ -5,6 +5,7 @@ same names in snake case (``store_id``).
 """
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql.types import (
     ArrayType,
@@ -31,10 +32,23 @@ def snake_case(name: str) -> str:
     return re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name).lower()
 
 
-def snake_cased(kind: DataType) -> DataType:
+def column_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Distinct plain column names for any wire names. A name that is taken gets underscores."""
+    columns = dict.fromkeys(taken)
+    reserved = len(columns)
+    for name in names:
+        column = re.sub(r"\W", "_", snake_case(name))
+        while not column or column in columns:
+            column += "_"
+        columns[column] = None
+    return list(columns)[reserved:]
+
+
+def snake_cased(kind: DataType, taken: Iterable[str] = ()) -> DataType:
     """The same type with its field names in snake case, at every level."""
     if isinstance(kind, StructType):
-        return record(**{snake_case(field.name): snake_cased(field.dataType) for field in kind})
+        names = column_names(kind.names, taken)
+        return record(**{name: snake_cased(field.dataType) for name, field in zip(names, kind)})
     if isinstance(kind, ArrayType):
         return ArrayType(snake_cased(kind.elementType))
     return kind
@@ -110,6 +124,7 @@ DAILY_PRICE = record(
 
 ARCHIVED_TABLES = {
     "invoice_messages": MESSAGE,
+    "invoice_pilot_messages": MESSAGE,
     "trade_messages": MESSAGE,
     "invoice_file_lines": FILE_LINE,
     "price_file_lines": FILE_LINE,

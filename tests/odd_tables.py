@@ -35,6 +35,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         "daily_prices": [_price(random, load_id) for load_id in range(-5, 700)],
         "text_lines": [_text_line(random, line_id) for line_id in range(300)],
         "documents": list(enumerate([None, "", "a\r\nb\rc\n\n a ", *[_text(random)] * 3])),
+        "invoice_pilot_messages": _messages(random, [_pilot(random, sent) for sent in invoices]),
     }
     return _write(folder, tables)
 
@@ -71,6 +72,17 @@ def _trade(random: Random) -> tuple[datetime, dict]:
     return moment + timedelta(seconds=random.choice([0, 0, 1, 3600, 3601, -1, 200_000])), sent
 
 
+def _pilot(random: Random, sent: dict) -> tuple[datetime, dict]:
+    """An invoice with fields that appear, or change their kind of value, in the course of March."""
+    moment = _moment(random)
+    changes = {"Rounded": random.choice([1, 2.5]), "Never": None, "Points": 7, "a.b `c`": True}
+    if moment.day > 10:
+        changes |= {"Points": random.choice([8, 0.5, "9", 2**63]), "storeID": "s", "rescued": [1]}
+    if moment.day > 17:
+        changes |= {"a.b `c`": "true", "Tip": {"in": "cash"}, "DeliveryAddress": "Main Street"}
+    return moment, sent | dict(random.sample(sorted(changes.items()), 3))
+
+
 def _item(random: Random) -> dict | None:
     price = random.choice([1.005, 12.5, 99.99, 0.0, 0.004, 2e10])
     quantity = random.choice([1, 1, 2, -1])
