@@ -1,62 +1,47 @@
-"""Frequent item sets."""
+"""Frequent item sets, counted level by level."""
+
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.workspace import materialize
-
-# FP-growth serializes its prefix trees recursively, one level per item of a basket. This depth
-# fits the JVM's default thread stack.
-LONGEST_TREE_PATH = 400
+from flowtally.operators.joins import lookup
+from flowtally.workspace import materialize, scratch_tables
 
 
-def frequent_itemsets(
-    baskets: DataFrame, min_baskets: int, longest_path: int = LONGEST_TREE_PATH
-) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Every set of ``items``, sorted, that at least ``min_baskets`` hold, with their count.
 
-    ``baskets`` has a column ``items`` of distinct values and is read several times.
-
-    A few very long baskets stay out of FP-growth's trees without changing the result: the others
-    are mined with the threshold lowered by their number, and the sets found are then looked up in
-    the long ones. Where long baskets are common that would leave no threshold, so all are mined
-    together, and the executors need a larger stack (``-Xss``).
+    ``baskets`` has a column ``items`` of distinct values. Each level keeps, per frequent set, the
+    ``rest`` of the baskets that hold it: their greater items, with equal rests merged. An item that
+    does not extend the set frequently is struck from the rests, so no infrequent set is ever
+    extended, whatever the length of a basket.
     """
-    is_long = F.array_size("items") > longest_path
-    total, long_count = baskets.agg(F.count("*"), F.count_if(is_long)).first()
-    if long_count == 0 or 2 * long_count > min_baskets:
-        return _grow(baskets, total, min_baskets)
-
-    found = _grow(baskets.where(~is_long), total - long_count, min_baskets - long_count)
-    candidates = materialize(found, "itemset-candidates")
-    in_long = _count_containing(candidates.select("items"), baskets.where(is_long))
-    counts = candidates.unionByName(in_long).groupBy("items").agg(F.sum("baskets").alias("baskets"))
-    return counts.where(F.col("baskets") >= min_baskets)
-
-
-def _grow(baskets: DataFrame, total: int, min_baskets: int) -> DataFrame:
-    if total < min_baskets:
-        return baskets.select("items", F.lit(0).cast("bigint").alias("baskets")).limit(0)
-    # FP-growth takes the ceiling of support times total; half a basket less absorbs float error.
-    model = FPGrowth(minSupport=(min_baskets - 0.5) / total).fit(baskets)
-    return model.freqItemsets.select(
-        F.sort_array("items").alias("items"), F.col("freq").alias("baskets")
-    )
-
-
-def _count_containing(itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
-    contents = (
-        baskets.groupBy("items")
-        .agg(F.count("*").alias("baskets"))
-        .withColumn("basket", F.sha2(F.to_json("items"), 256))
-        .select("basket", "baskets", F.explode("items").alias("item"))
-    )
-    return (
-        itemsets.withColumn("item", F.explode("items"))
-        .join(contents, "item")
-        .groupBy("items", "basket", "baskets")
-        .count()
-        .where(F.col("count") == F.array_size("items"))
-        .select("items", "baskets")
+    kind = baskets.schema["items"].dataType
+    rests = baskets.select(
+        F.array().cast(kind).alias("items"),
+        F.sort_array("items").alias("rest"),
+        F.lit(1).alias("baskets"),
     )
+    extended = F.array_append("items", F.col("item")).alias("items")
+    with scratch_tables(baskets.sparkSession, "itemsets") as store:
+        levels = []
+        while not levels or not rests.isEmpty():
+            offers = rests.select("items", F.explode("rest").alias("item"), "baskets")
+            counts = offers.groupBy("items", "item").agg(F.sum("baskets").alias("baskets"))
+            levels.append(store(counts.where(F.col("baskets") >= min_baskets)))
+
+            # A set has at most as many extensions as all items divided by the threshold.
+            extensions = levels[-1].groupBy("items").agg(F.collect_list("item").alias("frequent"))
+            branching = extensions.where(F.array_size("frequent") > 1)
+            pruned = lookup(rests, branching, "items", spread_by="rest", how="inner").select(
+                "items", F.array_intersect("rest", "frequent").alias("rest"), "baskets"
+            )
+            after = F.slice("rest", F.col("place") + 2, F.array_size("rest")).alias("rest")
+            rests = store(
+                pruned.select("*", F.posexplode("rest").alias("place", "item"))
+                .where(F.col("place") + 1 < F.array_size("rest"))
+                .groupBy(extended, after)
+                .agg(F.sum("baskets").alias("baskets"))
+            )
+        return materialize(reduce(DataFrame.union, levels).select(extended, "baskets"), "itemsets")

@@ -25,15 +25,21 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, among which one key may dominate, with a ``table`` of one row per key.
 
-    A table that measures at most ``broadcast_bytes`` is broadcast. Otherwise the rows are salted by
-    the hash of column ``spread_by``, and a table row is copied only to the salts that ask for it.
-    Both sides may be read twice, so costly ones should be materialized first.
+    A table that measures at most ``broadcast_bytes`` is broadcast, and any other takes the
+    ``salted_join``. Either side may be read twice, so a costly one should be materialized first.
     """
     if _json_bytes(table) <= broadcast_bytes:
         return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, [key], spread_by=spread_by, how=how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], *, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Salt the rows by column ``spread_by``, and copy a table row to the salts that ask for it."""
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(table.hint("merge"), key)
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(table.hint("merge"), keys)
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def rows_matching(
@@ -45,7 +51,7 @@ def rows_matching(
     batch is looked up in a large table without shuffling the table. Otherwise both are shuffled.
     Wanted dates also become a filter that reaches the scan, which then skips the other days.
     """
-    key, dates = F.struct(*wanted.columns), date_columns(wanted)
+    key, dates = F.struct(*wanted.columns), _date_columns(wanted)
     distinct = wanted.distinct()
     size = F.sum(F.octet_length(F.to_json(key)))
     day_sets = [F.collect_set(F.unix_date(name)) for name in dates]
@@ -59,7 +65,7 @@ def rows_matching(
     return rows.join(keys, key == F.col("_wanted"), "left_semi")
 
 
-def date_columns(rows: DataFrame) -> list[str]:
+def _date_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "date"]
 
 

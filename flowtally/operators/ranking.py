@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+_MOST_BROADCAST_FILES = 200_000
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
@@ -54,4 +56,6 @@ def with_stored_position(table: DataFrame, name: str) -> DataFrame:
     in_earlier_files = F.sum("count").over(Window.orderBy("_part", "_file")) - F.col("count")
     offsets = files.select("_file", in_earlier_files.alias("_offset"))
     position = F.col("_offset") + F.col("_index") + 1
-    return located.join(offsets, "_file").select(*table.columns, position.alias(name))
+    strategy = "broadcast" if len(table.inputFiles()) <= _MOST_BROADCAST_FILES else "merge"
+    located = located.join(offsets.hint(strategy), "_file")
+    return located.select(*table.columns, position.alias(name))

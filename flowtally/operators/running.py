@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtally.session import shuffle_width
+from flowtally.workspace import Store
 
 
 def with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,6 +23,12 @@ def with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return ranges.withColumn("_block", F.spark_partition_id())
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str, store: Store) -> DataFrame:
+    """Number all rows from 1 in ``order``. The result is valid as long as ``store`` is."""
+    blocks = store(with_even_blocks(rows, (), order))
+    return with_running_sums(blocks, {name: F.lit(1)}, order=order)
+
+
 def with_running_sums(
     rows: DataFrame,
     sums: Mapping[str, Column],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowtally.operators.itemsets import frequent_itemsets
 from flowtally.plans.invoices.records import item_fields
 from flowtally.sources.tables import read_table
-from flowtally.workspace import materialize
+from flowtally.workspace import materialized
 
 
 def invoice_baskets(invoices: DataFrame) -> DataFrame:
@@ -22,10 +22,9 @@ def bought_together(invoices: DataFrame, min_baskets: int = 5, one_in: int = 500
 
     ``lift`` is how much more often a set occurs than it would if its items were independent.
     """
-    baskets = materialize(invoice_baskets(invoices).select("items"), "baskets")
-    total = baskets.count()
-    threshold = max(min_baskets, math.ceil(total / one_in))
-    itemsets = materialize(frequent_itemsets(baskets, threshold), "itemsets")
+    with materialized(invoice_baskets(invoices).select("items"), "baskets") as baskets:
+        total = baskets.count()
+        itemsets = frequent_itemsets(baskets, max(min_baskets, math.ceil(total / one_in)))
 
     size, share = F.array_size("items"), F.col("baskets") / total
     members = itemsets.withColumn("item", F.explode("items"))

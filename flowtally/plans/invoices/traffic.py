@@ -1,29 +1,34 @@
 """Forecasting how many invoices each store will write per day.
 
 One store's days are too noisy to show a trend or a weekly rhythm, so both are learned from the
-whole chain. A forecast is the chain's trend, times the store's recent share of the chain, times a
-weekday factor that moves from the chain's towards the store's own as the store's history grows.
+whole chain. The model is the chain's shape, times the store's recent level since it opened, times a
+correction by weekday that grows with the store's history.
+
+The model is tried on the last learning week, which it has not seen. A store for which it does much
+worse than repeating the week before usually does, such as one that has closed or is perfectly
+steady, is forecast by repeating its last week.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.functions.numbers import sum_or_zero
+from flowtally.functions.numbers import array_sum
 from flowtally.functions.times import date_of_epoch_millis
 from flowtally.sources.tables import read_table
 from flowtally.workspace import materialize
 
-# A day counts half as much towards a store's share as one that is this many days younger.
-SHARE_HALF_LIFE_DAYS = 84
+# A day counts half as much towards a store's level as one that is this many days younger.
+LEVEL_HALF_LIFE_DAYS = 84
 
 # With this many invoices, a store's own weekday pattern weighs as much as the chain's.
 OWN_PATTERN_INVOICES = 2000
 
-# Up to this many of a store's days may be freaks, such as a bulk upload under one date.
-FREAK_DAYS = 3
+# The model is given up if it errs this many times as much as repeating a week usually does.
+MISFIT = 2.0
 
 
 def daily_traffic(invoices: DataFrame) -> DataFrame:
@@ -39,27 +44,20 @@ def forecast_traffic(
 ) -> DataFrame:
     """Learn from the ``weeks`` that begin on ``first_day`` and forecast the days after them."""
     days = 7 * weeks
-    numbered = traffic.withColumn("day", F.date_diff("sale_date", F.lit(first_day)))
-    history = _with_freak_days_damped(numbered.where(F.col("day").between(0, days - 1)))
-    chain = np.zeros(days)
-    for day, total in history.groupBy("day").agg(F.sum("invoices")).collect():
-        chain[day] = total
-
-    mid_weeks, weekly_totals = 7 * np.arange(weeks) + 3, chain.reshape(weeks, 7).sum(axis=1)
-    weekly_trend = np.poly1d(np.polyfit(mid_weeks, weekly_totals, deg=min(1, weeks - 1)))
-    coming_days = [
-        F.struct(
-            F.lit(first_day + timedelta(day)).alias("forecast_date"),
-            F.lit(day % 7).alias("weekday"),
-            F.lit(max(float(weekly_trend(day)), 0.0)).alias("chain_week"),
-        )
-        for day in range(days, days + horizon_days)
-    ]
-    forecast = F.col("chain_week") * F.col("share") * F.get("pattern", "weekday")
-    return (
-        _store_profiles(history, chain)
-        .select("*", F.inline(F.array(*coming_days)))
-        .select("store_id", "forecast_date", forecast.alias("forecast_invoices"))
+    stores = _series(traffic, first_day, days)
+    counts = F.col("counts")
+    last_week = F.slice(counts, days - 6, 7)
+    ahead = F.sequence(F.lit(0), F.lit(horizon_days - 1))
+    forecast = F.transform(ahead, lambda day: last_week[day % 7])
+    if weeks > 1:
+        stores = _with_model(stores, "tried", days - 7, 7)
+        stores = _with_model(stores, "modelled", days, horizon_days)
+        misfit = _squared_error(F.col("tried"), last_week) >= MISFIT * _weekly_noise(counts, weeks)
+        forecast = F.when(misfit, forecast).otherwise(F.col("modelled"))
+    return stores.select("store_id", F.posexplode(forecast).alias("day", "forecast")).select(
+        "store_id",
+        F.date_add(F.lit(first_day + timedelta(days)), "day").alias("forecast_date"),
+        F.coalesce("forecast", F.lit(0.0)).alias("forecast_invoices"),
     )
 
 
@@ -81,26 +79,83 @@ def store_traffic_forecast(
     )
 
 
-def _with_freak_days_damped(history: DataFrame) -> DataFrame:
-    """Let no day teach more than about twice the store's busiest ordinary day would."""
-    busiest_first = Window.partitionBy("store_id").orderBy(F.desc("invoices"))
-    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordinary = F.coalesce(F.nth_value("invoices", FREAK_DAYS + 1).over(all_days), F.lit(0))
-    return history.withColumn("invoices", F.least("invoices", 2 * (ordinary + 1)))
-
-
-def _store_profiles(history: DataFrame, chain: np.ndarray) -> DataFrame:
-    """Each store's ``share`` of the chain's daily totals, and its week's ``pattern`` by weekday."""
+def _series(traffic: DataFrame, first_day: date, days: int) -> DataFrame:
+    """Per store, the ``counts`` of all learning days and the number of the day it ``opened``."""
+    numbered = traffic.withColumn("day", F.date_diff("sale_date", F.lit(first_day)))
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", F.col("invoices").cast("double"))))
+    stores = (
+        numbered.where(F.col("day").between(0, days - 1))
+        .groupBy("store_id")
+        .agg(F.min("day").alias("opened"), by_day.alias("counts"))
+    )
+    all_days = F.sequence(F.lit(0), F.lit(days - 1))
+    counts = F.transform(all_days, lambda d: F.coalesce(F.try_element_at("counts", d), F.lit(0.0)))
+    return stores.withColumn("counts", counts)
 
-    def recency(day):
-        return 2 ** ((day - len(chain)) / SHARE_HALF_LIFE_DAYS)
 
-    day, invoices = F.col("day"), F.col("invoices")
-    share = F.sum(invoices * recency(day)) / float(chain @ recency(np.arange(len(chain))))
-    priors = OWN_PATTERN_INVOICES * chain.reshape(-1, 7).sum(axis=0) / max(chain.sum(), 1)
-    pattern = [
-        (sum_or_zero(F.when(day % 7 == weekday, invoices)) + float(prior))
-        / (F.sum(invoices) + OWN_PATTERN_INVOICES)
-        for weekday, prior in enumerate(priors)
-    ]
-    return history.groupBy("store_id").agg(share.alias("share"), F.array(*pattern).alias("pattern"))
+def _chain_shape(stores: DataFrame, days: int, horizon_days: int) -> np.ndarray:
+    """The trend times the weekday factor of traffic per open store, over both periods."""
+    daily = stores.select(
+        "opened",
+        array_sum(F.slice("counts", 1, days), "double").alias("total"),
+        F.posexplode(F.slice("counts", 1, days)).alias("day", "invoices"),
+    )
+    usual = F.sum(F.col("total") / (days - F.col("opened")))
+    sums = np.zeros((2, days))
+    by_day = daily.where("day >= opened").groupBy("day").agg(F.sum("invoices"), usual)
+    for day, *totals in by_day.collect():
+        sums[:, day] = totals
+    (actual, expected), by_weekday = sums, sums.reshape(2, -1, 7).sum(axis=1)
+    weekdays = np.divide(*by_weekday, out=np.ones(7), where=by_weekday[1] > 0)
+    rhythm = np.resize(weekdays, days + horizon_days)
+    observed = np.flatnonzero(expected * rhythm[:days])
+    if len(observed) < 14:
+        return rhythm
+    line = np.polyfit(observed, actual[observed] / (expected * rhythm[:days])[observed], deg=1)
+    return np.maximum(np.polyval(line, np.arange(len(rhythm))), 0) * rhythm
+
+
+def _with_model(stores: DataFrame, name: str, days: int, horizon_days: int) -> DataFrame:
+    """Add the forecasts learned from the first ``days``. They are null for a store not yet open."""
+    chain = _chain_shape(stores, days, horizon_days)
+    shape = F.from_json(F.lit(str(chain.tolist())), "array<double>")
+    counts = F.col("counts")
+    open_days = F.filter(F.sequence(F.lit(0), F.lit(days - 1)), lambda day: day >= F.col("opened"))
+
+    def weighed(series: Column, weight: Callable[[Column], Column]) -> Column:
+        return array_sum(F.transform(open_days, lambda day: series[day] * weight(day)), "double")
+
+    def recency(day: Column) -> Column:
+        return F.pow(F.lit(2), (day - days) / LEVEL_HALF_LIFE_DAYS)
+
+    def forecast(day: Column) -> Column:
+        def same_weekday(other: Column) -> Column:
+            return (other % 7 == day % 7).cast("int")
+
+        due = F.try_divide(weighed(shape, same_weekday), weighed(shape, lambda _: F.lit(1)))
+        own = F.coalesce(F.try_divide(weighed(counts, same_weekday), due), F.col("total"))
+        correction = (own + OWN_PATTERN_INVOICES) / (F.col("total") + OWN_PATTERN_INVOICES)
+        return F.col("level") * shape[day] * correction
+
+    profile = {
+        "level": F.try_divide(weighed(counts, recency), weighed(shape, recency)),
+        "total": weighed(counts, lambda _: F.lit(1)),
+    }
+    coming = F.sequence(F.lit(days), F.lit(days + horizon_days - 1))
+    return stores.withColumns(profile).withColumn(name, F.transform(coming, forecast))
+
+
+def _weekly_noise(counts: Column, weeks: int) -> Column:
+    """What repeating a week usually errs by: the median, or the last two weeks' mean if lower."""
+
+    def error(week: Column) -> Column:
+        return _squared_error(F.slice(counts, 7 * week + 1, 7), F.slice(counts, 7 * week - 6, 7))
+
+    first = F.least(F.floor(F.col("opened") / 7).cast("int") + 1, F.lit(weeks - 1))
+    errors = F.transform(F.sequence(F.lit(weeks - 1), first, F.lit(-1)), error)
+    median = F.get(F.sort_array(errors), ((F.size(errors) - 1) / 2).cast("int"))
+    return F.least(median, (errors[0] + F.get(errors, 1)) / 2)
+
+
+def _squared_error(one: Column, other: Column) -> Column:
+    return array_sum(F.zip_with(one, other, lambda a, b: (a - b) * (a - b)), "double")

@@ -1,125 +1,106 @@
 """New items to suggest to each card, learned from what cards with similar tastes have bought.
 
-Tastes are the leading singular vectors of the card-by-item matrix, found by subspace iteration.
-Each iteration is one pass over the cards and a sum by item, so no pairs of items or cards are ever
-formed, and an item that everybody buys is no hot spot. Items are hashed into a fixed number of
-slots, which bounds the model's size whatever the catalogue's.
+Tastes are the non-negative factors of the card-by-item matrix, fitted by Spark's alternating least
+squares. A card is offered only the leading items of its strongest tastes, so the work grows with
+the purchases and not with cards times items. Factors and rankings stay in DataFrames throughout.
 """
 
 import logging
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.operators.joins import lookup
 from flowtally.operators.ranking import top_per_group
+from flowtally.operators.running import numbered
 from flowtally.plans.invoices.records import item_fields
+from flowtally.session import shuffle_width
 from flowtally.sources.tables import read_table
 from flowtally.streaming.tables import SnapshotTable
-from flowtally.workspace import materialize, new_workspace
+from flowtally.workspace import Store, new_workspace, scratch_tables
 
 log = logging.getLogger(__name__)
 
 CARD = "customer_card_no"
-SLOTS = 2**18
-
-# The catalogue is broadcast for scoring in shelves of about this size, however many that takes.
-SHELF_BYTES = 32 * 1024 * 1024
-
-_SCORES_AT_ONCE = 2**20
-
-
-@dataclass(frozen=True)
-class TasteModel:
-    """One row per occupied slot, one column per taste.
-
-    A card's tastes are the summed ``evidence`` of what it bought. An item's score for the card is
-    the product of these tastes with the item's ``appeal``, times its number of buyers.
-    """
-
-    slots: np.ndarray
-    evidence: np.ndarray
-    appeal: np.ndarray
-
-    def without_tastes(self) -> "TasteModel":
-        """The model that ranks items by their number of buyers alone."""
-        ones = np.ones((len(self.slots), 1))
-        return TasteModel(self.slots, ones, ones)
-
-
-def card_purchases(invoices: DataFrame, cutoff: date) -> DataFrame:
-    """Each card's ``items`` before ``cutoff``, if any, their ``slots`` and its ``later`` items."""
-    is_early = F.col("created_time") < F.unix_date(F.lit(cutoff)).cast("bigint") * 86_400_000
-    bought = item_fields(invoices, ["item_code"], keep=[CARD, is_early.alias("is_early")]).dropna()
-    cards = bought.groupBy(CARD).agg(
-        F.collect_set(F.when(F.col("is_early"), F.col("item_code"))).alias("items"),
-        F.collect_set(F.when(~F.col("is_early"), F.col("item_code"))).alias("later"),
-    )
-    slots = F.sort_array(F.transform("items", _slot))
-    return cards.where(F.array_size("items") > 0).withColumn("slots", slots)
-
-
-def item_catalogue(cards: DataFrame) -> DataFrame:
-    """Every item that was bought, with its ``slot`` and its number of ``buyers``."""
-    items = cards.select(F.explode("items").alias("item_code"))
-    buyers = items.groupBy("item_code").agg(F.count("*").alias("buyers"))
-    return buyers.withColumn("slot", _slot(F.col("item_code")))
-
-
-def learn_tastes(
-    cards: DataFrame, catalogue: DataFrame, tastes: int = 32, passes: int = 4, seed: int = 1
-) -> TasteModel:
-    """Fit the model. Busy cards and popular items are weighted down so that they set no taste."""
-    occupied = catalogue.groupBy("slot").agg(F.sum("buyers")).toArrow().sort_by("slot")
-    slots, buyers = (column.to_numpy() for column in occupied.columns)
-    if len(slots) == 0:
-        return TasteModel(slots, np.zeros((0, 1)), np.zeros((0, 1)))
-
-    mean_items = buyers.sum() / cards.count()
-    weight = 1 / np.sqrt(buyers + buyers.mean())[:, None]
-    basis = np.random.default_rng(seed).standard_normal((len(slots), tastes))
-    for _ in range(passes):
-        echo = _sum_tastes_by_slot(cards, slots, weight * basis, mean_items)
-        basis, strength, _ = np.linalg.svd(weight * echo, full_matrices=False)
-    appeal = basis * (strength / strength[0]) / buyers[:, None]
-    return TasteModel(slots, (weight * basis).astype(np.float32), appeal.astype(np.float32))
-
-
-def suggest(
-    cards: DataFrame,
-    catalogue: DataFrame,
-    model: TasteModel,
-    size: int = 10,
-    shelf_bytes: int = SHELF_BYTES,
-) -> DataFrame:
-    """Each card's ``size`` best-scoring items that it has not bought, ties to the smaller code."""
-    item_bytes = F.octet_length("item_code") + model.appeal.itemsize * model.appeal.shape[1]
-    shelves = math.ceil((catalogue.agg(F.sum(item_bytes)).first()[0] or 1) / shelf_bytes)
-    shelf = F.pmod(F.xxhash64("item_code"), F.lit(shelves))
-    picks = [
-        _best_on_shelf(cards, catalogue.where(shelf == number).toArrow(), model, size)
-        for number in range(shelves)
-    ]
-    best = reduce(DataFrame.union, picks)
-    if shelves > 1:
-        best = top_per_group(best, [CARD], [F.desc("score"), "item_code"], size, "item_rank")
-    return best.select(CARD, "item_rank", "item_code")
-
-
-def count_hits(cards: DataFrame, **methods: DataFrame) -> DataFrame:
-    """Per named set of suggestions, its size and how many of them the cards went on to buy."""
+SUGGESTIONS = 10
+TASTES = 32
+TASTES_PER_CARD = 4
+ITEMS_PER_TASTE = 40
+
+_PURCHASES_PER_BLOCK = 200_000
+
+
+class Purchases:
+    """Who bought what, by number: ``cards`` and ``items`` are numbered from the busiest down."""
+
+    def __init__(self, bought: DataFrame, store: Store):
+        def ranking(key: str, name: str) -> DataFrame:
+            counts = bought.groupBy(key).count().withColumn("rarity", -F.col("count"))
+            return store(numbered(counts, ["rarity", key], name, store).drop("rarity"))
+
+        self._store = store
+        self.cards, self.items = ranking(CARD, "card"), ranking("item_code", "item").drop("count")
+        pairs = lookup(bought, self.cards.drop("count"), CARD, spread_by="item_code")
+        pairs = lookup(pairs, self.items, "item_code", spread_by="card")
+        self.pairs = store(pairs.select("card", "item"))
+
+    def most_bought(self) -> DataFrame:
+        """Candidates of score 0: as far down the ranking as a card may need for its suggestions."""
+        depth = F.least(F.col("count") + SUGGESTIONS, F.lit(self.items.count()))
+        item = F.explode(F.sequence(F.lit(1), depth)).alias("item")
+        return self.cards.select("card", item, F.lit(0.0).alias("score"))
+
+    def by_taste(self) -> DataFrame:
+        """Candidates scored by the strength of a taste in the card times that in the item."""
+        size = self.pairs.count()
+        if not size:
+            return self.most_bought()
+        blocks = min(shuffle_width(self.pairs.sparkSession), 2 + size // _PURCHASES_PER_BLOCK)
+        model = ALS(
+            rank=TASTES,
+            maxIter=8,
+            regParam=0.1,
+            alpha=5.0,
+            implicitPrefs=True,
+            nonnegative=True,
+            userCol="card",
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
+            seed=1,
+        ).fit(self.pairs.withColumn("rating", F.lit(1.0)))
+
+        def strongest(factors: DataFrame, name: str, per: str, size: int) -> DataFrame:
+            cells = factors.select(F.col("id").cast("long"), F.posexplode("features"))
+            positive = cells.toDF(name, "taste", f"in_{name}").where(f"in_{name} > 0")
+            order = [F.desc(f"in_{name}"), name, "taste"]
+            return self._store(top_per_group(positive, [per], order, size, "rank").drop("rank"))
+
+        cards = strongest(model.userFactors, "card", "card", TASTES_PER_CARD)
+        items = strongest(model.itemFactors, "item", "taste", ITEMS_PER_TASTE)
+        shelf = F.collect_list(F.struct("item", "in_item")).alias("shelf")
+        shelves = items.groupBy("taste").agg(shelf)
+        offers = lookup(cards, shelves, "taste", spread_by="card").select("*", F.inline("shelf"))
+        return offers.select("card", "item", (F.col("in_card") * F.col("in_item")).alias("score"))
+
+    def best_new(self, candidates: DataFrame) -> DataFrame:
+        """Each card's best-scoring candidates that it has not bought, ties to the more bought."""
+        owned = self.pairs.withColumn("score", F.lit(float("-inf")))
+        scores = candidates.union(owned).groupBy("card", "item").agg(F.sum("score").alias("score"))
+        order = [F.desc("score"), "item"]
+        best = top_per_group(scores.where("score >= 0"), ["card"], order, SUGGESTIONS, "item_rank")
+        named = lookup(best, self.items, "item", spread_by="card").join(self.cards, "card")
+        return named.select(CARD, "item_rank", "item_code")
+
+
+def count_hits(later: DataFrame, **methods: DataFrame) -> DataFrame:
+    """Per named set of suggestions, its size and how many of them are among the later purchases."""
     named = [rows.withColumn("method", F.lit(method)) for method, rows in methods.items()]
-    later = cards.select(CARD, F.explode("later").alias("item_code"), F.lit(True).alias("bought"))
     return (
         reduce(DataFrame.union, named)
-        .join(later, [CARD, "item_code"], "left")
+        .join(later.withColumn("bought", F.lit(True)), [CARD, "item_code"], "left")
         .groupBy("method")
         .agg(F.count("*").alias("suggestions"), F.count("bought").alias("hits"))
     )
@@ -129,18 +110,20 @@ def recommend(invoices: DataFrame, output: str, cutoff: date) -> tuple[DataFrame
     """Learn from the purchases before ``cutoff`` and judge the outcome by the later ones.
 
     Writes and returns the tables ``<output>/suggestions`` and ``<output>/hits``. The latter sets
-    the model beside simply suggesting the most-bought items.
+    the model beside simply suggesting the most-bought items, which also fill up a card's list.
     """
     spark = invoices.sparkSession
-    cards = materialize(card_purchases(invoices, cutoff), "card-purchases")
-    catalogue = materialize(item_catalogue(cards), "item-catalogue")
-    model = learn_tastes(cards, catalogue)
-
     suggestions = SnapshotTable(spark, f"{output}/suggestions")
-    suggestions.replace(suggest(cards, catalogue, model))
-    most_bought = suggest(cards, catalogue, model.without_tastes())
     hits = SnapshotTable(spark, f"{output}/hits")
-    hits.replace(count_hits(cards, tastes=suggestions.read(), most_bought=most_bought))
+    is_early = F.col("created_time") < F.unix_date(F.lit(cutoff)).cast("bigint") * 86_400_000
+    with scratch_tables(spark, "purchases") as store:
+        bought = item_fields(invoices, ["item_code"], keep=[CARD, is_early.alias("is_early")])
+        bought = store(bought.dropna().distinct())
+        purchases = Purchases(bought.where("is_early").drop("is_early"), store)
+        popular = purchases.most_bought()
+        suggestions.replace(purchases.best_new(purchases.by_taste().union(popular)))
+        methods = {"tastes": suggestions.read(), "most_bought": purchases.best_new(popular)}
+        hits.replace(count_hits(bought.where("not is_early"), **methods))
     log.info("hits after %s: %s", cutoff, dict(hits.read().select("method", "hits").collect()))
     return suggestions.read(), hits.read()
 
@@ -152,71 +135,3 @@ def item_recommendations(
     output = str(new_workspace(spark, "recommendations"))
     suggestions, _ = recommend(read_table(spark, data_dir, "invoices"), output, cutoff)
     return suggestions
-
-
-def _slot(item_code: Column) -> Column:
-    return F.pmod(F.xxhash64(item_code), F.lit(SLOTS))
-
-
-def _sum_tastes_by_slot(
-    cards: DataFrame, slots: np.ndarray, evidence: np.ndarray, mean_items: float
-) -> np.ndarray:
-    """For each slot, the summed tastes of the cards that bought from it."""
-    shared = cards.sparkSession.sparkContext.broadcast((slots, evidence))
-    names = [f"taste_{number}" for number in range(evidence.shape[1])]
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots, evidence = shared.value
-        sums = np.zeros(evidence.T.shape)
-        for batch in batches:
-            card = pc.list_parent_indices(batch["slots"]).to_numpy()
-            slot = np.searchsorted(slots, batch["slots"].flatten().to_numpy())
-            damping = np.bincount(card) + mean_items
-            for total, taste in zip(sums, evidence.T):
-                of_card = np.bincount(card, taste[slot]) / damping
-                total += np.bincount(slot, of_card[card], len(slots))
-        yield pa.record_batch([slots, *sums], ["slot", *names]).filter(sums.any(axis=0))
-
-    schema = ", ".join(["slot long", *(f"{name} double" for name in names)])
-    totals = cards.select("slots").mapInArrow(partial_sums, schema).groupBy("slot").sum(*names)
-    slot, *tastes = (column.to_numpy() for column in totals.toArrow().columns)
-    shared.destroy()
-    sums = np.zeros_like(evidence)
-    sums[np.searchsorted(slots, slot)] = np.column_stack(tastes)
-    return sums
-
-
-def _best_on_shelf(cards: DataFrame, shelf: pa.Table, model: TasteModel, size: int) -> DataFrame:
-    """Each card's best items among those of one shelf of the catalogue, with their scores."""
-    shelf = shelf.sort_by("item_code")
-    appeal = model.appeal[np.searchsorted(model.slots, shelf["slot"].to_numpy())]
-    appeal *= shelf["buyers"].to_numpy()[:, None]
-    shared = cards.sparkSession.sparkContext.broadcast(
-        (model.slots, model.evidence, shelf["item_code"].combine_chunks(), appeal)
-    )
-    names = [CARD, "item_rank", "item_code", "score"]
-
-    def pick(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        slots, evidence, codes, appeal = shared.value
-        card = pc.list_parent_indices(batch["items"]).to_numpy()
-        rows = np.arange(len(batch))
-        slot = np.searchsorted(slots, batch["slots"].flatten().to_numpy())
-        scores = np.add.reduceat(evidence[slot], np.searchsorted(card, rows)) @ appeal.T
-        owned = pc.index_in(batch["items"].flatten(), codes).fill_null(-1).to_numpy()
-        scores[card[owned >= 0], owned[owned >= 0]] = -np.inf
-        for rank in range(1, min(size, len(codes)) + 1):
-            best = scores.argmax(axis=1)
-            score = scores[rows, best].astype(np.float64)
-            columns = [batch[CARD], np.full(len(rows), rank, np.int32), codes.take(best), score]
-            yield pa.record_batch(columns, names).filter(np.isfinite(score))
-            scores[rows, best] = -np.inf
-
-    cards_at_once = max(1, _SCORES_AT_ONCE // max(len(shelf), 1))
-
-    def pick_in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), cards_at_once):
-                yield from pick(batch.slice(first, cards_at_once))
-
-    schema = f"{CARD} string, item_rank int, item_code string, score double"
-    return cards.select(CARD, "items", "slots").mapInArrow(pick_in_slices, schema)

@@ -12,13 +12,7 @@ from flowtally.paths import SharedPath
 from flowtally.plans.invoices.baskets import frequent_item_sets
 from flowtally.plans.invoices.traffic import daily_traffic, forecast_traffic, store_traffic_forecast
 from flowtally.plans.loyalty.propensity import prime_propensity, score_cards
-from flowtally.plans.loyalty.recommendations import (
-    card_purchases,
-    item_catalogue,
-    learn_tastes,
-    recommend,
-    suggest,
-)
+from flowtally.plans.loyalty.recommendations import recommend
 from flowtally.plans.loyalty.segments import customer_segments, segment_cards
 from flowtally.schemas import ARCHIVED_TABLES
 from flowtally.sources.tables import read_table
@@ -142,14 +136,6 @@ def test_suggestions_are_new_and_beat_the_most_bought_items(spark, data_dir, tmp
     assert len(early) < 500 or hits["tastes"] >= 1.2 * hits["most_bought"]
 
 
-def test_suggestions_do_not_depend_on_how_the_catalogue_is_shelved(spark, odd_dir):
-    cards = card_purchases(read_table(spark, odd_dir, "invoices"), CUTOFF)
-    catalogue = item_catalogue(cards)
-    model = learn_tastes(cards, catalogue, tastes=3, passes=1)
-    in_shelves = suggest(cards, catalogue, model, shelf_bytes=80)
-    assert_same_rows(in_shelves, suggest(cards, catalogue, model))
-
-
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_forecast_beats_the_last_week_and_the_mean(spark, sample_data, size):
     data_dir, numbers = str(sample_data / size), defaultdict(set)
@@ -176,11 +162,18 @@ def test_forecast_does_not_see_the_days_it_forecasts(spark, odd_dir):
     assert_same_rows(*[forecast_traffic(days, FIRST_DAY, 24, 14) for days in (traffic, past)])
 
 
-def test_one_freak_day_does_not_upset_the_forecast(spark):
-    days = [FIRST_DAY + timedelta(day) for day in range(168)]
-    steady = {(store, day): 100 for store in "AB" for day in days}
-    counts = steady | {("A", days[150]): 10**6, ("once", days[160]): 10**6}
-    rows = [(*key, count) for key, count in counts.items()]
+@pytest.mark.parametrize("is_noisy", [False, True])
+@pytest.mark.parametrize("opens, closes", [(165, 182), (140, 182), (0, 140), (0, 158)])
+def test_forecast_follows_a_store_that_opens_or_closes(spark, opens, closes, is_noisy):
+    counts = np.random.default_rng(1).poisson(100, (5, 182)) if is_noisy else np.full((3, 182), 100)
+    counts[0, :opens] = counts[0, closes:] = 0
+    rows = [
+        (str(store), FIRST_DAY + timedelta(int(day)), counts[store, day])
+        for store, day in np.argwhere(counts)
+    ]
     traffic = frame(spark, "store_id string, sale_date date, invoices long", rows)
-    for store, _, forecast in forecast_traffic(traffic, FIRST_DAY, 24, 14).collect():
-        assert forecast == pytest.approx(0 if store == "once" else 100, abs=6)
+    forecasts = sorted(forecast_traffic(traffic, FIRST_DAY, 24, 14).collect())
+    forecast, actual = np.reshape([row[2] for row in forecasts], (-1, 14)), counts[:, 168:]
+    assert forecast[0].mean() == pytest.approx(100 if closes > 168 else 0, abs=12)
+    repeated = np.tile(counts[:, 161:168], 2)
+    assert ((forecast - actual) ** 2).sum() <= ((repeated - actual) ** 2).sum()

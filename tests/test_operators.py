@@ -12,7 +12,7 @@ from flowtally.functions.times import from_epoch_millis, from_instant, parse_tim
 from flowtally.operators.components import connected_components
 from flowtally.operators.flatten import split_words
 from flowtally.operators.itemsets import frequent_itemsets
-from flowtally.operators.joins import rows_matching
+from flowtally.operators.joins import lookup, rows_matching
 from flowtally.operators.ranking import latest_per_key, with_stored_position
 from flowtally.operators.running import (
     with_even_blocks,
@@ -149,10 +149,38 @@ def test_long_baskets_are_counted_exactly_outside_the_trees(spark):
     random = Random(4)
     baskets = [set(random.sample("abcdefgh", 3)) for _ in range(80)] + [set("abcdefghij")] * 2
     rows = frame(spark, "items array<string>", [(list(basket),) for basket in baskets])
-    found = frequent_itemsets(rows, min_baskets=5, longest_path=4).collect()
+    found = frequent_itemsets(rows, min_baskets=5).collect()
     assert {tuple(items): count for items, count in found} == frequent_sets(baskets, 5)
 
 
+def test_very_long_baskets_of_frequent_items_yield_only_what_is_frequent(spark):
+    codes = [f"code{number}" for number in range(1200)]
+    rows = [(codes,)] * 3 + [([code],) for code in codes] * 2
+    baskets = frame(spark, "items array<string>", rows)
+    assert_same_rows(frequent_itemsets(baskets, min_baskets=5), [([code], 5) for code in codes])
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_hot_key_is_salted_once_its_table_is_too_large_to_broadcast(spark, capsys, how):
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, nullif(id % 100, 0), 1) AS key")
+    table = spark.range(50).selectExpr("id AS key", "-id AS value")
+    salted = lookup(rows, table, "key", spread_by="id", how=how, broadcast_bytes=100)
+    assert "Broadcast" not in plan_of(salted, capsys)
+    assert_same_rows(salted, rows.join(table, "key", how))
+    assert_same_rows(lookup(rows, table, "key", spread_by="id", how=how), salted)
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        loads = [size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < 1.2 * sum(loads) / 8
+
+
+def test_components_of_a_chain_and_a_star_over_several_salted_passes(spark):
+    edges = [(node, node + 1) for node in range(60)] + [(100, node) for node in range(101, 160)]
+    links = frame(spark, "source int, target int", edges)
+    found = connected_components(links, edges_per_task=40, broadcast_bytes=0)
+    members = found.groupBy("component").agg(F.min("node"), F.count("*")).drop("component")
+    assert_same_rows(members, [(0, 61), (100, 60)])
+
+
 @pytest.mark.parametrize("limit, join", [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_lookup_is_broadcast_only_while_it_is_small(spark, capsys, limit, join):
     days = [date(2024, 3, 4), date(2024, 3, 5), None]
