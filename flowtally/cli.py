@@ -22,7 +22,7 @@ from flowtally.plans.operations.registry import JOBS
 from flowtally.plans.operations.tasks import TASKS
 from flowtally.session import build_session
 from flowtally.streaming.progress import ProgressLog
-from flowtally.streaming.spec import EVERY_MINUTE, UNTIL_DRAINED
+from flowtally.streaming.spec import ALL_ROWS, EVERY_MINUTE, UNTIL_DRAINED
 from flowtally.streaming.supervisor import StreamsFailed, stop_when_present
 
 
@@ -76,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="a path, kafka://... or console")
     run.add_argument("--checkpoint", required=True)
     run.add_argument("--trigger", default=EVERY_MINUTE, help=f"an interval or {UNTIL_DRAINED}")
+    run.add_argument("--console-rows", type=int, default=ALL_ROWS, help="rows printed per batch")
     run.set_defaults(command=_run)
 
     run_all = commands.add_parser("run-all", parents=[supervision], help="run several jobs")
@@ -122,6 +123,7 @@ def _run(arguments: argparse.Namespace) -> None:
         arguments.trigger,
         source_options=dict(arguments.source_option),
         options=dict(arguments.option),
+        console_rows=arguments.console_rows,
     )
     _supervise([settings], arguments)
 

@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 MONEY_TOLERANCE = 0.01
 
 
+def parse_boolean(text: Column) -> Column:
+    """``true`` or ``false`` written exactly so, otherwise null."""
+    return F.when(text.isin("true", "false"), text == "true")
+
+
 def parse_whole(text: Column) -> Column:
     """A whole number within 64 bits, written without a point or separators, otherwise null."""
     return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("bigint"))

@@ -4,7 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_LARGEST_MILLIS = 9 * 10**15
+_DAY_MILLIS = 86_400_000
+# A timestamp counts microseconds in 64 bits, and a date counts days in 32.
+_LARGEST_MILLIS = 2**63 // 1000
+# The first day of the first whole year, so that every date's week, month and year begin in range.
+_FIRST_DAY, _LAST_DAY = -(2**31) + 192, 2**31 - 1
 
 
 def parse_date(text: Column) -> Column:
@@ -24,7 +28,10 @@ def from_epoch_millis(millis: Column) -> Column:
 
 
 def date_of_epoch_millis(millis: Column) -> Column:
-    return from_epoch_millis(millis).cast("date")
+    """The date of a count of milliseconds; null where no date can hold it."""
+    towards_zero = F.call_function("div", millis, F.lit(_DAY_MILLIS))
+    day = towards_zero - (millis % _DAY_MILLIS < 0).cast("int")
+    return F.date_from_unix_date(F.when(day.between(_FIRST_DAY, _LAST_DAY), day).cast("int"))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     FractionalType,
+    IntegerType,
     LongType,
     StringType,
     StructType,
@@ -53,17 +54,25 @@ def field_paths(kind: DataType, path: str = "") -> Iterator[tuple[str, DataType]
         yield from field_paths(child, child_path)
 
 
-def with_inferred_types(declared: DataType, inferred: DataType | None) -> DataType:
-    """The declared fields and nesting, with the inferred type for each plain field that has one."""
-    if isinstance(declared, StructType):
-        seen = {f.name: f.dataType for f in inferred} if isinstance(inferred, StructType) else {}
-        fields = {f.name: with_inferred_types(f.dataType, seen.get(f.name)) for f in declared}
-        return record(**fields)
-    if isinstance(declared, ArrayType):
-        element = inferred.elementType if isinstance(inferred, ArrayType) else None
-        return ArrayType(with_inferred_types(declared.elementType, element))
-    is_plain = inferred is not None and not isinstance(inferred, StructType | ArrayType)
-    return inferred if is_plain else declared
+def extended_by(declared: DataType, inferred: DataType | None) -> DataType:
+    """The declared type plus all inferred fields that it lacks, with integers as wide as inferred.
+
+    Otherwise a declared field keeps its type, so that one bad value cannot turn a column into text.
+    """
+    if isinstance(declared, StructType) and isinstance(inferred, StructType):
+        seen = {field.name: field.dataType for field in inferred}
+        known = {f.name: extended_by(f.dataType, seen.pop(f.name, None)) for f in declared}
+        return record(**known, **{name: storable(kind) for name, kind in seen.items()})
+    if isinstance(declared, ArrayType) and isinstance(inferred, ArrayType):
+        return ArrayType(extended_by(declared.elementType, inferred.elementType))
+    return inferred if (declared, inferred) == (IntegerType(), LongType()) else declared
+
+
+def storable(kind: DataType) -> DataType:
+    """The same type, with text for objects that never have a field. Parquet cannot hold those."""
+    if isinstance(kind, StructType):
+        return record(**{f.name: storable(f.dataType) for f in kind}) if kind else StringType()
+    return ArrayType(storable(kind.elementType)) if isinstance(kind, ArrayType) else kind
 
 
 def _as_readable(kind: DataType) -> DataType:

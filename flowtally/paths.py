@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import threading
+from contextlib import suppress
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_FIRST_WRITES = threading.Lock()
+
 
 class SharedPath:
     """A file or folder, for listing, renaming and small text files. Rows go through Spark."""
@@ -35,11 +39,6 @@ class SharedPath:
         """The absolute form with its scheme, equal for all spellings of the same path."""
         return self._files.makeQualified(self._path).toString()
 
-    def mounted_path(self) -> str | None:
-        """The path for the operating system, None if only Hadoop can reach the file system."""
-        scheme, _, path = self.qualified().partition(":")
-        return path if scheme == "file" else None
-
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -64,9 +63,6 @@ class SharedPath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._files.setTimes(self._path, epoch_millis, -1)
-
     def remove(self) -> None:
         """Only for what the caller has itself written in this run."""
         self._files.delete(self._path, True)
@@ -90,10 +86,11 @@ class SharedPath:
 
     def keep_first(self, text: str) -> str:
         """Write ``text`` unless the file exists, and return what the file holds."""
-        if self.exists():
-            return self.read_text()
-        self.create_text(text)
-        return text
+        with _FIRST_WRITES, suppress(FileExistsError):
+            if not self.exists():
+                self.create_text(text)
+                return text
+        return self.read_text()
 
     @property
     def _files(self):

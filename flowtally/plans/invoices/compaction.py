@@ -1,65 +1,64 @@
 """Compacting the flatten job's many small JSON files into a Parquet table by sale date."""
 
-import re
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.times import date_of_epoch_millis
 from flowtally.plans.invoices.flatten import start_topic_flatten
-from flowtally.plans.invoices.records import read_item_files
-from flowtally.sources.tables import stream_table
-from flowtally.streaming.replay import replay
+from flowtally.plans.invoices.records import FLAT_ITEM
+from flowtally.schemas import snake_cased
+from flowtally.sources.files import stream_files
+from flowtally.sources.tables import read_for_parsing
+from flowtally.streaming.replay import PeriodFeed, Replay
+from flowtally.streaming.sinks import for_each_batch
+from flowtally.streaming.spec import UNTIL_DRAINED, StreamSpec
 from flowtally.streaming.tables import BatchLog
-from flowtally.workspace import new_workspace
-
-_SOURCES = "_sources.txt"
-_ITEM_FILE = re.compile(r"(log_date=(?P<log_date>[^/]+)/)?[^/]+$")
 
 
 class CompactedItems:
     """Line items in few large files per ``sale_date``.
 
-    Each compaction adds a batch and lists in it the JSON files that it took. So no file is taken
-    twice, none is missed when the flatten job lags behind, and late invoices add a file to their
-    own dates without any earlier file being rewritten.
+    A compaction is a stream over the flatten job's log of committed files, run until it is drained.
+    So no file is taken twice or missed, and late invoices add a file to their own dates without any
+    earlier file being rewritten.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._table = BatchLog(spark, location, partition_by=["sale_date"])
+        self._spec = StreamSpec(f"compact-{uuid4().hex}", f"{location}/_checkpoint", UNTIL_DRAINED)
 
-    def compact(self, item_folder: str, logged_before: date = date.max) -> None:
-        """Take a flatten job's committed files; of one divided by log date, those up to a day."""
-        committed = map(_ITEM_FILE.search, read_item_files(self._spark, item_folder).inputFiles())
-        due = {file[0] for file in committed if (file["log_date"] or "") < str(logged_before)}
-        files = sorted(due - self._taken_files())
-        items = read_item_files(self._spark, [f"{item_folder}/{file}" for file in files])
+    def compact(self, item_folder: str) -> None:
+        """Take the files that a flatten job has committed since the last time."""
+        files = stream_files(self._spark, item_folder, "json", FLAT_ITEM, recursiveFileLookup=False)
+        items = files.select(*FLAT_ITEM.names).toDF(*snake_cased(FLAT_ITEM).names)
         dated = items.withColumn("sale_date", date_of_epoch_millis(F.col("created_time")))
         self._table.declare(dated.schema)
-        if files:
-            # Rebalancing gives a quiet date one file and splits a busy one across tasks.
-            sized = dated.hint("rebalance", "sale_date")
-            self._table.append(sized, self._table.next_batch_id(), {_SOURCES: "\n".join(files)})
+        for_each_batch(dated, self._spec, self._append).awaitTermination()
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_id")
 
-    def _taken_files(self) -> set[str]:
-        lists = [self._table.folder(batch_id) / _SOURCES for batch_id in self._table.batch_ids()]
-        return {file for listing in lists for file in listing.read_text().splitlines()}
+    def _append(self, items: DataFrame, batch_id: int) -> None:
+        """Rebalancing gives a quiet date one file and splits a busy one across tasks."""
+        self._table.append(items.hint("rebalance", "sale_date"), batch_id)
 
 
 def invoice_items_compaction(
     spark: SparkSession, data_dir: str, first_cut: date = date(2024, 3, 18)
 ) -> DataFrame:
     """What each sale date holds after compacting the log up to ``first_cut`` and then the rest."""
-    messages = stream_table(spark, data_dir, "invoice_messages")
-    item_folder = replay(start_topic_flatten, messages, by_log_date=True)
-    table = CompactedItems(spark, str(new_workspace(spark, "compacted-items")))
-    table.compact(item_folder, logged_before=first_cut)
-    table.compact(item_folder)
+    flatten = Replay(spark, "flatten_to_compact")
+    period = F.when(F.col("msg_time").cast("date") < first_cut, F.date_sub(F.lit(first_cut), 1))
+    messages = read_for_parsing(spark, data_dir, "invoice_messages")
+    feed = PeriodFeed(messages, period.otherwise(first_cut), flatten.folder / "topic")
+    table = CompactedItems(spark, str(flatten.folder / "compacted"))
+    for stream in feed.releases():
+        flatten.run(start_topic_flatten, stream)
+        table.compact(flatten.output)
     return (
         table.read()
         .withColumn("file", F.col("_metadata.file_path"))

@@ -1,19 +1,54 @@
 """The landing folder of invoice files, one JSON invoice per line, and the schema of its content."""
 
 import json
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, StructType
 
+from flowtally.functions.numbers import array_sum, parse_decimal, parse_whole
 from flowtally.operators.codec import decode_json
-from flowtally.operators.inference import field_paths, infer_json_schema, with_inferred_types
+from flowtally.operators.inference import extended_by, field_paths, infer_json_schema, storable
 from flowtally.paths import SharedPath
-from flowtally.schemas import INVOICE
+from flowtally.schemas import INVOICE, record
 from flowtally.sources.files import source_file, stream_files
+from flowtally.sources.landing import restore_folder
 from flowtally.sources.tables import read_for_parsing
+from flowtally.streaming.replay import Replay
+from flowtally.streaming.sinks import for_each_batch
+from flowtally.streaming.spec import StreamSpec
+from flowtally.streaming.tables import BatchLog
 from flowtally.workspace import new_workspace
 
+_SCHEMA_FILE = "_inferred_schema.json"
+
+
+@dataclass(frozen=True)
+class InvoiceFolder:
+    """A landing folder, of which a stream takes ``files_per_batch`` files at a time."""
+
+    spark: SparkSession
+    folder: str
+    files_per_batch: int | None = 1
+
+    def inferred_schema(self, saved: SharedPath) -> StructType:
+        """The schema in a file. Unless that exists, it is first inferred from all landed lines."""
+        if not saved.exists():
+            lines = self.spark.read.text(self.folder, lineSep="\n", recursiveFileLookup=True)
+            save_inferred_schema(lines.toDF("line_text"), saved)
+        return StructType.fromJson(json.loads(saved.read_text()))
+
+    def stream(self, schema: StructType) -> DataFrame:
+        lines = stream_files(
+            self.spark, self.folder, "text", "value string", self.files_per_batch, lineSep="\n"
+        )
+        # The line holds the name that tables keep for themselves, so that no field can take it.
+        named = lines.select(source_file().alias("file_name"), F.col("value").alias("batch_id"))
+        return decode_json(named, "batch_id", schema).drop("batch_id")
+
 
 def stream_invoice_files(
     spark: SparkSession,
@@ -23,18 +58,24 @@ def stream_invoice_files(
 ) -> DataFrame:
     """The invoices of a landing folder as a stream, each with its ``file_name``.
 
-    Fields have their declared types unless ``inferred_schema`` names a schema file. If that file
-    does not exist yet, the schema is inferred from the folder and saved there, so that a restart
-    reads with the same types whatever has landed since.
+    Only the declared fields are read, unless ``inferred_schema`` names a schema file, whose further
+    fields are then added. If that file does not exist yet, the schema is inferred from the folder
+    and saved there, so that a restart reads with the same types whatever has landed since.
     """
-    schema = INVOICE
-    if inferred_schema is not None:
-        saved = SharedPath(spark, inferred_schema)
-        if not saved.exists():
-            save_inferred_schema(spark.read.text(folder, lineSep="\n").toDF("line_text"), saved)
-        schema = with_inferred_types(INVOICE, StructType.fromJson(json.loads(saved.read_text())))
-    lines = stream_files(spark, folder, "text", "value string", files_per_batch, lineSep="\n")
-    return decode_json(lines.withColumn("file_name", source_file()), "value", schema).drop("value")
+    files = InvoiceFolder(spark, folder, files_per_batch)
+    if inferred_schema is None:
+        return files.stream(INVOICE)
+    inferred = files.inferred_schema(SharedPath(spark, inferred_schema))
+    return files.stream(extended_by(INVOICE, inferred))
+
+
+def start_inferred_load(files: InvoiceFolder, output: str, spec: StreamSpec) -> StreamingQuery:
+    """Append landed invoices to a table with all fields and types that the first start finds."""
+    invoices = files.stream(_table_schema(files, output))
+    rows = invoices.where(~F.col("malformed")).drop("malformed", "mistyped")
+    table = BatchLog(files.spark, output)
+    table.declare(rows.schema)
+    return for_each_batch(rows, spec, table.append)
 
 
 def save_inferred_schema(lines: DataFrame, target: SharedPath) -> StructType:
@@ -62,3 +103,45 @@ def invoice_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_for_parsing(spark, data_dir, "invoice_file_lines")
     inferred = save_inferred_schema(lines, new_workspace(spark, "inference") / "invoice.json")
     return compare_with_declared(spark, inferred)
+
+
+def invoice_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed invoice, loaded without a declared schema, with the fields it would lose."""
+    files = InvoiceFolder(spark, restore_folder(spark, data_dir, "invoice_file_lines"), None)
+    run = Replay(spark, "inferred_load")
+    run.run(start_inferred_load, files)
+    table, schema = BatchLog(spark, run.output).read(), _table_schema(files, run.output)
+    stored = dict(zip(schema.names, map(F.col, table.columns[1:])))
+
+    def text(name: str) -> Column:
+        is_nested = name in stored and isinstance(schema[name].dataType, StructType | ArrayType)
+        return F.to_json(stored[name].cast(schema[name].dataType)) if is_nested else plain(name)
+
+    def plain(name: str) -> Column:
+        return stored.get(name, F.lit(None)).cast("string")
+
+    def units(item: Column) -> Column:
+        quantity = F.from_json(item, "ItemQty string")["ItemQty"]
+        number = parse_decimal(quantity)
+        return F.coalesce(parse_whole(quantity), F.when(number % 1 == 0, number).try_cast("bigint"))
+
+    items = F.from_json(text("InvoiceLineItems"), "array<string>")
+    extra = [name for name in schema.names if name not in INVOICE.names]
+    extra_values = F.struct(*map(stored.get, extra)).cast(StructType([schema[n] for n in extra]))
+    present = [F.when(stored[name].isNotNull(), name) for name in sorted(extra)]
+    return table.select(
+        "file_name",
+        text("InvoiceNumber").alias("invoice_number"),
+        parse_decimal(text("TotalAmount")).alias("total_amount"),
+        parse_decimal(text("TaxableAmount")).alias("taxable_amount"),
+        F.coalesce(array_sum(F.transform(items, units), "bigint"), F.lit(0)).alias("item_units"),
+        F.concat_ws(",", *present).alias("undeclared_fields"),
+        F.to_json(extra_values).alias("undeclared_json"),
+    )
+
+
+def _table_schema(files: InvoiceFolder, output: str) -> StructType:
+    """Known fields come first, so that they get the usual column names whatever else is sent."""
+    inferred = files.inferred_schema(SharedPath(files.spark, output) / _SCHEMA_FILE)
+    fields = sorted(inferred, key=lambda field: field.name not in INVOICE.names)
+    return record(**{field.name: storable(field.dataType) for field in fields})

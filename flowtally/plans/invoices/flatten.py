@@ -9,13 +9,14 @@ from pyspark.sql.types import IntegerType, StringType
 
 from flowtally.plans.invoices.files import stream_invoice_files
 from flowtally.plans.invoices.records import (
+    ITEM_SOURCES,
     decode_invoices,
     line_items,
     log_date,
     read_item_files,
     with_wire_names,
 )
-from flowtally.sources.landing import file_names, land_files, restore_folder
+from flowtally.sources.landing import file_names, land_files, restore_folder, waves
 from flowtally.sources.tables import read_table, stream_table
 from flowtally.streaming.replay import Replay, replay
 from flowtally.streaming.sinks import append_files
@@ -40,7 +41,7 @@ def start_topic_flatten(
     messages: DataFrame, output: str, spec: StreamSpec, *, by_log_date: bool = False
 ) -> StreamingQuery:
     """Append the line items of invoice messages as JSON files, on request in a folder per day."""
-    invoices = decode_invoices(messages).select("*", log_date())
+    invoices = decode_invoices(messages, ITEM_SOURCES).select("*", log_date())
     return start_flatten(invoices, output, spec, partition_by=["log_date"] if by_log_date else [])
 
 
@@ -64,20 +65,20 @@ def invoice_flatten_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     but before recording it as done. The other files land, and a second run resumes.
     """
     lines = read_table(spark, data_dir, "invoice_file_lines")
-    half = (file_names(lines).count() + 1) // 2
-    middle = file_names(lines).orderBy("file_name").limit(half).agg(F.max("file_name")).first()[0]
+    half, (early, *late) = waves(lines, file_names(lines), 2)
     folder = new_workspace(spark, "landing").make_folder()
-    invoices = stream_invoice_files(spark, str(folder), files_per_batch=max(1, (half + 1) // 2))
+    invoices = stream_invoice_files(spark, str(folder), files_per_batch=(half + 1) // 2)
     run = Replay(spark, "flatten_restart")
 
     def flatten_as(run_no: int) -> None:
         stamped = invoices.withColumn("run_no", F.lit(run_no))
         run.run(start_flatten, stamped, keep=["file_name", "run_no"])
 
-    land_files(lines.where(F.col("file_name") <= middle), folder)
+    land_files(early, folder)
     flatten_as(1)
     run.forget_last_commit()
-    land_files(lines.where(F.col("file_name") > middle), folder)
+    for rest in late:
+        land_files(rest, folder)
     flatten_as(2)
 
     items = read_item_files(spark, run.output, file_name=StringType(), run_no=IntegerType())

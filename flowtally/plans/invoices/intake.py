@@ -1,5 +1,9 @@
 """First steps after the invoice topic: typing it, dropping resent messages and fanning it out."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,8 +25,6 @@ from flowtally.streaming.sinks import append_files, cached, for_each_batch
 from flowtally.streaming.spec import StreamSpec
 from flowtally.streaming.tables import BatchLog
 
-_COPY_SALTS = 1024
-
 
 def start_invoice_table(messages: DataFrame, output: str, spec: StreamSpec) -> StreamingQuery:
     """Append every invoice message, typed and with its place in the log, to a Parquet table."""
@@ -36,20 +38,21 @@ def without_resent(messages: DataFrame, within: str | None = None) -> DataFrame:
     A stream remembers only each value's SHA-256. Given ``within``, it forgets it after that much
     log time; no partition may then lag further behind the others, or its messages are dropped.
 
-    A stream cannot drop copies ahead of a shuffle, so they are first thinned out in many salted
-    groups, and a flood of one message never meets in one task.
+    Spark does not drop a stream's copies ahead of the shuffle, so each task first drops those that
+    share an Arrow batch. A flood of one message then never meets in one task.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
     well_formed = decode_invoices(messages, columns=()).where(~F.col("malformed"))
-    marks = {
-        "digest": F.unhex(F.sha2("msg_value", 256)),
-        "salt": F.pmod(F.xxhash64(*MESSAGE_ID), F.lit(_COPY_SALTS)),
-    }
-    rows = well_formed.select(*messages.columns).withColumns(marks)
-    if within:
-        rows = rows.withColumn("logged", to_instant(rows.msg_time)).withWatermark("logged", within)
-    for keys in (["digest", "salt"], ["digest"]):
-        rows = rows.dropDuplicatesWithinWatermark(keys) if within else rows.dropDuplicates(keys)
-    return rows.select(*messages.columns)
+    rows = well_formed.select(*messages.columns, F.unhex(F.sha2("msg_value", 256)).alias("digest"))
+    rows = rows.mapInArrow(thin_out, rows.schema)
+    if not within:
+        return rows.dropDuplicates(["digest"]).drop("digest")
+    timed = rows.withColumn("logged", to_instant(rows.msg_time)).withWatermark("logged", within)
+    return timed.dropDuplicatesWithinWatermark(["digest"]).select(*messages.columns)
 
 
 def start_dedup(

@@ -11,6 +11,7 @@ from flowtally.operators.codec import decode_avro, encode_avro, encode_json
 from flowtally.plans.invoices.records import (
     FLAT_ITEM,
     INVOICE_COLUMNS,
+    ITEM_SOURCES,
     decode_invoices,
     line_items,
     with_wire_names,
@@ -37,7 +38,7 @@ def avro_item_messages(invoices: DataFrame) -> DataFrame:
 
 def start_avro_items(messages: DataFrame, output: str | Topic, spec: StreamSpec) -> StreamingQuery:
     """Send the line items of invoice messages to a topic as Avro."""
-    return send_stream(avro_item_messages(decode_invoices(messages)), output, spec)
+    return send_stream(avro_item_messages(decode_invoices(messages, ITEM_SOURCES)), output, spec)
 
 
 def item_totals(items: DataFrame) -> DataFrame:

@@ -26,6 +26,9 @@ _FROM_INVOICE = (
 )
 _FROM_ADDRESS = ("City", "State", "PinCode")
 
+# The invoice columns that line items are made from.
+ITEM_SOURCES = (*map(snake_case, _FROM_INVOICE), "delivery_address", "invoice_line_items")
+
 # A flat line item as it is written to JSON files and Avro messages.
 FLAT_ITEM = StructType(
     [INVOICE[name] for name in _FROM_INVOICE]
@@ -62,7 +65,7 @@ def with_wire_names(items: DataFrame) -> DataFrame:
     return items.withColumnsRenamed({snake_case(name): name for name in FLAT_ITEM.names})
 
 
-def read_item_files(spark: SparkSession, location: str | list[str], **extra: DataType) -> DataFrame:
+def read_item_files(spark: SparkSession, location: str, **extra: DataType) -> DataFrame:
     """Read JSON files of line items back, along with any ``extra`` fields written with them."""
     schema = StructType([*FLAT_ITEM, *record(**extra)])
     with few_listing_tasks(spark):

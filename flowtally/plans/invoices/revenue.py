@@ -12,6 +12,7 @@ from flowtally.operators.windows import totals_by_window
 from flowtally.plans.invoices.audit import TAX_RATES
 from flowtally.plans.invoices.records import HOME_DELIVERY, decode_invoices, item_fields
 from flowtally.sources.tables import read_table, stream_table
+from flowtally.streaming.progress import ACCEPTED, UNTIMED, with_tally
 from flowtally.streaming.replay import replay
 from flowtally.streaming.sinks import upsert_changes
 from flowtally.streaming.spec import StreamSpec
@@ -22,7 +23,10 @@ AREA = ("state", "city", "pin_code")
 
 
 def window_revenue(invoices: DataFrame, width: str = "15 minutes") -> DataFrame:
-    """Each store's takings per window of creation time, split by means of payment."""
+    """Each store's takings per window of creation time, split by means of payment.
+
+    Invoices without a time, or in a window that no timestamp can hold, are counted as ``untimed``.
+    """
     method, amount = F.col("payment_method"), F.col("total_amount")
     paid_by = {
         "cash_amount": method == "CASH",
@@ -33,8 +37,11 @@ def window_revenue(invoices: DataFrame, width: str = "15 minutes") -> DataFrame:
         F.count("*").alias("invoice_count"),
         *[sum_or_zero(F.when(paid, amount)).alias(name) for name, paid in paid_by.items()],
     ]
-    timed = invoices.withColumn("sale_time", from_epoch_millis(F.col("created_time")))
-    return totals_by_window(timed, "sale_time", totals, width=width, keys=["store_id"])
+    time, span = from_epoch_millis(F.col("created_time")), F.expr(f"INTERVAL {width}")
+    has_window = F.try_add(time, span).isNotNull() & F.try_add(time, -span).isNotNull()
+    timed = invoices.withColumn("sale_time", F.when(has_window, time))
+    counted = with_tally(timed, F.when(F.isnull("sale_time"), UNTIMED).otherwise(ACCEPTED))
+    return totals_by_window(counted, "sale_time", totals, width=width, keys=["store_id"])
 
 
 def start_window_revenue(
@@ -49,9 +56,11 @@ def start_window_revenue(
 def daily_tax(invoices: DataFrame) -> DataFrame:
     """Stated takings and taxes per store and day. Invoices equal in every field count once."""
     sale_date = date_of_epoch_millis(F.col("created_time")).alias("sale_date")
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
     return (
-        invoices.distinct()
-        .groupBy("store_id", sale_date)
+        invoices.select(digest, "store_id", sale_date, "total_amount", *TAX_RATES)
+        .distinct()
+        .groupBy("store_id", "sale_date")
         .agg(
             F.count("*").alias("invoice_count"),
             F.count_if(F.col("total_amount") < 0).alias("refunds"),
@@ -91,7 +100,7 @@ def area_totals(invoices: DataFrame) -> DataFrame:
 
 def best_sellers(invoices: DataFrame, size: int = 5) -> DataFrame:
     """Each store's items with the most units in a month, after refunds."""
-    month = month_start(from_epoch_millis(F.col("created_time"))).alias("sale_month")
+    month = month_start(date_of_epoch_millis(F.col("created_time"))).alias("sale_month")
     store_month = ["store_id", "sale_month"]
     sales = (
         item_fields(invoices, ["item_code", "item_qty", "total_value"], keep=["store_id", month])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.functions.times import from_epoch_millis, week_start
+from flowtally.functions.times import date_of_epoch_millis, week_start
 from flowtally.plans.invoices.records import decode_invoices
 from flowtally.sources.tables import stream_table
 from flowtally.streaming.replay import replay
@@ -20,7 +20,7 @@ _REGISTER_BITS = 13
 
 def card_sketches(invoices: DataFrame) -> DataFrame:
     """Per store and week, the number of ``messages`` with a card and a ``sketch`` of the cards."""
-    week = week_start(from_epoch_millis(F.col("created_time"))).alias("week_start")
+    week = week_start(date_of_epoch_millis(F.col("created_time"))).alias("week_start")
     # A sketch ignores the empty string, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("customer_card_no"), _REGISTER_BITS)
     visits = invoices.select("store_id", week, "customer_card_no").dropna()

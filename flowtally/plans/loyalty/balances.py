@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.operators.ranking import latest_per_key
 from flowtally.operators.running import with_even_blocks, with_running_sums
-from flowtally.plans.invoices.records import decode_invoices
+from flowtally.plans.invoices.records import decode_invoices, log_date
 from flowtally.plans.loyalty.notifications import EARNING_COLUMNS, loyalty_points
 from flowtally.sources.tables import read_table, stream_table
 from flowtally.sources.topics import LOG_ORDER
@@ -24,21 +24,24 @@ _MEASURES = ("invoice_count", "unscored_invoices", "balance")
 class LoyaltyLedger:
     """What each invoice stands credited with, and the balances that follow from it.
 
-    ``<output>/credits`` is keyed by invoice number and ``<output>/balances`` by card. A batch takes
-    back the stored credit of each of its invoices and books the one that now counts. So a resent
-    invoice changes nothing, and a reissue may even move the points to another card.
+    The stream's state knows each invoice's last message and the days on which it was logged, and
+    ``<output>/credits`` what was booked for it on each of them. A batch takes back the last credit
+    of each of its invoices, reading only those days, and books the one that now counts in
+    ``<output>/balances``. So a resent invoice changes nothing, and a reissue may even move the
+    points to another card.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.credits = KeyedTable(spark, f"{output}/credits", ["invoice_number"])
+        self.credits = KeyedTable(spark, f"{output}/credits", ["log_date", "invoice_number"])
         self.balances = KeyedTable(spark, f"{output}/balances", [CARD])
 
-    def write_batch(self, earnings: DataFrame, batch_id: int) -> None:
-        with cached(earnings), cached(self.credits.with_stored(earnings, batch_id)) as known:
-            counting = latest_per_key(known.drop("stored"), ["invoice_number"], LOG_ORDER)
-            self.credits.upsert(counting, batch_id)
-            booked = _postings(self.credits.changes([batch_id]), sign=1)
-            taken_back = _postings(known.where("stored"), sign=-1)
+    def write_batch(self, counting: DataFrame, batch_id: int) -> None:
+        with cached(counting):
+            self.credits.upsert(counting.drop("log_dates").select("*", log_date()), batch_id)
+            places = counting.select(F.explode("log_dates").alias("log_date"), "invoice_number")
+            earlier = self.credits.read(before=batch_id, matching=places)
+            booked = _postings(counting, sign=1)
+            taken_back = _postings(latest_per_key(earlier, ["invoice_number"], LOG_ORDER), sign=-1)
             entries = self.balances.with_stored(booked.unionByName(taken_back), batch_id)
             totals = entries.groupBy(CARD).agg(*[F.sum(name).alias(name) for name in _MEASURES])
             emptied = totals.withColumn("emptied", F.col("invoice_count") == 0)
@@ -49,8 +52,13 @@ def start_loyalty_balances(messages: DataFrame, output: str, spec: StreamSpec) -
     """Keep every card's points balance. The last message of each invoice number counts."""
     invoices = decode_invoices(messages, EARNING_COLUMNS).where(F.col("invoice_number").isNotNull())
     points = loyalty_points(F.col("total_amount")).alias("points")
-    earnings = invoices.select("invoice_number", CARD, points, *LOG_ORDER)
-    return for_each_batch(earnings, spec, LoyaltyLedger(messages.sparkSession, output).write_batch)
+    counting = invoices.groupBy("invoice_number").agg(
+        F.max(F.struct(*LOG_ORDER, CARD, points)).alias("last"),
+        F.collect_set(log_date()).alias("log_dates"),
+    )
+    ledger = LoyaltyLedger(messages.sparkSession, output)
+    changes = counting.select("invoice_number", "last.*", "log_dates")
+    return for_each_batch(changes, spec, ledger.write_batch, "update")
 
 
 def statements(invoices: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, IntegerType, StringType
 
 from flowtally.operators.codec import encode_json
 from flowtally.plans.invoices.records import decode_invoices
+from flowtally.schemas import record
 from flowtally.sources.tables import stream_table
 from flowtally.sources.topics import FolderTopic, Topic, send_stream
 from flowtally.streaming.replay import replay
@@ -16,7 +18,9 @@ from flowtally.streaming.spec import StreamSpec
 POINTS_PER_UNIT = 0.2
 EARNING_COLUMNS = ("invoice_number", "customer_card_no", "total_amount")
 
-_PAYLOAD = "CustomerCardNo string, TotalAmount double, loyalty_points int"
+NOTIFICATION = record(
+    CustomerCardNo=StringType(), TotalAmount=DoubleType(), loyalty_points=IntegerType()
+)
 
 
 def loyalty_points(amount: Column) -> Column:
@@ -36,7 +40,7 @@ def notification_messages(invoices: DataFrame, keep: Sequence[str] = ()) -> Data
 
 def read_notification(value: Column) -> Column:
     """The fields in the value of a notification."""
-    return F.from_json(value.cast("string"), _PAYLOAD)
+    return F.from_json(value.cast("string"), NOTIFICATION)
 
 
 def start_notifications(

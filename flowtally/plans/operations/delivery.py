@@ -2,48 +2,88 @@
 
 import threading
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from functools import partial, reduce
+from itertools import zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowtally.plans.invoices.messages import avro_item_messages
-from flowtally.plans.invoices.records import decode_invoices
-from flowtally.plans.loyalty.notifications import EARNING_COLUMNS, notification_messages
-from flowtally.plans.trades.totals import total_messages
-from flowtally.sources.tables import table_path
-from flowtally.sources.topics import FolderTopic, Topic, send_stream
+from flowtally.functions.times import week_start
+from flowtally.operators.codec import decode_avro
+from flowtally.plans.invoices.messages import start_avro_items
+from flowtally.plans.invoices.records import FLAT_ITEM, decode_invoices, item_fields
+from flowtally.plans.loyalty.notifications import (
+    EARNING_COLUMNS,
+    read_notification,
+    start_notifications,
+)
+from flowtally.plans.trades.records import timed_trades
+from flowtally.plans.trades.totals import start_total_messages, window_totals
+from flowtally.sources.tables import read_for_parsing
+from flowtally.sources.topics import FolderTopic, Topic
+from flowtally.streaming.replay import PeriodFeed
 from flowtally.streaming.spec import UNTIL_DRAINED, WITHOUT_PAUSE, StreamSpec
 from flowtally.streaming.supervisor import supervise
 from flowtally.workspace import new_workspace
 
+_ITEM_FACTS = ("item_code", "item_qty", "total_value")
+_WINDOW_FACTS = ("buy", "sell", "trades")
+
 
 class Route(NamedTuple):
-    """How the messages of topic ``source`` become those of another, and in which output mode."""
+    """The job that serves a topic from topic ``source``, and how to tell that it has.
+
+    ``facts`` takes the source's messages and the delivered ones, and returns what each say in the
+    same columns. It decodes what was delivered, so it does not rely on the job's encoder.
+    """
 
     source: str
-    encode: Callable[[DataFrame], DataFrame]
-    mode: str = "append"
+    start: Callable[[DataFrame, Topic, StreamSpec], StreamingQuery]
+    facts: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+
+
+def _amounts(source: DataFrame, sent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    fields = read_notification(F.col("msg_value"))
+    due = decode_invoices(source, EARNING_COLUMNS).select(*EARNING_COLUMNS)
+    return due, sent.select("msg_key", fields["CustomerCardNo"], fields["TotalAmount"])
 
 
-def _notifications(messages: DataFrame) -> DataFrame:
-    return notification_messages(decode_invoices(messages, EARNING_COLUMNS))
+def _items(source: DataFrame, sent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    invoices = decode_invoices(source, ["invoice_number", "invoice_line_items"])
+    due = item_fields(invoices, _ITEM_FACTS, keep=["invoice_number"])
+    return due, decode_avro(sent, "msg_value", FLAT_ITEM).select("msg_key", *_ITEM_FACTS)
 
 
-def _avro_items(messages: DataFrame) -> DataFrame:
-    return avro_item_messages(decode_invoices(messages))
+def _windows(source: DataFrame, sent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    due = window_totals(timed_trades(source)).select("window_start", *_WINDOW_FACTS)
+    values = F.json_tuple(F.col("msg_value").cast("string"), *_WINDOW_FACTS)
+    return due, sent.select("msg_key", values)
 
 
 # The routes, by the name of the topic that they deliver to.
 ROUTES = {
-    "notifications": Route("invoices", _notifications),
-    "invoice_items": Route("invoices", _avro_items),
-    "trade_totals": Route("trades", total_messages, "update"),
+    "notifications": Route("invoices", start_notifications, _amounts),
+    "invoice_items": Route("invoices", start_avro_items, _items),
+    "trade_totals": Route("trades", start_total_messages, _windows),
 }
 
 
+@dataclass(frozen=True)
+class DrillTopic(FolderTopic):
+    """Like a broker, it cannot recognise a batch. It takes its first without acknowledging it."""
+
+    has_failed: threading.Event = field(default_factory=threading.Event)
+
+    def send(self, messages: DataFrame, batch_id: int | None = None) -> None:
+        super().send(messages)
+        if not self.has_failed.is_set():
+            self.has_failed.set()
+            raise ConnectionError(f"drill: {self.location} does not acknowledge batch {batch_id}")
+
+
 def deliver(
     spark: SparkSession,
     topics: Mapping[str, Topic],
@@ -64,8 +104,8 @@ def deliver(
     def start(target: str) -> StreamingQuery:
         route = ROUTES[target]
         spec = StreamSpec(f"deliver_{target}", f"{checkpoints}/{target}", trigger)
-        messages = route.encode(topics[route.source].stream(batch_limit=batch_limit))
-        return send_stream(messages, topics[target], spec, route.mode)
+        messages = topics[route.source].stream(batch_limit=batch_limit)
+        return route.start(messages, topics[target], spec)
 
     starters = {target: partial(start, target) for target in ROUTES if target in topics}
     return supervise(spark, starters, restarts=restarts, pause_seconds=pause_seconds, stop=stop)
@@ -79,9 +119,9 @@ def audit_delivery(topics: Mapping[str, Topic]) -> DataFrame:
 
     def tally(target: str) -> DataFrame:
         route = ROUTES[target]
-        due = route.encode(topics[route.source].read()).select(_digest("key", "value"), F.lit(1))
-        delivered = topics[target].read().select(_digest("msg_key", "msg_value"), F.lit(0))
-        both = due.union(delivered).toDF("digest", "is_due")
+        source, sent = topics[route.source].read(), topics[target].read()
+        due, delivered = map(_digests, route.facts(source, sent))
+        both = due.withColumn("is_due", F.lit(1)).union(delivered.withColumn("is_due", F.lit(0)))
         return both.withColumn("topic", F.lit(target))
 
     due, delivered = F.col("due"), F.col("delivered")
@@ -100,16 +140,22 @@ def audit_delivery(topics: Mapping[str, Topic]) -> DataFrame:
 
 
 def live_topic_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the archived topics to folders that stand in for brokers, and audit what arrived."""
+    """A delivery drill: the archived topics go week by week to folders that each fail once."""
     folder = new_workspace(spark, "delivery")
-    topics = {
-        "invoices": FolderTopic(spark, table_path(data_dir, "invoice_messages")),
-        "trades": FolderTopic(spark, table_path(data_dir, "trade_messages")),
-        **{target: FolderTopic(spark, str(folder / target)) for target in ROUTES},
-    }
-    deliver(spark, topics, str(folder / "checkpoints"), trigger=UNTIL_DRAINED, restarts=2)
+    topics = {target: DrillTopic(spark, str(folder / target)) for target in ROUTES}
+    schedules = []
+    for source, table in (("invoices", "invoice_messages"), ("trades", "trade_messages")):
+        messages = read_for_parsing(spark, data_dir, table)
+        feed = PeriodFeed(messages, week_start(F.col("msg_time")), folder / source)
+        topics[source] = FolderTopic(spark, str(feed.released))
+        schedules.append(feed.releases())
+    checkpoints = str(folder / "checkpoints")
+    for _ in zip_longest(*schedules):
+        deliver(spark, topics, checkpoints, trigger=UNTIL_DRAINED, restarts=1, pause_seconds=0)
     return audit_delivery(topics)
 
 
-def _digest(key: str, value: str) -> Column:
-    return F.struct(F.col(key).cast("binary"), F.unhex(F.sha2(F.col(value).cast("binary"), 256)))
+def _digests(facts: DataFrame) -> DataFrame:
+    names = [f"fact_{number}" for number in range(len(facts.columns))]
+    texts = F.array(*[F.col(name).cast("string") for name in names])
+    return facts.toDF(*names).select(F.unhex(F.sha2(F.to_json(texts), 256)).alias("digest"))

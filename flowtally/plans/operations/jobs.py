@@ -20,7 +20,7 @@ from flowtally.sources.tables import table_path
 from flowtally.sources.topics import is_kafka
 from flowtally.streaming.progress import ProgressLog
 from flowtally.streaming.sinks import CONSOLE
-from flowtally.streaming.spec import EVERY_MINUTE, UNTIL_DRAINED, StreamSpec
+from flowtally.streaming.spec import ALL_ROWS, EVERY_MINUTE, UNTIL_DRAINED, StreamSpec
 from flowtally.streaming.supervisor import supervise
 from flowtally.workspace import materialize, new_workspace
 
@@ -41,10 +41,11 @@ class JobSettings:
     source_options: Mapping[str, Any] = field(default_factory=dict)
     options: Mapping[str, Any] = field(default_factory=dict)
     name: str | None = None
+    console_rows: int = ALL_ROWS
 
     @property
     def spec(self) -> StreamSpec:
-        return StreamSpec(self.name or self.job, self.checkpoint, self.trigger)
+        return StreamSpec(self.name or self.job, self.checkpoint, self.trigger, self.console_rows)
 
     @property
     def output_kind(self) -> str:
@@ -52,6 +53,11 @@ class JobSettings:
             return CONSOLE
         return KAFKA if is_kafka(self.output) else FOLDER
 
+    @property
+    def owns_output(self) -> bool:
+        """A table has one writer. Any number of jobs may share a topic or the console."""
+        return self.output_kind == FOLDER and KAFKA not in JOBS[self.job].outputs
+
 
 class SettingsError(ValueError):
     """The settings cannot be run safely. No job has been started."""
@@ -129,7 +135,7 @@ def _check_job(settings: JobSettings) -> None:
 
 
 def _check_nothing_shared(spark: SparkSession, jobs: Sequence[JobSettings]) -> None:
-    folders = [job.output for job in jobs if job.output_kind == FOLDER]
+    folders = [job.output for job in jobs if job.owns_output]
     must_differ = {
         "name": [job.spec.name for job in jobs],
         "checkpoint": [SharedPath(spark, job.checkpoint).qualified() for job in jobs],
@@ -150,7 +156,7 @@ def _claim_folders(spark: SparkSession, settings: JobSettings) -> None:
     owner = (checkpoint / "owner").keep_first(settings.spec.name)
     if owner != settings.spec.name:
         raise SettingsError(f"the checkpoint {checkpoint} belongs to {owner}")
-    if settings.output_kind == FOLDER:
+    if settings.owns_output:
         identity = (checkpoint / "identity").keep_first(uuid4().hex)
         if (SharedPath(spark, settings.output) / "_writer").keep_first(identity) != identity:
             raise SettingsError(f"the output {settings.output} belongs to another checkpoint")

@@ -1,27 +1,28 @@
 """Watching the jobs work off a backlog, batch by batch."""
 
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowtally.functions.times import week_start
 from flowtally.plans.invoices.flatten import start_topic_flatten
 from flowtally.plans.trades.totals import start_window_totals
 from flowtally.plans.words.counts import start_word_table
-from flowtally.sources.tables import read_table
-from flowtally.sources.topics import LOG_ORDER
+from flowtally.sources.tables import read_for_parsing
 from flowtally.streaming.progress import ProgressLog
-from flowtally.streaming.replay import Replay, stream_in_order
+from flowtally.streaming.replay import PeriodFeed, Replay
 from flowtally.streaming.supervisor import supervise
 from flowtally.workspace import new_workspace
 
 _start_bounded_totals = partial(start_window_totals, watermark="1 hour")
 
-# The watched streams: archived table, order of arrival and job.
+# The watched streams: archived table, time of arrival and job.
 _STREAMS = {
-    "trade_window_totals": ("trade_messages", LOG_ORDER, _start_bounded_totals),
-    "invoice_topic_flatten": ("invoice_messages", LOG_ORDER, start_topic_flatten),
-    "word_count_table": ("text_lines", ("received_at", "line_id"), start_word_table),
+    "trade_window_totals": ("trade_messages", "msg_time", _start_bounded_totals),
+    "invoice_topic_flatten": ("invoice_messages", "msg_time", start_topic_flatten),
+    "word_count_table": ("text_lines", "received_at", start_word_table),
 }
 
 
@@ -33,20 +34,18 @@ def with_backlog(progress: DataFrame, source_rows: dict[str, int]) -> DataFrame:
     return progress.withColumn("backlog_rows", F.coalesce("backlog_rows", unread))
 
 
-def stream_progress_monitor(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Input, rates, backlog, state size and late rows of each batch of three streams.
-
-    Spark counts late rows after they have been summed by window, so the figure shows that trades
-    are being lost rather than how many.
-    """
-    starters, source_rows = {}, {}
+def stream_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input, rates, backlog, state size and dropped rows of three streams, in a batch per week."""
+    schedules, source_rows = [], {}
     for name, (table, arrival, job) in _STREAMS.items():
-        run, rows = Replay(spark, name), read_table(spark, data_dir, table)
-        backlog = stream_in_order(rows, arrival, batches, run.folder / "backlog")
-        starters[name] = run.starter(job, backlog)
+        run, rows = Replay(spark, name), read_for_parsing(spark, data_dir, table)
+        feed = PeriodFeed(rows, week_start(F.col(arrival)), run.folder / "source")
+        schedules.append(map(partial(run.starter, job), feed.releases()))
         source_rows[run.spec.name] = rows.count()
 
     log = ProgressLog(spark, str(new_workspace(spark, "progress")))
-    supervise(spark, starters, progress=log)
+    for starters in zip_longest(*schedules):
+        due = {name: start for name, start in zip(_STREAMS, starters) if start}
+        supervise(spark, due, progress=log)
     job_name = F.substring_index("stream_name", "-", 1)
     return with_backlog(log.read(), source_rows).withColumn("stream_name", job_name).drop("run_id")

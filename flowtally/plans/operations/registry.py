@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.plans.invoices import backfill, current, flatten, intake, item_prices, revenue
 from flowtally.plans.invoices.drift import start_field_usage
-from flowtally.plans.invoices.files import stream_invoice_files
+from flowtally.plans.invoices.evolution import read_growing_table, start_growing_table
+from flowtally.plans.invoices.files import InvoiceFolder, start_inferred_load, stream_invoice_files
 from flowtally.plans.invoices.messages import start_avro_item_totals, start_avro_items
 from flowtally.plans.invoices.price_alerts import start_price_alerts
 from flowtally.plans.invoices.records import read_item_files
 from flowtally.plans.loyalty import activity, balances, notifications
-from flowtally.plans.operations import quarantine, redrive
+from flowtally.plans.operations import quarantine, redrive, splitting
 from flowtally.plans.prices import loading, spread
 from flowtally.plans.prices.records import stream_price_files
 from flowtally.plans.trades import lateness, market, positions, round_trips, sessions, totals
@@ -56,6 +57,9 @@ JOBS = {
         flatten.start_flatten, _PRINTABLE, stream_invoice_files, read_item_files
     ),
     "invoice_topic_flatten": Job(flatten.start_topic_flatten, _PRINTABLE, result=read_item_files),
+    "invoice_inferred_load": Job(start_inferred_load, read=InvoiceFolder),
+    "invoice_table_evolution": Job(start_growing_table, result=read_growing_table),
+    "shared_topic_split": Job(splitting.start_topic_split, result=_table("notifications")),
     "invoice_items_avro": Job(start_avro_items, _SENDABLE),
     "avro_item_totals": Job(start_avro_item_totals, _PRINTABLE),
     "invoice_decode": Job(intake.start_invoice_table, _PRINTABLE),

@@ -14,15 +14,16 @@ from flowtally.plans.loyalty.recommendations import recommend
 from flowtally.plans.loyalty.segments import segment_cards
 from flowtally.plans.operations.restore import restore_window_totals
 from flowtally.plans.prices.loading import PriceHistory, load_price_files
+from flowtally.plans.prices.records import archive_price_files
+from flowtally.sources.tables import is_archive
 from flowtally.sources.topics import open_topic
 from flowtally.streaming.tables import SnapshotTable
+from flowtally.workspace import scratch_tables
 
 
-def compact_items(
-    spark: SparkSession, source: str, output: str, logged_before: date = date.max
-) -> None:
+def compact_items(spark: SparkSession, source: str, output: str) -> None:
     """Compact the JSON files that a flatten job has written since the last time."""
-    CompactedItems(spark, output).compact(source, logged_before)
+    CompactedItems(spark, output).compact(source)
 
 
 def validate(spark: SparkSession, source: str, output: str) -> None:
@@ -36,10 +37,14 @@ def publish(spark: SparkSession, source: str, output: str) -> None:
 
 
 def merge_prices(spark: SparkSession, source: str, output: str, history: str) -> None:
-    """Merge archived price files into the price table, which starts from ``history``."""
+    """Merge a folder of price files, or its archive, into a table that starts from ``history``."""
     table = PriceHistory(spark, output)
     table.fill(spark.read.parquet(history))
-    table.merge(spark.read.parquet(source))
+    if is_archive(source):
+        table.merge(spark.read.parquet(source))
+        return
+    with scratch_tables(spark, "price-lines") as store:
+        table.merge(archive_price_files(spark, source, store))
 
 
 def segment(spark: SparkSession, source: str, output: str) -> None:

@@ -1,7 +1,5 @@
 """Getting landed price files into tables: at once, as a backlog, or merged into the history."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +15,7 @@ from flowtally.plans.prices.records import (
     stream_price_files,
     typed_prices,
 )
-from flowtally.sources.landing import file_names, land_whole_files, restore_folder
+from flowtally.sources.landing import file_names, land_files, restore_folder, waves
 from flowtally.sources.tables import read_for_parsing, read_table
 from flowtally.streaming.replay import replay
 from flowtally.streaming.sinks import cached, for_each_batch
@@ -99,9 +97,10 @@ def price_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which batch took each price file when the backlog is worked off in four batches."""
     lines, folder = read_table(spark, data_dir, "price_file_lines"), new_workspace(spark, "backlog")
-    land_whole_files(lines, folder)
-    backlog = file_names(lines).where(F.col("file_name").endswith(SUFFIX)).count()
-    files_per_batch = max(1, math.ceil(backlog / CATCHUP_BATCHES))
+    backlog = file_names(lines).where(F.col("file_name").endswith(SUFFIX))
+    files_per_batch, arrivals = waves(lines, backlog, CATCHUP_BATCHES)
+    for arrival in arrivals:
+        land_files(arrival, folder)
     output = replay(start_price_intake, stream_price_files(spark, str(folder), files_per_batch))
     return (
         BatchLog(spark, output)

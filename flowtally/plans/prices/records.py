@@ -3,6 +3,7 @@
 Cells are read as text and typed one by one, so an unreadable cell is null and costs nothing else.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -12,8 +13,11 @@ from flowtally.functions.numbers import parse_decimal, parse_whole
 from flowtally.functions.times import parse_date
 from flowtally.operators.codec import evaluate_once
 from flowtally.operators.ranking import latest_per_key
+from flowtally.operators.running import numbered
 from flowtally.schemas import DAILY_PRICE, record
+from flowtally.session import few_listing_tasks
 from flowtally.sources.files import source_file, stream_files
+from flowtally.workspace import Store
 
 # The header of a price file, with the column that each cell becomes.
 HEADER = {
@@ -32,7 +36,7 @@ SUFFIX = ".csv"
 
 _CELLS = record(**dict.fromkeys(HEADER, StringType()))
 _DIALECT = {"escape": '"'}
-_FILES = {"pathGlobFilter": f"*{SUFFIX}", **_DIALECT}
+_FILES = {"recursiveFileLookup": True, **_DIALECT}
 _PARSERS = {"date": parse_date, "double": parse_decimal, "bigint": parse_whole}
 
 
@@ -42,9 +46,9 @@ def read_price_files(spark: SparkSession, folder: str, infer: bool = False) -> D
     With ``infer``, the order and types of the columns come from the files.
     """
     if infer:
-        cells = spark.read.load(folder, "csv", header=True, inferSchema=True, **_FILES)
+        cells = _load(spark, folder, format="csv", header=True, inferSchema=True)
     else:
-        cells = _without_headers(spark.read.load(folder, "csv", _CELLS, **_FILES))
+        cells = _without_headers(_load(spark, folder, format="csv", schema=_CELLS))
     return typed_prices(cells, source_file().alias("file_name"))
 
 
@@ -52,14 +56,25 @@ def stream_price_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = 3, infer: bool = False
 ) -> DataFrame:
     """Like ``read_price_files``, as a stream. It can ``infer`` only from the files there now."""
+    files = _pattern(folder)
     if infer:
-        cells = stream_files(spark, folder, "csv", None, files_per_batch, header=True, **_FILES)
+        cells = stream_files(spark, files, "csv", None, files_per_batch, header=True, **_FILES)
     else:
-        lines = stream_files(spark, folder, "csv", _CELLS, files_per_batch, **_FILES)
+        lines = stream_files(spark, files, "csv", _CELLS, files_per_batch, **_FILES)
         cells = _without_headers(lines)
     return typed_prices(cells, source_file().alias("file_name"))
 
 
+def archive_price_files(spark: SparkSession, folder: str, store: Store) -> DataFrame:
+    """A folder's price files as an archive: their lines, numbered by file name and position."""
+    lines = _load(spark, folder, format="text").select(
+        source_file().alias("file_name"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        F.col("value").alias("line_text"),
+    )
+    return numbered(store(lines), ["file_name", "position"], "line_id", store).drop("position")
+
+
 def archived_cells(lines: DataFrame) -> DataFrame:
     """The data lines of archived price files, with a text column for each cell of the header."""
     filled = lines.where(
@@ -91,6 +106,21 @@ def current_prices(history: DataFrame) -> DataFrame:
     return latest_per_key(dated, TICKER_DAY, ["load_id"]).drop("load_id")
 
 
+def _pattern(folder: str) -> str:
+    return folder if folder.endswith(SUFFIX) else f"{folder.rstrip('/')}/*{SUFFIX}"
+
+
+def _load(spark: SparkSession, folder: str, **options) -> DataFrame:
+    with few_listing_tasks(spark):
+        try:
+            return spark.read.load(_pattern(folder), **_FILES, **options)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # A pattern must match something, but a folder without price files is no error.
+            return spark.read.load(folder, pathGlobFilter=f"*{SUFFIX}", **_FILES, **options)
+
+
 def _without_headers(cells: DataFrame) -> DataFrame:
     """Headers are told by their text, so a file without one, or a piece of one, loses no line."""
     return cells.where(~all_of(F.col(cell).eqNullSafe(cell) for cell in HEADER))

@@ -10,17 +10,24 @@ from flowtally.functions.numbers import sum_or_zero
 from flowtally.functions.times import epoch_seconds
 from flowtally.operators.running import with_previous_max
 from flowtally.operators.windows import with_window_bounds
-from flowtally.plans.trades.records import BUY, SELL, TRADE_WINDOW, side_amount, timed_trades
+from flowtally.plans.trades.records import (
+    BUY,
+    SELL,
+    TRADE_WINDOW,
+    side_amount,
+    timed_trades,
+    with_verdict,
+)
 from flowtally.plans.trades.totals import window_totals
 from flowtally.sources.tables import read_for_parsing, stream_table
 from flowtally.sources.topics import MESSAGE_ID
+from flowtally.streaming.progress import ACCEPTED
 from flowtally.streaming.replay import replay
 from flowtally.streaming.sinks import append_files
 from flowtally.streaming.spec import StreamSpec
 from flowtally.workspace import materialize
 
 CANDIDATE_DELAYS = (0, 1, 5, 15, 60, 240, 1440)
-ACCEPTED = "accepted"
 
 _WINDOW_SECONDS = 15 * 60
 _OFFSETS_PER_BLOCK = 2**14
@@ -30,17 +37,6 @@ _LEDGER_SCHEMA = (
 )
 
 
-def with_verdict(trades: DataFrame, delay_minutes: int) -> DataFrame:
-    """Add whether a trade reached the log in time (``accepted``), ``late`` or ``ahead`` of time."""
-    deadline = F.timestamp_add("MINUTE", F.lit(delay_minutes), "trade_time")
-    verdict = (
-        F.when(F.col("msg_time") < F.col("trade_time"), "ahead")
-        .when(F.col("msg_time") > deadline, "late")
-        .otherwise(ACCEPTED)
-    )
-    return trades.withColumn("verdict", verdict)
-
-
 def start_closed_windows(
     messages: DataFrame, output: str, spec: StreamSpec, *, delay_minutes: int = 60
 ) -> StreamingQuery:
@@ -51,7 +47,7 @@ def start_closed_windows(
     closed windows are under ``accepted``, and each rejected trade is a row of its own that shows
     what its window lacks. Both are committed together.
     """
-    judged = with_verdict(timed_trades(messages), delay_minutes)
+    judged = with_verdict(timed_trades(messages), f"{delay_minutes} minutes")
     accepted = F.col("verdict") == ACCEPTED
     closed = window_totals(judged.where(accepted), watermark=f"{delay_minutes} minutes")
     rejected = judged.where(~accepted).select(

@@ -11,6 +11,7 @@ from flowtally.plans.trades.records import BUY, SELL, timed_trades
 from flowtally.plans.trades.totals import window_totals
 from flowtally.sources.tables import stream_table
 from flowtally.sources.topics import LOG_ORDER, MESSAGE_ID, FolderTopic, open_topic
+from flowtally.streaming.ordering import for_each_ordered_batch
 from flowtally.streaming.replay import replay
 from flowtally.streaming.sinks import cached, for_each_batch, replace_snapshots
 from flowtally.streaming.spec import StreamSpec
@@ -129,27 +130,30 @@ def start_position_alerts(
     *,
     limit: int = POSITION_LIMIT,
     alert_topic: str | None = None,
+    head_start: str = "1 hour",
 ) -> StreamingQuery:
     """Send a JSON alert, keyed by broker, when a broker's net for a day passes ``limit``.
 
     Alerts go to ``alert_topic``, by default the folder ``<output>/alerts``. Positions are carried
     from batch to batch in ``<output>/positions`` rather than in per-key stream state, which would
     lead all trades of a dominant broker through one task.
+
+    Trades are taken in log order even if a partition lags; see ``for_each_ordered_batch``, which
+    also explains ``head_start``.
     """
     spark = messages.sparkSession
     positions = KeyedTable(spark, f"{output}/positions", BROKER_DAY)
     alerts = open_topic(spark, alert_topic or f"{output}/alerts")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            blocks = with_even_blocks(positions.with_stored(batch, batch_id), BROKER_DAY, LOG_ORDER)
-            with materialized(blocks, "position-moves") as moves:
-                breaches = limit_breaches(moves, limit)
-                alerts.send(encode_json(breaches, "broker_code", breaches.columns), batch_id)
-                closing = moves.groupBy(*BROKER_DAY).agg(F.sum("net").alias("net"))
-                positions.upsert(closing, batch_id)
-
-    return for_each_batch(position_moves(timed_trades(messages)), spec, write_batch)
+        blocks = with_even_blocks(positions.with_stored(batch, batch_id), BROKER_DAY, LOG_ORDER)
+        with materialized(blocks, "position-moves") as moves:
+            breaches = limit_breaches(moves, limit)
+            alerts.send(encode_json(breaches, "broker_code", breaches.columns), batch_id)
+            positions.upsert(moves.groupBy(*BROKER_DAY).agg(F.sum("net").alias("net")), batch_id)
+
+    moves = position_moves(timed_trades(messages))
+    return for_each_ordered_batch(messages, moves, f"{output}/held", spec, write_batch, head_start)
 
 
 def decode_alerts(messages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from flowtally.operators.codec import decode_json, evaluate_once
 from flowtally.schemas import TRADE
 from flowtally.sources.tables import stream_table
 from flowtally.sources.topics import MESSAGE_ID
+from flowtally.streaming.progress import ACCEPTED, AHEAD, LATE
 from flowtally.streaming.replay import replay
 from flowtally.streaming.sinks import append_files
 from flowtally.streaming.spec import StreamSpec
@@ -32,6 +33,16 @@ def timed_trades(messages: DataFrame) -> DataFrame:
     return decode_trades(messages).where(F.col("trade_time").isNotNull())
 
 
+def with_verdict(trades: DataFrame, delay: str) -> DataFrame:
+    """Add whether a trade reached the log within ``delay``, later, or ahead of its own time."""
+    verdict = (
+        F.when(F.col("msg_time") < F.col("trade_time"), AHEAD)
+        .when(F.col("msg_time") > F.col("trade_time") + F.expr(f"INTERVAL {delay}"), LATE)
+        .otherwise(ACCEPTED)
+    )
+    return trades.withColumn("verdict", verdict)
+
+
 def side_amount(side: str) -> Column:
     """A trade's amount if its type is exactly ``side``, otherwise 0."""
     return F.when(F.col("trade_type") == side, F.col("amount")).otherwise(0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.functions.times import date_of_epoch_millis, epoch_seconds
+from flowtally.operators.joins import salted_join
 from flowtally.plans.trades.records import BUY, SELL, timed_trades
 from flowtally.sources.tables import stream_table
 from flowtally.sources.topics import MESSAGE_ID
@@ -20,6 +21,7 @@ from flowtally.streaming.tables import KeyedTable
 # Only trades of one broker and amount in one stretch of time are ever compared.
 _CELL = ("broker_code", "amount", "stretch")
 _REACHES_PER_STRETCH = 10
+_PURCHASE = ("buy_time", *MESSAGE_ID)
 
 
 def trade_legs(trades: DataFrame, within_seconds: int) -> DataFrame:
@@ -60,7 +62,7 @@ def match_legs(legs: DataFrame, within_seconds: int) -> DataFrame:
         .where(F.col("sells") > 0)
     )
     purchases = legs.where(~F.col("is_sale")).withColumnRenamed("trade_time", "buy_time")
-    return purchases.join(outlook, [*_CELL, "buy_time"]).select(
+    return salted_join(purchases, outlook, [*_CELL, "buy_time"], spread_by="msg_offset").select(
         *MESSAGE_ID, "broker_code", "amount", "buy_time", "first_sell_time", "sells"
     )
 
@@ -76,7 +78,7 @@ def start_round_trips(
     spark = messages.sparkSession
     dated_cell = ["stretch_date", *_CELL]
     legs = KeyedTable(spark, f"{output}/legs", [*dated_cell, *MESSAGE_ID])
-    matches = KeyedTable(spark, f"{output}/matches", MESSAGE_ID)
+    matches = KeyedTable(spark, f"{output}/matches", _PURCHASE)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -90,4 +92,4 @@ def start_round_trips(
 def trade_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases that their broker sold again, in the same amount, within a minute."""
     output = replay(start_round_trips, stream_table(spark, data_dir, "trade_messages"))
-    return KeyedTable(spark, f"{output}/matches", MESSAGE_ID).read()
+    return KeyedTable(spark, f"{output}/matches", _PURCHASE).read()

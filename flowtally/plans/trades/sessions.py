@@ -1,6 +1,6 @@
 """Sessions: a broker's spells of activity, separated by pauses."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,14 +53,30 @@ def start_broker_sessions(
 ) -> StreamingQuery:
     """Keep brokers' spells of trading in a keyed table. A pause over ``gap_seconds`` ends one.
 
-    No trade is too late: one that bridges a pause replaces the two sessions around it with one.
+    No trade is too late: one that bridges a pause replaces the two sessions around it with one. A
+    batch reads back only the sessions that began on a day within one gap of its trades, and those
+    that ``<output>/overnight`` lists as running into such a day.
     """
-    sessions = KeyedTable(messages.sparkSession, output, SESSION_KEYS)
+    spark = messages.sparkSession
+    sessions = KeyedTable(spark, output, SESSION_KEYS)
+    overnight = KeyedTable(spark, f"{output}/overnight", ["day", "broker_code"])
+
+    def days(first: Column, last: Column) -> Column:
+        numbers = F.sequence(F.unix_date(first.cast("date")), F.unix_date(last.cast("date")))
+        return F.explode(F.transform(numbers, lambda n: F.date_from_unix_date(n))).alias("day")
 
     def write_batch(trades: DataFrame, batch_id: int) -> None:
+        first, last = F.col("first_trade"), F.col("last_trade")
+        gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
         with cached(session_pieces(trades, gap_seconds)) as pieces:
-            known = sessions.with_stored(pieces, batch_id, matching=pieces.select("broker_code"))
+            near = pieces.select(days(first - gap, last + gap), "broker_code")
+            starts = near.select(F.col("day").cast("timestamp_ntz").alias("first_trade"))
+            if not overnight.is_new(before=batch_id):
+                starts = starts.union(overnight.read(batch_id, near).select(first))
+            known = sessions.with_stored(pieces, batch_id, pieces.select("broker_code"), starts)
             sessions.upsert(join_pieces(known, gap_seconds), batch_id, delete_flag="absorbed")
+        spanned = sessions.changes([batch_id]).select(days(first, last), *SESSION_KEYS)
+        overnight.upsert(spanned.where(F.col("day") > first.cast("date")), batch_id)
 
     trades = timed_trades(messages).where(F.col("broker_code").isNotNull())
     needed = trades.select("broker_code", "trade_time", "trade_type", "amount")

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from flowtally.functions.times import hour_start, week_start
 from flowtally.operators.codec import encode_json
 from flowtally.operators.windows import totals_by_window
-from flowtally.plans.trades.records import TRADE_WINDOW, side_totals, timed_trades
+from flowtally.plans.trades.records import TRADE_WINDOW, side_totals, timed_trades, with_verdict
 from flowtally.sources.tables import read_for_parsing, stream_table
 from flowtally.sources.topics import Topic, send_stream
+from flowtally.streaming.progress import ACCEPTED, with_tally
 from flowtally.streaming.replay import PeriodFeed, Replay, replay
 from flowtally.streaming.sinks import cached, for_each_batch, upsert_changes
 from flowtally.streaming.spec import StreamSpec
@@ -47,12 +48,14 @@ def start_window_totals(
     """Keep buy and sell totals per window, and per ``keys``, upserting what each batch touched.
 
     By default every trade counts, however late, and state is kept for good. A ``watermark`` bounds
-    the state. Trades dated after their arrival are then left out, because a single one of them
-    would move the watermark past all that follow.
+    the state: trades that reached the log later than that are left out, and so are those dated
+    after their arrival, one of which would move the watermark past all that follow. The progress of
+    each batch counts both kinds.
     """
     trades = timed_trades(messages)
     if watermark:
-        trades = trades.where(F.col("trade_time") <= F.col("msg_time"))
+        judged = with_tally(with_verdict(trades, watermark), F.col("verdict"))
+        trades = judged.where(F.col("verdict") == ACCEPTED)
     totals = window_totals(trades, keys, width, step, watermark)
     return upsert_changes(totals, output, spec, [*keys, "window_start"], keep_changes)
 

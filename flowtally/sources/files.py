@@ -4,15 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A file may land in pieces, each named ``piece-<number>~<URL-encoded name of the file>``.
-_PIECE_NAME = "piece-%09d~%s"
-_PIECE_PREFIX = r"^piece-\d+~"
-
-# Spark hides or misreads other names, so such a file lands as a single piece.
-_PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]*\z"
-
-# Endings by which Spark takes a file for compressed or unfinished. Archived lines are neither.
-_MISLEADING_ENDING = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_)\z"
+# A restored file is a folder ``restored=~<name>``, its name URL-encoded with ``~`` for ``%``.
+RESTORED = "restored"
+_RESTORED_PREFIX = f"{RESTORED}=~"
 
 # By default a stream ignores files a week older than the newest, and cuts a batch short when its
 # cached listing runs out.
@@ -27,10 +21,11 @@ def stream_files(
     files_per_batch: int | None = None,
     **options,
 ) -> DataFrame:
-    """The files of a folder as a stream, oldest first, by default all waiting ones in one batch.
+    """The files below a folder as a stream, oldest first, by default all waiting in one batch.
 
     Without a ``schema`` it is inferred from the files that are there now.
     """
+    options.setdefault("recursiveFileLookup", True)
     if schema is None:
         schema = spark.read.load(folder, file_format, inferSchema=True, **options).schema
     if files_per_batch is not None:
@@ -38,17 +33,17 @@ def stream_files(
     return spark.readStream.load(folder, file_format, schema, **_TAKE_EVERY_FILE, **options)
 
 
-def landed_name(file_name: Column, piece: Column) -> Column:
-    """The name under which a piece of a file lands. Piece 0 is the whole file."""
-    escaped = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
-    encoded = F.regexp_replace(escaped, _MISLEADING_ENDING, "%2E$1")
-    is_plain = (piece == 0) & encoded.rlike(_PLAIN_NAME)
-    return F.when(is_plain, file_name).otherwise(F.format_string(_PIECE_NAME, piece, encoded))
+def restored_name(file_name: Column) -> Column:
+    """The value of partition column ``RESTORED`` for a file. Spark hides or alters no such name."""
+    encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
+    finished = F.replace(encoded, F.lit("._COPYING_"), F.lit("%2E_COPYING_"))
+    return F.concat(F.lit("~"), F.replace(finished, F.lit("%"), F.lit("~")))
 
 
 def source_file() -> Column:
-    """The name, without folder, of the file that a row was read from, whole or in pieces."""
+    """The name, without folder, of the plain or restored file that a row was read from."""
     # Spark gives the name as part of a URI, where a plus sign is not an encoded blank.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    whole_name = F.try_url_decode(F.regexp_replace(name, _PIECE_PREFIX, ""))
-    return F.when(name.rlike(_PIECE_PREFIX), whole_name).otherwise(name)
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    encoded = F.replace(F.substr(folder, F.lit(len(_RESTORED_PREFIX) + 1)), F.lit("~"), F.lit("%"))
+    return F.when(folder.startswith(_RESTORED_PREFIX), F.try_url_decode(encoded)).otherwise(name)

@@ -1,131 +1,64 @@
-"""Restoring a landing folder from its archive, which holds the files line by line."""
+"""Restoring a landing folder from its archive, which holds the files line by line.
 
-import os
-import time
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from itertools import groupby
-from operator import itemgetter
-from urllib.parse import unquote, unquote_plus
-from uuid import uuid4
+Spark cannot choose the names of the files it writes, so each restored file is a folder that bears
+its name. The readers in ``sources.files`` treat both alike.
+"""
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.operators.running import numbered
 from flowtally.paths import SharedPath
 from flowtally.session import shuffle_width
-from flowtally.sources.files import landed_name
+from flowtally.sources.files import RESTORED, restored_name
 from flowtally.sources.tables import read_table
-from flowtally.workspace import materialize, new_workspace
+from flowtally.workspace import new_workspace, scratch_tables
 
-LONG_FILE_LINES = 10_000
-
-_MANY_FILES = 100
-_PARALLEL_RENAMES = 16
+PIECE_LINES = 2048
 
 
 def restore_folder(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Land all files of an archived landing folder and return where they are."""
+    """Land an archived folder, in pieces, for a job that takes it all at once and by the line."""
     folder = new_workspace(spark, "landing")
-    land_files(read_table(spark, data_dir, table), folder)
+    land_files(read_table(spark, data_dir, table), folder, PIECE_LINES)
     return str(folder)
 
 
-def land_files(lines: DataFrame, folder: SharedPath, long_lines: int = LONG_FILE_LINES) -> None:
-    """Add archived files to a folder.
+def land_files(lines: DataFrame, folder: SharedPath, piece_lines: int | None = None) -> None:
+    """Add archived files to a folder, in one pass and one shuffle.
 
-    A file of more than ``long_lines`` lines lands in pieces, so that all tasks write equally much.
+    By default a file stays whole, and so is written by one task. Given ``piece_lines``, runs of
+    that many line ids are dealt to all tasks, and a file has a piece from each that got some.
     """
-    sizes = lines.groupBy("file_name").agg((F.count("*") > long_lines).alias("is_long"))
-    files, long_files = sizes.agg(F.count("*"), F.count_if("is_long")).first()
-    if long_files:
-        # Once its size is known the short list is broadcast, so no long file meets in one task.
-        listed = materialize(sizes.where("is_long"), "long-files")
-        _write(lines.join(listed, "file_name", "left"), folder, files)
-    else:
-        _write(lines.withColumn("is_long", F.lit(False)), folder, files)
-
-
-def land_whole_files(lines: DataFrame, folder: SharedPath) -> None:
-    """Add archived files to a folder uncut, for jobs to which the number of files matters."""
-    _write(lines.withColumn("is_long", F.lit(False)), folder, file_names(lines).count())
-
-
-def file_names(lines: DataFrame) -> DataFrame:
-    return lines.select("file_name").distinct()
-
-
-def _write(lines: DataFrame, folder: SharedPath, files: int) -> None:
-    """Write the files and date them so that a stream takes them in the order of their names."""
-    folder.make_folder()
-    tasks, is_long = shuffle_width(lines.sparkSession), F.col("is_long")
-    divided = lines.repartitionByRange(tasks, "file_name", F.when(is_long, F.col("line_id")))
-    pieces = divided.withColumn("piece", F.when(is_long, F.spark_partition_id() + 1).otherwise(0))
-    # On a mounted file system, Spark's writer starts several processes for every file.
-    if files > _MANY_FILES and folder.mounted_path():
-        _write_from_tasks(pieces, folder.mounted_path(), tasks, files)
-    else:
-        _write_and_rename(pieces, folder)
-
-
-def _write_and_rename(lines: DataFrame, folder: SharedPath) -> None:
-    waiting = new_workspace(lines.sparkSession, "waiting")
-    name = landed_name(F.col("file_name"), F.col("piece"))
+    piece = [] if piece_lines is None else [F.floor(F.col("line_id") / piece_lines)]
     (
-        lines.select(name.alias("file"), "line_id", "line_text")
-        .sortWithinPartitions("file", "line_id")
+        lines.repartition(shuffle_width(lines.sparkSession), "file_name", *piece)
+        .select(restored_name(F.col("file_name")).alias(RESTORED), "line_id", "line_text")
+        .sortWithinPartitions(RESTORED, "line_id")
         .drop("line_id")
-        .write.partitionBy("file")
+        .write.mode("append")
+        .partitionBy(RESTORED)
         .option("maxRecordsPerFile", 0)
-        .text(str(waiting))
+        .text(str(folder))
     )
-    written = waiting.glob("file=*/part-*")
-    parts = {unquote(part.parent.name.removeprefix("file=")): part for part in written}
-    first_moment = _now_millis() - len(parts)
-
-    def file_and_piece(landed: str) -> tuple[str, str]:
-        piece, _, encoded = landed.rpartition("~")
-        return unquote_plus(encoded), piece
-
-    def move(rank: int, landed: str) -> None:
-        parts[landed].set_modified(first_moment + rank)
-        parts[landed].rename(folder / landed)
-
-    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(move, range(len(parts)), sorted(parts, key=file_and_piece)))
-
 
-def _write_from_tasks(lines: DataFrame, directory: str, tasks: int, files: int) -> None:
-    """A task that runs again replaces each of its files by an equal one, in one step."""
-    first_moment = _now_millis() - tasks * files
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, str], pa.Array]]:
-        for batch in batches:
-            runs, start = pc.run_end_encode(batch["name"]), 0
-            for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-                yield (batch["task"][0].as_py(), name), batch["line"][start:end]
-                start = end
+def file_names(lines: DataFrame) -> DataFrame:
+    return lines.select("file_name").distinct()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rank, ((task, name), content) in enumerate(groupby(chunks(batches), itemgetter(0))):
-            draft = os.path.join(directory, f".draft-{uuid4().hex}")
-            with open(draft, "wb") as file:
-                for _, chunk in content:
-                    file.writelines(chunk.to_numpy(zero_copy_only=False))
-            moment = (first_moment + task * files + rank) * 10**6
-            os.utime(draft, ns=(moment, moment))
-            os.replace(draft, os.path.join(directory, name))
-        return iter(())
 
-    in_order = lines.sortWithinPartitions("file_name", "piece", "line_id").select(
-        F.spark_partition_id().alias("task"),
-        landed_name(F.col("file_name"), F.col("piece")).alias("name"),
-        F.concat("line_text", F.lit("\n")).cast("binary").alias("line"),
-    )
-    in_order.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+def waves(lines: DataFrame, names: DataFrame, count: int) -> tuple[int, list[DataFrame]]:
+    """Cut an archive, in the order of file names, into at most ``count`` waves.
 
-
-def _now_millis() -> int:
-    return time.time_ns() // 10**6
+    Returns how many of ``names`` each wave but the last has, and the lines of the waves.
+    """
+    with scratch_tables(lines.sparkSession, "file-names") as store:
+        names = store(names)
+        total = names.count()
+        size = max(1, -(-total // count))
+        place = F.col("place")
+        ranked = numbered(names, ["file_name"], "place", store)
+        cuts = ranked.where((place % size == 0) & (place < total)).collect()
+    last_names = [row.file_name for row in sorted(cuts, key=lambda row: row.place)]
+    wave = sum(((F.col("file_name") > name).cast("int") for name in last_names), F.lit(0))
+    return size, [lines.where(wave == number) for number in range(len(last_names) + 1)]

@@ -44,7 +44,7 @@ def stream_parquet(
     # A stream refuses the path of a single file, but accepts a pattern that matches only it.
     parent, slash, name = location.rstrip("/").rpartition("/")
     path = f"{parent}{slash}{{{name}}}" if is_archive(location) else location
-    rows = stream_files(spark, path, "parquet", schema, files_per_batch, recursiveFileLookup=True)
+    rows = stream_files(spark, path, "parquet", schema, files_per_batch)
     return on_all_cores(rows, location) if is_archive(location) else rows
 
 

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from urllib.parse import parse_qsl, urlsplit
+from uuid import UUID, uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from flowtally.schemas import MESSAGE
 from flowtally.sources.tables import stream_parquet
 from flowtally.streaming.sinks import CONSOLE, for_each_batch, to_console
 from flowtally.streaming.spec import StreamSpec
-from flowtally.streaming.tables import BatchLog
+from flowtally.streaming.tables import BatchLog, running_stream
 
 CONNECTOR = "kafka"
 EARLIEST = "earliest"
@@ -39,6 +40,8 @@ _LOG_APPEND_TIME = 1
 
 # Spark's generated ids count a task's rows in their lower 33 bits.
 _OFFSETS_PER_BATCH = 2**33
+# A partition's number is made of 40 bits of its writer's id and the number of the writing task.
+_WRITERS, _TASKS_PER_WRITER = 2**40, 2**23
 
 
 @dataclass(frozen=True)
@@ -123,21 +126,28 @@ class FolderTopic:
         )
 
     def send(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        """Log a batch, unless that ``batch_id`` is there. Each writing task is one partition."""
-        log = BatchLog(self.spark, self.location)
+        """Log a batch, unless this writer has logged that ``batch_id``.
+
+        Every stream is a writer, and so is every call without a ``batch_id``. Each has a folder and
+        partitions of its own, one per writing task, so any number of them can share the topic.
+        """
+        self.create()
         if batch_id is None:
-            batch_id = log.next_batch_id()
+            writer, batch_id = uuid4(), 0
+        else:
+            writer = UUID(running_stream(self.spark) or "0" * 32)
+        first_partition = writer.int % _WRITERS * _TASKS_PER_WRITER
         row_in_task = F.monotonically_increasing_id() % _OFFSETS_PER_BATCH
         stamped = messages.select(
             (row_in_task + batch_id * _OFFSETS_PER_BATCH).alias("msg_offset"),
-            F.spark_partition_id().cast("bigint").alias("msg_partition"),
+            (F.spark_partition_id().cast("bigint") + first_partition).alias("msg_partition"),
             F.lit(SharedPath(self.spark, self.location).name).alias("msg_topic"),
             from_instant(F.current_timestamp()).alias("msg_time"),
             F.lit(_LOG_APPEND_TIME).alias("msg_time_type"),
             F.col("key").cast("binary").alias("msg_key"),
             F.col("value").cast("binary").alias("msg_value"),
         )
-        log.append(stamped, batch_id)
+        BatchLog(self.spark, f"{self.location}/writer={writer}").append(stamped, batch_id)
 
 
 Topic = KafkaTopic | FolderTopic

@@ -1,8 +1,9 @@
 """A durable log of what every batch of a stream did."""
 
+import logging
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,16 +11,27 @@ from flowtally.functions.numbers import array_sum
 from flowtally.functions.times import from_instant
 from flowtally.paths import SharedPath
 
+log = logging.getLogger(__name__)
+
+# What a job may do with a row because of its time.
+VERDICTS = ACCEPTED, LATE, AHEAD, UNTIMED = "accepted", "late", "ahead", "untimed"
+
 # The parts of Spark's progress report that the log is read for.
 _REPORT = """
     name string, runId string, batchId long, timestamp timestamp, batchDuration long,
     numInputRows long, inputRowsPerSecond double, processedRowsPerSecond double,
     sources array<struct<endOffset string, latestOffset string>>,
     stateOperators array<struct<
-        numRowsTotal long, memoryUsedBytes long, numRowsDroppedByWatermark long>>
+        numRowsTotal long, memoryUsedBytes long, numRowsDroppedByWatermark long>>,
+    observedMetrics struct<verdicts map<string, long>>
 """
 
 
+def with_tally(rows: DataFrame, verdict: Column) -> DataFrame:
+    """The same rows. Each batch's progress then says how many had each of the ``VERDICTS``."""
+    return rows.observe("verdicts", *[F.count_if(verdict == name).alias(name) for name in VERDICTS])
+
+
 class ProgressLog:
     """Spark's progress reports, kept as JSON files in a folder.
 
@@ -29,25 +41,35 @@ class ProgressLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = SharedPath(spark, folder)
-        self._recorded_until: dict[str, str] = {}
+        self._last_batch: dict[str, int] = {}
 
     def catch_up(self, query: StreamingQuery) -> None:
         """Record the batches finished since the last call. A stream remembers its last hundred."""
-        since, latest = self._recorded_until.get(query.runId, ""), query.lastProgress
-        if latest is None or latest.timestamp == since:
+        last, latest = self._last_batch.get(query.runId), query.lastProgress
+        if latest is None or latest.batchId == last:
+            return
+        finished = [report for report in query.recentProgress if "addBatch" in report.durationMs]
+        new = [report for report in finished if last is None or report.batchId > last]
+        if not new:
             return
-        new = [report for report in query.recentProgress if report.timestamp > since]
-        batches = [report.json for report in new if "addBatch" in report.durationMs]
-        if batches:
-            (self._folder / f"{uuid4().hex}.json").create_text("\n".join(batches))
-        self._recorded_until[query.runId] = max((report.timestamp for report in new), default=since)
+        if last is not None and new[0].batchId > last + 1:
+            log.warning("%s: %d batches went unrecorded", query.name, new[0].batchId - last - 1)
+        (self._folder / f"{uuid4().hex}.json").create_text("\n".join(report.json for report in new))
+        self._last_batch[query.runId] = new[-1].batchId
 
     def read(self) -> DataFrame:
         """One row per recorded batch.
 
         ``backlog_rows`` is what the source held beyond the batch. Kafka tells this; files do not.
+        Jobs that judge rows by their time count them before any aggregation: ``accepted_rows`` and
+        the three kinds of dropped rows add up to their valid input. ``updates_dropped`` are sums of
+        accepted rows that came after the watermark because their partition lagged, and should be 0.
+        ``unrecorded_batches`` went by between this batch and the last one recorded.
         """
         reports = self._folder.spark.read.schema(_REPORT).json(str(self._folder.make_folder()))
+        tally = F.col("observedMetrics.verdicts")
+        in_order = Window.partitionBy("name").orderBy("batchId")
+        step = F.col("batchId") - F.lag("batchId").over(in_order)
         return reports.select(
             F.col("name").alias("stream_name"),
             F.col("runId").alias("run_id"),
@@ -60,7 +82,10 @@ class ProgressLog:
             array_sum(F.transform("sources", _offsets_behind), "bigint").alias("backlog_rows"),
             _state_total("numRowsTotal").alias("state_rows"),
             _state_total("memoryUsedBytes").alias("state_bytes"),
-            _state_total("numRowsDroppedByWatermark").alias("late_rows_dropped"),
+            tally[ACCEPTED].alias("accepted_rows"),
+            *[F.coalesce(tally[v], F.lit(0)).alias(f"{v}_rows_dropped") for v in VERDICTS[1:]],
+            _state_total("numRowsDroppedByWatermark").alias("updates_dropped"),
+            F.greatest(step - 1, F.lit(0)).alias("unrecorded_batches"),
         )
 
 

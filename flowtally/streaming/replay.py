@@ -1,7 +1,6 @@
 """Running streaming jobs over archived data, for backfills, reports and drills."""
 
-import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.paths import SharedPath
-from flowtally.session import few_listing_tasks, shuffle_width
+from flowtally.session import few_listing_tasks
 from flowtally.sources.files import stream_files
 from flowtally.streaming.spec import UNTIL_DRAINED, StreamSpec
 from flowtally.streaming.state import last_committed_batch
@@ -23,10 +22,11 @@ class Replay:
     The stream is called ``<name>-<random suffix>``, so replays of one job can run side by side.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, output: str | None = None):
         self.folder = new_workspace(spark, name)
-        self.output = str(self.folder / "output")
-        self.spec = StreamSpec(self.folder.name, str(self.folder / "checkpoint"), UNTIL_DRAINED)
+        self.output = output or str(self.folder / "output")
+        checkpoint = str(self.folder / "checkpoint")
+        self.spec = StreamSpec(self.folder.name, checkpoint, UNTIL_DRAINED, light_checkpoint=True)
 
     def starter(self, job: Callable[..., StreamingQuery], source, **options) -> Callable:
         """A function that starts the job, for running it under ``supervise``."""
@@ -68,33 +68,23 @@ class PeriodFeed:
         self._periods = {
             date.fromisoformat(path.name.partition("=")[2]): path for path in held.glob("period=*")
         }
-        self._released = (folder / "released").make_folder()
-        self._stream = stream_files(
-            rows.sparkSession, str(self._released), "parquet", rows.schema, recursiveFileLookup=True
-        )
+        self.released = (folder / "released").make_folder()
+        self._stream = stream_files(rows.sparkSession, str(self.released), "parquet", rows.schema)
 
-    def run_per_period(self, run: Replay, job: Callable[..., StreamingQuery], **options) -> None:
-        """Release each period all at once and start the job anew for it, from its checkpoint."""
+    def releases(self) -> Iterator[DataFrame]:
+        """Yield the stream after releasing each whole period, or just once if there is none."""
         for first_day, path in self._periods.items():
-            path.rename(self._released / first_day.isoformat())
-            run.run(job, self._stream, **options)
+            path.rename(self.released / first_day.isoformat())
+            yield self._stream
         if not self._periods:
-            run.run(job, self._stream, **options)
+            yield self._stream
+
+    def run_per_period(self, run: Replay, job: Callable[..., StreamingQuery], **options) -> None:
+        """Start the job anew for each period, from its checkpoint."""
+        for stream in self.releases():
+            run.run(job, stream, **options)
 
     def period_of(self, batch_id: Column) -> Column:
         """The first day of the period that a batch took."""
         first_days = F.array(*map(F.lit, self._periods)).cast("array<date>")
         return F.get(first_days, batch_id.cast("int"))
-
-
-def stream_in_order(
-    rows: DataFrame, order: Sequence[str], batches: int, folder: SharedPath
-) -> DataFrame:
-    """A table as a backlog that a stream works off in about ``batches`` batches, by ``order``."""
-    spark = rows.sparkSession
-    files_per_batch = shuffle_width(spark)
-    rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(str(folder))
-    files = sorted(folder.glob("part-*"), key=lambda path: int(path.name.split("-")[1]))
-    for modified, path in enumerate(files, start=int(time.time() * 1000)):
-        path.set_modified(modified)
-    return stream_files(spark, str(folder), "parquet", rows.schema, files_per_batch)

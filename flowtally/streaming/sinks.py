@@ -13,8 +13,9 @@ CONSOLE = "console"
 
 
 def to_console(rows: DataFrame, spec: StreamSpec, mode: str = "append") -> StreamingQuery:
-    """Print the first rows of every batch. For trying a job out on little data."""
-    return spec.start(rows.sparkSession, rows.writeStream.format("console").outputMode(mode))
+    """Print every batch. Its rows pass through this process, so it suits little data."""
+    writer = rows.writeStream.format("console").options(numRows=spec.console_rows, truncate=False)
+    return spec.start(rows.sparkSession, writer.outputMode(mode))
 
 
 def append_files(
@@ -67,10 +68,15 @@ def replace_snapshots(
 
     ``finish`` adds steps that a stream cannot take, such as window functions.
     """
+
+    def print_finished(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            finish(batch).show(spec.console_rows, truncate=False)
+
     if output == CONSOLE and finish is None:
         return to_console(totals, spec, "complete")
     if output == CONSOLE:
-        return for_each_batch(totals, spec, lambda batch, _: finish(batch).show(), "complete")
+        return for_each_batch(totals, spec, print_finished, "complete")
 
     table = SnapshotTable(totals.sparkSession, output)
     if finish is None:

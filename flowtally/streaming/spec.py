@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flowtally.paths import SharedPath
 from flowtally.session import scoped_defaults, shuffle_width
 
 EVERY_MINUTE = "1 minute"
 WITHOUT_PAUSE = "0 seconds"
 UNTIL_DRAINED = "until-drained"
+# The most that Spark can print.
+ALL_ROWS = 2**31 - 17
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -20,9 +21,8 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a mounted file system the default manager starts several processes for every rename, and
-# Hadoop already keeps a checksum beside every file.
-_MOUNTED_CHECKPOINT = {
+# Plain renames, and no checksum files beyond Hadoop's own: a batch commits with fewer operations.
+_LIGHT_CHECKPOINT = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -36,11 +36,16 @@ class StreamSpec:
 
     ``trigger`` is the interval between batches, or ``UNTIL_DRAINED`` to work off the input that
     is there at the start and then end. Starting again with the same checkpoint resumes the stream.
+    ``console_rows`` limits what a batch prints to the console; by default it prints every row.
+    ``light_checkpoint`` gives up Spark's checks against a damaged checkpoint for faster commits,
+    and suits one that is thrown away after the run.
     """
 
     name: str
     checkpoint: str
     trigger: str = EVERY_MINUTE
+    console_rows: int = ALL_ROWS
+    light_checkpoint: bool = False
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.queryName(self.name).option("checkpointLocation", self.checkpoint)
@@ -57,6 +62,4 @@ class StreamSpec:
         Other threads see these settings meanwhile, so none may affect a write that is under way.
         """
         settings = {"spark.sql.shuffle.partitions": str(shuffle_width(spark)), **_LARGE_STATE}
-        if SharedPath(spark, self.checkpoint).mounted_path():
-            settings |= _MOUNTED_CHECKPOINT
-        return settings
+        return settings | _LIGHT_CHECKPOINT if self.light_checkpoint else settings

@@ -4,25 +4,40 @@ Spark may hand a batch over again after a crash. All three tables therefore writ
 hidden folder and publish it by renaming that to ``batch_id=N``: readers see whole batches only,
 and a batch that is already there is skipped. Like Spark's checkpoints, this needs a file system
 with atomic renames.
+
+Batch ids mean something only within one checkpoint, so a table belongs to the first stream that
+writes to it, and any other writer is refused.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowtally.operators.joins import date_columns, rows_matching
+from flowtally.operators.joins import rows_matching
 from flowtally.paths import SharedPath
 
 COMPACT_EVERY = 16
+HASH_PARTITIONS = 32
 
 # The small files by which a folder tells what kind of table it is.
 _LOG_FILE = "_log.json"
 _SNAPSHOT_FILE = "_snapshot"
 _KEYS_FILE = "_keys.json"
+_OWNER_FILE = "_stream.json"
+_PARTS_FILE = "_parts.json"
+
+
+class ForeignWriter(RuntimeError):
+    """A table was given a batch that it could mistake for one of another writer's."""
+
+
+def running_stream(spark: SparkSession) -> str | None:
+    """The id of the stream whose batch this thread is writing. It lasts with the checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def read_output(spark: SparkSession, location: str) -> DataFrame:
@@ -52,6 +67,7 @@ class BatchLog:
         self._format = file_format
         self._partition_by = list(partition_by)
         self._written_here: set[int] = set()
+        self._owner: list | None = None
 
     def declare(self, schema: StructType) -> None:
         """Fix the columns, which makes the table readable before its first batch."""
@@ -72,6 +88,7 @@ class BatchLog:
         self, rows: DataFrame, batch_id: int, notes: Mapping[str, str] | None = None
     ) -> None:
         """Publish a batch unless it is there. ``notes`` are small text files published with it."""
+        self._admit(batch_id)
         if self.folder(batch_id).exists():
             # A stateful stream saves its state only while the batch's rows are being consumed.
             rows.write.format("noop").mode("append").save()
@@ -91,6 +108,8 @@ class BatchLog:
 
         Both logs must have been declared, each with those of the columns that it is to show.
         """
+        self._admit(batch_id)
+        other._admit(batch_id)
         draft = self._new_draft()
         routed = rows.withColumn("diverted", diverted.eqNullSafe(True))
         routed.write.save(str(draft), self._format, partitionBy="diverted")
@@ -99,20 +118,44 @@ class BatchLog:
                 part.make_folder().rename(log.folder(batch_id))
         draft.remove()
 
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all, each with its ``batch_id``."""
-        layout = json.loads((self._root / _LOG_FILE).read_text())
-        schema = StructType.fromJson(layout["schema"]).add("batch_id", "long")
+    def read(
+        self, batch_ids: Sequence[int] | None = None, extra: StructType | None = None
+    ) -> DataFrame:
+        """The rows of the given batches, by default of all, each with its ``batch_id``.
+
+        ``extra`` are columns beyond the declared ones, null where a batch does not have them.
+        """
         folders = [self._root] if batch_ids is None else map(self.folder, batch_ids)
+        return self.read_folders(folders, extra)
+
+    def read_folders(
+        self, folders: Iterable[SharedPath], extra: StructType | None = None
+    ) -> DataFrame:
+        layout = json.loads((self._root / _LOG_FILE).read_text())
+        declared = StructType.fromJson(layout["schema"])
+        schema = StructType([*declared, *(extra or ())]).add("batch_id", "long")
         reader = self._spark.read.schema(schema).option("basePath", str(self._root))
         return reader.load([*map(str, folders)], layout["format"]).select(*schema.names)
 
+    def wrote(self, batch_id: int) -> bool:
+        """Whether this very object wrote the batch, and so may remove it."""
+        return batch_id in self._written_here
+
     def expire(self, before: int) -> None:
         """Remove the batches before ``before`` that this very object wrote, and no others."""
         for batch_id in [written for written in self._written_here if written < before]:
             self.folder(batch_id).remove()
             self._written_here.remove(batch_id)
 
+    def _admit(self, batch_id: int) -> None:
+        """A stream owns the batch ids that were still free when it first wrote."""
+        stream, claim = running_stream(self._spark), self._root / _OWNER_FILE
+        if self._owner is None and (stream or claim.exists()):
+            self._owner = json.loads(claim.keep_first(json.dumps([stream, self.next_batch_id()])))
+        owner, first_batch = self._owner or (None, batch_id)
+        if stream != owner or batch_id < first_batch:
+            raise ForeignWriter(f"batch {batch_id} of {self._root} belongs to another writer")
+
     def _new_draft(self) -> SharedPath:
         return self._root / f"_draft-{uuid4().hex}"
 
@@ -150,8 +193,10 @@ class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it holds.
 
     A batch writes only its own rows, and a reader picks each key's latest batch. Every
-    ``COMPACT_EVERY`` batches the outcome is written as a new base, which bounds the work of
-    reading. Batches that two bases have superseded are removed unless ``keep_changes`` is set.
+    ``COMPACT_EVERY`` batches they are merged into the base, which is partitioned by the day of the
+    first key that is a date or time, or else by the hash of the first key. Only the partitions that
+    they touched are rewritten, and a lookup reads only the partitions it asks for. What two merges
+    have superseded is removed, except for the batches if ``keep_changes`` is set.
     """
 
     def __init__(
@@ -164,7 +209,7 @@ class KeyedTable:
     ):
         self._root = SharedPath(spark, location)
         self._changes = BatchLog(spark, self._root / "changes")
-        self._base = SnapshotTable(spark, self._root / "base")
+        self._base = BatchLog(spark, self._root / "base", partition_by=["part"])
         self._keys = list(keys)
         self._keep_changes = keep_changes
 
@@ -176,7 +221,7 @@ class KeyedTable:
 
     def is_new(self, before: int | None = None) -> bool:
         """Whether no batch has been written, or none before batch ``before``."""
-        return not self._changes.batch_ids(before) and self._base.version(before) is None
+        return not self._changes.batch_ids(before) and not self._base.batch_ids(before)
 
     def next_batch_id(self) -> int:
         return self._changes.next_batch_id()
@@ -190,35 +235,50 @@ class KeyedTable:
             self._changes.append(rows.withColumnRenamed(delete_flag, "_deleted"), batch_id)
         base_id, change_ids = self._segments()
         if len(change_ids) >= COMPACT_EVERY:
-            # In order of their dates, the rows of other days can be skipped by a lookup.
-            order = [*date_columns(rows.select(*self._keys)), *self._keys]
-            self._base.replace(self.read().sortWithinPartitions(*order), change_ids[-1])
-            if base_id is not None and not self._keep_changes:
-                self._changes.expire(before=base_id + 1)
+            self._merge(base_id, change_ids)
 
     def changes(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The change log: the rows that each batch upserted, with its ``batch_id``."""
         return self._changes.read(batch_ids).where(~F.col("_deleted")).drop("_deleted")
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        within: DataFrame | None = None,
+    ) -> DataFrame:
         """The current rows, or those that were current before batch ``before``.
 
-        ``matching`` holds some of the key columns and narrows the table to their values.
+        ``matching`` holds some of the key columns and narrows the table to their values. ``within``
+        holds the partitioning key and narrows the table to the partitions of its values.
         """
         base_id, change_ids = self._segments(before)
         rows = self._changes.read(change_ids)
-        if base_id is not None:
-            stamp = {"_deleted": F.lit(False), "batch_id": F.lit(base_id)}
-            rows = rows.unionByName(self._base.read(before=base_id + 1).withColumns(stamp))
+        key, part = self._partitioning(rows)
+        homes = self._homes(base_id)
+        if within is None and homes and matching is not None and key in matching.columns:
+            within = matching
+        if within is not None:
+            parts = {row.part for row in within.select(part).distinct().collect()}
+            homes = {number: home for number, home in homes.items() if number in parts}
+            listed = F.from_json(F.lit(json.dumps([*parts])), "array<bigint>")
+            rows = rows.where(F.array_contains(listed, part))
+        if homes:
+            base = self._base.read_folders(map(self._part_folder, homes, homes.values()))
+            rows = rows.unionByName(base.drop("part").withColumn("_deleted", F.lit(False)))
         if matching is not None:
             rows = rows_matching(rows, matching)
-        if len(change_ids) + (base_id is not None) > 1:
+        if len(change_ids) + bool(homes) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("batch_id"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
         return rows.where(~F.col("_deleted")).drop("_age", "_deleted", "batch_id")
 
     def with_stored(
-        self, rows: DataFrame, batch_id: int, matching: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        matching: DataFrame | None = None,
+        within: DataFrame | None = None,
     ) -> DataFrame:
         """A batch's ``rows`` plus the stored rows of their keys, or else those of ``matching``.
 
@@ -228,7 +288,8 @@ class KeyedTable:
         fresh = rows.withColumn("stored", F.lit(False))
         if self.is_new(before=batch_id):
             return fresh
-        stored = self.read(batch_id, rows.select(*self._keys) if matching is None else matching)
+        wanted = rows.select(*self._keys) if matching is None else matching
+        stored = self.read(batch_id, wanted, within)
         return fresh.unionByName(stored.withColumn("stored", F.lit(True)), allowMissingColumns=True)
 
     def overlaid(self, rows: DataFrame, batch_id: int, matching: DataFrame) -> DataFrame:
@@ -240,8 +301,46 @@ class KeyedTable:
         ranked = both.withColumn("_age", F.rank().over(fresh_first))
         return ranked.where(F.col("_age") == 1).drop("_age")
 
+    def _merge(self, base_id: int | None, change_ids: list[int]) -> None:
+        changes, new_id = self._changes.read(change_ids), change_ids[-1]
+        _, part = self._partitioning(changes)
+        touched = {row.part for row in changes.select(part).distinct().collect()}
+        merged = self.read(within=changes).select("*", part)
+        old = self._homes(base_id)
+        homes = {number: home for number, home in old.items() if number not in touched}
+        homes |= {row.part: new_id for row in merged.select("part").distinct().collect()}
+        in_order = merged.hint("rebalance", "part").sortWithinPartitions("part", *self._keys)
+        self._base.append(in_order, new_id, {_PARTS_FILE: json.dumps([*homes.items()])})
+
+        if base_id is not None:
+            older = self._homes(max(self._base.batch_ids(base_id), default=None))
+            for number, home in older.items() - old.items():
+                if self._base.wrote(home):
+                    self._part_folder(number, home).remove()
+            if not self._keep_changes:
+                self._changes.expire(before=base_id + 1)
+
+    def _partitioning(self, rows: DataFrame) -> tuple[str, Column]:
+        """The key that the base is partitioned by, and the number of a row's ``part``."""
+        kinds = dict(rows.dtypes)
+        for key in self._keys:
+            if kinds[key] in ("date", "timestamp_ntz"):
+                day = F.coalesce(F.unix_date(F.col(key).cast("date")), F.lit(0))
+                return key, day.cast("long").alias("part")
+        key = self._keys[0]
+        return key, F.pmod(F.xxhash64(key), F.lit(HASH_PARTITIONS)).alias("part")
+
+    def _homes(self, base_id: int | None) -> dict[int, int]:
+        """Per partition, the merge that last wrote it, as of merge ``base_id``."""
+        if base_id is None:
+            return {}
+        return dict(json.loads((self._base.folder(base_id) / _PARTS_FILE).read_text()))
+
+    def _part_folder(self, number: int, home: int) -> SharedPath:
+        return self._base.folder(home) / f"part={number}"
+
     def _segments(self, before: int | None = None) -> tuple[int | None, list[int]]:
         """The latest base, if any, and the batches written after it."""
-        base_id = self._base.version(before)
+        base_id = max(self._base.batch_ids(before), default=None)
         written = self._changes.batch_ids(before)
         return base_id, [batch_id for batch_id in written if base_id is None or batch_id > base_id]

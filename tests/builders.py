@@ -75,17 +75,20 @@ class Log:
 
     def add(self, rows: Iterable[dict]) -> None:
         self._files += 1
-        path = f"{self.location}/{self._files}.parquet"
-        pq.write_table(arrow_table(rows, self._schema), path)
-        os.utime(path, (1_700_000_000 + self._files,) * 2)
-
-    def send(self, *values: dict | str | bytes | None, logged: str = "23:00") -> None:
+        draft = f"{self.location}/.draft"
+        pq.write_table(arrow_table(rows, self._schema), draft)
+        os.utime(draft, (1_700_000_000 + self._files,) * 2)
+        os.replace(draft, f"{self.location}/{self._files}.parquet")
+
+    def send(
+        self, *values: dict | str | bytes | None, logged: str = "23:00", partition: int = 0
+    ) -> None:
         """Add one batch of messages, logged one after the other from the given time on."""
         offsets = range(self._offset, self._offset + len(values))
         self._offset = offsets.stop
         self.add(
             {
-                "msg_partition": 0,
+                "msg_partition": partition,
                 "msg_offset": offset,
                 "msg_time": at(logged) + timedelta(microseconds=offset - offsets.start),
                 "msg_value": as_bytes(value),

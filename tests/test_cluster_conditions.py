@@ -41,7 +41,8 @@ def test_a_task_that_dies_halfway_leaves_no_trace(spark, odd_dir, name, table):
     job, messages = JOBS[name], stream_table(spark, odd_dir, table)
     disturbed = job.result(spark, replay(job.start, dying_halfway(messages)))
     undisturbed = job.result(spark, replay(job.start, messages))
-    assert_same_rows(disturbed.drop("msg_time"), undisturbed.drop("msg_time"))
+    of_the_run = ["msg_time", "msg_partition"]
+    assert_same_rows(disturbed.drop(*of_the_run), undisturbed.drop(*of_the_run))
 
 
 @pytest.mark.parametrize(

@@ -1,10 +1,12 @@
-"""A job from Kafka to Kafka, with a stand-in for the connector. The broker's name is made up."""
+"""Jobs from Kafka to Kafka, with a stand-in for the connector. The broker's name is made up."""
 
 import json
+from ast import literal_eval
 from datetime import datetime
 from pathlib import Path
 from uuid import uuid4
 
+import pytest
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceWriter,
@@ -12,10 +14,17 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from flowtally.plans.invoices.flatten import start_topic_flatten
+from flowtally.plans.invoices.messages import start_avro_items
+from flowtally.plans.invoices.records import read_item_files
 from flowtally.plans.loyalty.notifications import start_notifications
+from flowtally.plans.trades.totals import start_total_messages
+from flowtally.schemas import INVOICE
 from flowtally.sources.topics import stream_topic
 from flowtally.streaming.spec import WITHOUT_PAUSE, StreamSpec
-from tests.builders import as_bytes, invoice
+from tests.builders import as_bytes, at, invoice, item, trade
+from tests.comparison import assert_same_rows
+from tests.plain_python import avro_record, decode, flat_items
 
 
 def connector_stand_in(topics: dict[str, list[bytes]], sent: Path) -> type[DataSource]:
@@ -41,7 +50,7 @@ def connector_stand_in(topics: dict[str, list[bytes]], sent: Path) -> type[DataS
 
         def write(self, rows):
             for key, value in rows:
-                (sent / uuid4().hex).write_text(json.dumps([*self.target, key, value]))
+                (sent / uuid4().hex).write_text(repr((*self.target, key, value)))
             return WriterCommitMessage()
 
     class KafkaStandIn(DataSource):
@@ -60,25 +69,48 @@ def connector_stand_in(topics: dict[str, list[bytes]], sent: Path) -> type[DataS
     return KafkaStandIn
 
 
-def test_notifications_go_from_topic_to_topic(spark, tmp_path, monkeypatch):
-    sent = tmp_path / "sent"
-    sent.mkdir()
-    values = [as_bytes(invoice("1", CustomerCardNo="7", TotalAmount=7646.0)), None]
-    connector = connector_stand_in({"invoices": values}, sent)
-    spark.dataSource.register(connector)
-    monkeypatch.setattr("flowtally.sources.topics.CONNECTOR", connector.name())
+@pytest.fixture
+def route(spark, tmp_path, monkeypatch):
+    """A function that runs a job over the given values and returns the messages it sent."""
+
+    def run(job, values: list, output: str = "kafka://broker:9092/out") -> set[tuple]:
+        sent = tmp_path / "sent"
+        sent.mkdir()
+        connector = connector_stand_in({"in": [*map(as_bytes, values)]}, sent)
+        spark.dataSource.register(connector)
+        monkeypatch.setattr("flowtally.sources.topics.CONNECTOR", connector.name())
+        spec = StreamSpec("routed", str(tmp_path / "checkpoint"), WITHOUT_PAUSE)
+        query = job(stream_topic(spark, "kafka://broker:9092/in"), output, spec)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        messages = [literal_eval(path.read_text()) for path in sent.iterdir()]
+        assert query.name == "routed"
+        assert all(message[:2] == ("broker:9092", "out") for message in messages)
+        return {message[2:] for message in messages}
+
+    return run
+
+
+def test_notifications_go_from_topic_to_topic(route):
+    values = [invoice("1", CustomerCardNo="7", TotalAmount=7646.0), None]
+    payload = '{"CustomerCardNo":"7","TotalAmount":7646.0,"loyalty_points":1529}'
+    assert route(start_notifications, values) == {("1", payload), (None, "{}")}
 
-    messages = stream_topic(spark, "kafka://broker:9092/invoices")
-    spec = StreamSpec("notify", str(tmp_path / "checkpoint"), WITHOUT_PAUSE)
-    query = start_notifications(messages, "kafka://broker:9092/notifications", spec)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
 
-    payload = '{"CustomerCardNo":"7","TotalAmount":7646.0,"loyalty_points":1529}'
-    assert query.name == "notify"
-    assert {tuple(json.loads(path.read_text())) for path in sent.iterdir()} == {
-        ("broker:9092", "notifications", "1", payload),
-        ("broker:9092", "notifications", None, "{}"),
-    }
+def test_line_items_go_from_topic_to_topic_as_avro(route):
+    sent = invoice("1", item("A", 2), item("B"), StoreID="é")
+    records = map(avro_record, flat_items([decode(json.dumps(sent), INVOICE)]))
+    assert route(start_avro_items, [sent, None]) == {("1", record) for record in records}
+
+
+def test_window_totals_go_from_topic_to_topic(route):
+    [(key, value)] = route(start_total_messages, [trade("10:00"), trade("10:14", "SELL", 40)])
+    assert (key, json.loads(value)["buy"], json.loads(value)["sell"]) == (str(at("10:00")), 100, 40)
+
+
+def test_line_items_go_from_topic_to_files(spark, route, tmp_path):
+    route(start_topic_flatten, [invoice("1", item("A"), item("B"))], str(tmp_path / "items"))
+    items = read_item_files(spark, str(tmp_path / "items")).select("invoice_number", "item_code")
+    assert_same_rows(items, [("1", "A"), ("1", "B")])

@@ -16,6 +16,7 @@ from flowtally.plans.catalog import equivalent_sql
 from flowtally.plans.operations.delivery import ROUTES, audit_delivery, deliver, live_topic_delivery
 from flowtally.plans.operations.jobs import JobSettings, SettingsError, run_jobs, run_named_jobs
 from flowtally.plans.operations.monitor import stream_progress_monitor
+from flowtally.session import scoped_settings
 from flowtally.sources.topics import FolderTopic
 from flowtally.streaming.progress import ProgressLog
 from flowtally.streaming.sinks import for_each_batch
@@ -88,6 +89,20 @@ def test_folders_stay_with_their_job_from_run_to_run(spark, totals, tmp_path):
         run_jobs(spark, [replace(totals, checkpoint=str(tmp_path / "new"))])
 
 
+def test_jobs_and_single_sends_share_a_folder_topic_without_loss(spark, log, tmp_path):
+    log.send(invoice("1", item("A"), item("B")), invoice("2"))
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    topic.send(spark.sql("SELECT 'first' AS key, 'by hand' AS value"))
+    jobs = [
+        JobSettings(job, log.location, topic.location, str(tmp_path / job), UNTIL_DRAINED)
+        for job in ("loyalty_notifications", "invoice_items_avro")
+    ]
+    for _ in range(2):
+        run_jobs(spark, jobs)
+    places = topic.read().select("msg_partition", "msg_offset").collect()
+    assert len(places) == len(set(places)) == 1 + 2 + 2
+
+
 def test_a_failed_job_is_reported_and_leaves_the_others_running(spark, totals, tmp_path, caplog):
     nowhere = [str(tmp_path / name) for name in ("no-source", "typed", "typed-checkpoint")]
     with caplog.at_level(logging.INFO, "flowtally"), pytest.raises(StreamsFailed) as failure:
@@ -157,15 +172,17 @@ def test_audit_notices_a_missing_message(spark, log, tmp_path):
     assert_same_rows(audit_delivery(topics), [("notifications", 1, 0, 1, 0)])
 
 
-def test_archived_topics_are_delivered_in_full(spark, odd_dir):
+def test_archived_topics_are_delivered_in_full_through_a_failed_send(spark, odd_dir):
     reports = {
         "notifications": "invoice_decode",
         "invoice_items": "invoice_topic_flatten",
         "trade_totals": "trade_window_totals",
     }
-    due = {topic: rows_by_sql(odd_dir, report) for topic, report in reports.items()}
-    expected = [(topic, count, count, 0, 0) for topic, count in due.items()]
-    assert_same_rows(live_topic_delivery(spark, odd_dir), expected)
+    expected = [(topic, rows_by_sql(odd_dir, report), 0, True) for topic, report in reports.items()]
+    audit = live_topic_delivery(spark, odd_dir)
+    was_resent = F.col("surplus_messages") > 0
+    shown = audit.select("topic", "due_messages", "missing_messages", was_resent)
+    assert_same_rows(shown, expected)
 
 
 def test_monitor_accounts_for_every_row_of_tagged_jobs(spark, odd_dir, request):
@@ -177,18 +194,45 @@ def test_monitor_accounts_for_every_row_of_tagged_jobs(spark, odd_dir, request):
         "word_count_table": "text_lines",
     }
     unread = Counter({name: len(stored_rows(odd_dir, table)) for name, table in tables.items()})
-    state, dropped = {}, Counter()
+    state, dropped, trades = {}, Counter(), Counter()
     for batch in stream_progress_monitor(spark, odd_dir).orderBy("batch_id").collect():
         unread[batch.stream_name] -= batch.input_rows
         assert batch.backlog_rows == unread[batch.stream_name]
         state[batch.stream_name] = batch.state_rows
         dropped[batch.stream_name] += batch.late_rows_dropped
+        assert batch.updates_dropped == batch.unrecorded_batches == 0
+        if batch.stream_name == "trade_window_totals":
+            trades.update(accepted=batch.accepted_rows or 0, late=batch.late_rows_dropped)
+            trades.update(ahead=batch.ahead_rows_dropped)
+    with connect(odd_dir) as database:
+        verdicts = database.sql(equivalent_sql("trade_rejections")).fetchall()
+    rejected = {verdict: count for verdict, count, *_ in verdicts}
+    assert trades == {**rejected, "accepted": trades["accepted"]}
+    assert trades.total() == rows_by_sql(odd_dir, "timed_trades")
     assert unread == Counter()
     assert state["invoice_topic_flatten"] == 0
     assert state["word_count_table"] == rows_by_sql(odd_dir, "stream_word_count") - 1
     assert dropped["invoice_topic_flatten"] == dropped["word_count_table"] == 0
 
 
+def test_batches_that_went_by_unrecorded_are_noticed(spark, log, tmp_path, caplog):
+    progress = ProgressLog(spark, str(tmp_path / "progress"))
+    spec = StreamSpec("forgetful", str(tmp_path / "checkpoint"), WITHOUT_PAUSE)
+    with scoped_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        query = for_each_batch(log.stream(), spec, lambda batch, batch_id: None)
+        try:
+            for batches in (1, 4):
+                for _ in range(batches):
+                    log.send(trade("10:00"))
+                query.processAllAvailable()
+                progress.catch_up(query)
+        finally:
+            query.stop()
+    recorded, missed = progress.read().agg(F.count("*"), F.sum("unrecorded_batches")).first()
+    assert missed > 0 and recorded + missed == 5
+    assert "went unrecorded" in caplog.text
+
+
 def test_backlog_of_a_kafka_source_comes_from_its_offsets(spark, tmp_path):
     source = {"endOffset": {"t": {"0": 5, "1": 10}}, "latestOffset": {"t": {"0": 25, "1": 11}}}
     (tmp_path / "report.json").write_text(json.dumps({"name": "n", "sources": [source]}))
@@ -205,8 +249,8 @@ class TestCommandLine:
         assert {"Jobs", "Tasks", "Reports"} <= set(capsys.readouterr().out.splitlines())
 
     def test_run_records_late_rows_and_show_reads_the_result(self, spark, log, tmp_path):
-        for clock in ("12:00", "13:00", "09:00"):
-            log.send(trade(clock))
+        for clock, logged in (("12:00", "12:00"), ("13:00", "13:00"), ("09:00", "13:01")):
+            log.send(trade(clock), logged=logged)
         run = f"run trade_window_totals --source {log.location} --output {tmp_path}/totals"
         run += f" --checkpoint {tmp_path}/checkpoint --progress {tmp_path}/progress"
         run += ' --trigger until-drained --source-option batch_limit=1 --option keys=["amount"]'

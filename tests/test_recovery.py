@@ -23,8 +23,13 @@ FILE_JOBS = {
     "price_intake": "price_file_lines",
 }
 
-# These write something for every batch, and have tests of their own.
-PER_BATCH_JOBS = {"trade_total_messages", "word_count_leaderboard"}
+# What these write depends on where batches end. They have tests of their own.
+PER_BATCH_JOBS = {
+    "invoice_inferred_load",
+    "invoice_table_evolution",
+    "trade_total_messages",
+    "word_count_leaderboard",
+}
 
 # These rely on messages coming in the order of the log.
 ORDERED_JOBS = {"trade_closed_windows", "broker_position_alerts"}
@@ -34,6 +39,7 @@ SEVERAL_TABLES = {
     "invoice_latest_upsert": ["invoices", "items"],
     "invoice_screening": ["good", "quarantine"],
     "trade_screening": ["good", "quarantine"],
+    "shared_topic_split": ["notifications", "quarantine"],
     "broker_position_alerts": ["alerts", "positions"],
 }
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from flowtally.operators.inference import infer_json_schema
 from flowtally.paths import SharedPath
@@ -15,11 +16,12 @@ from flowtally.plans.invoices.files import (
     stream_invoice_files,
 )
 from flowtally.plans.invoices.flatten import start_flatten
+from flowtally.plans.invoices.records import read_item_files
 from flowtally.plans.prices.loading import start_price_intake
 from flowtally.plans.prices.records import read_price_files, stream_price_files
 from flowtally.schemas import FILE_LINE, MESSAGE
 from flowtally.sources.files import source_file
-from flowtally.sources.landing import land_files, land_whole_files
+from flowtally.sources.landing import land_files
 from flowtally.sources.text import stream_lines
 from flowtally.sources.topics import EARLIEST, FolderTopic, from_kafka_records, open_topic
 from flowtally.streaming.replay import replay
@@ -30,29 +32,30 @@ from tests.odd_tables import PRICE_FILES
 from tests.plain_python import parse_object
 
 
-@pytest.mark.parametrize("plain_files", [3, 120])
-def test_files_land_whole_and_in_the_order_of_their_names(spark, tmp_path, plain_files):
-    names = sorted(PRICE_FILES + [f"T{number}.csv" for number in range(plain_files)])
-    content = {name: [name, "", "é "] for name in names} | {names[2]: [names[2]] * 25_000}
-    lines = [(name, text) for name in reversed(names) for text in content[name]]
+@pytest.mark.parametrize("files, longest, is_remote", [(100, 10_000, False), (101, 10_001, True)])
+def test_files_land_whole_at_any_size_on_any_storage(spark, tmp_path, files, longest, is_remote):
+    names = [*PRICE_FILES, "", "~x.gz", "y._COPYING_"]
+    names += [f"T{number}.csv" for number in range(files - len(names))]
+    content = {name: [name, "", "é "] for name in names} | {names[2]: [*map(str, range(longest))]}
+    lines = [(name, text) for name in names for text in content[name]]
     rows = frame(spark, FILE_LINE, [(line_id, *line) for line_id, line in enumerate(lines)][::-1])
-    land_whole_files(rows, SharedPath(spark, tmp_path))
+    folder = f"viewfs://remote/shared/{tmp_path.name}" if is_remote else str(tmp_path)
+    land_files(rows, SharedPath(spark, folder))
 
-    landed = {path.stat().st_mtime_ns // 10**6: path for path in tmp_path.glob("[!.]*")}
-    texts = [landed[moment].read_text(encoding="utf-8") for moment in sorted(landed)]
-    assert texts == ["".join(f"{text}\n" for text in content[name]) for name in names]
-    read_back = spark.read.text(str(tmp_path)).select(source_file()).distinct()
-    assert_same_rows(read_back, zip(names))
+    landed = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    expected = [(name, "".join(f"{text}\n" for text in content[name])) for name in names]
+    assert_same_rows(landed.select(source_file(), "value"), expected)
 
 
-def test_a_long_file_lands_in_pieces_under_one_name(spark, tmp_path):
+def test_on_request_a_file_lands_in_pieces_under_one_name(spark, tmp_path):
     lines = [(line_id, "long.json", str(line_id)) for line_id in [*range(999), 10**12]]
     lines.append((-1, "short.json", "x"))
-    land_files(frame(spark, FILE_LINE, lines), SharedPath(spark, tmp_path), long_lines=100)
-    assert max(len(path.read_text().split()) for path in tmp_path.glob("[!.]*")) <= 200
-    assert (tmp_path / "short.json").exists()
-    read_back = spark.read.text(str(tmp_path)).select(source_file(), "value")
-    assert_same_rows(read_back, [line[1:] for line in lines])
+    land_files(frame(spark, FILE_LINE, lines), SharedPath(spark, tmp_path), piece_lines=4)
+    assert max(len(path.read_text().split()) for path in tmp_path.glob("*/part-*")) <= 200
+    (tmp_path / "a plain+file.json").write_text("y")
+    read_back = spark.read.text(str(tmp_path), recursiveFileLookup=True)
+    expected = [line[1:] for line in lines] + [("a plain+file.json", "y")]
+    assert_same_rows(read_back.select(source_file(), "value"), expected)
 
 
 def test_kafka_address_becomes_options(spark):
@@ -86,10 +89,10 @@ def test_kafka_records_become_messages_in_utc(spark):
 def test_folder_topic_gives_every_message_its_own_place(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     messages = spark.range(20).select(F.lit("k").alias("key"), F.lit("v").alias("value"))
-    for batch_id in (None, None, 1):
+    for batch_id in (None, None, 1, 1):
         topic.send(messages, batch_id)
     places = topic.read().select("msg_partition", "msg_offset").collect()
-    assert len(places) == len(set(places)) == 40
+    assert len(places) == len(set(places)) == 60
 
 
 def test_socket_address_gives_a_stream_of_lines(spark):
@@ -147,6 +150,18 @@ def test_invoice_stream_keeps_the_schema_that_it_inferred(spark, tmp_path):
     assert "item_qty:bigint" in again.schema.simpleString()
 
 
+def test_inference_adds_undeclared_fields_and_one_bad_value_spoils_no_column(spark, tmp_path):
+    folder, saved = tmp_path / "landing", str(tmp_path / "schema.json")
+    folder.mkdir()
+    items = [{"ItemQty": quantity, "Colour": "red"} for quantity in (1, 2, 3, "two")]
+    Path(folder, "1.json").write_text(json.dumps(invoice("1", *items, TaxableAmount=9.5)))
+    invoices = stream_invoice_files(spark, str(folder), inferred_schema=saved)
+    output = replay(start_flatten, invoices, keep=["taxable_amount"])
+    written = read_item_files(spark, output, taxable_amount=DoubleType(), colour=StringType())
+    expected = [(quantity, 9.5, "red") for quantity in (1, 2, 3, None)]
+    assert_same_rows(written.select("item_qty", "taxable_amount", "colour"), expected)
+
+
 def test_price_stream_infers_the_order_of_columns_and_takes_three_files_a_batch(spark, tmp_path):
     header = "Name,Date,Open,High,Low,Close,Adj Close,Volume"
     for number in range(4):

@@ -1,10 +1,12 @@
 """What the jobs do from batch to batch, on cases small enough to work out by hand."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from flowtally.plans.invoices.backfill import Backfill, start_backfill
 from flowtally.plans.invoices.current import CurrentInvoices, start_current_invoices
@@ -25,12 +27,13 @@ from flowtally.plans.trades.positions import (
 )
 from flowtally.plans.trades.sessions import start_broker_sessions
 from flowtally.plans.trades.totals import start_total_messages, start_window_totals
-from flowtally.plans.words.counts import start_leaderboard
+from flowtally.plans.words.counts import start_leaderboard, start_word_count
 from flowtally.schemas import ARCHIVED_TABLES, TEXT_LINE
 from flowtally.sources.topics import FolderTopic
 from flowtally.streaming.replay import Replay, replay
 from flowtally.streaming.sinks import CONSOLE
-from flowtally.streaming.tables import BatchLog, KeyedTable, read_output
+from flowtally.streaming.spec import ALL_ROWS
+from flowtally.streaming.tables import BatchLog, ForeignWriter, KeyedTable, read_output
 from tests.builders import Log, at, invoice, item, trade
 from tests.comparison import assert_same_rows
 
@@ -76,6 +79,21 @@ def test_running_net_can_be_printed(spark, log, capsys):
     assert "4321" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "job, mode", [(start_window_totals, "update"), (start_word_count, "complete")]
+)
+@pytest.mark.parametrize("limit", [ALL_ROWS, 5])
+def test_the_console_takes_changed_or_all_rows(spark, log, job, mode, limit):
+    log.send(*[trade(f"{hour:02}:{minute}") for hour in range(15) for minute in (10, 40)])
+    log.send(trade("20:00"))
+    rows = log.stream().withColumn("line_text", F.concat(F.lit("word"), "msg_offset"))
+    query = job(rows, CONSOLE, replace(Replay(spark, mode).spec, console_rows=limit))
+    query.awaitTermination()
+    sinks = [report.sink for report in query.recentProgress]
+    assert [sink.numOutputRows for sink in sinks] == [30, 1 if mode == "update" else 31]
+    assert f"numRows={limit}, truncate=false" in query._jsq.explainInternal(False)
+
+
 def test_closed_windows_are_written_once_and_forgotten(spark, log):
     log.send(trade("10:05"), trade("23:00"), logged="10:06")
     log.send(trade("10:10"), trade("10:09"), logged="10:20")
@@ -105,6 +123,41 @@ def test_an_alert_needs_a_return_within_the_limit_before_the_next(spark, log):
     assert_same_rows(alerts.select("msg_offset", "net"), [(1, 51), (4, -60)])
 
 
+def test_alerts_wait_for_a_partition_that_lags_and_go_out_once_it_has_passed(spark, log):
+    log.send(trade("10:01", amount=11_000), logged="10:01")
+    log.send(trade("10:00", "SELL", 5000), logged="10:00", partition=1)
+    log.send(trade("12:01", amount=9000), trade("12:01", amount=1), logged="12:01")
+    log.send(trade("12:00", "SELL", 5000), logged="12:00", partition=1)
+    log.send("not a trade", logged="12:05")
+    log.send("not a trade", logged="12:05", partition=1)
+    output = replay(start_position_alerts, log.stream())
+    sent = read_output(spark, f"{output}/alerts")
+    assert_same_rows(decode_alerts(sent).select("msg_offset", "net"), [(3, 10_001)])
+    assert sent.first().batch_id == 5
+
+
+def test_a_session_that_runs_through_several_nights_is_found_again(spark, log):
+    def on_day(day: int, clock: str) -> dict:
+        return trade(clock) | {"CreatedTime": f"2024-03-0{day} {clock}:00"}
+
+    log.send(*[on_day(day, clock) for day in (1, 2, 3, 4) for clock in ("04:00", "12:00", "20:00")])
+    log.send(on_day(5, "04:00"))
+    log.send(on_day(5, "12:00"), on_day(7, "12:00"))
+    sessions = read_output(spark, replay(start_broker_sessions, log.stream(), gap_seconds=8 * 3600))
+    assert_same_rows(sessions.select(F.day("first_trade"), "trades"), [(1, 14), (7, 1)])
+
+
+def test_a_table_refuses_a_writer_whose_batches_it_would_skip(spark, log, tmp_path):
+    log.send(invoice("1"))
+    taken, filled = replay(start_dedup, log.stream()), str(tmp_path / "filled")
+    BatchLog(spark, filled).append(FolderTopic(spark, log.location).read(), 0)
+    for output in (taken, filled):
+        with pytest.raises(StreamingQueryException, match="belongs to another writer"):
+            Replay(spark, "second", output).run(start_dedup, log.stream())
+    with pytest.raises(ForeignWriter):
+        BatchLog(spark, taken).append(FolderTopic(spark, log.location).read(), 1)
+
+
 def test_a_reissue_moves_its_points_to_another_card(spark, log):
     first = invoice("1", CustomerCardNo="old", TotalAmount=100)
     second = invoice("2", CustomerCardNo="new", TotalAmount=50)

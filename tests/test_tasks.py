@@ -91,6 +91,19 @@ def test_merging_the_same_files_again_changes_no_value(spark, odd_dir, tmp_path)
     assert any(row.line_text.startswith("2023-02-30") for row in quarantined)
 
 
+def test_a_folder_of_price_files_is_merged_with_the_last_line_winning(spark, odd_dir, tmp_path):
+    folder, header = tmp_path / "landing", "Date,Open,High,Low,Close,Adj Close,Volume,Name\n"
+    folder.mkdir()
+    (folder / "a.csv").write_text(header + "2023-01-02,,,,1,,,NEW\n2023-01-03,,,,2,,,NEW\n")
+    (folder / "b.csv").write_text(header + "2023-01-03,,,,3,,,NEW\n2023-01-03,,,,4,,,NEW\nbad\n")
+    (folder / "c.csv.tmp").write_text("2023-01-03,,,,5,,,NEW\n")
+    output, history = str(tmp_path / "prices"), table_path(odd_dir, "daily_prices")
+    TASKS["price_history_merge"](spark, str(folder), output, history=history)
+    table = PriceHistory(spark, output)
+    assert_same_rows(table.read().where("ticker = 'NEW'").select("close_price"), [(1.0,), (4.0,)])
+    assert_same_rows(table.quarantined().drop("line_id"), [("b.csv", "bad")])
+
+
 def test_saved_models_treat_later_cards_like_the_first(spark, odd_dir, tmp_path):
     invoices = read_table(spark, odd_dir, "invoices")
     last_buyer = invoices.where("total_amount > 0 AND customer_card_no IS NOT NULL")
