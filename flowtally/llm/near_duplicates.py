@@ -2,10 +2,12 @@
 
 No step lists the pairs of a bucket. Exact copies are set aside first. A bucket is verified in tiles
 of bounded size, and a tile returns only a spanning forest. Where a bucket had to be cut, a second
-sweep compares the documents outside its largest class with all the others. So a huge group of near
-copies costs in proportion to its size, and still no pair that shares a band is overlooked.
+sweep compares the documents outside its largest class with all the others, leaving out those that
+have too much of their own to match any. So a huge group of near copies, or of texts with one common
+passage, costs in proportion to its size, and still no pair that shares a band is overlooked.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,7 +66,7 @@ def duplicate_classes(docs: DataFrame, settings: Similarity = Similarity()) -> D
         classes = store(_least_members(links))
         cut = seats.where("blocks > 1")
         if not cut.isEmpty():
-            more = _verify(_across_blocks(cut, classes, settings, store), texts, settings)
+            more = _links_across_blocks(cut, classes, texts, settings, store)
             classes = store(_least_members(links.union(more)))
 
         members = copies.select("doc_id", "original")
@@ -125,26 +127,51 @@ def _own_blocks(seats: DataFrame) -> DataFrame:
     )
 
 
-def _across_blocks(
-    seats: DataFrame, classes: DataFrame, settings: Similarity, store: Store
+def _links_across_blocks(
+    seats: DataFrame, classes: DataFrame, texts: DataFrame, settings: Similarity, store: Store
 ) -> DataFrame:
+    def in_unsettled_buckets(members: DataFrame) -> DataFrame:
+        members = store(members.select("bucket", "doc_id", "class_id", "bytes"))
+        class_sizes = members.groupBy("bucket", "class_id").agg(F.sum("bytes").alias("bytes"))
+        buckets = class_sizes.groupBy("bucket").agg(
+            F.max_by("class_id", F.struct("bytes", "class_id")).alias("largest"),
+            F.ceil(F.sum("bytes") / settings.block_bytes).alias("blocks"),
+            F.ceil((F.sum("bytes") - F.max("bytes")) / settings.block_bytes).alias("stray_blocks"),
+        )
+        unsettled = store(buckets.where("stray_blocks > 0"))
+        return lookup(members, unsettled, "bucket", spread_by="doc_id", how="inner")
+
+    classed = seats.join(sized(classes), "doc_id", "left")
+    members = in_unsettled_buckets(classed.withColumn("class_id", F.coalesce("class_id", "doc_id")))
+    matchable = _matchable(texts.join(members, "doc_id", "left_semi"), settings)
+    return _verify(_grid(in_unsettled_buckets(members.join(matchable, "doc_id"))), texts, settings)
+
+
+def _matchable(texts: DataFrame, settings: Similarity) -> DataFrame:
+    """The ids of the texts whose shingles that others have too weigh at least the threshold."""
+
+    def shingle_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.sliced(batches, "text"):
+            found = probminhash.weighted_shingles(batch["text"].to_pylist(), settings.shingle_words)
+            owners = batch["doc_id"].take(arrays.row_numbers(found.offsets))
+            hashes = found.hashes.view(np.int64)
+            yield pa.record_batch({"doc_id": owners, "shingle": hashes, "share": found.shares()})
+
+    shingles = texts.mapInArrow(shingle_shares, "doc_id long, shingle long, share double")
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"), *[F.min(name).alias(name) for name in ("doc_id", "share")]
+    )
+    private = holders.where("holders = 1").select("doc_id", -F.col("share"))
+    shared = texts.select("doc_id", F.lit(1.0).alias("share")).union(private).groupBy("doc_id")
+    is_enough = F.sum("share") >= settings.threshold - probminhash.ROUNDING
+    return shared.agg(is_enough.alias("is_enough")).where("is_enough").select("doc_id")
+
+
+def _grid(members: DataFrame) -> DataFrame:
     """Tiles of a grid: the rows are blocks of strays, the columns blocks of the whole bucket.
 
     A stray is a document outside its bucket's largest class.
     """
-    classed = store(
-        seats.join(classes, "doc_id", "left").withColumn(
-            "class_id", F.coalesce("class_id", "doc_id")
-        )
-    )
-    class_sizes = classed.groupBy("bucket", "class_id").agg(F.sum("bytes").alias("bytes"))
-    buckets = class_sizes.groupBy("bucket").agg(
-        F.max_by("class_id", F.struct("bytes", "class_id")).alias("largest"),
-        F.ceil((F.sum("bytes") - F.max("bytes")) / settings.block_bytes).alias("stray_blocks"),
-    )
-    unsettled = store(buckets.where("stray_blocks > 0"))
-    members = lookup(classed, unsettled, "bucket", spread_by="doc_id", how="inner")
-
     width, height = F.col("blocks"), F.col("stray_blocks")
     column, row = _block_among("blocks"), _block_among("stray_blocks")
     own_column = F.sequence(column, column + (height - 1) * width, width)

@@ -12,9 +12,11 @@ import numpy as np
 
 from flowtally.llm import arrays
 
+# A similarity this far below the threshold is taken to be exactly at it.
+ROUNDING = 1e-9
+
 _ARRIVALS_PER_PASS = 16_384
 _LONGEST_BURST = 256
-_ROUNDING = 1e-9
 
 
 class Shingles(NamedTuple):
@@ -27,6 +29,10 @@ class Shingles(NamedTuple):
     def of(self, row: int) -> slice:
         return slice(self.offsets[row], self.offsets[row + 1])
 
+    def shares(self) -> np.ndarray:
+        totals = np.add.reduceat(self.counts, self.offsets[:-1])
+        return self.counts / np.repeat(totals, np.diff(self.offsets))
+
 
 def weighted_shingles(texts: Sequence[str], width: int) -> Shingles:
     """Runs of ``width`` lower-cased words. A text with fewer, or none, is a single shingle."""
@@ -114,8 +120,7 @@ def spanning_links(
     """
     classes = np.unique(classes, return_inverse=True)[1]
     distinct, codes = np.unique(shingles.hashes, return_inverse=True)
-    starts, sizes = shingles.offsets[:-1], np.diff(shingles.offsets)
-    shares = shingles.counts / np.repeat(np.add.reduceat(shingles.counts, starts), sizes)
+    starts, shares = shingles.offsets[:-1], shingles.shares()
     for row in range(len(classes)):
         # At most one class has a majority, and every text outside it is compared with all texts.
         if 2 * np.count_nonzero(classes == classes[row]) > len(classes):
@@ -124,10 +129,10 @@ def spanning_links(
         own_shares[codes[shingles.of(row)]] = shares[shingles.of(row)]
         met = own_shares[codes]
         own, theirs = np.add.reduceat(met, starts), np.add.reduceat(shares * (met > 0), starts)
-        within_reach = own * theirs > (threshold - _ROUNDING) * (own + theirs - own * theirs)
+        within_reach = own * theirs > (threshold - ROUNDING) * (own + theirs - own * theirs)
         for other in np.flatnonzero(within_reach & (classes != classes[row])):
             if classes[other] == classes[row]:
                 continue
-            if similarity(shingles, row, other) >= threshold - _ROUNDING:
+            if similarity(shingles, row, other) >= threshold - ROUNDING:
                 classes[classes == classes[other]] = classes[row]
                 yield row, int(other)

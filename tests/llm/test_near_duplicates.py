@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from flowtally.llm import probminhash
+from flowtally.llm import near_duplicates, probminhash
 from flowtally.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from tests.builders import frame
 from tests.comparison import assert_same_rows
@@ -65,6 +65,15 @@ def test_classes_equal_those_from_all_pairs_however_buckets_are_cut(spark, block
     assert_same_rows(found, expected)
 
 
+def test_texts_that_only_share_a_passage_need_no_second_sweep(spark, monkeypatch):
+    random, swept, grid = Random(4), [], near_duplicates._grid
+    passage = prose(random, 90)
+    docs = documents(spark, [f"{passage} {prose(random, 30)}" for _ in range(60)])
+    monkeypatch.setattr(near_duplicates, "_grid", lambda m: swept.append(m.count()) or grid(m))
+    assert_same_rows(duplicate_classes(docs, Similarity(block_bytes=5000)), enumerate(range(60)))
+    assert swept == [0]
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     random = Random(3)
     long, edge = words(random, 200_000), words(random, 54)
