@@ -107,7 +107,7 @@ def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Each row of ``docs`` as often as it is drawn, with a column ``copy`` that counts from 1."""
     key = F.struct("doc_id", "source").alias("key")
     drawn = with_copies(mixture.rates, seed).where("copies > 0").select(key, "copies")
-    rows = docs.select(key, F.struct(*docs.drop("copy")).alias("row")).join(drawn, "key")
+    rows = docs.drop("copy").select(key, F.struct("*").alias("row")).join(drawn, "key")
     return rows.select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
