@@ -58,6 +58,7 @@ RULES = (
         "n_distinct_words > pow(n_words, 0.8)",
     ),
     Rule("repeats", "n_repeat_words > 0.4 * n_words", "n_repeat_words < 0.1 * n_words"),
+    Rule("echoes", "n_echoes > 0.3 * n_words", "n_echoes < 0.1 * n_words"),
     Rule("repeated_lines", "n_dup_lines > 0.4 * n_lines", "n_dup_lines = 0 and n_lines > 2"),
     Rule("sentences", "n_words > 100 * (n_sentences + 1)", "n_words < 40 * n_sentences"),
     Rule("length", "n_words < 5", "n_words >= 50"),
@@ -111,8 +112,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     """Counts over each whole text, taken within its row so that no word is shuffled.
 
     ``n_dup_lines`` are lines with a word that equal an earlier line, ``n_repeat_words`` the words
-    in runs of five that occur more than once, and ``n_odd_words`` those that are only signs or end
-    in two or more signs other than ordinary punctuation.
+    in runs of five that occur more than once, ``n_echoes`` the words that equal the one before, and
+    ``n_odd_words`` those that are only signs or end in two signs other than ordinary punctuation.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     split = docs.select("doc_id", or_empty("text").alias("text")).withColumns(
@@ -133,6 +134,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_echoes": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
         "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
         "n_signs": count(r"[\p{P}\p{S}]"),
         "n_capitals": count(r"\p{Lu}"),
