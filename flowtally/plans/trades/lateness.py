@@ -123,13 +123,15 @@ def lateness_profile(trades: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS
 
 def trade_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-minute windows that are final when trades may be an hour late."""
-    output = replay(start_closed_windows, stream_table(spark, data_dir, "trade_messages"))
+    messages = stream_table(spark, data_dir, "trade_messages", at_once=True)
+    output = replay(start_closed_windows, messages)
     return read_closed_windows(spark, output)
 
 
 def trade_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the final windows lack: the trades rejected as over an hour late or as ahead."""
-    output = replay(start_closed_windows, stream_table(spark, data_dir, "trade_messages"))
+    messages = stream_table(spark, data_dir, "trade_messages", at_once=True)
+    output = replay(start_closed_windows, messages)
     return count_rejections(spark, output)
 
 

@@ -175,7 +175,8 @@ def broker_running_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broker_position_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts sent for trades that took a broker's net for the day beyond the limit."""
-    output = replay(start_position_alerts, stream_table(spark, data_dir, "trade_messages"))
+    messages = stream_table(spark, data_dir, "trade_messages", at_once=True)
+    output = replay(start_position_alerts, messages)
     return decode_alerts(FolderTopic(spark, f"{output}/alerts").read())
 
 

@@ -5,11 +5,13 @@ from pyspark.sql.types import StructType
 
 from flowtally.paths import SharedPath
 from flowtally.schemas import ARCHIVED_TABLES
+from flowtally.session import shuffle_width
 from flowtally.sources.files import stream_files
 
 # Spark gives a scan task at least 4 MiB of a file, which for compressed text is seconds of parsing.
 _SMALLEST_SCAN_BYTES = 4 * 1024 * 1024
 _WORTH_A_TASK_BYTES = 256 * 1024
+_BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,9 +31,14 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of one batch. An archive is in no order, so it cannot be cut in time."""
-    return stream_parquet(spark, table_path(data_dir, name), ARCHIVED_TABLES[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
+    """A table as a stream, in batches small enough that a long replay commits as it goes.
+
+    An archive is in no order, so a job that relies on the order of the log takes it ``at_once``.
+    """
+    batch_bytes = _BATCH_BYTES_PER_TASK * shuffle_width(spark)
+    limit = {} if at_once else {"maxBytesPerTrigger": batch_bytes}
+    return stream_parquet(spark, table_path(data_dir, name), ARCHIVED_TABLES[name], **limit)
 
 
 def stream_parquet(
@@ -39,12 +46,13 @@ def stream_parquet(
     location: str,
     schema: StructType | str,
     files_per_batch: int | None = None,
+    **options,
 ) -> DataFrame:
     """An archived table, or all Parquet files that appear below a folder, as a stream."""
     # A stream refuses the path of a single file, but accepts a pattern that matches only it.
     parent, slash, name = location.rstrip("/").rpartition("/")
     path = f"{parent}{slash}{{{name}}}" if is_archive(location) else location
-    rows = stream_files(spark, path, "parquet", schema, files_per_batch)
+    rows = stream_files(spark, path, "parquet", schema, files_per_batch, **options)
     return on_all_cores(rows, location) if is_archive(location) else rows
 
 

@@ -141,9 +141,9 @@ class BatchLog:
         """Whether this very object wrote the batch, and so may remove it."""
         return batch_id in self._written_here
 
-    def expire(self, before: int) -> None:
-        """Remove the batches before ``before`` that this very object wrote, and no others."""
-        for batch_id in [written for written in self._written_here if written < before]:
+    def expire(self, before: int, keep: Iterable[int] = ()) -> None:
+        """Remove the batches before ``before`` that this very object wrote, except for ``keep``."""
+        for batch_id in [old for old in self._written_here.difference(keep) if old < before]:
             self.folder(batch_id).remove()
             self._written_here.remove(batch_id)
 
@@ -317,6 +317,7 @@ class KeyedTable:
             for number, home in older.items() - old.items():
                 if self._base.wrote(home):
                     self._part_folder(number, home).remove()
+            self._base.expire(before=base_id, keep=old.values())
             if not self._keep_changes:
                 self._changes.expire(before=base_id + 1)
 

@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from flowtally.plans.catalog import equivalent_sql, reports
+from flowtally.sources.tables import read_table, table_path
 from tests.comparison import assert_matches_sql
 
 STATED_IN_SQL = sorted(name for name in reports() if equivalent_sql(name))
@@ -36,5 +37,13 @@ def test_report_copes_with_empty_tables(spark, empty_dir, name):
     assert len(reports()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
+@pytest.mark.parametrize("name", ["trade_window_totals", "trade_closed_windows"])
+def test_an_archive_too_large_for_one_batch(spark, odd_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("flowtally.sources.tables._BATCH_BYTES_PER_TASK", 1)
+    messages = read_table(spark, odd_dir, "trade_messages")
+    messages.repartition(3).write.parquet(table_path(str(tmp_path), "trade_messages"))
+    assert_matches_sql(reports()[name](spark, str(tmp_path)), equivalent_sql(name), odd_dir)
+
+
 def test_every_report_says_what_it_returns():
     assert [name for name, report in reports().items() if not inspect.getdoc(report)] == []

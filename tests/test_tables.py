@@ -87,6 +87,18 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, m
     assert BatchLog(spark, str(tmp_path / "changes")).batch_ids() == [4, 5]
 
 
+def test_a_merge_rewrites_only_touched_days_and_frees_old_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flowtally.streaming.tables.COMPACT_EVERY", 1)
+    table = KeyedTable(spark, str(tmp_path), ["day"])
+    for batch_id, day in enumerate([1, 2, 2, 2, 2]):
+        rows = spark.sql(f"SELECT date_from_unix_date({day}) AS day, {batch_id} AS n")
+        table.upsert(rows, batch_id)
+    parts = {str(path.relative_to(tmp_path / "base")) for path in tmp_path.glob("base/*/part=*")}
+    assert parts == {"batch_id=0/part=1", "batch_id=3/part=2", "batch_id=4/part=2"}
+    assert BatchLog(spark, str(tmp_path / "base")).batch_ids() == [0, 3, 4]
+    assert_same_rows(table.read().select("n"), [(0,), (4,)])
+
+
 def test_keyed_table_refuses_other_keys(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), ["key"]).declare(pairs(spark).schema)
     with pytest.raises(ValueError, match="is keyed by"):
