@@ -30,6 +30,7 @@ from flowtally.workspace import Store, materialize
 # An anchor travels as its shard plus 32 more bits. A chance match only adds a segment to step 2.
 _SIGHTING = np.dtype([("key", "<u4"), ("ordinal", "<i4"), ("doc_id", "<i8")])
 _KNOWN_REPEAT = 0
+_PACKETS = "shard long, sightings binary"
 _TEXT_PER_ANCHOR_SHARD = 8 * 1024 * 1024
 _HASHED_AT_ONCE = 64 * 1024
 _SPANS = "array<struct<start: int, end: int>>"
@@ -96,30 +97,46 @@ def _suspects(docs: DataFrame, min_length: int) -> DataFrame:
             sightings["key"] = routes = segments.anchors.copy()
             sightings["key"][surplus] = _KNOWN_REPEAT
             routes[surplus] = arrays.mix(sightings["doc_id"][surplus].astype(np.uint64))
-            targets = (routes >> np.uint64(32)).astype(np.int64) % shards
-            order = np.argsort(targets, kind="stable")
-            starts = arrays.run_starts(targets[order])
-            offsets = np.append(starts, len(order)) * _SIGHTING.itemsize
-            packed = arrays.binary_array(sightings[order].view(np.uint8), offsets)
-            yield pa.record_batch({"shard": targets[order[starts]], "sightings": packed})
-
-    def repeated(shard: pa.Table) -> pa.Table:
-        sightings = arrays.flat_bytes(shard["sightings"])[0].view(_SIGHTING)
+            yield from _packed(sightings, routes, shards).to_batches()
+
+    def keep_repeated(shard: pa.Table) -> pa.Table:
+        sightings = _unpacked(shard)
         _, codes, counts = np.unique(sightings["key"], return_inverse=True, return_counts=True)
         found = sightings[(counts[codes] > 1) | (sightings["key"] == _KNOWN_REPEAT)]
-        starts = arrays.run_starts(found["doc_id"])
-        ordinals = arrays.list_array(found["ordinal"].copy(), np.append(starts, len(found)))
-        return pa.table({"doc_id": found["doc_id"][starts], "ordinals": ordinals})
+        found["key"] = _KNOWN_REPEAT
+        return _packed(found, arrays.mix(found["doc_id"].astype(np.uint64)), shards)
+
+    def list_by_document(shard: pa.Table) -> pa.Table:
+        sightings = _unpacked(shard)
+        order = np.argsort(sightings["doc_id"], kind="stable")
+        ids, ordinals = sightings["doc_id"][order], sightings["ordinal"][order]
+        starts = arrays.run_starts(ids)
+        lists = arrays.list_array(ordinals, np.append(starts, len(ids)))
+        return pa.table({"doc_id": ids[starts], "ordinals": lists})
 
     return (
-        docs.mapInArrow(send, "shard long, sightings binary")
+        docs.mapInArrow(send, _PACKETS)
         .groupBy("shard")
-        .applyInArrow(repeated, "doc_id long, ordinals array<int>")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_set("ordinals")).alias("ordinals"))
+        .applyInArrow(keep_repeated, _PACKETS)
+        .groupBy("shard")
+        .applyInArrow(list_by_document, "doc_id long, ordinals array<int>")
     )
 
 
+def _packed(sightings: np.ndarray, routes: np.ndarray, shards: int) -> pa.Table:
+    """One row per shard with the sightings whose route, a hash, leads there."""
+    targets = (routes >> np.uint64(32)).astype(np.int64) % shards
+    order = np.argsort(targets, kind="stable")
+    starts = arrays.run_starts(targets[order])
+    offsets = np.append(starts, len(order)) * _SIGHTING.itemsize
+    packets = arrays.binary_array(sightings[order].view(np.uint8), offsets)
+    return pa.table({"shard": targets[order[starts]], "sightings": packets})
+
+
+def _unpacked(shard: pa.Table) -> np.ndarray:
+    return arrays.flat_bytes(shard["sightings"])[0].view(_SIGHTING)
+
+
 def _cut_out(suspects: DataFrame, min_length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.sliced(batches, "data"):
