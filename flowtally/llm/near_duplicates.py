@@ -21,6 +21,7 @@ from flowtally.operators.components import connected_components
 from flowtally.operators.joins import lookup, sized
 from flowtally.operators.ranking import top_per_group
 from flowtally.operators.running import with_group_totals
+from flowtally.session import shuffle_width
 from flowtally.workspace import Store, materialize
 
 # What a document adds to a tile beside its text, so that tiles of tiny texts stay small too.
@@ -54,11 +55,7 @@ def duplicate_classes(docs: DataFrame, settings: Similarity = Similarity()) -> D
     docs = docs.select(F.col("doc_id").cast("long"), arrays.valid_text()).dropna(subset="doc_id")
     with job_steps(docs.sparkSession, "near-duplicates") as store:
         sketches = store(_sketches(docs, settings))
-        copies = store(
-            with_group_totals(
-                sketches, ["digest"], spread_by="doc_id", minimums={"original": "doc_id"}
-            ).drop("digest")
-        )
+        copies = store(_with_least_id(sketches, "digest", "original"))
         seats = store(_seats(copies.where("doc_id = original"), settings, store))
         texts = store(docs.join(sized(seats.select("doc_id").distinct()), "doc_id").distinct())
 
@@ -199,6 +196,12 @@ def _verify(seats: DataFrame, texts: DataFrame, settings: Similarity) -> DataFra
 
 def _least_members(links: DataFrame) -> DataFrame:
     components = connected_components(links).withColumnRenamed("node", "doc_id")
-    return with_group_totals(
-        components, ["component"], spread_by="doc_id", minimums={"class_id": "doc_id"}
-    ).select("doc_id", "class_id")
+    return _with_least_id(components, "component", "class_id")
+
+
+def _with_least_id(rows: DataFrame, group: str, name: str) -> DataFrame:
+    """Replace a group by its least ``doc_id``. A large group has about one part per partition."""
+    salts = shuffle_width(rows.sparkSession)
+    least = {name: "doc_id"}
+    grouped = with_group_totals(rows, [group], spread_by="doc_id", minimums=least, salts=salts)
+    return grouped.drop(group)
