@@ -1,6 +1,7 @@
 """Turning message values into columns, and rows into key/value messages."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -31,11 +32,14 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 
 
-def decode_json(rows: DataFrame, value: str, schema: StructType) -> DataFrame:
+def decode_json(
+    rows: DataFrame, value: str, schema: StructType, reserved: Sequence[str] = ()
+) -> DataFrame:
     """Add the fields of the JSON object in column ``value``, named in snake case, and two flags.
 
     ``malformed``: the value is null or not exactly one JSON object in UTF-8; all fields are null.
     ``mistyped``: a field holds something that does not fit its type; only that field is null.
+    A field whose name is already a column's, or ``reserved``, gets an underscore at its end.
 
     Spark's parser ignores text after the first value and reports both faults alike. So the text is
     parsed as the first element of a list that ends in a mark, which comes second only if the text
@@ -43,15 +47,9 @@ def decode_json(rows: DataFrame, value: str, schema: StructType) -> DataFrame:
     since the parser may have skipped an error along with a field, and is then parsed again with
     only the last value of any repeated name.
     """
-    text, fault = F.col(value).cast("string"), F.col("_envelope")[_FAULT]
-    wrapped = F.concat(F.lit(f'{{"{_BODY}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-    named = snake_cased(schema, taken=[*rows.columns, *_FLAGS])
-    first = F.get(F.col("_envelope")[_BODY], 0).cast(_with_text(named, _FAULT))
-    content = F.when(fault.isNull(), F.when(_ends_in_mark(F.col("_envelope")), first)).when(
-        _ends_in_mark(_envelope(fault, record())), _second_reading(text, schema, named)
-    )
-    parsed = rows.withColumn("_envelope", F.when(F.is_valid_utf8(text), _envelope(wrapped, schema)))
-    return evaluate_once(parsed, "_record", content).select(
+    named = snake_cased(schema, taken=[*rows.columns, *_FLAGS, *reserved])
+    envelope, content = _decoder(value, schema, named)
+    return evaluate_once(rows.withColumn("_envelope", envelope), "_record", content).select(
         *rows.columns,
         F.col("_record").isNull().alias("malformed"),
         F.col("_record")[_FAULT].isNotNull().alias("mistyped"),
@@ -79,6 +77,18 @@ def decode_avro(rows: DataFrame, value: str, schema: StructType) -> DataFrame:
     return evaluate_once(rows, "_record", content).select(*rows.columns, "_record.*")
 
 
+@lru_cache(maxsize=64)
+def _decoder(value: str, schema: StructType, named: StructType) -> tuple[Column, Column]:
+    """The parsed ``_envelope`` and the record within it. Building them takes many JVM calls."""
+    text, envelope = F.col(value).cast("string"), F.col("_envelope")
+    wrapped = F.concat(F.lit(f'{{"{_BODY}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    first, fault = F.get(envelope[_BODY], 0).cast(_with_text(named, _FAULT)), envelope[_FAULT]
+    content = F.when(fault.isNull(), F.when(_ends_in_mark(envelope), first)).when(
+        _ends_in_mark(_envelope(fault, record())), _second_reading(text, schema, named)
+    )
+    return F.when(F.is_valid_utf8(text), _envelope(wrapped, schema)), content
+
+
 def _envelope(wrapped: Column, schema: StructType) -> Column:
     fields = {_BODY: ArrayType(_with_text(schema, _END)), _FAULT: StringType()}
     return F.from_json(wrapped, record(**fields), _STRICT_JSON)

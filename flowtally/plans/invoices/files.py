@@ -45,9 +45,8 @@ class InvoiceFolder:
         lines = stream_files(
             self.spark, self.folder, "text", "value string", self.files_per_batch, lineSep="\n"
         )
-        # The line holds the name that tables keep for themselves, so that no field can take it.
-        named = lines.select(source_file().alias("file_name"), F.col("value").alias("batch_id"))
-        return decode_json(named, "batch_id", schema).drop("batch_id")
+        named = lines.select(source_file().alias("file_name"), F.col("value").alias("_line"))
+        return decode_json(named, "_line", schema, reserved=["batch_id"]).drop("_line")
 
 
 def stream_invoice_files(

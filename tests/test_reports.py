@@ -10,11 +10,10 @@ from tests.comparison import assert_matches_sql
 
 STATED_IN_SQL = sorted(name for name in reports() if equivalent_sql(name))
 
-# Reports with a row for each field, job, stream or candidate delay, even if it had nothing to do.
+# Reports with a row for each field, job or candidate delay, even if it had nothing to do.
 ROWS_WITHOUT_INPUT = {
     "invoice_table_evolution": 16,
     "run_named_jobs": 7,
-    "stream_progress_monitor": 3,
     "trade_lateness_profile": 7,
 }
 
