@@ -59,22 +59,23 @@ def bounded_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     size = len(transform)
     by_symbol = np.argsort(transform, kind="stable")
     same_symbol = np.diff(transform[by_symbol]) == 0
-    extended, previous, following = np.empty(size, np.int64), np.full(size, -1), np.full(size, size)
+    extended, previous, following = (np.full(size, fill, np.int32) for fill in (0, -1, size))
     extended[by_symbol] = np.arange(size)
     previous[by_symbol[1:][same_symbol]] = by_symbol[:-1][same_symbol]
     following[by_symbol[:-1][same_symbol]] = by_symbol[1:][same_symbol]
 
-    prefixes = np.full(size + 1, limit, np.int32)
+    prefixes = np.full(size + 1, limit, np.min_scalar_type(limit))
     prefixes[[0, size]] = 0
-    low, high = np.array([0]), np.array([size])
+    low, high = np.array([[0], [size]], np.int32)
     for length in range(limit):
         # A symbol's first and last row within an interval map to the ends of the extended interval.
         widths = high - low
         rows = arrays.ranges(low, widths)
-        firsts = rows[previous[rows] < np.repeat(low, widths)]
-        lasts = rows[following[rows] >= np.repeat(high, widths)]
-        low, high = np.sort(extended[firsts]), np.sort(extended[lasts]) + 1
-        new = prefixes[high] == limit
-        low, high = low[new], high[new]
+        targets = extended.take(rows)
+        firsts = targets.compress(previous.take(rows) < np.repeat(low, widths))
+        lasts = targets.compress(following.take(rows) >= np.repeat(high, widths))
+        low, high = np.sort(firsts), np.sort(lasts) + 1
+        new = prefixes.take(high) == limit
+        low, high = low.compress(new), high.compress(new)
         prefixes[high] = length
     return prefixes[:-1]
