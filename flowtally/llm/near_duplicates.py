@@ -87,10 +87,12 @@ def _sketches(docs: DataFrame, settings: Similarity) -> DataFrame:
         keys = probminhash.band_keys(signatures, settings.bands)
         return arrays.list_array(keys.ravel(), np.arange(len(texts) + 1) * settings.bands)
 
+    size = F.octet_length("text").cast("long") + _DOCUMENT_BYTES
     return docs.select(
         "doc_id",
         F.unhex(F.sha2("text", 256)).alias("digest"),
-        (F.octet_length("text").cast("long") + _DOCUMENT_BYTES).alias("bytes"),
+        # A text cannot be divided, so however long it is, it fills no more than one block.
+        F.least(size, F.lit(settings.block_bytes)).alias("bytes"),
         arrays.text_function(band_keys, "array<bigint>")("text").alias("buckets"),
     )
 
