@@ -26,8 +26,8 @@ log = logging.getLogger(__name__)
 
 CARD = "customer_card_no"
 SUGGESTIONS = 10
-TASTES = 32
-TASTES_PER_CARD = 4
+TASTES = 16
+TASTES_PER_CARD = 6
 ITEMS_PER_TASTE = 40
 
 _PURCHASES_PER_BLOCK = 200_000
@@ -62,8 +62,8 @@ class Purchases:
         model = ALS(
             rank=TASTES,
             maxIter=8,
-            regParam=0.1,
-            alpha=5.0,
+            regParam=0.3,
+            alpha=3.0,
             implicitPrefs=True,
             nonnegative=True,
             userCol="card",
