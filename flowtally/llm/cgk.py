@@ -8,6 +8,10 @@ distance becomes a small Hamming distance, which sampling a few coordinates can
 Here a symbol is a word together with the next one. An item-sized window starts at every word of a
 text. The windows are never written out: walks that meet go on as one, and a walk ends at the first
 sampled coordinate at which it agrees with no item.
+
+Walks drift apart for good after many edits, so a long item is embedded in pieces. Wherever its
+edits lie, one piece has no more than its share of them, and a hit on any piece is verified against
+the whole item.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,9 +22,8 @@ import numpy as np
 
 from flowtally.llm import arrays
 
-# Walks drift apart for good after many edits, so later coordinates are not worth sampling.
-_LAST_USEFUL_STEP = 96
-# Items between two of these numbers of words share their probes.
+_PIECE_WORDS = 64
+# Pieces between two of these numbers of words share their probes.
 _LENGTH_CLASSES = (3, 6, 9, 14, 21, 32, 48)
 _RECALL_TRIALS = 2000
 _MOST_REPETITIONS = 500
@@ -58,9 +61,23 @@ class Tape:
         self.symbols = np.where(self.words == 0, self.words, pairs)
 
     @classmethod
-    def of_texts(cls, texts: Sequence[str]) -> "Tape":
-        """Words are runs of letters and digits; case and punctuation do not matter."""
-        return cls(*arrays.word_hashes(texts, np.char.isalnum))
+    def of_texts(cls, texts: Sequence[str], lead_in: int = 0) -> "Tape":
+        """Words are runs of letters and digits; case and punctuation do not matter.
+
+        Each text is preceded by ``lead_in`` words that match nothing.
+        """
+        words, offsets = arrays.word_hashes(texts, np.char.isalnum)
+        fillers = np.tile(arrays.mix(np.arange(1, lead_in + 1, dtype=np.uint64)), len(texts))
+        words = np.insert(words, np.repeat(offsets[:-1], lead_in), fillers)
+        return cls(words, offsets + lead_in * np.arange(len(offsets)))
+
+    def cut(self, rows: np.ndarray, most: int) -> tuple["Tape", np.ndarray, np.ndarray]:
+        """Some texts in even pieces of up to ``most`` words, with each one's row and place."""
+        counts = -(-self.lengths[rows] // most)
+        owners, numbers = np.repeat(rows, counts), arrays.ranges(0, counts)
+        firsts, ends = (numbers + [[0], [1]]) * self.lengths[owners] // np.repeat(counts, counts)
+        words = self.words[arrays.ranges(self.starts[owners] + firsts, ends - firsts)]
+        return Tape(words, arrays.offsets_of(ends - firsts)), owners, firsts
 
     def coins(self) -> np.ndarray:
         """Row b holds bit b of every word's hash: one fair coin per word."""
@@ -83,7 +100,7 @@ class Probe:
     """One random walk, its sampled steps, and the keys that some items have at those steps."""
 
     def __init__(self, items: Tape, chosen: np.ndarray, samples: int, random: np.random.Generator):
-        self.bits = np.resize(random.permutation(64), _LAST_USEFUL_STEP)
+        self.bits = np.resize(random.permutation(64), 2 * _PIECE_WORDS)
         places = items.walk(items.starts[chosen], self.bits) - items.starts[chosen]
         # Only steps at which every walk still has a whole symbol of its item are sampled.
         reach = np.count_nonzero((places < items.lengths[chosen] - 1).all(axis=1))
@@ -129,23 +146,27 @@ class ItemIndex:
     def __init__(self, texts: Sequence[str], search: EditSearch):
         self.items, self.search = Tape.of_texts(texts), search
         usable = np.flatnonzero(self.items.lengths >= max(search.min_words, 2))
-        classes = np.digitize(self.items.lengths[usable], _LENGTH_CLASSES)
+        self.pieces, self.owners, self.first_words = self.items.cut(usable, _PIECE_WORDS)
+        classes = np.digitize(self.pieces.lengths, _LENGTH_CLASSES)
         random = np.random.default_rng(search.seed)
         self.probes = [
             probe
             for length_class in np.unique(classes)
-            for probe in self._enough_probes(usable[classes == length_class], random)
+            for probe in self._enough_probes(np.flatnonzero(classes == length_class), random)
         ]
         first_samples = [np.empty(0, np.uint64), *(probe.known_keys[0] for probe in self.probes)]
         self.first_samples = np.unique(np.concatenate(first_samples))
 
     def matches(self, texts: Sequence[str]) -> np.ndarray:
         """Rows of text, item and edit distance, one for every verified window."""
-        tape = Tape.of_texts(texts)
+        # A text may open in the middle of an item, whose window then starts before the text.
+        tape = Tape.of_texts(texts, lead_in=int(_PIECE_WORDS * self.search.edit_rate))
         coins, none = tape.coins(), np.empty((0, 3), np.int64)
         sites, _ = _among(self.first_samples, np.arange(len(tape.words)), tape.symbols)
         found = [probe.collisions(tape, coins, sites) for probe in self.probes]
-        candidates = np.unique(np.concatenate([none, *found]), axis=0)
+        rows, pieces, starts = np.concatenate([none, *found]).T
+        windows = [rows, self.owners[pieces], starts - self.first_words[pieces]]
+        candidates = np.unique(np.stack(windows, axis=1), axis=0)
         magnitudes = np.frexp(self.items.lengths[candidates[:, 1]])[1]
         verified = [none]
         for magnitude in np.unique(magnitudes).tolist():
@@ -157,24 +178,24 @@ class ItemIndex:
 
     def _enough_probes(self, chosen: np.ndarray, random: np.random.Generator) -> Iterator[Probe]:
         originals = random.choice(chosen, _RECALL_TRIALS)
-        copies = [self._edited(item, random) for item in originals]
+        copies = [self._edited(piece, random) for piece in originals]
         trials = Tape(np.concatenate(copies), arrays.offsets_of([len(copy) for copy in copies]))
         coins, everywhere = trials.coins(), np.arange(len(trials.words))
         missed = np.ones(_RECALL_TRIALS, bool)
         tolerated = (1 - self.search.recall) * _RECALL_TRIALS
         for _ in range(_MOST_REPETITIONS):
-            probe = Probe(self.items, chosen, self.search.coordinates, random)
+            probe = Probe(self.pieces, chosen, self.search.coordinates, random)
             yield probe
-            copy, item, _ = probe.collisions(trials, coins, everywhere).T
-            missed[copy[item == originals[copy]]] = False
+            copy, piece, _ = probe.collisions(trials, coins, everywhere).T
+            missed[copy[piece == originals[copy]]] = False
             # Two standard errors are kept in hand, because the trials are a sample.
             if missed.sum() <= max(0, tolerated - 2 * tolerated**0.5):
                 return
         raise ValueError(f"{_MOST_REPETITIONS} repetitions do not reach the recall: {self.search}")
 
-    def _edited(self, item: int, random: np.random.Generator) -> np.ndarray:
-        start, length = self.items.starts[item], self.items.lengths[item]
-        words = self.items.words[start : start + length].tolist()
+    def _edited(self, piece: int, random: np.random.Generator) -> np.ndarray:
+        start, length = self.pieces.starts[piece], self.pieces.lengths[piece]
+        words = self.pieces.words[start : start + length].tolist()
         for number in random.integers(1, 1 << 62, self.search.allowed_edits(length)).tolist():
             place = number // 3 % len(words)
             removed, added = ((1, [number]), (1, []), (0, [number]))[number % 3]

@@ -62,6 +62,22 @@ def test_recall_at_the_greatest_distance_and_no_false_match(length):
     assert len(set(found[:, 0])) >= 0.98 * sum(edits <= allowed for edits in truth)
 
 
+@pytest.mark.parametrize("length", [20, 64, 65, 130, 400, 1000])
+def test_an_item_is_found_wherever_its_edits_are_bunched(length):
+    random, search = Random(length), EditSearch()
+    items = [words(random, length) for _ in range(3)]
+    allowed = int(length * search.edit_rate)
+    texts = [
+        ["start", *item[:cut], *words(random, filling, "oo"), *item[cut + allowed :], "end"]
+        for cut in (0, length // 2, length - allowed)
+        for filling in (0, allowed)
+        for item in items
+    ]
+    index = ItemIndex([" ".join(item) for item in items], search)
+    found = index.matches([" ".join(text) for text in texts])
+    assert {(row, item) for row, item, _ in found} == {(row, row % 3) for row in range(len(texts))}
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("block_chars", [10**6, 400])
 def test_matches_are_the_same_in_blocks_and_on_odd_rows(spark, block_chars):
