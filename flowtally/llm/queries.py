@@ -32,11 +32,16 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document whether it quotes benchmark items, how many and how closely."""
+    """Tell for every document whether it quotes benchmark items, how many and how closely.
+
+    Rows that share an id, or have none, are judged together.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     matches = benchmark_matches(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    found = matches.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("edits").alias("edits"))
-    return docs.join(found, "doc_id", "left").select(
+    found = matches.groupBy(F.col("doc_id").alias("quoting")).agg(
+        F.count("*").alias("n"), F.min("edits").alias("edits")
+    )
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("quoting")), "left").select(
         "doc_id",
         F.isnotnull("n").alias("contaminated"),
         F.coalesce("n", F.lit(0)).alias("n_items"),

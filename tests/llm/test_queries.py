@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from hashlib import sha256
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,7 @@ from flowtally.llm.tables import SCHEMAS
 from flowtally.llm.tokens import Vocabulary
 from tests.builders import arrow_table, stored_rows
 from tests.comparison import assert_same_rows
+from tests.llm.corpus import prose
 from tests.llm.test_personal_data import PLAIN_PATTERNS, spans_by_hand
 from tests.llm.test_quality import counted_by_hand
 from tests.llm.test_repeats import removed_by_hand
@@ -40,6 +42,16 @@ def test_contamination(spark, sample_dir, texts):
     assert {row.doc_id for row in rows if row.contaminated and not row.fewest_edits} == quoting
 
 
+def test_a_quotation_is_reported_for_a_document_without_an_id(spark, tmp_path):
+    quote, other = prose(Random(1), 20), prose(Random(2), 20)
+    tables = {"documents": [(None, quote), (1, other)], "benchmark": [(7, quote)]}
+    for name, rows in tables.items():
+        table = arrow_table(rows, StructType.fromDDL(SCHEMAS[name]))
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    verdicts = queries.benchmark_contamination(spark, str(tmp_path))
+    assert_same_rows(verdicts, [(None, True, 1, 0), (1, False, 0, None)])
+
+
 def test_languages_of_held_out_documents(spark, sample_dir):
     stated = {row["doc_id"]: row["lang"] for row in stored_rows(sample_dir, "documents")}
     unseen = queries.document_languages(spark, sample_dir).where("held_out").collect()
