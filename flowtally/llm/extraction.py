@@ -9,7 +9,8 @@ page to page, like adverts and comments. The plain paragraphs of a declared arti
 neighbour quotes them.
 
 Only hashes of lines take part in the pairing, and a host's pages are spread over tasks by ranges of
-their paths, so a huge host is no hot spot.
+their paths, so a huge host is no hot spot. HTML is never shuffled: a page is reduced to the lines
+that may be its text before it meets the numbers of those to delete.
 """
 
 import os.path
@@ -25,7 +26,7 @@ from flowtally.llm import arrays
 from flowtally.llm.html_lines import FURNITURE, IN_ARTICLE, PROSE, UNMARKED, Line, text_lines
 from flowtally.llm.tables import job_steps
 from flowtally.llm.urls import apply_rules
-from flowtally.operators.joins import sized
+from flowtally.operators.joins import BROADCAST_BYTES, sized
 from flowtally.operators.running import with_even_blocks, with_running_sums
 from flowtally.workspace import Store, materialize
 
@@ -36,28 +37,28 @@ _PAGES_PER_GROUP = 256
 _COPY_SHARE = 0.5
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Per row: ``page_id``, ``url``, the main ``text`` and the number of ``shared_lines``.
 
     The kept lines are joined by one blank. Null or textless ``html`` gives the empty text. A page
     without a host, alone on its host or surrounded by copies of itself has no partner and is judged
     by its markup alone. Equal paths are ordered by ``page_id``. Repeated rows are each returned,
-    and columns besides ``page_id``, ``url`` and ``html`` are ignored.
+    and columns besides ``page_id``, ``url`` and ``html`` are ignored. The numbers of shared lines
+    are broadcast if they measure at most ``broadcast_bytes``; the result is the same either way.
     """
     pages = pages.select("page_id", "url", arrays.valid_text("html"))
     pages = pages.withColumn("page", F.struct("page_id", F.xxhash64("url", "html").alias("hash")))
     with job_steps(pages.sparkSession, "page-pairs") as store:
         shared = materialize(_shared_lines(store(_outlines(pages)), store), "shared-lines")
 
-    def main_texts(htmls: pa.Array, shared: pa.Array) -> pa.Array:
-        texts = map(_main_text, map(text_lines, map(str, htmls)), map(set, shared.to_pylist()))
-        return pa.array(texts, pa.string(), size=len(htmls))
-
     numbers = F.coalesce("shared", F.array().cast("array<int>"))
-    return pages.join(sized(shared), "page", "left").select(
+    deleted = F.array_except(numbers, "prose")
+    kept = F.array_except(F.transform("lines", lambda _, number: number), deleted)
+    paired = _drafts(pages).join(sized(shared, broadcast_bytes), "page", "left")
+    return paired.select(
         "page_id",
         "url",
-        F.arrow_udf(main_texts, "string")("html", numbers).alias("text"),
+        F.array_join(F.transform(kept, lambda number: F.get("lines", number)), " ").alias("text"),
         F.size(numbers).alias("shared_lines"),
     )
 
@@ -176,7 +177,21 @@ def _least_kind(lines: list[Line]) -> int:
     return IN_ARTICLE if greatest >= IN_ARTICLE else UNMARKED
 
 
-def _main_text(lines: list[Line], shared: set[int]) -> str:
-    floor = _least_kind(lines)
-    own = (line for i, line in enumerate(lines) if i not in shared or line.kind == PROSE)
-    return " ".join(line.text for line in own if line.kind >= floor)
+def _drafts(pages: DataFrame) -> DataFrame:
+    """Each page's ``lines``, null where markup rules one out, and the numbers of its ``prose``."""
+
+    def draft(html: str) -> dict[str, list]:
+        lines = text_lines(html)
+        floor = _least_kind(lines)
+        return {
+            "lines": [line.text if line.kind >= floor else None for line in lines],
+            "prose": [number for number, line in enumerate(lines) if line.kind == PROSE],
+        }
+
+    def drafts(htmls: list[str]) -> pa.Array:
+        fields = {"lines": pa.list_(pa.string()), "prose": pa.list_(pa.int32())}
+        return pa.array([draft(html) for html in htmls], pa.struct(fields))
+
+    draft_of = arrays.text_function(drafts, "lines array<string>, prose array<int>")
+    drafted = pages.withColumn("draft", draft_of("html"))
+    return drafted.select("page", "page_id", "url", "draft.*")

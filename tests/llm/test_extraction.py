@@ -1,5 +1,6 @@
 """All pages and hosts are made up for the tests."""
 
+import re
 from functools import cache
 from random import Random
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from flowtally.llm.extraction import common_subsequence, extract_main_text
 from flowtally.llm.html_lines import FURNITURE, text_lines
-from tests.builders import frame
+from tests.builders import frame, plan_of
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose, with_clashing
 
@@ -90,6 +91,15 @@ def test_copies_and_quotations_do_not_erase_an_article(spark):
     assert extracted(spark, pages) == expected
 
 
+def test_a_crawl_too_large_for_a_broadcast_shuffles_no_html(spark, capsys):
+    articles = [prose(Random(seed), 30) for seed in range(4)]
+    rows = [(i, f"http://a.test/{i}", unmarked_page("a", text)) for i, text in enumerate(articles)]
+    texts = extract_main_text(frame(spark, PAGES, rows), broadcast_bytes=0)
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(texts, capsys))
+    assert len(shuffled) == 2 and not any("html" in columns for columns in shuffled)
+    assert_same_rows(texts.select("page_id", "text"), list(enumerate(articles)))
+
+
 def test_odd_pages(spark):
     numbers = [str(number) for number in range(40_000)]
     rows = [
