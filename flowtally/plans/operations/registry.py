@@ -79,6 +79,7 @@ JOBS = {
     "trade_screening": Job(quarantine.start_trade_screening, result=_table("quarantine")),
     "trade_redrive": Job(redrive.start_redrive, _SENDABLE),
     "trade_window_totals": Job(totals.start_window_totals, _PRINTABLE),
+    "trade_sliding_totals": Job(totals.start_sliding_totals, result=_table("windows")),
     "trade_total_messages": Job(totals.start_total_messages, _SENDABLE),
     "trade_window_rollup": Job(totals.start_window_rollup, result=_table("periods")),
     "trade_closed_windows": Job(

@@ -1,5 +1,6 @@
 """Buy and sell totals per window of trade time, kept current as trades arrive."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -60,6 +61,48 @@ def start_window_totals(
     return upsert_changes(totals, output, spec, [*keys, "window_start"], keep_changes)
 
 
+def start_sliding_totals(
+    messages: DataFrame,
+    output: str,
+    spec: StreamSpec,
+    *,
+    width_minutes: int = 60,
+    step_minutes: int = 5,
+) -> StreamingQuery:
+    """Keep the market's totals for overlapping windows in the keyed table ``<output>/windows``.
+
+    A trade is added to one slice of time, however many windows hold it. A batch then sums anew the
+    windows over the slices that it touched, from those and their neighbours in ``<output>/slices``.
+    Every trade counts, however late.
+    """
+    if not 0 < step_minutes <= width_minutes:
+        raise ValueError("step_minutes must be above 0 and at most width_minutes")
+    spark, grain = messages.sparkSession, math.gcd(width_minutes, step_minutes)
+    slices = KeyedTable(spark, f"{output}/slices", ["slice"])
+    windows = KeyedTable(spark, f"{output}/windows", ["window_start"])
+    shifts = F.sequence(F.lit(grain - width_minutes), F.lit(width_minutes - grain), F.lit(grain))
+    neighbours = F.transform(shifts, lambda shift: F.timestamp_add("MINUTE", shift, "slice"))
+    sums = [F.sum(name).alias(name) for name in ("buy", "sell", "trades")]
+
+    def write_batch(touched: DataFrame, batch_id: int) -> None:
+        with cached(touched):
+            slices.upsert(touched, batch_id)
+            nearby = touched.select(F.explode(neighbours).alias("slice"))
+            summed = totals_by_window(
+                slices.overlaid(touched, batch_id, nearby),
+                "slice",
+                [*sums, F.bool_or(~F.col("stored")).alias("changed")],
+                width=f"{width_minutes} minutes",
+                step=f"{step_minutes} minutes",
+            )
+            windows.upsert(summed.where("changed").drop("changed"), batch_id)
+
+    totals = window_totals(timed_trades(messages), width=f"{grain} minutes")
+    windows.declare(totals.schema)
+    by_slice = totals.drop("window_end").withColumnRenamed("window_start", "slice")
+    return for_each_batch(by_slice, spec, write_batch, "update")
+
+
 def total_messages(messages: DataFrame) -> DataFrame:
     """The market's window totals as JSON messages, keyed by window for a compacted topic."""
     totals = window_totals(timed_trades(messages))
@@ -130,7 +173,8 @@ def broker_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's buy and sell totals for the last hour, every five minutes."""
-    return _final_totals(spark, data_dir, width="60 minutes", step="5 minutes")
+    output = replay(start_sliding_totals, stream_table(spark, data_dir, "trade_messages"))
+    return KeyedTable(spark, f"{output}/windows", ["window_start"]).read()
 
 
 def trade_window_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +204,7 @@ def trade_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _final_totals(
-    spark: SparkSession, data_dir: str, keys: Sequence[str] = (), **window
-) -> DataFrame:
+def _final_totals(spark: SparkSession, data_dir: str, keys: Sequence[str] = ()) -> DataFrame:
     messages = stream_table(spark, data_dir, "trade_messages")
-    output = replay(start_window_totals, messages, keys=keys, **window)
+    output = replay(start_window_totals, messages, keys=keys)
     return KeyedTable(spark, output, [*keys, "window_start"]).read()

@@ -26,7 +26,11 @@ from flowtally.plans.trades.positions import (
     start_running_net,
 )
 from flowtally.plans.trades.sessions import start_broker_sessions
-from flowtally.plans.trades.totals import start_total_messages, start_window_totals
+from flowtally.plans.trades.totals import (
+    start_sliding_totals,
+    start_total_messages,
+    start_window_totals,
+)
 from flowtally.plans.words.counts import start_leaderboard, start_word_count
 from flowtally.schemas import ARCHIVED_TABLES, TEXT_LINE
 from flowtally.sources.topics import FolderTopic
@@ -47,6 +51,23 @@ def test_a_batch_emits_only_the_windows_it_touched(spark, log):
     assert_same_rows(changes.select("batch_id", "window_start", "buy", "sell"), expected)
 
 
+def test_a_late_trade_rewrites_only_the_sliding_windows_that_hold_it(spark, log):
+    log.send(trade("10:01", amount=1), trade("10:22", amount=10), trade("10:36", amount=None))
+    log.send(trade("10:14:59", amount=100))
+    output = replay(start_sliding_totals, log.stream(), width_minutes=15, step_minutes=10)
+    changes = KeyedTable(spark, f"{output}/windows", ["window_start"]).changes()
+    expected = [
+        (0, at("09:50"), 1, 1),
+        (0, at("10:00"), 1, 1),
+        (0, at("10:10"), 10, 1),
+        (0, at("10:20"), 10, 1),
+        (0, at("10:30"), None, 1),
+        (1, at("10:00"), 101, 2),
+        (1, at("10:10"), 110, 2),
+    ]
+    assert_same_rows(changes.select("batch_id", "window_start", "buy", "trades"), expected)
+
+
 def test_window_totals_are_sent_again_when_they_change(spark, log):
     log.send(trade("10:00"))
     log.send(trade("10:01"))
