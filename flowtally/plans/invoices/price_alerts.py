@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.operators.codec import encode_json
+from flowtally.operators.joins import BROADCAST_BYTES, lookup
 from flowtally.plans.invoices.records import decode_invoices, item_fields
 from flowtally.sources.tables import stream_table, table_path
 from flowtally.sources.topics import MESSAGE_ID, FolderTopic, send_stream
@@ -26,13 +27,27 @@ def usual_prices(invoices: DataFrame) -> DataFrame:
     return prices.groupBy("item_code").agg(most_common.alias("usual_price"))
 
 
-def mispriced_items(messages: DataFrame, usual: DataFrame, factor: float) -> DataFrame:
-    """The line items sold for over ``factor`` times their usual price, or under that part of it."""
+def item_sales(messages: DataFrame) -> DataFrame:
+    """The code and price of every line item, with the message, invoice and store it came from."""
     invoices = decode_invoices(messages, ["invoice_number", "store_id", "invoice_line_items"])
     origin = [*MESSAGE_ID, "invoice_number", "store_id"]
-    sales = item_fields(invoices, ["item_code", "item_price"], keep=origin)
+    return item_fields(invoices, ["item_code", "item_price"], keep=origin)
+
+
+def mispriced_items(
+    sales: DataFrame, usual: DataFrame, factor: float, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The sales for over ``factor`` times their usual price, or under that part of it."""
+    priced = lookup(
+        sales,
+        usual,
+        "item_code",
+        spread_by="msg_offset",
+        how="inner",
+        broadcast_bytes=broadcast_bytes,
+    )
     ratio = F.col("item_price") / F.col("usual_price")
-    return sales.join(usual, "item_code").where(~ratio.between(1 / factor, factor))
+    return priced.where(~ratio.between(1 / factor, factor))
 
 
 def start_price_alerts(
@@ -47,16 +62,21 @@ def start_price_alerts(
     """Send a JSON alert, keyed by store, for every line item with an implausible price.
 
     The first start learns ``<output>/usual_prices`` from the Parquet table of invoices at
-    ``history``; Spark broadcasts them while their files are small. Alerts go to ``alert_topic``,
-    by default the folder ``<output>/alerts``. An item without history raises none.
+    ``history``. They are broadcast if they measure small, and otherwise joined with salt, so that a
+    best seller does not land in one task. Alerts go to ``alert_topic``, by default the folder
+    ``<output>/alerts``. An item without history raises none.
     """
     spark = messages.sparkSession
     usual = SnapshotTable(spark, f"{output}/usual_prices")
     if usual.version() is None:
         usual.replace(usual_prices(spark.read.parquet(history)))
-    mispriced = mispriced_items(messages, usual.read(), factor)
-    alerts = encode_json(mispriced, "store_id", mispriced.columns)
-    return send_stream(alerts, alert_topic or f"{output}/alerts", spec)
+    prices = usual.read()
+
+    def alerts(sales: DataFrame) -> DataFrame:
+        mispriced = mispriced_items(sales, prices, factor)
+        return encode_json(mispriced, "store_id", mispriced.columns)
+
+    return send_stream(item_sales(messages), alert_topic or f"{output}/alerts", spec, finish=alerts)
 
 
 def item_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

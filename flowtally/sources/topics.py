@@ -7,7 +7,7 @@ Both kinds are read as the columns of ``schemas.MESSAGE`` and written from colum
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from urllib.parse import parse_qsl, urlsplit
@@ -175,15 +175,31 @@ def stream_topic(
 
 
 def send_stream(
-    messages: DataFrame, output: str | Topic, spec: StreamSpec, mode: str = "append"
+    messages: DataFrame,
+    output: str | Topic,
+    spec: StreamSpec,
+    mode: str = "append",
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start sending a stream of key/value messages to a topic."""
-    if output == CONSOLE:
+    """Start sending a stream of key/value messages to a topic.
+
+    ``finish`` turns each batch into its messages by steps that a stream cannot take.
+    """
+
+    def print_finished(batch: DataFrame, batch_id: int) -> None:
+        finish(batch).show(spec.console_rows, truncate=False)
+
+    def send_finished(batch: DataFrame, batch_id: int) -> None:
+        topic.send(finish(batch) if finish else batch, batch_id)
+
+    if output == CONSOLE and finish is None:
         return to_console(messages, spec, mode)
+    if output == CONSOLE:
+        return for_each_batch(messages, spec, print_finished, mode)
     topic = open_topic(messages.sparkSession, output) if isinstance(output, str) else output
     if isinstance(topic, FolderTopic):
         topic.create()
-    return for_each_batch(messages, spec, topic.send, mode)
+    return for_each_batch(messages, spec, send_finished, mode)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

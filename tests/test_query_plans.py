@@ -5,6 +5,7 @@ import re
 import pytest
 
 from flowtally.plans.catalog import reports
+from flowtally.plans.invoices.price_alerts import mispriced_items
 from flowtally.plans.invoices.records import decode_invoices, line_items
 from flowtally.plans.trades.records import timed_trades
 from flowtally.plans.trades.round_trips import match_legs
@@ -12,7 +13,7 @@ from flowtally.plans.trades.totals import window_totals
 from flowtally.session import scoped_settings
 from flowtally.sources.tables import read_table
 from flowtally.workspace import materialize
-from tests.builders import plan_of
+from tests.builders import frame, plan_of
 
 FULL_PARSE = re.compile(r"from_json\(StructField\(body_\w+,ArrayType\(StructType\(\w+\((?!end_)")
 
@@ -62,6 +63,16 @@ def test_statements_need_no_join_and_no_single_partition(spark, odd_dir, capsys)
     assert "Join" not in plan and "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize("broadcast_bytes, join", [(1000, "BroadcastHashJoin"), (0, "_salt")])
+def test_usual_prices_are_broadcast_or_joined_with_salt(spark, capsys, broadcast_bytes, join):
+    rows = [(number, "HOT", float(number)) for number in range(100)]
+    sales = frame(spark, "msg_offset long, item_code string, item_price double", rows)
+    usual = frame(spark, "item_code string, usual_price double", [("HOT", 32.0), ("RARE", 1.0)])
+    mispriced = mispriced_items(sales, usual, 3.0, broadcast_bytes)
+    assert join in plan_of(mispriced, capsys)
+    assert sorted(row.item_price for row in mispriced.collect()) == [*range(11), 97, 98, 99]
+
+
 def test_a_flood_of_equal_purchases_is_matched_by_many_tasks(spark):
     legs = spark.range(200_000).selectExpr(
         "0 AS msg_partition",
