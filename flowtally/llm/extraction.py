@@ -4,6 +4,10 @@ Pages of one host with similar paths come from one template. So each page is pai
 whose path is nearest, their text lines are aligned by a longest common subsequence, and the shared
 lines are deleted.
 
+A copy of a page is no partner, because it shares the article too. Exact copies on a host are paired
+once for all of them. Adjacent near copies form a run, for which its first and last page stand, so
+the search for a partner crosses a run of any length in one step.
+
 Markup corrects what differencing alone gets wrong. Declared furniture goes even if it differs from
 page to page, like adverts and comments. The plain paragraphs of a declared article stay even if the
 neighbour quotes them.
@@ -15,7 +19,9 @@ that may be its text before it meets the numbers of those to delete.
 
 import os.path
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,22 +32,21 @@ from flowtally.llm import arrays
 from flowtally.llm.html_lines import FURNITURE, IN_ARTICLE, PROSE, UNMARKED, Line, text_lines
 from flowtally.llm.tables import job_steps
 from flowtally.llm.urls import apply_rules
-from flowtally.operators.joins import BROADCAST_BYTES, sized
+from flowtally.operators.joins import BROADCAST_BYTES, lookup, sized
 from flowtally.operators.running import with_even_blocks, with_running_sums
 from flowtally.workspace import Store, materialize
 
-# Pages on either side, in the order of paths, among which the partner is chosen.
-_REACH = 2
 _PAGES_PER_GROUP = 256
 # A neighbour that has more than this share of a page's running text is a copy of its article.
 _COPY_SHARE = 0.5
+_COMPARED = ["place", "path", "keys", "weights"]
 
 
 def extract_main_text(pages: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Per row: ``page_id``, ``url``, the main ``text`` and the number of ``shared_lines``.
 
     The kept lines are joined by one blank. Null or textless ``html`` gives the empty text. A page
-    without a host, alone on its host or surrounded by copies of itself has no partner and is judged
+    without a host, or on a host with nothing but copies of it, has no partner and is judged
     by its markup alone. Equal paths are ordered by ``page_id``. Repeated rows are each returned,
     and columns besides ``page_id``, ``url`` and ``html`` are ignored. The numbers of shared lines
     are broadcast if they measure at most ``broadcast_bytes``; the result is the same either way.
@@ -49,7 +54,8 @@ def extract_main_text(pages: DataFrame, broadcast_bytes: int = BROADCAST_BYTES)
     pages = pages.select("page_id", "url", arrays.valid_text("html"))
     pages = pages.withColumn("page", F.struct("page_id", F.xxhash64("url", "html").alias("hash")))
     with job_steps(pages.sparkSession, "page-pairs") as store:
-        shared = materialize(_shared_lines(store(_outlines(pages)), store), "shared-lines")
+        outlines = store(_outlines(pages))
+        shared = materialize(_shared_lines(outlines, store, broadcast_bytes), "shared-lines")
 
     numbers = F.coalesce("shared", F.array().cast("array<int>"))
     deleted = F.array_except(numbers, "prose")
@@ -114,53 +120,154 @@ def _key(line: Line) -> int:
     return int.from_bytes(digest, "little", signed=True)
 
 
-def _shared_lines(outlines: DataFrame, store: Store) -> DataFrame:
-    """Pages are numbered within their host and dealt into groups that overlap at their edges."""
+def _shared_lines(outlines: DataFrame, store: Store, broadcast_bytes: int) -> DataFrame:
+    """Of a host's pages with equal ``content`` the first is paired, and all get its outcome."""
+    content = F.struct("host", F.xxhash64("keys", "weights").alias("hash"))
+    outlines, order = outlines.withColumn("content", content), ["path", "page"]
+    first = F.min(F.struct(*order, "keys", "weights")).alias("first")
+    distinct = outlines.groupBy("content").agg(first).select("content", "content.host", "first.*")
+    blocks = store(with_even_blocks(distinct, ["host"], order))
+    numbered = with_running_sums(blocks, {"place": F.lit(1)}, keys=["host"], order=order)
+    pages = store(_paired_with_adjacent(numbered.select("content", "host", *_COMPARED)))
+
+    outcomes = [pages, *_paired_beyond_copies(pages, store, broadcast_bytes)]
+    shared = reduce(DataFrame.union, [rows.select("content", "shared") for rows in outcomes])
+    return lookup(
+        outlines.select("page", "content").distinct(),
+        shared.where(F.size("shared") > 0),
+        "content",
+        spread_by="page",
+        how="inner",
+        broadcast_bytes=broadcast_bytes,
+    ).drop("content")
+
+
+def _paired_with_adjacent(pages: DataFrame) -> DataFrame:
+    """Add the lines ``shared`` with the nearest page, null if that is a copy, and mark the runs.
+
+    A host's pages are dealt into groups, each with the adjacent page on either side as a guest.
+    """
 
     def difference(group: pa.Table) -> pa.Table:
         group = group.sort_by("place")
-        pages = group.select(["path", "keys", "weights", "is_guest"]).to_pylist()
-        at_home = [row for row, page in enumerate(pages) if not page["is_guest"]]
-        shared = {row: _shared_with_partner(pages, row) for row in at_home}
-        rows = pa.array([row for row, lines in shared.items() if lines], pa.int64())
-        numbers = pa.array([lines for lines in shared.values() if lines], pa.list_(pa.int32()))
-        return pa.table({"page": group["page"].take(rows), "shared": numbers})
-
-    order = ["path", "page"]
-    blocks = store(with_even_blocks(outlines.dropDuplicates(["page"]), ["host"], order))
-    numbered = with_running_sums(blocks, {"place": F.lit(1)}, keys=["host"], order=order)
+        rows = group.select(_COMPARED).to_pylist()
+        breaks = np.array([True, *(not _are_near_copies(*pair) for pair in pairwise(rows)), True])
+        shared = [_shared_with_nearest(rows, row) for row in range(len(rows))]
+        group = group.append_column("shared", pa.array(shared, pa.list_(pa.int32())))
+        group = group.append_column("opens_run", pa.array(breaks[:-1]))
+        return group.append_column("is_end", pa.array(breaks[:-1] | breaks[1:]))
+
     before, home, after = (
-        F.floor((F.col("place") + shift + _REACH) / _PAGES_PER_GROUP)
-        for shift in (-_REACH, 0, _REACH)
+        F.floor((F.col("place") + shift) / _PAGES_PER_GROUP) for shift in (-1, 0, 1)
     )
-    dealt = numbered.withColumn("group", F.explode(F.sequence(before, after)))
-    return (
-        dealt.withColumn("is_guest", F.col("group") != home)
-        .groupBy("host", "group")
-        .applyInArrow(difference, f"page {dict(outlines.dtypes)['page']}, shared array<int>")
+    dealt = pages.withColumn("group", F.explode(F.sequence(before, after)))
+    schema = f"{dealt.schema.toDDL()}, shared array<int>, opens_run boolean, is_end boolean"
+    paired = dealt.groupBy("host", "group").applyInArrow(difference, schema)
+    return paired.where(F.col("group") == home)
+
+
+def _paired_beyond_copies(
+    pages: DataFrame, store: Store, broadcast_bytes: int
+) -> Iterator[DataFrame]:
+    """Pages next to a copy search the ends of runs, ever farther until no nearer page is left."""
+    if pages.where(F.isnull("shared")).isEmpty():
+        return
+    counts = {"run": F.col("opens_run").cast("int"), "end": F.col("is_end").cast("int")}
+    pages = store(
+        with_running_sums(pages, counts, keys=["host"], order=["place"], block=F.col("group"))
     )
+    slot = F.struct("host", "end").alias("slot")
+    ends = pages.select(slot, "run", F.struct(*_COMPARED).alias("other"))
+    seeking = pages.where(F.isnull("shared"))
+    seeking = seeking.select("content", "host", "end", F.struct(*_COMPARED).alias("own"))
+    unpaired, radius = seeking, 2
+    while True:
+        steps = unpaired.withColumn("step", F.explode(F.sequence(F.lit(-radius), F.lit(radius))))
+        asked = steps.withColumn("end", F.col("end") + F.col("step")).select(
+            "content", "own", slot, (F.abs("step") == radius).alias("is_outermost")
+        )
+        pairs = lookup(
+            asked, ends, "slot", spread_by="content", how="inner", broadcast_bytes=broadcast_bytes
+        )
+        outcome = store(_best_of_pairs(pairs))
+        yield outcome.where("is_settled")
+        unsettled = outcome.where("not is_settled")
+        if unsettled.isEmpty():
+            return
+        unpaired, radius = seeking.join(unsettled, "content", "left_semi"), radius * 4
+
+
+def _best_of_pairs(pairs: DataFrame) -> DataFrame:
+    """Per ``content``: the lines ``shared`` with its best partner, and whether that is settled."""
+
+    def compare(own: dict, other: dict) -> dict:
+        shared = _aligned(own["keys"], other["keys"])
+        is_copy = _is_article(own, shared)
+        leaves_text = sum(own["weights"][line] for line in shared) < sum(own["weights"])
+        return {
+            "distance": _distance(own, other),
+            "shared": shared,
+            "is_copy": is_copy,
+            "both_differ": is_copy and leaves_text and not _are_near_copies(own, other),
+        }
+
+    def comparisons(owns: pa.Array, others: pa.Array) -> pa.Array:
+        fields = {"distance": pa.list_(pa.int64()), "shared": pa.list_(pa.int32())}
+        fields |= {"is_copy": pa.bool_(), "both_differ": pa.bool_()}
+        found = [compare(own.as_py(), other.as_py()) for own, other in zip(owns, others)]
+        return pa.array(found, pa.struct(fields))
+
+    schema = "distance array<bigint>, shared array<int>, is_copy boolean, both_differ boolean"
+    comparison_of = F.arrow_udf(comparisons, schema).asNondeterministic()
+    compared = pairs.withColumn("found", comparison_of("own", "other")).select("*", "found.*")
+
+    candidate, both_differ = F.struct("distance", "shared"), F.col("both_differ")
+    nearest = F.min(F.when(~F.col("is_copy"), candidate))
+    horizon = F.min(F.when(F.col("is_outermost"), F.col("distance")))
+    # What every page of a host has, among them several different articles, is its template.
+    article = F.when(both_differ, F.col("run"))
+    template = F.when(F.min(article) < F.max(article), F.min(F.when(both_differ, candidate)))
+    return compared.groupBy("content").agg(
+        F.coalesce(nearest, template)["shared"].alias("shared"),
+        F.coalesce(nearest["distance"] <= horizon, F.isnull(horizon)).alias("is_settled"),
+    )
+
+
+def _shared_with_nearest(pages: list[dict], row: int) -> list[int] | None:
+    own, adjacent = pages[row], pages[max(row - 1, 0) : row] + pages[row + 1 : row + 2]
+    if not adjacent:
+        return []
+    shared = _aligned(own["keys"], min(adjacent, key=lambda other: _distance(own, other))["keys"])
+    return None if _is_article(own, shared) else shared
 
 
-def _shared_with_partner(pages: list[dict], place: int) -> list[int]:
-    """The lines shared with the nearest page that is no copy, or else with the least similar."""
-    weights, fallback, least_share = pages[place]["weights"], [], 1.0
-    for other in _nearest_first(pages, place):
-        shared = _aligned(pages[place]["keys"], other["keys"])
-        share = sum(weights[line] for line in shared) / (sum(weights) or 1)
-        if share <= _COPY_SHARE:
-            return shared
-        if share < least_share:
-            fallback, least_share = shared, share
-    return fallback
+def _distance(own: dict, other: dict) -> list[int]:
+    """It grows with every page on either side. Of two equally near pages the earlier wins."""
+    prefix = os.path.commonprefix([own["path"], other["path"]])
+    return [-len(prefix), abs(other["place"] - own["place"]), other["place"]]
 
 
-def _nearest_first(pages: list[dict], place: int) -> Iterator[dict]:
-    def distance(other: int) -> tuple[int, int]:
-        prefix = os.path.commonprefix([pages[place]["path"], pages[other]["path"]])
-        return -len(prefix), abs(other - place)
+def _is_article(page: dict, lines: list[int]) -> bool:
+    """Whether the lines are most of the page's running text, and not just many short ones.
 
-    nearby = range(max(place - _REACH, 0), min(place + _REACH + 1, len(pages)))
-    return (pages[other] for other in sorted(nearby, key=distance) if other != place)
+    A long menu can outweigh a short article, but not once the lengths of lines are squared.
+    """
+    lengths = page["weights"]
+    return all(
+        sum(lengths[line] ** power for line in lines)
+        > _COPY_SHARE * sum(length**power for length in lengths)
+        for power in (1, 2)
+    )
+
+
+def _are_near_copies(one: dict, other: dict) -> bool:
+    """Most pages have too few lines in common for an alignment to be needed."""
+    both = set(one["keys"]) & set(other["keys"])
+    return all(
+        _is_article(page, [line for line, key in enumerate(page["keys"]) if key in both])
+        and _is_article(page, _aligned(page["keys"], partner["keys"]))
+        for page, partner in ((one, other), (other, one))
+    )
 
 
 def _aligned(own: list[int], other: list[int]) -> list[int]:

@@ -91,6 +91,53 @@ def test_copies_and_quotations_do_not_erase_an_article(spark):
     assert extracted(spark, pages) == expected
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("broadcast_bytes", [10**7, 0])
+def test_copies_are_paired_beyond_their_run_however_long(spark, broadcast_bytes):
+    random, pages = Random(4), []
+    one, other = prose(random, 30), prose(random, 30)
+
+    def add(address: str, section: str, *paragraphs: str) -> None:
+        html = unmarked_page(section, *paragraphs)
+        pages.append((f"http://{address}", html, " ".join(paragraphs)))
+
+    for i in range(600):
+        add(f"exact.test/1?utm_source={i}", "a", one)
+        add(f"near.test/b/1?utm_source={i}", "b", one, f"Seen {i} times")
+    add("exact.test/2", "a", other)
+    add("near.test/a/1", "a", prose(random, 30))
+    add("near.test/a/2", "a", prose(random, 30))
+    add("near.test/b/2", "b", other)
+
+    rows = frame(spark, PAGES, [(i, url, html) for i, (url, html, _) in enumerate(pages)])
+    texts = extract_main_text(rows, broadcast_bytes).select("page_id", "text")
+    assert_same_rows(texts, [(i, text) for i, (_, _, text) in enumerate(pages)])
+
+
+def test_a_shared_article_stays_and_a_heavy_template_goes(spark):
+    random = Random(5)
+    one, other = prose(random, 30), prose(random, 30)
+    menu = [f"Menu entry {i}" for i in range(60)]
+    hosts = {
+        "quoted": [[one], *([one, prose(random, 90)] for _ in range(12)), [other]],
+        "copies": [[one, "Monday"], [one, "Friday"]],
+        "menus": [[*menu, one], [*menu, other]],
+        "stub": [["Gone"], [one], [other]],
+    }
+    pages = {
+        f"http://{host}.test/{i:02}": unmarked_page("a", *paragraphs)
+        for host, articles in hosts.items()
+        for i, paragraphs in enumerate(articles)
+    }
+    texts = dict(zip(pages, extracted(spark, list(pages.items()))))
+    assert {host: texts[f"http://{host}.test/00"] for host in hosts} == {
+        "quoted": one,
+        "copies": f"Welcome to a Sign in {one} Monday More from a",
+        "menus": one,
+        "stub": "Gone",
+    }
+
+
 def test_a_crawl_too_large_for_a_broadcast_shuffles_no_html(spark, capsys):
     articles = [prose(Random(seed), 30) for seed in range(4)]
     rows = [(i, f"http://a.test/{i}", unmarked_page("a", text)) for i, text in enumerate(articles)]
