@@ -12,9 +12,12 @@ sampled coordinate at which it agrees with no item.
 Walks drift apart for good after many edits, so a long item is embedded in pieces. Wherever its
 edits lie, one piece has no more than its share of them, and a hit on any piece is verified against
 the whole item.
+
+A walk from a piece's first word samples only its front. Further probes therefore start anywhere in
+each piece, so that a copy is also found by its later words when its edits crowd at the front.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -26,6 +29,9 @@ _PIECE_WORDS = 64
 # Pieces between two of these numbers of words share their probes.
 _LENGTH_CLASSES = (3, 6, 9, 14, 21, 32, 48)
 _RECALL_TRIALS = 2000
+# The stretches of a piece, as shares of its length, over which trial copies have their edits.
+_ANYWHERE = ((0, 1),)
+_CROWDED = ((0, 0.25), (0, 0.5), (0, 0.75), (0.25, 0.75), (0.5, 1))
 _MOST_REPETITIONS = 500
 _CELLS_AT_ONCE = 1 << 20
 
@@ -35,9 +41,9 @@ class EditSearch:
     """A passage matches an item of n words if at most ``edit_rate * n`` word edits separate them.
 
     A probe samples ``coordinates`` places of the embedding. Probes are repeated until they find
-    the share ``recall`` of trial copies with the most edits allowed, at random places. Closer
-    copies are found more often, and unedited ones always. Items of fewer than ``min_words`` words
-    occur in any corpus by chance and are not searched for.
+    the share ``recall`` of trial copies with the most edits allowed, be these anywhere or crowded
+    at the front, middle or end. Closer copies are found more often, and unedited ones always. Items
+    of fewer than ``min_words`` words occur in any corpus by chance and are not searched for.
     """
 
     edit_rate: float = 0.15
@@ -101,11 +107,9 @@ class Probe:
 
     def __init__(self, items: Tape, chosen: np.ndarray, samples: int, random: np.random.Generator):
         self.bits = np.resize(random.permutation(64), 2 * _PIECE_WORDS)
-        places = items.walk(items.starts[chosen], self.bits) - items.starts[chosen]
-        # Only steps at which every walk still has a whole symbol of its item are sampled.
-        reach = np.count_nonzero((places < items.lengths[chosen] - 1).all(axis=1))
-        strata = np.arange(samples) + 0.8 * random.random(samples)
-        self.steps = np.unique((strata * reach / samples).astype(int))
+        self.steps, first_words = self._sampling(items, chosen, samples, random)
+        bits = self.bits[: self.steps[-1] + 1]
+        places = items.walk(items.starts[chosen] + first_words, bits) - items.starts[chosen]
 
         keys, self.known_keys = np.zeros(len(chosen), np.uint64), []
         for step in self.steps:
@@ -139,6 +143,32 @@ class Probe:
         found = [texts.text_at(pointers), self.items[entries], pointers - self.places[entries]]
         return np.stack(found, axis=1)
 
+    def _sampling(
+        self, items: Tape, chosen: np.ndarray, samples: int, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The sampled steps, and the word of each item at which its walk starts."""
+        places = items.walk(items.starts[chosen], self.bits) - items.starts[chosen]
+        # Only steps at which every walk still has a whole symbol of its item are sampled.
+        reach = np.count_nonzero((places < items.lengths[chosen] - 1).all(axis=1))
+        strata = np.arange(samples) + 0.8 * random.random(samples)
+        return np.unique((strata * reach / samples).astype(int)), np.zeros_like(chosen)
+
+
+class RovingProbe(Probe):
+    """Its keys come from anywhere in each item, however many other items there are."""
+
+    def _sampling(
+        self, items: Tape, chosen: np.ndarray, samples: int, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        starts, lengths = items.starts[chosen], items.lengths[chosen]
+        steps = np.unique(np.arange(samples) * (lengths.min() - 1) // samples)
+        # Walking back from the last whole symbol gives the latest start that stays in the item.
+        latest = lengths - 2
+        for bit in self.bits[: steps[-1]][::-1]:
+            moves = items.words[starts + latest] >> np.uint64(bit) & np.uint64(1)
+            latest = latest - moves.astype(np.int64)
+        return steps, random.integers(0, latest + 1)
+
 
 class ItemIndex:
     """The probes for a list of items, as many for each class of lengths as its recall needs."""
@@ -149,12 +179,16 @@ class ItemIndex:
         self.pieces, self.owners, self.first_words = self.items.cut(usable, _PIECE_WORDS)
         classes = np.digitize(self.pieces.lengths, _LENGTH_CLASSES)
         random = np.random.default_rng(search.seed)
-        self.probes = [
+        groups = [np.flatnonzero(classes == length_class) for length_class in np.unique(classes)]
+        fronts = [self._missing_probes([], Probe, group, _ANYWHERE, random) for group in groups]
+        self.probes = [probe for front in fronts for probe in front]
+        self.roving_probes = [
             probe
-            for length_class in np.unique(classes)
-            for probe in self._enough_probes(np.flatnonzero(classes == length_class), random)
+            for group, front in zip(groups, fronts)
+            for probe in self._missing_probes(front, RovingProbe, group, _CROWDED, random)
         ]
-        first_samples = [np.empty(0, np.uint64), *(probe.known_keys[0] for probe in self.probes)]
+        probes = self.probes + self.roving_probes
+        first_samples = [np.empty(0, np.uint64), *(probe.known_keys[0] for probe in probes)]
         self.first_samples = np.unique(np.concatenate(first_samples))
 
     def matches(self, texts: Sequence[str]) -> np.ndarray:
@@ -163,7 +197,7 @@ class ItemIndex:
         tape = Tape.of_texts(texts, lead_in=int(_PIECE_WORDS * self.search.edit_rate))
         coins, none = tape.coins(), np.empty((0, 3), np.int64)
         sites, _ = _among(self.first_samples, np.arange(len(tape.words)), tape.symbols)
-        found = [probe.collisions(tape, coins, sites) for probe in self.probes]
+        found = [probe.collisions(tape, coins, sites) for probe in self.probes + self.roving_probes]
         rows, pieces, starts = np.concatenate([none, *found]).T
         windows = [rows, self.owners[pieces], starts - self.first_words[pieces]]
         candidates = np.unique(np.stack(windows, axis=1), axis=0)
@@ -176,28 +210,46 @@ class ItemIndex:
                 verified.append(self._verify(tape, alike[first : first + step]))
         return np.concatenate(verified)
 
-    def _enough_probes(self, chosen: np.ndarray, random: np.random.Generator) -> Iterator[Probe]:
-        originals = random.choice(chosen, _RECALL_TRIALS)
-        copies = [self._edited(piece, random) for piece in originals]
+    def _missing_probes(
+        self,
+        present: list[Probe],
+        kind: type[Probe],
+        chosen: np.ndarray,
+        zones: Sequence[tuple[float, float]],
+        random: np.random.Generator,
+    ) -> list[Probe]:
+        """The probes that the ``present`` ones lack to reach the recall for edits in each zone."""
+        by_zone = random.choice(chosen, (len(zones), _RECALL_TRIALS))
+        copies = [
+            self._edited(piece, zone, random)
+            for zone, pieces in zip(zones, by_zone)
+            for piece in pieces
+        ]
+        originals, missed = by_zone.ravel(), np.arange(len(copies))
         trials = Tape(np.concatenate(copies), arrays.offsets_of([len(copy) for copy in copies]))
-        coins, everywhere = trials.coins(), np.arange(len(trials.words))
-        missed = np.ones(_RECALL_TRIALS, bool)
-        tolerated = (1 - self.search.recall) * _RECALL_TRIALS
-        for _ in range(_MOST_REPETITIONS):
-            probe = Probe(self.pieces, chosen, self.search.coordinates, random)
-            yield probe
-            copy, piece, _ = probe.collisions(trials, coins, everywhere).T
-            missed[copy[piece == originals[copy]]] = False
+        tolerated, probes = (1 - self.search.recall) * _RECALL_TRIALS, list(present)
+        for number in range(len(present) + _MOST_REPETITIONS):
+            if number == len(probes):
+                probes.append(kind(self.pieces, chosen, self.search.coordinates, random))
+            everywhere = np.arange(len(trials.words))
+            copy, piece, _ = probes[number].collisions(trials, trials.coins(), everywhere).T
+            left = np.setdiff1d(np.arange(len(missed)), copy[piece == originals[missed[copy]]])
+            missed = missed[left]
+            worst = np.bincount(missed // _RECALL_TRIALS).max(initial=0)
             # Two standard errors are kept in hand, because the trials are a sample.
-            if missed.sum() <= max(0, tolerated - 2 * tolerated**0.5):
-                return
+            if worst <= max(0, tolerated - 2 * tolerated**0.5):
+                return probes[len(present) :]
+            trials, _, _ = trials.cut(left, trials.lengths.max())
         raise ValueError(f"{_MOST_REPETITIONS} repetitions do not reach the recall: {self.search}")
 
-    def _edited(self, piece: int, random: np.random.Generator) -> np.ndarray:
+    def _edited(
+        self, piece: int, zone: tuple[float, float], random: np.random.Generator
+    ) -> np.ndarray:
         start, length = self.pieces.starts[piece], self.pieces.lengths[piece]
         words = self.pieces.words[start : start + length].tolist()
         for number in random.integers(1, 1 << 62, self.search.allowed_edits(length)).tolist():
-            place = number // 3 % len(words)
+            first, end = int(zone[0] * len(words)), int(zone[1] * len(words))
+            place = first + number // 3 % max(end - first, 1)
             removed, added = ((1, [number]), (1, []), (0, [number]))[number % 3]
             words[place : place + removed] = added
         return np.array(words, np.uint64)

@@ -78,6 +78,19 @@ def test_an_item_is_found_wherever_its_edits_are_bunched(length):
     assert {(row, item) for row, item, _ in found} == {(row, row % 3) for row in range(len(texts))}
 
 
+@pytest.mark.parametrize("front", [0.3, 0.5])
+def test_recall_among_many_items_of_mixed_lengths_with_edits_all_over_the_front(front):
+    random, search = Random(4), EditSearch()
+    items = [words(random, random.randint(20, 64)) for _ in range(2000)]
+    texts = []
+    for item in items:
+        cut, allowed = int(len(item) * front), int(len(item) * search.edit_rate)
+        texts.append(["start", *edited(random, item[:cut], allowed), *item[cut:], "end"])
+    index = ItemIndex([" ".join(item) for item in items], search)
+    found = index.matches([" ".join(text) for text in texts])
+    assert len({row for row, item, _ in found if row == item}) >= search.recall * len(items)
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("block_chars", [10**6, 400])
 def test_matches_are_the_same_in_blocks_and_on_odd_rows(spark, block_chars):
