@@ -7,32 +7,47 @@ under the constraint that no rate is negative.
 
 The minimum is found by projected gradient descent. The rates never leave the cluster: a step is one
 aggregation of the expected tokens by group, and moves every rate by a formula in those totals.
+The totals of a few sources are listed in that formula, and those of many are joined to the rows.
 """
 
+import logging
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.llm.domains import DomainModel, domain_posteriors
 from flowtally.llm.expressions import uniform_draw
-from flowtally.llm.tables import few_rows, job_steps
+from flowtally.llm.tables import job_steps
+from flowtally.operators.joins import lookup
 from flowtally.workspace import Store, materialize
 
-MOST_SOURCES = 4096
+log = logging.getLogger(__name__)
+
+LISTED_SOURCES = 4096
 
 Tokens = Mapping[str | None, float]
 Weights = Tokens | Callable[[Tokens], Tokens]
 
 _STEPS_PER_TABLE = 8
+_GROUPS = pa.schema({"facet": "string", "name": "string", "wanted": "double", "expected": "double"})
+
+
+@dataclass(frozen=True)
+class _Tempered:
+    exponent: float
+
+    def __call__(self, tokens: Tokens) -> Tokens:
+        return {name: size**self.exponent for name, size in tokens.items() if size >= 1}
 
 
 def tempered(exponent: float) -> Callable[[Tokens], Tokens]:
     """Weights that follow the groups' tokens to a power: 1 changes nothing, 0 makes them equal."""
-    return lambda tokens: {name: size**exponent for name, size in tokens.items() if size >= 1}
+    return _Tempered(exponent)
 
 
 @dataclass(frozen=True)
@@ -43,7 +58,8 @@ class Targets:
     tokens is ignored. Sources are left free if ``sources`` is None. ``tokens`` is the size of the
     mixture, by default that of the corpus. ``max_rate`` keeps a tiny group from being repeated
     endlessly. The descent ends when every group is within the share ``tolerance`` of its target or
-    has stopped moving, or after ``max_steps``.
+    has stopped moving, or after ``max_steps``. A function other than ``tempered`` is called on one
+    machine with the tokens of all groups.
     """
 
     domains: Weights
@@ -58,44 +74,49 @@ class Targets:
 class Mixture:
     """The ``rate`` of every document, and how close ``expected`` tokens come to the ``wanted``.
 
-    Both go by ``("domain", name)`` and ``("source", name)``. They differ where targets contradict
-    each other or cannot be told apart by any documents.
+    ``groups`` has both per ``facet`` (domain or source) and ``name``; the two properties collect
+    them. They differ where ``max_rate`` holds a group back, or where targets contradict each other
+    or cannot be told apart by any documents.
     """
 
     rates: DataFrame
-    wanted: dict[tuple[str, str | None], float]
-    expected: dict[tuple[str, str | None], float]
+    groups: DataFrame
+
+    @property
+    def wanted(self) -> dict[tuple[str, str | None], float]:
+        return {(group.facet, group.name): group.wanted for group in self.groups.collect()}
+
+    @property
+    def expected(self) -> dict[tuple[str, str | None], float]:
+        return {(group.facet, group.name): group.expected for group in self.groups.collect()}
 
 
-def fit_mixture(docs: DataFrame, model: DomainModel, targets: Targets) -> Mixture:
+def fit_mixture(
+    docs: DataFrame, model: DomainModel, targets: Targets, listed_sources: int = LISTED_SOURCES
+) -> Mixture:
     """Fit the rates. They extend the rows of ``domain_posteriors``: one per id and source.
 
     A null source is a source of its own, and a text without words has rate 0. Equal documents get
-    equal rates. Columns besides ``doc_id``, ``source`` and ``text`` are ignored.
+    equal rates. Columns besides ``doc_id``, ``source`` and ``text`` are ignored. Every group that
+    misses its target is logged as a warning. The totals of more than ``listed_sources`` sources
+    stay in a table; the result is the same either way.
     """
     with job_steps(docs.sparkSession, "mixing") as store:
-        members = store(domain_posteriors(docs, model))
-        facets = {"domain": (model.domains, targets.domains)}
-        number = F.lit(0)
+        rows, sources = store(domain_posteriors(docs, model)).withColumn("rate", F.lit(1.0)), []
         if targets.sources is not None:
-            found = few_rows(members.select("source").distinct(), MOST_SOURCES, "sources")
-            sources = [None, *(row.source for row in found if row.source is not None)]
-            facets["source"] = (sources, targets.sources)
-            place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-            number = F.coalesce(place - 1, F.lit(0)).cast("int")
-        rows = members.withColumns({"number": number, "rate": F.lit(1.0)})
-
-        groups = [(facet, name) for facet, (names, _) in facets.items() for name in names]
-        domains = len(model.domains)
-        sizes = _expected_tokens(rows, domains, len(groups))
-        budget = sizes[:domains].sum() if targets.tokens is None else targets.tokens
-        shares = map(_shares, *zip(*facets.values()), np.split(sizes, [domains]))
-        wanted = budget * np.concatenate(list(shares))
-        rows, expected = _descend(rows, sizes, wanted, domains, targets, store)
+            found = rows.select("source").distinct().orderBy("source").limit(listed_sources + 1)
+            sources = [row.source for row in found.collect()]
+        if len(sources) <= listed_sources:
+            rows, groups = _fit_listed(rows, model, sources, targets, store)
+        else:
+            rows, groups = _fit_joined(rows, model, targets, store)
 
         rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
-        rates = materialize(rows.withColumn("rate", rate).drop("number"), "mixing-rates")
-    return Mixture(rates, dict(zip(groups, wanted.tolist())), dict(zip(groups, expected.tolist())))
+        rates = materialize(rows.withColumn("rate", rate), "mixing-rates")
+    missed = groups.where(~_is_met(targets)).select("facet", "name", "wanted", "expected")
+    for group in missed.toLocalIterator():
+        log.warning("%s %r misses its target: %.1f tokens wanted, %.1f expected", *group)
+    return Mixture(rates, groups)
 
 
 def with_copies(rates: DataFrame, seed: int = 0) -> DataFrame:
@@ -111,10 +132,100 @@ def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return rows.select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
+def _fit_listed(
+    rows: DataFrame, model: DomainModel, sources: list[str | None], targets: Targets, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    facets = {"domain": (model.domains, targets.domains)}
+    number = F.lit(0)
+    if targets.sources is not None:
+        sources = [None, *(source for source in sources if source is not None)]
+        facets["source"] = (sources, targets.sources)
+        place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
+        number = F.coalesce(place - 1, F.lit(0)).cast("int")
+    rows = rows.withColumn("number", number)
+
+    groups = [(facet, name) for facet, (names, _) in facets.items() for name in names]
+    domains = len(model.domains)
+    sizes = _expected_tokens(rows, domains, len(groups))
+    budget = sizes[:domains].sum() if targets.tokens is None else targets.tokens
+    shares = map(_shares, *zip(*facets.values()), np.split(sizes, [domains]))
+    wanted = budget * np.concatenate(list(shares))
+    rows, expected = _descend(rows, sizes, wanted, domains, targets, store)
+    outcome = pa.table([*zip(*groups), wanted, expected], schema=_GROUPS)
+    return rows.drop("number"), rows.sparkSession.createDataFrame(outcome)
+
+
+def _fit_joined(
+    rows: DataFrame, model: DomainModel, targets: Targets, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The steps of ``_descend`` with a row per source. Only the domains' totals are collected."""
+    domains = range(len(model.domains))
+
+    def totals_of(rows: DataFrame) -> DataFrame:
+        tokens = F.col("n_tokens") * F.col("rate")
+        parts = F.array(*[F.sum(tokens * F.col("posterior")[k]) for k in domains])
+        return rows.groupBy("key").agg(F.sum(tokens).alias("expected"), parts.alias("parts"))
+
+    def by_domain(sources: DataFrame) -> np.ndarray:
+        return np.array(sources.agg(*[F.sum(F.col("parts")[k]) for k in domains]).first())
+
+    # Within a struct, a null source equals itself in a join.
+    rows = rows.withColumn("key", F.struct("source"))
+    sources = store(totals_of(rows))
+    expected = sizes = by_domain(sources)
+    budget = float(sizes.sum() if targets.tokens is None else targets.tokens)
+    wanted, scale = budget * _shares(model.domains, targets.domains, sizes), np.maximum(sizes, 1)
+    sources = _with_shares(sources, targets.sources).withColumns(
+        {"wanted": budget * F.col("share"), "scale": F.greatest("expected", F.lit(1.0))}
+    )
+
+    step_size = _step_size(has_sources=True)
+    push = (step_size * (F.col("wanted") - F.col("expected")) / F.col("scale")).alias("push")
+    change = F.abs(F.col("expected") - F.col("previous"))
+    is_moving = ~_is_met(targets) & (change > targets.tolerance * F.col("scale") / 100)
+    for _ in range(targets.max_steps):
+        pushed = lookup(rows, sources.select("key", push), "key", spread_by="doc_id")
+        rate = _next_rate((step_size * (wanted - expected) / scale).tolist(), pushed.push, targets)
+        rows = store(pushed.withColumn("rate", rate).drop("push"))
+        before = sources.select("key", "wanted", "scale", F.col("expected").alias("previous"))
+        sources = store(totals_of(rows).join(before, "key"))
+        previous, expected = expected, by_domain(sources)
+        domains_rest = _is_settled(expected, previous, wanted, scale, targets)
+        if domains_rest and sources.where(is_moving).isEmpty():
+            break
+
+    outcome = pa.table([["domain"] * len(domains), model.domains, wanted, expected], schema=_GROUPS)
+    groups = rows.sparkSession.createDataFrame(outcome).union(
+        sources.select(F.lit("source"), "key.source", "wanted", "expected")
+    )
+    return rows.drop("key"), materialize(groups, "mixing-groups")
+
+
+def _with_shares(sources: DataFrame, weights: Weights) -> DataFrame:
+    """Add each source's ``share``, as ``_shares`` gives it for a list."""
+    size = F.col("expected")
+    if isinstance(weights, _Tempered):
+        weighed = sources.withColumn("weight", F.pow(size, float(weights.exponent)))
+    else:
+        if callable(weights):
+            weights = weights(dict(sources.select("key.source", size).collect()))
+        _check_weights(weights)
+        columns = [pa.array(list(weights), "string"), pa.array(list(weights.values()), "double")]
+        given = sources.sparkSession.createDataFrame(pa.table(columns, ["source", "weight"]))
+        given = given.select(F.struct("source").alias("key"), "weight")
+        weighed = sources.join(given, "key", "left")
+    weight = F.coalesce(F.when(size >= 1, F.col("weight")), F.lit(0.0))
+    return weighed.withColumn("share", weight / (weighed.agg(F.sum(weight)).first()[0] or 1))
+
+
+def _check_weights(weights: Tokens) -> None:
+    if any(weight < 0 for weight in weights.values()):
+        raise ValueError("weights must not be negative")
+
+
 def _shares(names: list[str | None], weights: Weights, sizes: np.ndarray) -> np.ndarray:
     chosen = weights(dict(zip(names, sizes.tolist()))) if callable(weights) else weights
-    if any(weight < 0 for weight in chosen.values()):
-        raise ValueError("weights must not be negative")
+    _check_weights(chosen)
     values = np.array([chosen.get(name, 0.0) for name in names]) * (sizes >= 1)
     return values / (values.sum() or 1)
 
@@ -127,26 +238,46 @@ def _descend(
     targets: Targets,
     store: Store,
 ) -> tuple[DataFrame, np.ndarray]:
-    """Measured in tokens, the curvature is at most the number of facets, which fixes the step."""
-    has_sources = len(sizes) > domains
-    step_size, scale, expected = 2 / (2 + has_sources), np.maximum(sizes, 1), sizes
-    ceiling = F.lit(float(targets.max_rate))
+    step_size, scale, expected = _step_size(len(sizes) > domains), np.maximum(sizes, 1), sizes
     for step in range(1, targets.max_steps + 1):
         pushes = (step_size * (wanted - expected) / scale).tolist()
-        by_domain = F.zip_with("posterior", F.lit(pushes[:domains]), lambda p, push: p * push)
         by_source = F.lit(pushes[domains:] or [0.0])[F.col("number")]
-        moved = F.aggregate(by_domain, F.col("rate") + by_source, lambda rate, push: rate + push)
-        rows = rows.withColumn("rate", F.least(F.greatest(moved, F.lit(0.0)), ceiling))
+        rows = rows.withColumn("rate", _next_rate(pushes[:domains], by_source, targets))
         if step % _STEPS_PER_TABLE == 0:
             rows = store(rows)
         previous, expected = expected, _expected_tokens(rows, domains, len(sizes))
-        is_met = np.abs(expected - wanted) <= targets.tolerance * wanted
-        is_stuck = np.abs(expected - previous) <= targets.tolerance * scale / 100
-        if (is_met | is_stuck).all():
+        if _is_settled(expected, previous, wanted, scale, targets):
             break
     return rows, expected
 
 
+def _step_size(has_sources: bool) -> float:
+    """Measured in tokens, the curvature is at most the number of facets, which fixes the step."""
+    return 2 / (2 + has_sources)
+
+
+def _next_rate(domain_pushes: list[float], source_push: Column, targets: Targets) -> Column:
+    by_domain = F.zip_with("posterior", F.lit(domain_pushes), lambda p, push: p * push)
+    moved = F.aggregate(by_domain, F.col("rate") + source_push, lambda rate, push: rate + push)
+    return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(targets.max_rate)))
+
+
+def _is_met(targets: Targets) -> Column:
+    return F.abs(F.col("expected") - F.col("wanted")) <= targets.tolerance * F.col("wanted")
+
+
+def _is_settled(
+    expected: np.ndarray,
+    previous: np.ndarray,
+    wanted: np.ndarray,
+    scale: np.ndarray,
+    targets: Targets,
+) -> bool:
+    is_met = np.abs(expected - wanted) <= targets.tolerance * wanted
+    is_stuck = np.abs(expected - previous) <= targets.tolerance * scale / 100
+    return (is_met | is_stuck).all()
+
+
 def _expected_tokens(rows: DataFrame, domains: int, groups: int) -> np.ndarray:
     """The expected tokens of each domain, followed by those of each source."""
     parts = rows.select("number", "n_tokens", "rate", F.posexplode("posterior").alias("k", "p"))

@@ -76,6 +76,29 @@ def test_an_impossible_target_gets_the_least_squares_rates(spark, model, max_rat
     assert rates == pytest.approx({1: best, 2: 0.0, 3: 0.0}, abs=1e-2)
 
 
+def test_a_source_held_back_by_the_greatest_rate_is_logged(spark, model, caplog):
+    docs = frame(spark, DOCS, [(1, "large", "ka " * 198), (2, "tiny", "ka ka")])
+    fit_mixture(docs, model, Targets(tempered(1), tempered(0), max_rate=8, max_steps=3))
+    assert "source 'tiny' misses its target: 100.0 tokens wanted, 16.0 expected" in caplog.messages
+
+
+def test_thousands_of_sources_get_equal_tokens(spark, model):
+    docs = frame(spark, DOCS, [(i, f"s{i}", "ka " * (10 + i % 2 * 20)) for i in range(5000)])
+    rates = fit_mixture(docs, model, Targets(tempered(1), tempered(0), tolerance=0.02)).rates
+    tokens = [row.rate * row.n_tokens for row in rates.collect()]
+    assert tokens == pytest.approx([20] * 5000, rel=0.02)
+
+
+@pytest.mark.parametrize("sources", [tempered(0.5), {"hot": 1, None: 2, "absent": 3}])
+def test_joined_and_listed_sources_give_the_same_mixture(docs, model, sources):
+    targets = Targets(tempered(0.5), sources, max_rate=2, max_steps=2)
+    listed, joined = fit_mixture(docs, model, targets), fit_mixture(docs, model, targets, 0)
+    rates = [dict(fit.rates.select("doc_id", "rate").collect()) for fit in (listed, joined)]
+    assert joined.rates.columns == listed.rates.columns and rates[1] == pytest.approx(rates[0])
+    assert joined.wanted == pytest.approx(listed.wanted)
+    assert joined.expected == pytest.approx(listed.expected)
+
+
 def test_repeated_rows_no_labels_and_no_documents(spark, docs, model):
     targets = Targets(tempered(0.5), tempered(0))
     unlabelled = fit_domain_model(frame(spark, "text string, domain string", []))
