@@ -1,23 +1,27 @@
 """Finding the documents that quote a benchmark item, word for word or with a few edits.
 
-The benchmark is indexed in blocks of bounded size, and every task streams its documents past a
-broadcast block. The corpus is never shuffled, so copies and hot sources cost nothing extra.
+The benchmark is cut into blocks of bounded size, which tasks index side by side and write to the
+shared folder. Then every task streams its documents past one broadcast index after the other. The
+corpus is never shuffled, so copies and hot sources cost nothing extra.
 """
 
+import pickle
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.llm import arrays
 from flowtally.llm.cgk import EditSearch, ItemIndex
-from flowtally.llm.tables import job_steps, share
+from flowtally.llm.tables import job_steps
 from flowtally.operators.joins import sized
-from flowtally.workspace import materialize
+from flowtally.operators.running import with_even_blocks, with_running_sums
+from flowtally.session import shuffle_width
+from flowtally.workspace import Store, materialize
 
 BLOCK_CHARS = 8_000_000
 
@@ -43,12 +47,10 @@ def benchmark_matches(
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), arrays.valid_text())
     with job_steps(spark, "benchmark-blocks") as store:
-        found, distinct = [], benchmark.select("item_id", arrays.valid_text()).distinct()
-        for items in _blocks(store(distinct), block_chars):
-            items.sort(key=lambda item: item.text)
-            ids = pa.array([item.item_id for item in items], pa.int64())
-            index = ItemIndex([item.text for item in items], search)
-            block = share(spark, (ids, index))
+        found, indexes = [], store(_indexes(_in_blocks(benchmark, block_chars, store), search))
+        for (number,) in indexes.where("part = 0").select("block").collect():
+            parts = indexes.where(F.col("block") == number).select("part", "bytes").collect()
+            block = spark.sparkContext.broadcast(b"".join(part.bytes for part in sorted(parts)))
             found.append(store(_matches_of_block(docs, block)))
             block.destroy()
         matches = reduce(DataFrame.union, found or [spark.createDataFrame([], _MATCHES)])
@@ -64,21 +66,36 @@ def drop_contaminated(
     return docs.join(quoting, docs["doc_id"].eqNullSafe(quoting["doc_id"]), "left_anti")
 
 
-def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    block, size = [], 0
-    for item in items.toLocalIterator():
-        block.append(item)
-        size += len(item.text) + _ITEM_CHARS
-        if size >= block_chars:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+def _in_blocks(benchmark: DataFrame, block_chars: int, store: Store) -> DataFrame:
+    """The distinct items with their ``block``, which exceeds ``block_chars`` by under one item."""
+    items = benchmark.select(F.col("item_id").cast("long"), arrays.valid_text()).distinct()
+    items = store(items.withColumn("hash", F.xxhash64("item_id", "text")))
+    size = F.length("text") + _ITEM_CHARS
+    spread = store(with_even_blocks(items, (), ["hash"]))
+    summed = with_running_sums(spread, {"end": size}, order=["hash", "item_id", "text"])
+    block = F.floor((F.col("end") - size) / block_chars).cast("int")
+    return summed.select(block.alias("block"), "item_id", "text")
+
+
+def _indexes(items: DataFrame, search: EditSearch) -> DataFrame:
+    """Each block's ids and index, pickled and cut into parts small enough for a row."""
+
+    def build(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("text", "ascending"), ("item_id", "ascending")])
+        index = ItemIndex(block["text"].to_pylist(), search)
+        pickled = cloudpickle.dumps((block["item_id"].combine_chunks(), index))
+        parts = [pickled[at : at + _SLICE_BYTES] for at in range(0, len(pickled), _SLICE_BYTES)]
+        number = pa.repeat(block["block"][0], len(parts))
+        return pa.table({"block": number, "part": np.arange(len(parts)), "bytes": parts})
+
+    # Spark would merge blocks into one task by their bytes, which understate the work.
+    dealt = items.repartitionById(shuffle_width(items.sparkSession), "block")
+    return dealt.groupBy("block").applyInArrow(build, "block int, part bigint, bytes binary")
 
 
 def _matches_of_block(docs: DataFrame, block: Broadcast) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, index = block.value
+        ids, index = pickle.loads(block.value)
         for batch in arrays.sliced(batches, "text", _SLICE_BYTES):
             rows, items, edits = np.unique(index.matches(batch["text"].to_pylist()), axis=0).T
             found = {"doc_id": batch["doc_id"].take(rows), "item_id": ids.take(items)}

@@ -2,6 +2,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from flowtally.llm.cgk import EditSearch, ItemIndex, Tape
 from flowtally.llm.decontamination import benchmark_matches, drop_contaminated
@@ -114,6 +115,19 @@ def test_matches_are_the_same_in_blocks_and_on_odd_rows(spark, block_chars):
     assert_same_rows(matches, [(3, 1, 0), (3, 2, 0), (4, 3, 0), (5, 1, 2), (5, 2, 2)])
 
 
+def test_every_block_is_indexed_in_a_task(spark):
+    class OnlyInTasks(EditSearch):
+        def allowed_edits(self, words):
+            if TaskContext.get() is None:
+                raise RuntimeError("indexed outside a task")
+            return super().allowed_edits(words)
+
+    quotes = [prose(Random(seed), 20) for seed in range(12)]
+    docs, benchmark = documents(spark, quotes), frame(spark, BENCHMARK, enumerate(quotes))
+    matches = benchmark_matches(docs, benchmark, OnlyInTasks(), block_chars=1500)
+    assert_same_rows(matches, [(i, i, 0) for i in range(12)])
+
+
 def test_dropping_keeps_clean_rows_whole_and_copes_with_empty_tables(spark):
     quote = prose(Random(3), 20)
     benchmark = frame(spark, BENCHMARK, [(None, quote)])
