@@ -4,12 +4,13 @@ import json
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
 from flowtally.functions.json_text import json_members
+from flowtally.functions.logic import all_of
 from flowtally.functions.numbers import parse_boolean, parse_decimal, parse_whole
 from flowtally.functions.times import week_start
 from flowtally.plans.invoices.records import INVOICE_COLUMNS, decode_invoices
@@ -83,7 +84,7 @@ def start_growing_table(
 ) -> StreamingQuery:
     """Append invoices to a table that gains a column for each new field and rescues misfits."""
     well_formed = decode_invoices(messages).where(~F.col("malformed"))
-    members = json_members(F.col("msg_value").cast("string"))
+    members = F.filter(json_members(F.col("msg_value").cast("string")), _is_undecoded)
     by_name = F.map_from_entries(F.transform(members, lambda own: F.struct(own["name"], own)))
     invoices = well_formed.select(*LOG_ORDER, *INVOICE_COLUMNS, by_name.alias("members"))
     table = GrowingTable(messages.sparkSession, output, most_added)
@@ -125,6 +126,14 @@ def invoice_table_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _is_undecoded(member: Column) -> Column:
+    """Whether no invoice column holds a member's value. Only then must a batch keep its text."""
+    return all_of(
+        (member["name"] != name) | F.isnull(column)
+        for name, column in zip(INVOICE.names, INVOICE_COLUMNS)
+    )
+
+
 def _new_fields(invoices: DataFrame, known: list[str]) -> DataFrame:
     members = invoices.select(F.explode("members").alias("name", "member"))
     fitting = [

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.paths import SharedPath
-from flowtally.session import few_listing_tasks
+from flowtally.session import few_listing_tasks, lasting_default
 from flowtally.sources.files import stream_files
 from flowtally.streaming.spec import UNTIL_DRAINED, StreamSpec
 from flowtally.streaming.state import last_committed_batch
 from flowtally.workspace import new_workspace
 
+# A quarter of the least that Spark gives a scan task, which takes only whole row groups.
+_ROW_GROUP_BYTES = 1024 * 1024
+# Compressed messages take several times this much memory once a task has decoded them.
+_TASK_SIZE = "8m"
+
 
 class Replay:
     """A fresh output and checkpoint in the shared folder, for one job that runs until drained.
@@ -59,12 +64,14 @@ def replay(job: Callable[..., StreamingQuery], rows: DataFrame, **options) -> st
 class PeriodFeed:
     """Releases a table to a stream one period at a time, oldest first.
 
-    A job without a watermark takes each period as exactly one batch.
+    A job without a watermark takes each period as exactly one batch. A table in the order of time
+    leaves a period in very few files, so they have small row groups, which all cores can share.
     """
 
     def __init__(self, rows: DataFrame, period_start: Column, folder: SharedPath):
         held = folder / "held"
-        rows.withColumn("period", period_start).write.partitionBy("period").parquet(str(held))
+        writer = rows.withColumn("period", period_start).write.partitionBy("period")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(str(held))
         self._periods = {
             date.fromisoformat(path.name.partition("=")[2]): path for path in held.glob("period=*")
         }
@@ -80,9 +87,13 @@ class PeriodFeed:
             yield self._stream
 
     def run_per_period(self, run: Replay, job: Callable[..., StreamingQuery], **options) -> None:
-        """Start the job anew for each period, from its checkpoint."""
-        for stream in self.releases():
-            run.run(job, stream, **options)
+        """Start the job anew for each period, from its checkpoint.
+
+        Unless the session has chosen their size, a longer period gives more tasks, not larger ones.
+        """
+        with lasting_default(run.folder.spark, "spark.sql.files.maxPartitionBytes", _TASK_SIZE):
+            for stream in self.releases():
+                run.run(job, stream, **options)
 
     def period_of(self, batch_id: Column) -> Column:
         """The first day of the period that a batch took."""
