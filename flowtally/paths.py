@@ -39,6 +39,11 @@ class SharedPath:
         """The absolute form with its scheme, equal for all spellings of the same path."""
         return self._files.makeQualified(self._path).toString()
 
+    def mounted(self) -> str | None:
+        """The path by which the operating system knows it, None if only Hadoop can reach it."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

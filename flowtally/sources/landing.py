@@ -4,6 +4,14 @@ Spark cannot choose the names of the files it writes, so each restored file is a
 its name. The readers in ``sources.files`` treat both alike.
 """
 
+from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
+from pathlib import Path
+from uuid import uuid4
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +24,9 @@ from flowtally.workspace import new_workspace, scratch_tables
 
 PIECE_LINES = 2048
 
+# How Spark writes null in the name of a partition's folder.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 def restore_folder(spark: SparkSession, data_dir: str, table: str) -> str:
     """Land an archived folder, in pieces, for a job that takes it all at once and by the line."""
@@ -31,16 +42,17 @@ def land_files(lines: DataFrame, folder: SharedPath, piece_lines: int | None = N
     that many line ids are dealt to all tasks, and a file has a piece from each that got some.
     """
     piece = [] if piece_lines is None else [F.floor(F.col("line_id") / piece_lines)]
-    (
+    in_order = (
         lines.repartition(shuffle_width(lines.sparkSession), "file_name", *piece)
         .select(restored_name(F.col("file_name")).alias(RESTORED), "line_id", "line_text")
         .sortWithinPartitions(RESTORED, "line_id")
         .drop("line_id")
-        .write.mode("append")
-        .partitionBy(RESTORED)
-        .option("maxRecordsPerFile", 0)
-        .text(str(folder))
     )
+    if mounted := folder.make_folder().mounted():
+        _write_mounted(in_order, mounted)
+    else:
+        writer = in_order.write.mode("append").partitionBy(RESTORED)
+        writer.option("maxRecordsPerFile", 0).text(str(folder))
 
 
 def file_names(lines: DataFrame) -> DataFrame:
@@ -62,3 +74,31 @@ def waves(lines: DataFrame, names: DataFrame, count: int) -> tuple[int, list[Dat
     last_names = [row.file_name for row in sorted(cuts, key=lambda row: row.place)]
     wave = sum(((F.col("file_name") > name).cast("int") for name in last_names), F.lit(0))
     return size, [lines.where(wave == number) for number in range(len(last_names) + 1)]
+
+
+def _write_mounted(in_order: DataFrame, folder: str) -> None:
+    """Write what Spark's text writer would into a folder that all executors have mounted.
+
+    There Hadoop starts three ``chmod`` processes a file unless its native library is installed,
+    which takes far longer than writing a small file. A file appears whole, and a task that runs
+    again replaces its own. A task that cannot see the folder fails.
+    """
+    landing = uuid4().hex
+
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+        return zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        for name, rows in groupby(chain.from_iterable(map(rows_of, batches)), itemgetter(0)):
+            home = Path(folder, f"{RESTORED}={name or _NO_NAME}")
+            home.mkdir(exist_ok=True)
+            draft = home / f".draft-{task.taskAttemptId()}-{landing}"
+            with draft.open("wb") as file:
+                file.writelines(map(itemgetter(1), rows))
+            draft.replace(home / f"part-{task.partitionId():05}-{landing}.txt")
+        yield from ()
+
+    line = F.concat(F.coalesce("line_text", F.lit("")), F.lit("\n")).cast("binary")
+    nothing = in_order.withColumn("line_text", line).mapInArrow(write, in_order.schema)
+    nothing.write.format("noop").mode("append").save()
