run_named_jobs: recount only outputs that the rerun changed

Symptom: All seven outputs were read in full twice, although a rerun without new input writes nothing.
Evidence: On 0.08 GB of input the second count took 7 scans, 1,943,743 rows and 290 MB, followed by a broadcast join of the two counts.
Fix: All jobs still run twice. Each output's files are then listed again, and it is counted anew only if they differ from those already counted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1528 -> 1504 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 7.90 -> 5.02 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3811 -> 3790 s, shuffle 2.41 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 47.35 -> 30.07 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1424 -> 1436 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 7.90 -> 5.02 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -85,7 +85,10 @@ def run_jobs(
 
 
 def run_named_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the seven core jobs twice, and count what each has written after either run."""
+    """Run the seven core jobs twice, and count what each has written after either run.
+
+    A published file never changes, so an output that still has the same files is not read again.
+    """
     folder = new_workspace(spark, "named-jobs")
 
     def settings(job: str, source: str, **source_options) -> JobSettings:
@@ -105,14 +108,20 @@ def run_named_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
         settings("stream_word_count", table_path(data_dir, "text_lines")),
     ]
 
-    def run_and_count(name: str) -> DataFrame:
+    def run_for_results() -> dict[str, DataFrame]:
         run_jobs(spark, jobs)
-        results = {job.job: JOBS[job.job].result(spark, job.output) for job in jobs}
-        sizes = [rows.agg(F.lit(job), F.count("*")) for job, rows in results.items()]
-        return reduce(DataFrame.union, sizes).toDF("job_name", name)
-
-    first = materialize(run_and_count("result_rows"), "job-sizes")
-    return first.join(run_and_count("rows_after_rerun"), "job_name")
+        return {job.job: JOBS[job.job].result(spark, job.output) for job in jobs}
+
+    results = run_for_results()
+    counted_files = {job: set(rows.inputFiles()) for job, rows in results.items()}
+    sizes = [rows.agg(F.lit(job), F.count("*")) for job, rows in results.items()]
+    first = materialize(reduce(DataFrame.union, sizes).toDF("job_name", "result_rows"), "job-sizes")
+
+    after_rerun = F.col("result_rows")
+    for job, rows in run_for_results().items():
+        if set(rows.inputFiles()) != counted_files[job]:
+            after_rerun = F.when(F.col("job_name") == job, rows.count()).otherwise(after_rerun)
+    return first.withColumn("rows_after_rerun", after_rerun)
 
 
 def _start(spark: SparkSession, settings: JobSettings) -> StreamingQuery:

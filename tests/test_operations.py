@@ -16,6 +16,7 @@ from flowtally.plans.catalog import equivalent_sql
 from flowtally.plans.operations.delivery import ROUTES, audit_delivery, deliver, live_topic_delivery
 from flowtally.plans.operations.jobs import JobSettings, SettingsError, run_jobs, run_named_jobs
 from flowtally.plans.operations.monitor import stream_progress_monitor
+from flowtally.plans.operations.registry import JOBS
 from flowtally.session import scoped_settings
 from flowtally.sources.topics import FolderTopic
 from flowtally.streaming.progress import ProgressLog
@@ -64,6 +65,41 @@ def test_named_jobs_write_everything_once(spark, odd_dir):
         assert first == second == rows_by_sql(odd_dir, same_size.get(job, job))
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_outputs_that_a_rerun_left_alone_are_read_once(spark, request, monkeypatch, tables):
+    runs = []
+
+    def noted_run(spark, jobs):
+        run_jobs(spark, jobs)
+        runs.append(jobs)
+
+    def failing_after_rerun(result, spark, output):
+        rows = result(spark, output)
+        return rows.where(F.isnull(F.raise_error("read again"))) if len(runs) > 1 else rows
+
+    monkeypatch.setattr("flowtally.plans.operations.jobs.run_jobs", noted_run)
+    for name, job in JOBS.items():
+        guarded = job._replace(result=partial(failing_after_rerun, job.result))
+        monkeypatch.setitem(JOBS, name, guarded)
+    rows = run_named_jobs(spark, request.getfixturevalue(tables)).collect()
+    assert [len(jobs) for jobs in runs] == [7, 7] and len(rows) == 7
+    assert all(first == second for _, first, second in rows)
+
+
+def test_outputs_that_a_rerun_changed_are_counted_anew(spark, odd_dir, monkeypatch):
+    def sending_one_more(spark, jobs):
+        run_jobs(spark, jobs)
+        for job in jobs:
+            if not job.owns_output:
+                FolderTopic(spark, job.output).send(spark.sql("SELECT NULL AS key, '' AS value"))
+
+    monkeypatch.setattr("flowtally.plans.operations.jobs.run_jobs", sending_one_more)
+    sizes = run_named_jobs(spark, odd_dir)
+    grown = {job: second - first for job, first, second in sizes.collect() if second != first}
+    assert grown == {"loyalty_notifications": 1, "invoice_items_avro": 1}
+    assert dict(sizes.dtypes)["rows_after_rerun"] == "bigint"
+
+
 @pytest.mark.parametrize(
     "change, complaint",
     [
