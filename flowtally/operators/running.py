@@ -36,13 +36,15 @@ def with_running_sums(
     order: Sequence[str],
     keys: Sequence[str] = (),
     block: Column | None = None,
+    block_sums: DataFrame | None = None,
 ) -> DataFrame:
     """Add each of ``sums`` over the key's rows up to and including this one in ``order``.
 
     Either the rows come from ``with_even_blocks``, or ``block`` is a value that never decreases
     along ``order``, like the week of a time. Sums skip nulls, and a sum of only nulls is null.
+    Given ``block_sums``, a table of the ``sums`` per key and ``_block``, the rows are read once.
     """
-    return _accumulate(rows, sums, F.sum, Window.currentRow, keys, block, order)
+    return _accumulate(rows, sums, F.sum, Window.currentRow, keys, block, order, block_sums)
 
 
 def with_previous_max(
@@ -91,10 +93,13 @@ def _accumulate(
     keys: Sequence[str],
     block: Column | None,
     order: Sequence[str],
+    partial: DataFrame | None = None,
 ) -> DataFrame:
     """Each block gets an opening row that holds the outcome of the key's earlier blocks."""
     blocked = rows.withColumns({**values, "_block": F.col("_block") if block is None else block})
-    partial = blocked.groupBy(*keys, "_block").agg(*[combine(name).alias(name) for name in values])
+    if partial is None:
+        outcomes = [combine(name).alias(name) for name in values]
+        partial = blocked.groupBy(*keys, "_block").agg(*outcomes)
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     openings = partial.withColumns(
         {"_opening": F.lit(True), **{name: combine(name).over(earlier) for name in values}}

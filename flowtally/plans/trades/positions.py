@@ -110,13 +110,19 @@ def position_moves(trades: DataFrame) -> DataFrame:
     )
 
 
-def limit_breaches(moves: DataFrame, limit: int) -> DataFrame:
+def limit_breaches(moves: DataFrame, nets: DataFrame, limit: int) -> DataFrame:
     """The moves, taken in log order, that carry a day's net from within ``limit`` to beyond it.
 
     The moves must come from ``with_even_blocks``. One without a place in the log is an opening
-    position: it comes first and raises no alert.
+    position: it comes first and raises no alert. ``nets`` are their sums per broker, day and block.
     """
-    positions = with_running_sums(moves, {"after": F.col("net")}, keys=BROKER_DAY, order=LOG_ORDER)
+    positions = with_running_sums(
+        moves,
+        {"after": F.col("net")},
+        keys=BROKER_DAY,
+        order=LOG_ORDER,
+        block_sums=nets.select(*BROKER_DAY, "_block", F.col("net").alias("after")),
+    )
     crosses = (F.abs(F.col("after") - F.col("net")) <= limit) & (F.abs("after") > limit)
     return positions.where(crosses & F.col("msg_time").isNotNull()).select(
         *MESSAGE_ID, *BROKER_DAY, F.col("after").alias("net")
@@ -147,10 +153,10 @@ def start_position_alerts(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         blocks = with_even_blocks(positions.with_stored(batch, batch_id), BROKER_DAY, LOG_ORDER)
-        with materialized(blocks, "position-moves") as moves:
-            breaches = limit_breaches(moves, limit)
+        with materialized(blocks, "position-moves") as moves, cached(_block_nets(moves)) as nets:
+            breaches = limit_breaches(moves, nets, limit)
             alerts.send(encode_json(breaches, "broker_code", breaches.columns), batch_id)
-            positions.upsert(moves.groupBy(*BROKER_DAY).agg(F.sum("net").alias("net")), batch_id)
+            positions.upsert(_day_nets(nets), batch_id)
 
     moves = position_moves(timed_trades(messages))
     return for_each_ordered_batch(messages, moves, f"{output}/held", spec, write_batch, head_start)
@@ -180,5 +186,18 @@ def broker_position_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_alerts(FolderTopic(spark, f"{output}/alerts").read())
 
 
+def _block_nets(moves: DataFrame) -> DataFrame:
+    """The ``net`` per broker, day and block, partitioned so that steps by day need no shuffle."""
+    nets = moves.groupBy(*BROKER_DAY, "_block").agg(F.sum("net").alias("net"))
+    return nets.repartition(*BROKER_DAY)
+
+
+def _day_nets(nets: DataFrame) -> DataFrame:
+    """Sum each day's blocks. Here an aggregation would hold both of its hash tables in one task."""
+    day = Window.partitionBy(*BROKER_DAY)
+    summed = nets.withColumns({"net": F.sum("net").over(day), "last": F.max("_block").over(day)})
+    return summed.where(F.col("_block") == F.col("last")).select(*BROKER_DAY, "net")
+
+
 def _with_net(running: DataFrame) -> DataFrame:
     return running.withColumn("net", F.col("running_buy") - F.col("running_sell"))

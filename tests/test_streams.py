@@ -1,6 +1,7 @@
 """What the jobs do from batch to batch, on cases small enough to work out by hand."""
 
 import json
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 
@@ -38,7 +39,8 @@ from flowtally.streaming.replay import Replay, replay
 from flowtally.streaming.sinks import CONSOLE
 from flowtally.streaming.spec import ALL_ROWS
 from flowtally.streaming.tables import BatchLog, ForeignWriter, KeyedTable, read_output
-from tests.builders import Log, at, invoice, item, trade
+from flowtally.workspace import materialized
+from tests.builders import Log, as_bytes, at, invoice, item, trade
 from tests.comparison import assert_same_rows
 
 
@@ -157,6 +159,49 @@ def test_alerts_wait_for_a_partition_that_lags_and_go_out_once_it_has_passed(spa
     assert sent.first().batch_id == 5
 
 
+def test_alerts_and_positions_share_one_summing_of_the_trades(spark, log, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def note_read(net):
+        reads.add(1)
+        return True
+
+    @contextmanager
+    def counting_reads(rows, purpose):
+        with materialized(rows, purpose) as stored:
+            yield stored.where(note_read("net"))
+
+    monkeypatch.setattr("flowtally.plans.trades.positions.materialized", counting_reads)
+    log.send(*[trade("10:00", amount=3000)] * 5, logged="10:00")
+    log.send(*[trade("12:00", "SELL", 6000)] * 5, logged="12:00")
+    output = replay(start_position_alerts, log.stream())
+    alerts = decode_alerts(read_output(spark, f"{output}/alerts"))
+    assert_same_rows(alerts.select("msg_offset", "net"), [(3, 12_000), (9, -15_000)])
+    trades, opening_positions = 10, 1
+    assert reads.value == 2 * (trades + opening_positions)
+
+
+def test_a_dominant_broker_keeps_its_position_across_blocks_batches_and_odd_trades(spark, log):
+    def message(offset: int, logged: str | None, value: dict | str | None) -> dict:
+        place = {"msg_partition": 0, "msg_offset": offset, "msg_time": logged and at(logged)}
+        return place | {"msg_value": as_bytes(value)}
+
+    # The faulty messages are made up for the test.
+    faulty = [None, "broken", trade("10:00", broker=None), trade("10:00", amount=None)]
+    copied = message(0, "10:00", trade("10:00", amount=20))
+    log.add([copied, copied, *[message(n, "10:00", value) for n, value in enumerate(faulty, 1)]])
+    log.add([message(5, None, trade("10:00", amount=70, broker=""))])
+    swings = [trade("12:00", side, 11) for side in ("BUY", "SELL")] * 100
+    log.add(message(offset, "12:00", value) for offset, value in enumerate(swings, 10))
+    output = replay(start_position_alerts, log.stream(), limit=50)
+
+    alerts = decode_alerts(read_output(spark, f"{output}/alerts"))
+    assert_same_rows(alerts.select("msg_offset", "net"), [(n, 51) for n in range(10, 210, 2)])
+    positions = read_output(spark, f"{output}/positions").dropna()
+    assert_same_rows(positions.select("broker_code", "net"), [("ABC", 40), ("", 70)])
+
+
 def test_a_session_that_runs_through_several_nights_is_found_again(spark, log):
     def on_day(day: int, clock: str) -> dict:
         return trade(clock) | {"CreatedTime": f"2024-03-0{day} {clock}:00"}
