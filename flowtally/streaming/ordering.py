@@ -30,11 +30,11 @@ def for_each_ordered_batch(
 
     def hand_over(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            known = batch.unionByName(waiting.read(before=batch_id))
-            partitions = known.where(F.isnotnull("last")).groupBy("msg_partition")
-            spans = partitions.agg(F.min("first").alias("first"), F.max("last").alias("last"))
-            is_due = _passed_by_all(spans, head_start) if batch.count() else F.lit(True)
-            held = known.where(F.isnull("last"))
+            earlier = waiting.read(before=batch_id)
+            spans, has_new_span = _spans_so_far(batch, earlier)
+            has_caught_up = not has_new_span and not batch.count()
+            is_due = F.lit(True) if has_caught_up else _passed_by_all(spans, head_start)
+            held = batch.unionByName(earlier).where(F.isnull("last"))
             write_batch(held.where(is_due).select(*rows.columns), batch_id)
             waiting.replace(held.where(~is_due).unionByName(spans, True), batch_id)
 
@@ -57,6 +57,24 @@ def _partition_spans(messages: DataFrame) -> DataFrame:
     )
 
 
+def _spans_so_far(batch: DataFrame, earlier: DataFrame) -> tuple[DataFrame, bool]:
+    """Each partition's span over all batches, and whether this batch has brought any.
+
+    Either side has at most one span per partition of the topic, however many rows it holds. They
+    are fetched in one pass, so that using them reads neither side again.
+    """
+    known = batch.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    found = known.where(F.isnotnull("last")).select("msg_partition", "first", "last", "is_new")
+    fetched = found.toArrow()
+    spans = (
+        batch.sparkSession.createDataFrame(fetched, found.schema)
+        .coalesce(1)
+        .groupBy("msg_partition")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+    return spans, any(fetched["is_new"].to_pylist())
+
+
 def _passed_by_all(spans: DataFrame, head_start: str) -> Column:
     is_under_way = F.max("last") >= F.min("first") + F.expr(f"INTERVAL {head_start}")
     frontier = spans.agg(F.when(is_under_way, F.min("last")).cast("string")).first()[0]

@@ -38,9 +38,15 @@ from flowtally.sources.topics import FolderTopic
 from flowtally.streaming.replay import Replay, replay
 from flowtally.streaming.sinks import CONSOLE
 from flowtally.streaming.spec import ALL_ROWS
-from flowtally.streaming.tables import BatchLog, ForeignWriter, KeyedTable, read_output
+from flowtally.streaming.tables import (
+    BatchLog,
+    ForeignWriter,
+    KeyedTable,
+    SnapshotTable,
+    read_output,
+)
 from flowtally.workspace import materialized
-from tests.builders import Log, as_bytes, at, invoice, item, trade
+from tests.builders import Log, as_bytes, at, invoice, item, plan_of, trade
 from tests.comparison import assert_same_rows
 
 
@@ -159,6 +165,31 @@ def test_alerts_wait_for_a_partition_that_lags_and_go_out_once_it_has_passed(spa
     assert sent.first().batch_id == 5
 
 
+def test_partition_spans_are_stored_without_another_pass_over_the_batch(
+    spark, log, monkeypatch, capsys
+):
+    plans, store = [], SnapshotTable.replace
+
+    def noting_plan(table, rows, batch_id):
+        plans.append(plan_of(rows, capsys))
+        store(table, rows, batch_id)
+
+    monkeypatch.setattr(SnapshotTable, "replace", noting_plan)
+    log.send(trade("10:00"))
+    replay(start_position_alerts, log.stream())
+    # Only the rows that must wait take a pass, and none wait once the stream has caught up.
+    assert [plan.count(") InMemoryTableScan") for plan in plans] == [1, 0]
+
+
+def test_a_batch_without_log_times_does_not_end_the_wait_for_a_partition(spark, log):
+    log.send(trade("10:01", amount=11_000), logged="10:01")
+    log.add([{"msg_partition": 0, "msg_offset": 9}] * 2)
+    log.send(trade("10:00", "SELL", 5000), logged="10:00", partition=None)
+    output = replay(start_position_alerts, log.stream())
+    assert read_output(spark, f"{output}/alerts").isEmpty()
+    assert_same_rows(read_output(spark, f"{output}/positions").dropna().select("net"), [(6000,)])
+
+
 def test_alerts_and_positions_share_one_summing_of_the_trades(spark, log, monkeypatch):
     reads = spark.sparkContext.accumulator(0)
 
