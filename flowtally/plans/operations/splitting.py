@@ -14,7 +14,7 @@ from flowtally.schemas import snake_cased
 from flowtally.sources.tables import stream_table
 from flowtally.sources.topics import MESSAGE_ID, FolderTopic
 from flowtally.streaming.replay import Replay, replay
-from flowtally.streaming.sinks import cached, for_each_batch
+from flowtally.streaming.sinks import for_each_batch
 from flowtally.streaming.spec import StreamSpec
 from flowtally.streaming.supervisor import supervise
 from flowtally.streaming.tables import BatchLog
@@ -56,11 +56,13 @@ def start_topic_split(messages: DataFrame, output: str, spec: StreamSpec) -> Str
         table.declare(decoded.select(*_TABLES[name]).schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            for name, table in tables.items():
-                table.append(batch.where(F.col("format") == name).select(*_TABLES[name]), batch_id)
+        # The session is this stream's own. With a file open per table, the rows need not be sorted.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", len(tables) + 1)
+        BatchLog.append_routed(batch, batch_id, "format", tables)
 
-    return for_each_batch(decoded, spec, write_batch)
+    unreadable = F.when(F.col("format") == "quarantine", F.col("msg_value")).alias("msg_value")
+    routed = decoded.select("format", *_TABLES["notifications"], "item.*", unreadable)
+    return for_each_batch(routed, spec, write_batch)
 
 
 def shared_topic_split(spark: SparkSession, data_dir: str) -> DataFrame:

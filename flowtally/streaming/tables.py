@@ -108,12 +108,28 @@ class BatchLog:
 
         Both logs must have been declared, each with those of the columns that it is to show.
         """
-        self._admit(batch_id)
-        other._admit(batch_id)
-        draft = self._new_draft()
         routed = rows.withColumn("diverted", diverted.eqNullSafe(True))
-        routed.write.save(str(draft), self._format, partitionBy="diverted")
-        for log, part in ((self, draft / "diverted=false"), (other, draft / "diverted=true")):
+        self.append_routed(routed, batch_id, "diverted", {"false": self, "true": other})
+
+    @staticmethod
+    def append_routed(
+        rows: DataFrame, batch_id: int, route: str, logs: Mapping[str, "BatchLog"]
+    ) -> None:
+        """Publish each row of a batch in the one of ``logs`` that column ``route`` names.
+
+        This takes one pass, so the files of all logs have the same format and columns. Every log
+        must have been declared with those of the columns that it is to show.
+        """
+        for log in logs.values():
+            log._admit(batch_id)
+        first = next(iter(logs.values()))
+        draft = first._new_draft()
+        rows.write.save(str(draft), first._format, partitionBy=route)
+        for name, log in logs.items():
+            part = draft / f"{route}={name}"
+            if batch_id == 0 and not part.exists():
+                # A reader that infers the columns needs a file, even while the log has no rows.
+                log.read().drop("batch_id").limit(0).write.save(str(part), log._format)
             if not log.folder(batch_id).exists():
                 part.make_folder().rename(log.folder(batch_id))
         draft.remove()

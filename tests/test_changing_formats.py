@@ -6,6 +6,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from flowtally.plans.invoices.evolution import (
     GrowingTable,
@@ -17,7 +18,7 @@ from flowtally.plans.operations.splitting import shared_topic_split, start_topic
 from flowtally.schemas import FILE_LINE, INVOICE, snake_case
 from flowtally.streaming.replay import Replay, replay
 from flowtally.streaming.tables import read_output
-from tests.builders import arrow_table, invoice, item, stored_rows
+from tests.builders import arrow_table, invoice, item, plan_of, stored_rows
 from tests.comparison import assert_same_rows
 from tests.plain_python import avro_record, decode, flat_items, parse_object, points
 
@@ -148,3 +149,42 @@ def test_only_whole_records_leave_a_shared_topic_for_the_tables(spark, log):
     assert_same_rows(items.select(items.columns[3:-1]), [line, [None] * 15])
     assert_same_rows(notifications.select("loyalty_points"), [(3,)])
     assert_same_rows(held.select("msg_value"), zip(damaged))
+
+
+def test_a_mixed_batch_is_split_in_one_pass_without_a_cache(spark, log, monkeypatch, capsys):
+    plans, save = [], DataFrameWriter.save
+
+    def noting_plan(writer, *arguments, **options):
+        plans.append(plan_of(writer._df, capsys))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting_plan)
+    log.send(avro_record([None] * 15), b"{}", b"neither")
+    replay(start_topic_split, log.stream())
+    assert len(plans) == 1 and "InMemory" not in plans[0]
+
+
+def test_split_tables_keep_their_columns_and_rows_across_empty_batches_and_a_crash(spark, log):
+    def message(offset: int, value: bytes | None) -> dict:
+        return {"msg_partition": 0, "msg_offset": offset, "msg_value": value}
+
+    run = Replay(spark, "split")
+    log.add([])
+    run.run(start_topic_split, log.stream())
+    for name in ("notifications", "items", "quarantine"):
+        plain = spark.read.parquet(f"{run.output}/{name}")
+        assert plain.isEmpty()
+        assert plain.columns == read_output(spark, f"{run.output}/{name}").columns
+
+    log.add([message(0, b"{}"), message(1, avro_record([None] * 15)), message(2, None)] * 2)
+    run.run(start_topic_split, log.stream())
+    run.forget_last_commit()
+    log.add([message(3, b"")])
+    run.run(start_topic_split, log.stream())
+    expected = {
+        "notifications": [(0, 0, None, None, None, None, 1)] * 2,
+        "items": [(0, 1, None, *[None] * 15, 1)] * 2,
+        "quarantine": [(0, 2, None, None, 1)] * 2 + [(0, 3, None, b"", 2)],
+    }
+    for name, rows in expected.items():
+        assert_same_rows(read_output(spark, f"{run.output}/{name}"), rows)
